@@ -5,55 +5,51 @@ from pyspark.sql import functions as F
 
 from logvigil.functions.times import format_log_time
 
-# The two accepted line formats. Both capture address, time, method, target, status, size, referrer
-# and agent. Training takes any user and leaves the protocol out of the target; publishing takes
-# anonymous requests only, ignores indentation and keeps the protocol.
-RECORD_PATTERN = (
-    r'(\S+) \S+ \S+ \[([^\]]+)\] "(\S+) ([^"]+?) \S+" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"'
-)
-WIRE_PATTERN = r'\s*(\S+) - - \[([^\]]+)\] "(\S+) ([^"]+?)" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"'
+# The two accepted line formats. Training takes any user and needs a protocol after the path.
+# Publishing takes anonymous requests only, with or without protocol, and ignores indentation.
+RECORD_PATTERN = r'\A\S+ \S+ \S+ \[[^\]]+\] "\S+ [^"]+ \S+" \d{3} (?:\d+|-) "[^"]*" "[^"]*"'
+WIRE_PATTERN = r'\A\s*\S+ - - \[[^\]]+\] "\S+ [^"]+" \d{3} (?:\d+|-) "[^"]*" "[^"]*"'
+WHITE_SPACE = " \t\n\v\f\r"
 
 # What a written line says about the parts that a record does not keep.
 LOG_OFFSET = "+0330"
 LOG_PROTOCOL = "HTTP/1.1"
 
 
-def matches(line: Column, pattern: str) -> Column:
-    """Whether a line starts with the pattern."""
-    return line.rlike(rf"\A{pattern}")
+def cut_fields(line: Column) -> dict[str, Column]:
+    """The eight fields of an unindented line that matches either pattern.
 
-
-def capture(line: Column, pattern: str) -> Column:
-    """Match a line once and return all its groups, for ``captured_fields`` to name.
-
-    One ``regexp_extract`` per field would match every line eight times. This rewrites the line so
-    that plain splitting recovers the groups: those that cannot hold a quote are joined by quotes,
-    those that cannot hold a space by spaces, and the time, which may hold both, comes last.
+    The time is still text, and the path is the whole request target. Cutting at the delimiters
+    costs a fraction of matching the line again for each field, and nothing for an unused field.
     """
-    regrouped = F.regexp_replace(line, rf"(?s)\A(?:{pattern})?.*", '$4"$5"$6"$7"$8"$1 $3 $2')
-    return F.split(regrouped, '"', 6)
-
 
-def is_match(groups: Column) -> Column:
-    """Whether ``capture`` found the pattern."""
-    return groups[1] != ""
+    def find(delimiter: str, start: Column) -> Column:
+        return F.position(F.lit(delimiter), line, start)
 
+    def up_to(delimiter: str, start: Column, occurrence: int = 1) -> Column:
+        return F.substring_index(F.substr(line, start), delimiter, occurrence)
 
-def captured_fields(groups: Column) -> dict[str, Column]:
-    """The eight fields of a matched line. Status and size are numbers; the time is still text."""
-    spaced = F.split(groups[5], " ", 3)
+    time_at = F.length(F.substring_index(line, " ", 3)) + 3
+    method_at = find("]", time_at) + 3
+    target_at = find(" ", method_at) + 1
+    status_at = find('" ', target_at) + 2
     return {
-        "ip": spaced[0],
-        "time": spaced[2],
-        "method": spaced[1],
-        "path": groups[0],
-        "status": groups[1].try_cast("int"),
-        "size": groups[2].try_cast("bigint"),
-        "referrer": groups[3],
-        "user_agent": groups[4],
+        "ip": F.substring_index(line, " ", 1),
+        "time": up_to("]", time_at),
+        "method": up_to(" ", method_at),
+        "path": up_to('"', target_at),
+        "status": up_to(" ", status_at).try_cast("int"),
+        "size": F.substring_index(up_to(" ", status_at, 2), " ", -1).try_cast("bigint"),
+        "referrer": F.substring_index(up_to('"', status_at, 2), '"', -1),
+        "user_agent": F.substring_index(up_to('"', status_at, 4), '"', -1),
     }
 
 
+def without_last_word(text: Column) -> Column:
+    """A text up to its last space."""
+    return F.left(text, F.length(text) - F.length(F.substring_index(text, " ", -1)) - 1)
+
+
 def bare_path(target: Column) -> Column:
     """A request target without its trailing protocol, as training sees it."""
     return F.regexp_replace(target, r" HTTP/\S*\z", "")

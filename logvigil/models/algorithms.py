@@ -14,6 +14,9 @@ from pyspark.ml.feature import StandardScaler
 
 from logvigil.operators.vocabulary import TREE_BINS
 
+# A copy of ``label`` whose metadata declares all classes, also those that the examples lack.
+DECLARED_LABEL = "declared_label"
+
 
 @dataclass(frozen=True)
 class Algorithm:
@@ -28,13 +31,20 @@ def random_forest(trees: int = 20, depth: int = 5) -> Algorithm:
     """A bootstrapped forest that splits by Gini impurity."""
 
     def stages(features: int, classes: int, seed: int) -> list[Estimator]:
-        return [RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=TREE_BINS, seed=seed)]
+        forest = RandomForestClassifier(
+            labelCol=DECLARED_LABEL, numTrees=trees, maxDepth=depth, maxBins=TREE_BINS, seed=seed
+        )
+        return [forest]
 
     return Algorithm("random_forest", "Random Forest", stages)
 
 
 def _logistic_regression(features: int, classes: int, seed: int) -> list[Estimator]:
-    return [LogisticRegression(maxIter=100, regParam=0.01)]
+    regression = LogisticRegression(maxIter=100, regParam=0.01)
+    # Given two declared classes and no anomaly, MLlib would predict nothing but anomalies.
+    if classes > 2:
+        regression.setFamily("multinomial").setLabelCol(DECLARED_LABEL)
+    return [regression]
 
 
 def _boosted_trees(features: int, classes: int, seed: int) -> list[Estimator]:

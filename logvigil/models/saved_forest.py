@@ -44,7 +44,7 @@ class WhatIf:
 
 class _Leaf(NamedTuple):
     class_counts: list[int]
-    turns: tuple[tuple[Row, bool], ...]
+    reached_by: Mapping[str, np.ndarray]
 
 
 class SavedDetectors:
@@ -102,18 +102,24 @@ class SavedDetectors:
         return requests.select("*", F.inline(F.array(udf(*typed))))
 
 
-def _leaves(tree: Mapping[int, Row], node_no: int = 1, turns: tuple = ()) -> Iterator[_Leaf]:
-    """Every place where a walk can stop. A missing child stops it at the parent."""
+def _leaves(
+    tree: Mapping[int, Row], samples: Mapping[str, np.ndarray], node_no: int, reached_by: Mapping
+) -> Iterator[_Leaf]:
+    """Every place below a node where a walk can stop, with the cells of each feature that lead there.
+
+    A missing child stops the walk at its parent.
+    """
     node = tree[node_no]
     if node.feature not in FEATURES:
-        yield _Leaf(node.class_counts, turns)
+        yield _Leaf(node.class_counts, reached_by)
         return
-    for child_no, is_left in ((2 * node_no, True), (2 * node_no + 1, False)):
-        path = (*turns, (node, is_left))
+    left = _goes_left(node, samples[node.feature])
+    for child_no, cells in ((2 * node_no, left), (2 * node_no + 1, ~left)):
+        narrowed = {**reached_by, node.feature: reached_by[node.feature] & cells}
         if child_no in tree:
-            yield from _leaves(tree, child_no, path)
+            yield from _leaves(tree, samples, child_no, narrowed)
         else:
-            yield _Leaf(node.class_counts, path)
+            yield _Leaf(node.class_counts, narrowed)
 
 
 def _goes_left(node: Row, samples: np.ndarray) -> np.ndarray:
@@ -131,9 +137,10 @@ def _tabulate(nodes: Sequence[Row], samples: Mapping[str, np.ndarray]) -> tuple[
     trees: dict[int, dict[int, Row]] = {}
     for node in nodes:
         trees.setdefault(node.tree_no, {})[node.node_no] = node
+    every_cell = {name: np.ones(len(cells), bool) for name, cells in samples.items()}
     groups = []
     for _, tree in sorted(trees.items()):
-        leaves = list(_leaves(tree))
+        leaves = list(_leaves(tree, samples, 1, every_cell))
         starts = range(0, len(leaves), _LEAVES_PER_MASK)
         groups += [leaves[start : start + _LEAVES_PER_MASK] for start in starts]
 
@@ -142,10 +149,7 @@ def _tabulate(nodes: Sequence[Row], samples: Mapping[str, np.ndarray]) -> tuple[
     for group_no, group in enumerate(groups):
         for leaf_no, leaf in enumerate(group):
             votes[group_no, leaf_no] = np.divide(leaf.class_counts, sum(leaf.class_counts))
-            reaches = {name: np.ones(len(cells), bool) for name, cells in samples.items()}
-            for node, is_left in leaf.turns:
-                reaches[node.feature] &= _goes_left(node, samples[node.feature]) == is_left
-            for name, cells in reaches.items():
+            for name, cells in leaf.reached_by.items():
                 masks[name][:, group_no] |= cells.astype(np.uint32) << leaf_no
     return masks, votes
 

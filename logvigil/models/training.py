@@ -1,14 +1,16 @@
 """Encoding training examples once, and fitting any number of classifiers on them."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logvigil.functions.draws import DEFAULT_SEED
-from logvigil.models.algorithms import Algorithm
+from logvigil.models.algorithms import DECLARED_LABEL, Algorithm
 from logvigil.models.detector import Detector
 from logvigil.operators.features import FEATURE_COLUMNS, INDEX_COLUMNS
 from logvigil.operators.vocabulary import MAX_TERMS, commonest_terms, count_terms
@@ -16,6 +18,13 @@ from logvigil.schemas import TEXT_FIELDS
 from logvigil.session import task_count
 from logvigil.sources.scratch import checkpoint
 
+# For a feature of fewer categories, such as the method, a multiclass tree tests every subset of
+# them on every row, which makes training over ten times slower. From this many on, it orders them.
+_LEAST_ORDERED_CATEGORIES = 12
+
+# Trees search for splits in one task per partition, which takes as long for few rows as for many.
+_LEAST_TASKS = 4
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -39,20 +48,20 @@ class TrainingSet:
         if not count:
             raise ValueError("there are no examples to train on")
         class_names = [classes.get(index, f"class {index}") for index in range(max(classes) + 1)]
-        assembler = VectorAssembler(
-            inputCols=[*FEATURE_COLUMNS, *extra_features], outputCol="features"
-        )
         # Trees accept no more categories than they have bins, nor than there are rows.
-        encoder = PipelineModel([*_fit_indexers(examples, min(MAX_TERMS, count - 1)), assembler])
+        vocabularies = _fit_vocabularies(examples, min(MAX_TERMS, count - 1))
+        columns = [*FEATURE_COLUMNS, *extra_features]
+        assembler = VectorAssembler(inputCols=columns, outputCol="features")
+        indexer = _indexer(examples.sparkSession, vocabularies)
+        tasks = max(task_count(examples.sparkSession, count), _LEAST_TASKS)
+        dealt = indexer.transform(examples).repartition(tasks, "row_id")
+        declared = {"ml_attr": {"type": "nominal", "num_vals": len(class_names)}}
         encoded = (
-            encoder.transform(examples)
-            .select("row_id", "label", "features")
-            .repartition(task_count(examples.sparkSession, count), "row_id")
-            .sortWithinPartitions("row_id")
-            .drop("row_id")
-            .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(class_names)}})
+            assembler.transform(dealt.sortWithinPartitions("row_id"))
+            .select("label", F.col("label").alias(DECLARED_LABEL, metadata=declared), "features")
+            .withMetadata("features", _feature_kinds(columns, vocabularies, count))
         )
-        return cls(checkpoint(encoded), encoder, class_names)
+        return cls(checkpoint(encoded), PipelineModel([indexer, assembler]), class_names)
 
     def encode(self, examples: DataFrame) -> DataFrame:
         """Other examples in the same encoding, for ``Detector.classify``."""
@@ -67,17 +76,36 @@ class TrainingSet:
         return Detector(PipelineModel([*self.encoder.stages, *fitted.stages, names]))
 
 
-def _fit_indexers(examples: DataFrame, max_terms: int) -> list[StringIndexerModel]:
-    """Indexers for each field's commonest terms.
+def _fit_vocabularies(examples: DataFrame, max_terms: int) -> dict[str, list[str]]:
+    """Each text field's commonest terms, in index order.
 
     ``StringIndexer.fit`` would gather every distinct value in one place. Here values are counted
     and ranked in the cluster, and only the kept ones are fetched.
     """
     kept = commonest_terms(count_terms(examples, TEXT_FIELDS), max_terms).collect()
     kept.sort(key=lambda row: row.term_index)
-    return [
-        StringIndexerModel.from_labels(
-            [row.term for row in kept if row.field == field], field, column, handleInvalid="keep"
-        )
-        for field, column in INDEX_COLUMNS.items()
+    return {field: [row.term for row in kept if row.field == field] for field in TEXT_FIELDS}
+
+
+def _indexer(spark: SparkSession, vocabularies: Mapping[str, list[str]]) -> StringIndexerModel:
+    """One indexer for all fields.
+
+    ``from_arrays_of_labels`` pads the shorter lists with nulls, which would move the index of
+    unseen values. The lists therefore cross to the JVM as JSON.
+    """
+    lists = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().readValue(
+        json.dumps(list(vocabularies.values())), spark._jvm.Class.forName("[[Ljava.lang.String;")
+    )
+    indexer = StringIndexerModel(spark._jvm.org.apache.spark.ml.feature.StringIndexerModel(lists))
+    columns = [INDEX_COLUMNS[field] for field in vocabularies]
+    return indexer.setInputCols(list(vocabularies)).setOutputCols(columns).setHandleInvalid("keep")
+
+
+def _feature_kinds(columns: Sequence[str], vocabularies: Mapping[str, list[str]], rows: int) -> dict:
+    """MLlib's description of the feature vector: which places are categories, and of how many."""
+    least = min(_LEAST_ORDERED_CATEGORIES, rows)
+    nominal = [
+        {"idx": columns.index(INDEX_COLUMNS[field]), "num_vals": max(len(terms) + 1, least)}
+        for field, terms in vocabularies.items()
     ]
+    return {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(columns)}}

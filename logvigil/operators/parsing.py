@@ -5,28 +5,28 @@ from pyspark.sql import functions as F
 
 from logvigil.functions.log_lines import (
     RECORD_PATTERN,
+    WHITE_SPACE,
     WIRE_PATTERN,
-    capture,
-    captured_fields,
-    is_match,
+    cut_fields,
+    without_last_word,
 )
 from logvigil.functions.times import parse_local_time
 from logvigil.operators.reshape import compute_once
 from logvigil.schemas import WIRE_FIELDS
 
 
-def _with_groups(lines: DataFrame, pattern: str) -> DataFrame:
-    return compute_once(lines, _groups=capture(F.col("value"), pattern))
+def _with_match(lines: DataFrame, pattern: str) -> DataFrame:
+    """Add ``_match``: the unindented line if it matches the pattern, else null."""
+    unindented = F.ltrim("value", F.lit(WHITE_SPACE))
+    return compute_once(lines, _match=F.when(F.col("value").rlike(pattern), unindented))
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Keep every line, adding ``is_record`` and the record fields, which are null without it."""
-    groups = F.col("_groups")
-    fields = captured_fields(groups)
+    fields = {"is_record": F.isnotnull("_match"), **cut_fields(F.col("_match"))}
     fields["time"] = parse_local_time(fields["time"])
-    columns = {name: F.when(is_match(groups), value) for name, value in fields.items()}
-    inspected = _with_groups(lines, RECORD_PATTERN)
-    return inspected.withColumns({"is_record": is_match(groups), **columns}).drop("_groups")
+    fields["path"] = without_last_word(fields["path"])
+    return _with_match(lines, RECORD_PATTERN).withColumns(fields).drop("_match")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -42,7 +42,6 @@ def timed_records(lines: DataFrame) -> DataFrame:
 
 def wire_events(lines: DataFrame) -> DataFrame:
     """Replace ``value`` by the eight wire fields, dropping the lines that cannot be published."""
-    groups = F.col("_groups")
-    fields = dict(zip(WIRE_FIELDS, captured_fields(groups).values(), strict=True))
-    matched = _with_groups(lines, WIRE_PATTERN).where(is_match(groups))
-    return matched.withColumns(fields).drop("_groups", "value")
+    fields = dict(zip(WIRE_FIELDS, cut_fields(F.col("_match")).values(), strict=True))
+    events = _with_match(lines, WIRE_PATTERN).dropna(subset="_match")
+    return events.withColumns(fields).drop("_match", "value")

@@ -62,7 +62,8 @@ def cluster_client_behaviour(
     traits = [F.log("requests"), *map(F.col, ("error_share", "non_get_share", "path_variety"))]
     points = clients.withColumn("point", standardised(clients, traits))
     points = points.withColumn("features", array_to_vector("point"))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster")
     assigned = k_means.fit(points).transform(points)
 
     point, axes = F.col("point"), range(len(traits))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvigil.functions.log_lines import WIRE_PATTERN, matches
+from logvigil.functions.log_lines import WIRE_PATTERN
 from logvigil.operators.joins import lookup
 from logvigil.operators.parsing import inspect_lines, parse_records, wire_events
 from logvigil.operators.profile import TrafficProfile
@@ -29,7 +29,7 @@ def parser_acceptance_audit(spark: SparkSession, source: str) -> DataFrame:
     lines = inspect_lines(read_log_lines(spark, source))
     record, wire = F.col("is_record"), F.col("is_wire_event")
     return (
-        lines.withColumn("is_wire_event", matches(F.col("value"), WIRE_PATTERN))
+        lines.withColumn("is_wire_event", F.col("value").rlike(WIRE_PATTERN))
         .groupBy("log_file")
         .agg(
             F.count("*").alias("line_count"),

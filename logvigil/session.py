@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
 }
 
 _ROWS_PER_TASK = 2_000_000
-_MIN_ROWS_PER_TASK = 16_000
+_MIN_ROWS_PER_TASK = 15_000
 
 
 def build_session(
@@ -37,6 +37,24 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(rows // _ROWS_PER_TASK, busy_cores, 1)
 
 
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a file scan has so few splits that it leaves most cores idle."""
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows into one partition per core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def widened(scan: DataFrame) -> DataFrame:
+    """Spread a narrow scan, such as one compressed file, before its rows are parsed.
+
+    Parsing costs several times as much as the shuffle. A scan of many splits is left as it is.
+    """
+    return over_all_cores(scan) if is_narrow(scan) else scan
+
+
 def run_concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], workers: int = 4
 ) -> list[Result]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logvigil.functions.log_lines import log_line
+from logvigil.session import is_narrow, over_all_cores, widened
 from logvigil.sources.tables import find_table, read_table, stream_table
 from logvigil.sources.text_files import number_lines, scan_lines
 
@@ -14,7 +15,7 @@ REQUIRED_LINE_FIELDS = ("ip", "time", "method", "path", "status")
 
 def read_log_lines(spark: SparkSession, source: str) -> DataFrame:
     """The ``log_file`` and ``value`` of every line."""
-    return _read(spark, source).select("log_file", "value")
+    return widened(_read(spark, source).select("log_file", "value"))
 
 
 def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -42,7 +43,8 @@ def stream_log_lines(
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number lines that came from plain files; those from the table already are."""
-    return lines if "line_no" in lines.columns else number_lines(lines, "log_file")
+    numbered = lines if "line_no" in lines.columns else number_lines(lines, "log_file")
+    return over_all_cores(numbered) if is_narrow(lines) else numbered
 
 
 def write_log(records: DataFrame, path: str) -> None:

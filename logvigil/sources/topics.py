@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logvigil.functions.lookups import translate
 from logvigil.schemas import TABLE_SCHEMAS
+from logvigil.session import is_narrow, over_all_cores, widened
 from logvigil.sources import files
 from logvigil.sources.tables import collect_bounded, find_table
 
@@ -26,6 +27,7 @@ class Subscription:
     """Where a stream starts, and how much of a backlog it takes per micro-batch."""
 
     starting: str = "earliest"
+    live: bool = False
     files_per_batch: int | None = None
     messages_per_batch: int | None = None
     min_partitions: int | None = None
@@ -49,6 +51,9 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages published so far."""
+        return widened(self._scan())
+
+    def _scan(self) -> DataFrame:
         return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def subscribe(self, subscription: Subscription, state_folder: str) -> DataFrame:
@@ -57,6 +62,10 @@ class FolderTopic:
         if subscription.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", subscription.files_per_batch)
         messages = reader.parquet(self.path, recursiveFileLookup=True)
+        if subscription.min_partitions:
+            messages = messages.repartition(subscription.min_partitions)
+        elif not subscription.live and is_narrow(self._scan()):
+            messages = over_all_cores(messages)
         if subscription.starting == "earliest":
             return messages
         last_skipped = translate(F.col("partition_no"), self._first_ends(state_folder), "bigint")
@@ -65,7 +74,7 @@ class FolderTopic:
     def _first_ends(self, state_folder: str) -> dict[int, int]:
         path = f"{state_folder}/skipped.json"
         if not files.exists(self.spark, path):
-            ends = self.read().groupBy("partition_no").max("message_id")
+            ends = self._scan().groupBy("partition_no").max("message_id")
             ends = collect_bounded(ends, MAX_PARTITIONS, "topic partitions")
             files.write_text(self.spark, path, json.dumps(ends))
         return dict(json.loads(files.read_text(self.spark, path)))

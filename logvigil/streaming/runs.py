@@ -93,7 +93,11 @@ class StreamRun:
 
     def messages(self) -> DataFrame:
         subscription = Subscription(
-            self.starting, self.files_per_batch, self.messages_per_batch, self.min_partitions
+            self.starting,
+            self.live,
+            self.files_per_batch,
+            self.messages_per_batch,
+            self.min_partitions,
         )
         topic = open_topic(self.spark, self.source)
         return topic.subscribe(subscription, f"{self.output}/checkpoints")

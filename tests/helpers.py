@@ -103,6 +103,14 @@ def write_log_table(folder, lines):
     return write_table(folder, "access_lines", [(n, "a.log", n, v) for n, v in enumerate(lines)])
 
 
+def forget_last_commit(output):
+    """Leave a job's streams as after a crash between writing a batch and recording it as done."""
+    for commits in Path(output).glob("checkpoints/*/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def file_lines(folder):
     """The lines of each of Spark's output files, in the order of the files' names."""
     return [part.read_text("utf-8").split("\n")[:-1] for part in sorted(Path(folder).glob("part-*"))]
