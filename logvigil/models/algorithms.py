@@ -32,7 +32,12 @@ def random_forest(trees: int = 20, depth: int = 5) -> Algorithm:
 
     def stages(features: int, classes: int, seed: int) -> list[Estimator]:
         forest = RandomForestClassifier(
-            labelCol=DECLARED_LABEL, numTrees=trees, maxDepth=depth, maxBins=TREE_BINS, seed=seed
+            labelCol=DECLARED_LABEL,
+            numTrees=trees,
+            maxDepth=depth,
+            maxBins=TREE_BINS,
+            cacheNodeIds=True,
+            seed=seed,
         )
         return [forest]
 

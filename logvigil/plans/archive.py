@@ -41,7 +41,9 @@ def archive_lines(lines: DataFrame, output: str) -> DataFrame:
     be loaded again after it has grown.
     """
     rows = _into_buckets(lines)
-    archive = VersionedTable(lines.sparkSession, f"{output}/archive", rows.schema, F.col("bucket"))
+    archive = VersionedTable(
+        lines.sparkSession, f"{output}/archive", rows.schema, F.col("bucket"), rebalance=False
+    )
     touched = archive.partitions_of(rows)
     if touched:
         key = ["log_file", "line_no"]
@@ -97,7 +99,7 @@ def backfill_log_scores(
         F.col("multiclass.prediction").alias("class_prediction"),
     )
     path = f"{output_folder(spark, output)}/verdicts"
-    table = VersionedTable(spark, path, verdicts.schema, F.col("log_date"))
+    table = VersionedTable(spark, path, verdicts.schema, F.col("log_date"), rebalance=False)
     table.replace(verdicts, table.version + 1, table.partitions_of(requests))
 
     summary = (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logvigil.functions.log_lines import WIRE_PATTERN
 from logvigil.operators.joins import lookup
@@ -13,6 +14,10 @@ from logvigil.sources.logs import read_log_lines, read_numbered_lines
 from logvigil.sources.scratch import output_folder
 from logvigil.sources.versioned import VersionedTable
 
+_PROFILE_SCHEMA = (
+    "field string, term string, requests bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
+)
+
 
 def parse_log_records(spark: SparkSession, source: str) -> DataFrame:
     """Parse log lines into the eight typed fields used for training; other lines are dropped."""
@@ -75,23 +80,22 @@ def merge_delivery(lines: DataFrame, output: str) -> DataFrame:
     File names are profiled like any other field. The list of merged files thus changes in the same
     step as the counts, and a failure cannot leave one without the other.
     """
-    is_file_name = F.col("field") == "log_file"
-    table = VersionedTable(
-        lines.sparkSession, f"{output}/profile", _sightings(lines).schema, F.col("field")
-    )
+    kind = F.when(F.col("field") == "log_file", "files").otherwise("values")
+    path, schema = f"{output}/profile", StructType.fromDDL(_PROFILE_SCHEMA)
+    table = VersionedTable(lines.sparkSession, path, schema, kind, rebalance=False)
     if table.partitions:
-        merged_files = table.read(["log_file"]).select(F.col("term").alias("log_file"))
+        merged_files = table.read(["files"]).select(F.col("term").alias("log_file"))
         lines = lookup(lines, merged_files, ["log_file"], "anti")
     profile = _fold_sightings(_sightings(lines).unionByName(table.read()))
     table.replace(profile, table.version + 1, table.partitions)
-    return table.read().where(~is_file_name)
+    return table.read(["values"])
 
 
 def _sightings(lines: DataFrame) -> DataFrame:
     return stack_fields(parse_records(lines), [*PROFILE_FIELDS, "log_file"], ["time"]).select(
         "field",
         "term",
-        F.lit(1).cast("long").alias("requests"),
+        F.lit(1).alias("requests"),
         F.col("time").alias("first_seen"),
         F.col("time").alias("last_seen"),
     )

@@ -10,7 +10,7 @@ from logvigil.operators.augment import BURSTS
 from logvigil.operators.joins import lookup
 from logvigil.operators.parsing import parse_records, timed_records
 from logvigil.operators.rates import trailing_sums
-from logvigil.operators.reshape import stack_fields
+from logvigil.operators.reshape import compute_once, stack_fields
 from logvigil.schemas import (
     ADMIN_PATH,
     ADMIN_STATUSES,
@@ -140,9 +140,6 @@ def detect_cross_field_requests(spark: SparkSession, source: str) -> DataFrame:
         "referrer_is_odd": ~is_link(F.col("referrer")) & ~F.col("referrer").isin("", "-"),
         "admin_reached": (F.col("path") == ADMIN_PATH) & F.col("status").isin(*ADMIN_STATUSES),
     }
-    return (
-        parse_records(read_numbered_lines(spark, source))
-        .withColumns(signs)
-        .where(F.greatest(*signs))
-        .select("line_id", "ip", "time", "path", "status", *signs)
-    )
+    records = compute_once(parse_records(read_numbered_lines(spark, source)), **signs)
+    suspects = records.where(" OR ".join(signs))
+    return suspects.select("line_id", "ip", "time", "path", "status", *signs)

@@ -2,13 +2,16 @@
 
 Plain Parquet cannot be updated safely: a reader may catch an overwrite halfway, and a retried
 append writes its rows twice. Here each change goes to a new folder and only takes effect when a
-small JSON file naming the table's current folders appears. Nothing is overwritten or deleted, and
-a version that already exists is not applied again. A table has one writer at a time.
+small JSON file naming the table's current pieces appears. Nothing is overwritten or deleted, and a
+version that already exists is not applied again. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +19,23 @@ from pyspark.sql.types import StructType
 
 from logvigil.sources import files
 
-# An append that finds a partition in this many pieces rewrites it as one.
-MAX_PIECES = 64
+# This many pieces of one partition and level are rewritten as one piece of the next level. Both the
+# pieces to read and the rewrites of a row so grow only with the logarithm of the appends.
+PIECES_PER_LEVEL = 16
+
+
+class _Piece(NamedTuple):
+    partition: str
+    level: int
+    folder: str
 
 
 class VersionedTable:
-    """A table whose rows are laid out by ``partition``, an expression over its own columns."""
+    """A table whose rows are laid out by ``partition``, an expression over its own columns.
+
+    Rows are shuffled into well-sized files before they are written. Turn ``rebalance`` off where
+    they come straight from a scan, whose splits are already large and cover few partitions each.
+    """
 
     def __init__(
         self,
@@ -29,88 +43,112 @@ class VersionedTable:
         path: str,
         schema: StructType | None = None,
         partition: Column | None = None,
+        rebalance: bool = True,
     ):
         self._spark = spark
         self._path = path
-        self._partition = F.lit("all") if partition is None else partition.cast("string")
         self._schema = schema
-        self._folders: dict[str, list[str]] = {}
-        self.version = -1
-        versions = files.list_names(spark, f"{path}/versions")
-        if versions:
-            latest = json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}"))
-            self._schema = StructType.fromJson(latest["schema"])
-            self._folders = latest["folders"]
-            self.version = latest["version"]
+        self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._rebalance = rebalance
+        self._pieces: list[_Piece] = []
+        self.version = self._latest_version()
+        if self.version >= 0:
+            listing = json.loads(files.read_text(spark, self._listing_path(self.version)))
+            self._schema = StructType.fromJson(listing["schema"])
+            self._pieces = [_Piece(*piece) for piece in listing["pieces"]]
         elif schema is None:
             raise FileNotFoundError(f"{path} holds no versioned table")
 
     @property
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._folders)
+        return sorted({piece.partition for piece in self._pieces})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that ``rows`` fall into. Free while the table is empty."""
-        if not self._folders:
+        if not self._pieces:
             return []
         touched = rows.select(self._partition.alias("part")).distinct()
         return [row.part for row in touched.where(F.col("part").isin(self.partitions)).collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some partitions or of all. Later versions do not affect them."""
-        paths = [
-            f"{self._path}/data/{folder}/part={partition}"
-            for partition, folders in self._folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._read(self._pieces if partitions is None else self._pieces_of(partitions))
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows."""
-        scattered = [part for part, folders in self._folders.items() if len(folders) >= MAX_PIECES]
-        self.replace(rows.unionByName(self.read(scattered)), version, scattered)
+        alike = Counter((piece.partition, piece.level) for piece in self._pieces)
+        full = sorted(p for p in self._pieces if alike[p.partition, p.level] >= PIECES_PER_LEVEL)
+        if full:
+            rows = rows.unionByName(self._read(full).hint("rebalance"))
+        self._commit(rows, version, full, {piece.partition: piece.level + 1 for piece in full})
+
+    def replace(self, rows: DataFrame, version: int, partitions: Collection[str]) -> None:
+        """Drop what ``partitions`` hold and add ``rows``, as one step."""
+        self._commit(rows, version, self._pieces_of(partitions), {})
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
     ) -> None:
-        """Upsert: ``combine`` folds the updates with the stored rows of the partitions they touch."""
+        """Upsert: ``combine`` folds the updates into the stored rows of their partitions."""
         touched = self.partitions_of(updates)
         self.replace(combine(updates.unionByName(self.read(touched))), version, touched)
 
-    def replace(self, rows: DataFrame, version: int, partitions: Collection[str]) -> None:
-        """Drop what ``partitions`` hold and add ``rows``, as one step."""
-        if version <= self.version:
-            return
-        folder = f"{version:012d}-{uuid.uuid4().hex}"
-        target = f"{self._path}/data/{folder}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        laid_out = typed.withColumn("part", self._partition)
-        laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(target)
-
-        folders = {part: kept for part, kept in self._folders.items() if part not in partitions}
-        for name in files.list_names(self._spark, target):
-            part = name.removeprefix("part=")
-            folders[part] = [*folders.get(part, []), folder]
-        listing = {"version": version, "schema": self._schema.jsonValue(), "folders": folders}
-        files.write_text(
-            self._spark, f"{self._path}/versions/{version:012d}.json", json.dumps(listing)
-        )
-        self._folders, self.version = folders, version
-
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed versions, which a retention policy may remove."""
-        used = {folder for folders in self._folders.values() for folder in folders}
+        used = {piece.folder for piece in self._pieces}
         return [
             f"{self._path}/data/{folder}"
             for folder in files.list_names(self._spark, f"{self._path}/data")
             if folder not in used and int(folder.partition("-")[0]) <= self.version
         ]
 
+    def _listing_path(self, version: int) -> str:
+        return f"{self._path}/versions/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Found by bisection, since a stream leaves too many versions to list."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self._spark, self._listing_path(version))
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, key=is_missing) - 1
+
+    def _pieces_of(self, partitions: Collection[str]) -> list[_Piece]:
+        return [piece for piece in self._pieces if piece.partition in partitions]
+
+    def _read(self, pieces: Sequence[_Piece]) -> DataFrame:
+        if not pieces:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self._spark.range(1).select(*nulls).limit(0)
+        paths = (f"{self._path}/data/{piece.folder}/part={piece.partition}" for piece in pieces)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _commit(
+        self, rows: DataFrame, version: int, dropped: Sequence[_Piece], levels: Mapping[str, int]
+    ) -> None:
+        if version <= self.version:
+            return
+        if version > self.version + 1:
+            raise ValueError(f"{self._path} lacks the versions before {version}")
+        folder = f"{version:012d}-{uuid.uuid4().hex}"
+        target = f"{self._path}/data/{folder}"
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        rows = rows.withColumn("part", self._partition)
+        if self._rebalance:
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(target)
+
+        written = [name.removeprefix("part=") for name in files.list_names(self._spark, target)]
+        added = {_Piece(partition, levels.get(partition, 0), folder) for partition in written}
+        pieces = sorted(added | set(self._pieces).difference(dropped))
+        listing = {"schema": self._schema.jsonValue(), "pieces": pieces}
+        files.write_text(self._spark, self._listing_path(version), json.dumps(listing))
+        self._pieces, self.version = pieces, version
+
 
 def read_versioned_table(spark: SparkSession, source: str) -> DataFrame:
     """Read the current version of a table that one of the jobs maintains."""

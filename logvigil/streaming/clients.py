@@ -19,8 +19,7 @@ CONTEXT_SECONDS = 60
 
 _EPISODE_SCHEMA = "ip string, start bigint, end bigint, alerts bigint, max_probability double"
 _CONTEXT_SCHEMA = (
-    "alert_id bigint, message_id bigint, ip string, seconds_before int, path string, status int, "
-    "alert_time bigint"
+    "alert_id bigint, message_id bigint, ip string, seconds_before int, path string, status int"
 )
 
 
@@ -112,10 +111,9 @@ def start_alert_context(run: StreamRun) -> RunningJob:
     is_alert = (F.col("prediction") != 0).alias("is_alert")
     requests = run.scored(BINARY).dropna(subset="ip")
     requests = requests.select("ip", "unix_time", "message_id", "path", "status", is_alert)
-    history = run.table("request_history", requests.schema, date_at(F.col("unix_time")))
-    context = run.table(
-        "alert_context", StructType.fromDDL(_CONTEXT_SCHEMA), date_at(F.col("alert_time"))
-    )
+    day = date_at(F.col("unix_time"))
+    history = run.table("request_history", requests.schema, day, rebalance=False)
+    context = run.table("alert_context", StructType.fromDDL(_CONTEXT_SCHEMA), rebalance=False)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -127,7 +125,7 @@ def start_alert_context(run: StreamRun) -> RunningJob:
             history.append(batch, batch_id)
 
     query = run.each_batch("alert_context", requests, update)
-    return RunningJob([query], lambda: context.read().drop("alert_time"))
+    return RunningJob([query], context.read)
 
 
 def _lead_ups(alerts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -146,7 +144,7 @@ def _lead_ups(alerts: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("seconds_before", seconds_before)
         .where(F.col("seconds_before").between(0, CONTEXT_SECONDS))
         .where(F.col("alert_id") != F.col("message_id"))
-        .select("alert_id", "message_id", "ip", "seconds_before", "path", "status", "alert_time")
+        .select("alert_id", "message_id", "ip", "seconds_before", "path", "status")
     )
 
 

@@ -5,7 +5,6 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvigil.functions.times import utc_date
 from logvigil.models.algorithms import RANDOM_FOREST
 from logvigil.models.detector import Detector
 from logvigil.models.training import TrainingSet
@@ -39,7 +38,7 @@ def start_detector_refresh(run: StreamRun, training: str | None = None) -> Runni
 def _start_trainer(run: StreamRun, training: str, registry: str) -> RunningJob:
     labelled = stream_table(run.spark, training, "labelled_requests", run.files_per_batch)
     arriving = binary_examples(labelled)
-    examples = run.table("examples", arriving.schema, F.col("time").cast("date"))
+    examples = run.table("examples", arriving.schema, rebalance=False)
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
         examples.append(batch, batch_id)
@@ -62,7 +61,7 @@ def _start_scorer(run: StreamRun, registry: str) -> RunningJob:
         return judged.withColumn("detector_version", F.lit(int(versions[-1])))
 
     messages = run.messages()
-    verdicts = run.table("verdicts", judge_with_newest(messages).schema, utc_date("event_time"))
+    verdicts = run.table("verdicts", judge_with_newest(messages).schema, rebalance=False)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         verdicts.append(judge_with_newest(batch), batch_id)

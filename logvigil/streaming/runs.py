@@ -117,8 +117,10 @@ class StreamRun:
     def class_names(self) -> dict[int, str]:
         return load_class_names(self.spark, self.detectors)
 
-    def table(self, name: str, schema: StructType, partition: Column | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/{name}", schema, partition)
+    def table(
+        self, name: str, schema: StructType, partition: Column | None = None, rebalance: bool = True
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output}/{name}", schema, partition, rebalance)
 
     def checkpoint_folder(self, name: str) -> str:
         return f"{self.output}/checkpoints/{name}"

@@ -44,13 +44,21 @@ def test_a_failed_change_leaves_the_table_whole(spark, table, output):
     assert (table.partitions, ids(table.read())) == (["2"], [20])
 
 
-def test_scattered_partitions_are_rewritten_as_one(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PIECES", 3)
-    for version in range(4):
-        table.append(spark.range(version, version + 1), version)
-    assert ids(table.read()) == [0, 1, 2, 3]
-    assert len(table.read().inputFiles()) == 1
-    assert [Path(folder).exists() for folder in table.unused_folders()] == [True] * 3
+def test_a_version_cannot_be_skipped(spark, table):
+    with pytest.raises(ValueError, match="lacks the versions before 1"):
+        table.append(spark.range(3), 1)
+
+
+def test_many_appends_leave_few_pieces(spark, table, output, monkeypatch):
+    monkeypatch.setattr(versioned, "PIECES_PER_LEVEL", 2)
+    for version in range(12):
+        table.append(spark.range(version % 10, version % 10 + 1), version)
+        assert VersionedTable(spark, output).version == version
+        assert len(table.read().inputFiles()) <= 4
+    assert ids(table.read()) == [0, 0, 1, *range(1, 10)]
+    unused = table.unused_folders()
+    assert len(unused) == 12 - len(table.read().inputFiles())
+    assert all(Path(folder).exists() for folder in unused)
 
 
 def test_reading_a_missing_table_fails(spark, output):
