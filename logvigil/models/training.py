@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
@@ -14,7 +14,7 @@ from logvigil.models.algorithms import DECLARED_LABEL, Algorithm
 from logvigil.models.detector import Detector
 from logvigil.operators.features import FEATURE_COLUMNS, INDEX_COLUMNS
 from logvigil.operators.vocabulary import MAX_TERMS, commonest_terms, count_terms
-from logvigil.schemas import TEXT_FIELDS
+from logvigil.schemas import BINARY_CLASSES, TEXT_FIELDS
 from logvigil.session import task_count
 from logvigil.sources.scratch import checkpoint
 
@@ -31,6 +31,7 @@ class TrainingSet:
     """The ``label`` and ``features`` of some examples, and the encoder that was fitted on them."""
 
     rows: DataFrame
+    vocabularies: Mapping[str, list[str]]
     encoder: PipelineModel
     class_names: Sequence[str]
 
@@ -55,13 +56,18 @@ class TrainingSet:
         indexer = _indexer(examples.sparkSession, vocabularies)
         tasks = max(task_count(examples.sparkSession, count), _LEAST_TASKS)
         dealt = indexer.transform(examples).repartition(tasks, "row_id")
-        declared = {"ml_attr": {"type": "nominal", "num_vals": len(class_names)}}
         encoded = (
             assembler.transform(dealt.sortWithinPartitions("row_id"))
-            .select("label", F.col("label").alias(DECLARED_LABEL, metadata=declared), "features")
+            .select("label", "features")
             .withMetadata("features", _feature_kinds(columns, vocabularies, count))
         )
-        return cls(checkpoint(encoded), PipelineModel([indexer, assembler]), class_names)
+        encoder = PipelineModel([indexer, assembler])
+        return cls(checkpoint(encoded), vocabularies, encoder, class_names)
+
+    def as_binary(self) -> "TrainingSet":
+        """The same rows, with every class but 0 counting as anomalous."""
+        flagged = self.rows.withColumn("label", (F.col("label") != 0).cast("int"))
+        return replace(self, rows=flagged, class_names=list(BINARY_CLASSES.values()))
 
     def encode(self, examples: DataFrame) -> DataFrame:
         """Other examples in the same encoding, for ``Detector.classify``."""
@@ -69,7 +75,10 @@ class TrainingSet:
 
     def fit(self, algorithm: Algorithm, seed: int = DEFAULT_SEED) -> Detector:
         width = len(self.encoder.stages[-1].getInputCols())
-        fitted = Pipeline(stages=algorithm.stages(width, len(self.class_names), seed)).fit(self.rows)
+        classes = len(self.class_names)
+        declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+        rows = self.rows.select("*", F.col("label").alias(DECLARED_LABEL, metadata=declared))
+        fitted = Pipeline(stages=algorithm.stages(width, classes, seed)).fit(rows)
         names = IndexToString(
             inputCol="prediction", outputCol="predicted_category", labels=self.class_names
         )

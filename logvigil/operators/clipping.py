@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvigil.functions.numbers import wide
-from logvigil.operators.joins import measured
+from logvigil.operators.joins import lookup, measure
 from logvigil.sources.scratch import store
 
 DEVIATIONS = 3
@@ -36,9 +36,8 @@ def clip_sizes(responses: DataFrame, min_requests: int, largest: int = LARGEST_S
         if unsettled.isEmpty():
             removed = (F.col("requests") - F.col("kept")).alias("removed")
             return settled.select("path", "requests", removed, "rounds", "mean_size", "max_size")
-        unsettled = measured(unsettled)
-        remaining = histogram.join(unsettled, "path").where(F.col("size") <= F.col("max_size"))
-        histogram = store(remaining.select(*histogram.columns))
+        limited = lookup(histogram, unsettled, ["path"], size=measure(unsettled))
+        histogram = store(limited.where("size <= max_size").select(*histogram.columns))
         paths = _summarise(histogram, largest).join(unsettled, "path")
 
 

@@ -7,7 +7,7 @@ never adds edges, and long chains shrink by a constant factor with each pair of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logvigil.operators.joins import lookup
+from logvigil.operators.joins import lookup, measure
 from logvigil.sources.scratch import store
 
 
@@ -29,13 +29,13 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at its parent's least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    joined = lookup(edges, grandparents, ["parent"], "left")
+    joined = lookup(edges, grandparents, ["parent"], "left", size=measure(edges))
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its least parent only, and point its other parents at that one."""
-    joined = lookup(edges, _least_parents(edges), ["node"])
+    joined = lookup(edges, _least_parents(edges), ["node"], size=measure(edges))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 

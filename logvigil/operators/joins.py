@@ -1,4 +1,4 @@
-"""Joins against derived tables whose size is only known once they are computed."""
+"""Joins that broadcast only what was measured to be small, and otherwise split their hot keys."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from logvigil.functions.draws import DEFAULT_SEED
 from logvigil.functions.numbers import total
+from logvigil.operators.reshape import with_share
 from logvigil.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "logvigil.broadcast.maxBytes"
@@ -15,6 +17,11 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
 
+# Hot keys are looked for in this share of the rows, where they must occur at least so often.
+_PROBED_SHARE = 0.01
+_LEAST_SIGHTINGS = 100
+_SHARDS_PER_PARTITION = 4
+
 
 def table_bytes(table: DataFrame) -> Column:
     """An aggregate that measures the memory ``table`` takes as the hashed side of a join."""
@@ -27,25 +34,62 @@ def table_bytes(table: DataFrame) -> Column:
     return total(row_bytes)
 
 
-def join_side(table: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark a table to be broadcast if its measured size allows, and to be shuffled if not."""
+def measure(table: DataFrame) -> int:
+    """The ``table_bytes`` of a stored table."""
+    return table.agg(table_bytes(table)).first()[0]
+
+
+def _fits_broadcast(table: DataFrame, size: int) -> bool:
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return table.hint("broadcast" if measured_bytes <= int(limit) else "merge")
+    return size <= int(limit)
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Measure a stored table and mark it as ``join_side`` does."""
-    return join_side(table, table.agg(table_bytes(table)).first()[0])
+def join_side(table: DataFrame, size: int) -> DataFrame:
+    """For a join without hot keys: broadcast a table if its ``size`` allows, else shuffle it."""
+    return table.hint("broadcast" if _fits_broadcast(table, size) else "merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a derived table of one row per key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, in which a key may be very common, to a table of one row per key.
 
-    The table is computed and measured first. A small one is broadcast. A large one is shuffled
-    from its checkpoint, which leaves a plain sort-merge join: the one shape in which adaptive
-    execution splits a hot key over many tasks.
+    The table is computed and measured first, unless ``size`` already bounds it. A small one is
+    broadcast. Otherwise both sides are shuffled, with each hot key salted over as many tasks as its
+    share calls for. ``keys`` may offer the key columns of ``rows`` from a cheaper plan.
     """
-    return rows.join(measured(checkpoint(table)), list(on), how)
+    if size is None:
+        table = checkpoint(table)
+        size = measure(table)
+    if _fits_broadcast(table, size):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how, keys)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """The shuffling form of ``lookup``, for a table that is known to grow with ``rows``.
+
+    A sample only decides how rows are dealt to tasks; all of them are joined. A key is hot if it
+    fills more than one shard, so there are fewer hot keys than shards and they can be broadcast.
+    """
+    probe = (rows if keys is None else keys).select(*on).sample(_PROBED_SHARE, seed=DEFAULT_SEED)
+    shards = F.ceil(F.col("share") * (_SHARDS_PER_PARTITION * _shuffle_partitions(rows)))
+    hot = checkpoint(
+        with_share(probe.groupBy(*on).count(), "count")
+        .where((shards > 1) & (F.col("count") >= _LEAST_SIGHTINGS))
+        .select(*on, shards.alias("_shards"))
+    )
+    if hot.isEmpty():
+        return rows.join(table.hint("merge"), list(on), how)
+    dealt, copied = _shard(rows, table, on, F.broadcast(hot), F.spark_partition_id())
+    return dealt.join(copied.hint("merge"), [*on, "_shard"], how).drop("_shard")
 
 
 def many_to_many_join(
@@ -53,19 +97,33 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join in which a key may be crowded on both sides.
 
-    Such a key is small as input and huge as output, so adaptive execution does not split it. Here
-    its left rows are dealt, by their unique ``spread_by``, into shards of about ``shard_rows``, and
-    its right rows are copied to each shard. Other keys are left alone.
+    Such a key can be small as input and huge as output, so keys are counted exactly, and their left
+    rows are dealt by the unique ``spread_by`` into shards of about ``shard_rows``.
     """
     shards = F.ceil(F.count("*") / shard_rows).alias("_shards")
-    crowded = measured(checkpoint(left.groupBy(*on).agg(shards).where(F.col("_shards") > 1)))
-    count = F.coalesce("_shards", F.lit(1))
+    crowded = checkpoint(left.groupBy(*on).agg(shards).where(F.col("_shards") > 1))
+    crowded = join_side(crowded, measure(crowded))
+    dealt, copied = _shard(left, right, on, crowded, F.xxhash64(spread_by))
     keys = [*on, "_shard"]
+    spread = dealt.repartition(_shuffle_partitions(left), *keys)
+    return spread.join(copied.hint("merge"), keys).drop("_shard")
+
+
+def _shard(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot: DataFrame, dealer: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Deal a hot key's left rows over its ``_shards``, and copy its right rows to each of them."""
+    key = F.struct(*on)
+    hot = hot.select(key.alias("_hot_key"), "_shards")
+    shards = F.coalesce("_shards", F.lit(1))
+
+    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        marked = rows.join(hot, key == F.col("_hot_key"), "left")
+        return marked.select(*rows.columns, shard.alias("_shard"))
+
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    return with_shard(left, F.pmod(dealer, shards)), with_shard(right, every_shard)
 
-    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
-        return rows.join(crowded, list(on), "left").withColumn("_shard", shard).drop("_shards")
 
-    dealt = sharded(left, F.pmod(F.xxhash64(spread_by), count))
-    copied = sharded(right, F.explode(F.sequence(F.lit(0), count - 1)))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, *keys).join(copied.hint("merge"), keys).drop("_shard")
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

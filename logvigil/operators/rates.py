@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import HOUR, MILLISECOND, MINUTE, epoch_micros
+from logvigil.operators.joins import salted_join
 from logvigil.schemas import FIRST_ERROR_STATUS
 
+# What each rate counts, and over how long.
+_SITE_RATES = {"site_requests_60s": ("requests", MINUTE)}
+_CLIENT_RATES = {
+    "client_requests_60s": ("requests", MINUTE),
+    "client_errors_60s": ("errors", MINUTE),
+    "client_requests_1h": ("requests", HOUR),
+}
+
 _BLOCK_IN_SPANS = 2
 
 
@@ -56,32 +65,25 @@ def with_request_rates(rows: DataFrame, traffic: DataFrame, with_gap: bool = Tru
     it lasts. Rows without a time are dropped; those without an address get null client counts.
     """
 
-    def ticked(requests: DataFrame) -> DataFrame:
-        return requests.where("time IS NOT NULL").withColumn("tick", epoch_micros(F.col("time")))
+    def keyed(requests: DataFrame) -> DataFrame:
+        # Requests without an address form one more client, so that a single join serves all rows.
+        client = F.coalesce(F.concat(F.lit("@"), "ip"), F.lit(""))
+        timed = requests.where(F.isnotnull("time"))
+        return timed.withColumns({"client": client, "tick": epoch_micros(F.col("time"))})
 
-    requests = F.count("*").alias("_requests")
-    errors = F.count_if(F.col("status") >= FIRST_ERROR_STATUS).alias("_errors")
-    site = trailing_sums(
-        ticked(traffic).groupBy("tick").agg(requests),
-        keys=[],
-        sums={"site_requests_60s": ("_requests", MINUTE)},
-    )
-    client = trailing_sums(
-        ticked(traffic).where("ip IS NOT NULL").groupBy("ip", "tick").agg(requests, errors),
-        keys=["ip"],
-        sums={
-            "client_requests_60s": ("_requests", MINUTE),
-            "client_errors_60s": ("_errors", MINUTE),
-            "client_requests_1h": ("_requests", HOUR),
-        },
-        with_previous=with_gap,
-    )
+    requests = F.count("*").alias("requests")
+    errors = F.count_if(F.col("status") >= FIRST_ERROR_STATUS).alias("errors")
+    site = trailing_sums(keyed(traffic).groupBy("tick").agg(requests), [], _SITE_RATES)
+    clients = keyed(traffic).groupBy("client", "tick").agg(requests, errors)
+    clients = trailing_sums(clients, ["client"], _CLIENT_RATES, with_previous=with_gap)
+
+    own = {name: F.col(name) for name in _CLIENT_RATES}
     if with_gap:
-        gap = floor_div(F.col("tick") - F.col("previous_tick"), MILLISECOND)
-        client = client.withColumn("client_gap_ms", gap)
-    return (
-        ticked(rows)
-        .join(site.drop("_requests"), "tick", "left")
-        .join(client.drop("_requests", "_errors", "previous_tick"), ["ip", "tick"], "left")
-        .drop("tick")
+        own["client_gap_ms"] = floor_div(F.col("tick") - F.col("previous_tick"), MILLISECOND)
+    rates = salted_join(clients, site.drop("requests"), ["tick"], "inner", keyed(traffic)).select(
+        "client",
+        "tick",
+        *_SITE_RATES,
+        *(F.when(F.col("client") != "", rate).alias(name) for name, rate in own.items()),
     )
+    return salted_join(keyed(rows), rates, ["client", "tick"], "left").drop("client", "tick")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvigil.operators.joins import join_side, table_bytes
+from logvigil.operators.joins import lookup, table_bytes
 from logvigil.operators.ordering import running_totals
 from logvigil.operators.reshape import stack_fields
 
@@ -66,13 +66,15 @@ def apply_indices(
     vocabulary = vocabulary.where(F.col("field").isin(*indexed))
     measures = vocabulary.groupBy("field").agg(F.count("*"), table_bytes(vocabulary)).collect()
     sizes = {field: (terms, size) for field, terms, size in measures}
+    encoded = rows
     for field, name in indexed.items():
         terms, size = sizes.get(field, (0, 0))
         indices = vocabulary.where(F.col("field") == field).select(
             F.col("term").alias("_term"), F.col("term_index").cast("double").alias(name)
         )
-        keyed = rows.withColumn("_term", F.col(field).cast("string"))
-        rows = keyed.join(join_side(indices, size), "_term", "left").drop("_term")
+        term = F.col(field).cast("string").alias("_term")
+        joined = lookup(encoded.select("*", term), indices, ["_term"], "left", size, rows.select(term))
+        encoded = joined.drop("_term")
         if field in features:
-            rows = rows.fillna({name: float(terms)})
-    return rows
+            encoded = encoded.fillna({name: float(terms)})
+    return encoded

@@ -10,7 +10,7 @@ from logvigil.functions.times import MINUTE, epoch_units
 from logvigil.operators.clipping import clip_sizes
 from logvigil.operators.components import connected_components
 from logvigil.operators.features import standardised
-from logvigil.operators.joins import lookup, measured
+from logvigil.operators.joins import lookup, measure
 from logvigil.operators.parsing import parse_records
 from logvigil.schemas import FIRST_ERROR_STATUS
 from logvigil.sources.labelled import read_labelled
@@ -38,18 +38,20 @@ def link_attack_clients(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("ip", "path", epoch_units(F.col("time"), MINUTE).alias("minute"))
         .count()
     )
+    size = measure(visits)
     leaders = visits.groupBy(*attack).agg(F.min("ip").alias("parent"))
-    edges = lookup(visits, leaders, attack).select(F.col("ip").alias("node"), "parent")
+    edges = lookup(visits, leaders, attack, size=size).select(F.col("ip").alias("node"), "parent")
     roots = connected_components(edges.where(F.col("node") != F.col("parent")))
 
     clients = checkpoint(
         visits.groupBy("ip")
         .agg(F.sum("count").alias("requests"))
-        .join(measured(roots.withColumnRenamed("node", "ip")), "ip", "left")
+        .join(roots.withColumnRenamed("node", "ip"), "ip", "left")
         .withColumn("network", F.coalesce("parent", "ip"))
     )
-    sizes = clients.groupBy("network").agg(F.count("*").alias("network_size"))
-    return lookup(clients, sizes, ["network"]).select("ip", "network", "network_size", "requests")
+    networks = clients.groupBy("network").agg(F.count("*").alias("network_size"))
+    sized = lookup(clients, networks, ["network"], size=size)
+    return sized.select("ip", "network", "network_size", "requests")
 
 
 def cluster_client_behaviour(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logvigil.functions.log_lines import bare_path
 from logvigil.functions.times import utc_date
 from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors, WhatIf
-from logvigil.operators.joins import lookup, measured
+from logvigil.operators.joins import join_side, lookup, measure
 from logvigil.operators.messages import ALLOWED_DELAY_SECONDS, to_requests
 from logvigil.operators.ordering import running_totals
 from logvigil.operators.reshape import for_every_field, stack_fields
@@ -44,8 +44,8 @@ def unseen_value_rates(
 
     The field 'bare_path' shows what would be left of that for paths sent without their protocol.
     """
-    vocabulary = measured(read_side_table(spark, detectors or source, "saved_vocabulary"))
-    listed = vocabulary.withColumnRenamed("field", "listed_under")
+    vocabulary = read_side_table(spark, detectors or source, "saved_vocabulary")
+    listed = join_side(vocabulary.withColumnRenamed("field", "listed_under"), measure(vocabulary))
     fields = {name: F.col(name) for name in TEXT_FIELDS} | {"bare_path": bare_path(F.col("path"))}
     requests = _requests(spark, source).withColumn("event_date", utc_date("event_time"))
     is_unseen = F.isnull("term_index")

@@ -50,9 +50,9 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def widened(scan: DataFrame) -> DataFrame:
-    """Spread a narrow scan, such as one compressed file, before its rows are parsed.
+    """Spread a narrow scan, such as one compressed file, before its rows are parsed or scored.
 
-    Parsing costs several times as much as the shuffle. A scan of many splits is left as it is.
+    That costs several times as much as the shuffle. A scan of many splits is left as it is.
     """
     return over_all_cores(scan) if is_narrow(scan) else scan
 

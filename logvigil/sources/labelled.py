@@ -10,6 +10,7 @@ from logvigil.operators.csv_validation import (
     split_csv_lines,
 )
 from logvigil.schemas import TRAINING_FIELDS
+from logvigil.session import widened
 from logvigil.sources.scratch import store
 from logvigil.sources.tables import find_table, read_table
 from logvigil.sources.text_files import number_lines, scan_lines
@@ -28,7 +29,7 @@ _CSV_DIALECT = {
 def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
     """Numbered CSV lines, from the ``labelled_csv_lines`` table or from plain files."""
     if find_table(spark, source, "labelled_csv_lines"):
-        return read_table(spark, source, "labelled_csv_lines")
+        return widened(read_table(spark, source, "labelled_csv_lines"))
     return number_lines(scan_lines(spark.read, source, "csv_file"), "csv_file")
 
 

@@ -104,14 +104,23 @@ def start_rolling_client_rates(run: StreamRun, min_requests: int = 20) -> Runnin
 
 
 def _recount(slices: DataFrame) -> DataFrame:
-    """The sums of every window that holds a new slice."""
-    ages = F.sequence(F.lit(0), F.lit(WINDOW_SECONDS - 1), F.lit(SLIDE_SECONDS))
+    """The sums of every window that holds a new slice.
+
+    A slice lies in six windows. It is shuffled once, to the hour in which they start, and only then
+    multiplied; near the turn of an hour it goes to both.
+    """
+    reach = WINDOW_SECONDS - SLIDE_SECONDS
+    first, last, start = F.col("slice") - reach, F.col("slice"), F.col("start")
+    hours = F.array_distinct(F.array(floor_div(first, 3_600), floor_div(last, 3_600)))
     return (
-        slices.withColumn("age", F.explode(ages))
-        .groupBy("ip", F.timestamp_seconds(F.col("slice") - F.col("age")).alias("window_start"))
+        slices.withColumn("hour", F.explode(hours))
+        .repartition("ip", "hour")
+        .withColumn("start", F.explode(F.sequence(first, last, F.lit(SLIDE_SECONDS))))
+        .where(floor_div(start, 3_600) == F.col("hour"))
+        .groupBy("ip", "hour", F.timestamp_seconds(start).alias("window_start"))
         .agg(*(F.sum(name).alias(name) for name in _LOAD), F.bool_or("is_new").alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .drop("hour", "is_new")
     )
 
 

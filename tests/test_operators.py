@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import pytest
+from pandas.testing import assert_frame_equal
 from pyspark.sql import functions as F
 
 from logvigil.operators.clipping import clip_sizes
@@ -76,6 +77,21 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting, capsys, lim
     assert sorted(tuples(joined)) == [(8, "n8"), (9, "n9"), (10, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, setting, how):
+    setting(BROADCAST_LIMIT_SETTING, "0")
+    key = F.expr("CASE id % 5 WHEN 0 THEN id % 1000 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE 7 END")
+    rows = spark.range(100_000, numPartitions=16).withColumn("key", key)
+    table = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    joined, expected = lookup(rows, table, ["key"], how), rows.join(table, "key", how)
+    result = joined.withColumn("task", F.spark_partition_id()).toPandas().sort_values("id")
+    assert_frame_equal(
+        result.drop(columns="task").reset_index(drop=True), expected.orderBy("id").toPandas()
+    )
+    for _, same_key in result.groupby("key", dropna=False):
+        assert len(same_key) < 20_000 or same_key.task.nunique() > 1
+
+
 def test_a_crowded_key_is_joined_whole_but_in_several_tasks(spark, dice):
     left = [(skewed_key(dice), n) for n in range(500)]
     right = [(skewed_key(dice), n) for n in range(40)]
