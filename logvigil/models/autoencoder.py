@@ -8,8 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logvigil.session import task_count
+from logvigil.sources.scratch import checkpoint
+
 HIDDEN_LAYERS = (12, 4, 12)
-BATCH_ROWS = 256
+STEPS_PER_EPOCH = 128
+LEAST_BATCH_ROWS = 128
 LEARNING_RATE = 0.01
 
 _ADAM_DECAYS = (0.9, 0.99)
@@ -23,23 +27,30 @@ class Autoencoder:
     parameters: np.ndarray
 
     @classmethod
-    def fit(cls, points: DataFrame, width: int, epochs: int, seed: int) -> "Autoencoder":
-        """Train on ``point``, an array of ``width`` standardised doubles.
+    def fit(
+        cls, points: DataFrame, width: int, lot: Column, epochs: int, seed: int
+    ) -> "Autoencoder":
+        """Train on ``point``, an array of ``width`` standardised numbers.
 
-        Rows must be spread over the partitions at random, so that each sees the same distribution.
-        In an epoch every partition runs Adam over its own rows from the shared parameters, and
+        Rows are dealt and ordered by the random ``lot``, so that all partitions see the same
+        distribution. In an epoch each runs Adam over its own rows from the shared parameters, and
         Spark averages the results by row count. Only the parameters ever leave the executors.
         """
+        count = points.count()
+        tasks = task_count(points.sparkSession, count)
+        dealt = points.select(F.col("point").cast("array<float>"), lot.alias("lot"))
+        dealt = checkpoint(dealt.repartition(tasks, "lot").sortWithinPartitions("lot").drop("lot"))
+
         layers = (width, *HIDDEN_LAYERS, width)
         random = np.random.default_rng(seed)
         parameters = np.concatenate(
-            [random.normal(0, inputs**-0.5, (inputs + 1) * size) for inputs, size in pairwise(layers)]
-        )
+            [random.normal(0, rows**-0.5, rows * size) for rows, size in _shapes(layers)]
+        ).astype(np.float32)
+        batch_rows = max(count // tasks // STEPS_PER_EPOCH, LEAST_BATCH_ROWS)
         for epoch in range(epochs):
             rate = LEARNING_RATE * (1 - epoch / epochs)
-            learned = points.select("point").mapInArrow(
-                _epoch(layers, parameters, rate), "place bigint, value double, rows bigint"
-            )
+            train = _epoch(layers, parameters, rate, batch_rows)
+            learned = dealt.mapInArrow(train, "place bigint, value float, rows bigint")
             mean = F.sum(F.col("value") * F.col("rows")) / F.sum("rows")
             parameters = parameters.copy()
             for place, value in learned.groupBy("place").agg(mean).collect():
@@ -60,11 +71,15 @@ class Autoencoder:
         return reconstruction_errors(point)
 
 
+def _shapes(layers: tuple[int, ...]) -> list[tuple[int, int]]:
+    return [(inputs + 1, size) for inputs, size in pairwise(layers)]
+
+
 # What runs in tasks is built as closures, so executors need not have this package installed.
 
 
 def _forward(layers: tuple[int, ...]):
-    shapes = [(inputs + 1, size) for inputs, size in pairwise(layers)]
+    shapes = _shapes(layers)
     ends = np.cumsum([rows * size for rows, size in shapes])[:-1]
 
     def forward(parameters: np.ndarray, inputs: np.ndarray):
@@ -96,7 +111,7 @@ def _gradient(layers: tuple[int, ...]):
     return gradient
 
 
-def _epoch(layers: tuple[int, ...], start: np.ndarray, rate: float):
+def _epoch(layers: tuple[int, ...], start: np.ndarray, rate: float, batch_rows: int):
     gradient = _gradient(layers)
     fast, slow = _ADAM_DECAYS
 
@@ -106,8 +121,8 @@ def _epoch(layers: tuple[int, ...], start: np.ndarray, rate: float):
         for batch in batches:
             points = batch.column("point").flatten().to_numpy().reshape(-1, layers[0])
             rows += len(points)
-            for first in range(0, len(points), BATCH_ROWS):
-                slope = gradient(parameters, points[first : first + BATCH_ROWS])
+            for first in range(0, len(points), batch_rows):
+                slope = gradient(parameters, points[first : first + batch_rows])
                 steps += 1
                 mean = fast * mean + (1 - fast) * slope
                 square = slow * square + (1 - slow) * slope**2

@@ -15,7 +15,7 @@ from logvigil.sources import files
 
 @dataclass(frozen=True)
 class Detector:
-    """Everything needed to score requests. It is saved as one unit, so its parts cannot be mixed."""
+    """All that scoring needs. It is saved as one unit, so its parts cannot be mixed up."""
 
     model: PipelineModel
 
@@ -39,7 +39,7 @@ class Detector:
         return self.classify(self.encode(requests))
 
     def encode(self, requests: DataFrame) -> DataFrame:
-        """Add the ``features`` vector. Null and unseen texts share the last index of their field."""
+        """Add the ``features`` vector. Null and unseen texts share their field's last index."""
         encoder = PipelineModel(self.model.stages[: self._first_classifier_stage])
         return encoder.transform(requests).select(*requests.columns, "features")
 
@@ -57,7 +57,7 @@ class Detector:
         if len(class_names) == 2:
             prediction = (probabilities[1] > 0.5).cast("int")
         else:
-            prediction = (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")
+            prediction = F.array_position(probabilities, F.array_max(probabilities)).cast("int") - 1
         return scored.select(
             *encoded.drop("features").columns,
             prediction.alias("prediction"),

@@ -31,7 +31,7 @@ MAX_NODES = 20_000
 _LEAVES_PER_MASK = 32
 _TIE_TOLERANCE = 1e-12
 _VERDICT_FIELDS = ("prediction", "raw_score", "probability", "normal_probability")
-_VERDICT_TYPE = "struct<prediction:int,raw_score:double,probability:double,normal_probability:double>"
+_VERDICT_SCHEMA = "prediction int, raw_score double, probability double, normal_probability double"
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,11 @@ class _Leaf(NamedTuple):
     reached_by: Mapping[str, np.ndarray]
 
 
+class _Forest(NamedTuple):
+    masks: Mapping[str, np.ndarray]
+    votes: np.ndarray
+
+
 class SavedDetectors:
     """Forests that share one vocabulary."""
 
@@ -82,8 +87,11 @@ class SavedDetectors:
         return detectors
 
     def score(self, requests: DataFrame, detector: str) -> DataFrame:
-        """Add one detector's ``prediction``, its ``raw_score`` and ``probability``, and
-        ``normal_probability``."""
+        """Add a detector's ``prediction``, with the sum and the mean of the trees' votes for it.
+
+        Those are ``raw_score`` and ``probability``; ``normal_probability`` is that of class 0. A
+        tie goes to the lowest class.
+        """
         return self.verdicts(requests, _verdict=detector).select(*requests.columns, "_verdict.*")
 
     def verdicts(self, requests: DataFrame, **asked: str | WhatIf) -> DataFrame:
@@ -97,7 +105,7 @@ class SavedDetectors:
                 places[feature] = len(inputs)
                 inputs.append((feature, column))
             questions[name] = (question.detector, list(places.values()))
-        udf = _scoring_udf([feature for feature, _ in inputs], questions, self._listed, self._forests)
+        udf = _scoring_udf([name for name, _ in inputs], questions, self._listed, self._forests)
         typed = (col.cast("string" if name in TEXT_FIELDS else "double") for name, col in inputs)
         return requests.select("*", F.inline(F.array(udf(*typed))))
 
@@ -105,7 +113,7 @@ class SavedDetectors:
 def _leaves(
     tree: Mapping[int, Row], samples: Mapping[str, np.ndarray], node_no: int, reached_by: Mapping
 ) -> Iterator[_Leaf]:
-    """Every place below a node where a walk can stop, with the cells of each feature that lead there.
+    """Every place below a node where a walk can stop, with the cells that lead there.
 
     A missing child stops the walk at its parent.
     """
@@ -128,7 +136,7 @@ def _goes_left(node: Row, samples: np.ndarray) -> np.ndarray:
     return samples <= (np.nan if node.threshold is None else node.threshold)
 
 
-def _tabulate(nodes: Sequence[Row], samples: Mapping[str, np.ndarray]) -> tuple[dict, np.ndarray]:
+def _tabulate(nodes: Sequence[Row], samples: Mapping[str, np.ndarray]) -> _Forest:
     """A forest's masks, by feature, cell and leaf group, and its votes, by group, leaf and class.
 
     A group is a tree's leaves, or part of them if the tree is deep. The row of votes after a
@@ -144,18 +152,20 @@ def _tabulate(nodes: Sequence[Row], samples: Mapping[str, np.ndarray]) -> tuple[
         starts = range(0, len(leaves), _LEAVES_PER_MASK)
         groups += [leaves[start : start + _LEAVES_PER_MASK] for start in starts]
 
-    masks = {name: np.zeros((len(cells), len(groups)), np.uint32) for name, cells in samples.items()}
+    masks = {name: np.zeros((len(samples[name]), len(groups)), np.uint32) for name in FEATURES}
     votes = np.zeros((len(groups), _LEAVES_PER_MASK + 1, len(nodes[0].class_counts)))
     for group_no, group in enumerate(groups):
         for leaf_no, leaf in enumerate(group):
             votes[group_no, leaf_no] = np.divide(leaf.class_counts, sum(leaf.class_counts))
             for name, cells in leaf.reached_by.items():
                 masks[name][:, group_no] |= cells.astype(np.uint32) << leaf_no
-    return masks, votes
+    return _Forest(masks, votes)
 
 
 def _scoring_udf(features: Sequence[str], questions: Mapping, listed: Mapping, forests: Mapping):
     """The UDF closes over plain arrays only, so executors need not have this package installed."""
+    masks_of = {name: forest.masks for name, forest in forests.items()}
+    votes_of = {name: forest.votes for name, forest in forests.items()}
 
     def cells_of(feature: str, values: pa.Array) -> np.ndarray:
         if feature in TEXT_FIELDS:
@@ -174,16 +184,16 @@ def _scoring_udf(features: Sequence[str], questions: Mapping, listed: Mapping, f
         columns = [prediction.astype(np.int32), raw_score, raw_score / trees, by_class[0] / trees]
         return pa.StructArray.from_arrays(columns, _VERDICT_FIELDS)
 
-    @F.arrow_udf(", ".join(f"`{name}` {_VERDICT_TYPE}" for name in questions))
+    @F.arrow_udf(", ".join(f"`{name}` struct<{_VERDICT_SCHEMA}>" for name in questions))
     def forest_verdicts(*columns: pa.Array) -> pa.Array:
         cells = [cells_of(name, values) for name, values in zip(features, columns, strict=True)]
 
         @cache
         def mask(detector: str, place: int) -> np.ndarray:
-            return forests[detector][0][features[place]].take(cells[place], axis=0)
+            return masks_of[detector][features[place]].take(cells[place], axis=0)
 
         verdicts = [
-            verdict(reduce(np.bitwise_and, (mask(name, p) for p in places)), forests[name][1])
+            verdict(reduce(np.bitwise_and, (mask(name, p) for p in places)), votes_of[name])
             for name, places in questions.values()
         ]
         return pa.StructArray.from_arrays(verdicts, list(questions))

@@ -110,7 +110,7 @@ def _indexer(spark: SparkSession, vocabularies: Mapping[str, list[str]]) -> Stri
     return indexer.setInputCols(list(vocabularies)).setOutputCols(columns).setHandleInvalid("keep")
 
 
-def _feature_kinds(columns: Sequence[str], vocabularies: Mapping[str, list[str]], rows: int) -> dict:
+def _feature_kinds(columns: list[str], vocabularies: Mapping[str, list[str]], rows: int) -> dict:
     """MLlib's description of the feature vector: which places are categories, and of how many."""
     least = min(_LEAST_ORDERED_CATEGORIES, rows)
     nominal = [

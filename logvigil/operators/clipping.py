@@ -32,7 +32,7 @@ def clip_sizes(responses: DataFrame, min_requests: int, largest: int = LARGEST_S
         outcomes = store(paths.select("path", "requests", F.inline(F.array(outcome))))
         done = outcomes.where("is_settled")
         settled = done if settled is None else settled.unionByName(done)
-        unsettled = outcomes.where("NOT is_settled").select("path", "requests", "rounds", "max_size")
+        unsettled = outcomes.where("NOT is_settled").drop("is_settled", "kept", "mean_size")
         if unsettled.isEmpty():
             removed = (F.col("requests") - F.col("kept")).alias("removed")
             return settled.select("path", "requests", removed, "rounds", "mean_size", "max_size")

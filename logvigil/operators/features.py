@@ -56,7 +56,7 @@ def unmapped_categories(labelled: DataFrame, class_names: Mapping[int, str]) ->
 def with_split(
     rows: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``split``, 'train' or 'test'. It depends on ``row_id`` only, not on how rows are stored."""
+    """Add ``split``, 'train' or 'test'. It depends on ``row_id``, not on how rows are stored."""
     train, test = weights
     if min(train, test) < 0 or train + test <= 0:
         raise ValueError(f"weights must not be negative, nor both zero: {weights}")
@@ -80,16 +80,13 @@ def assemble_features(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return assembler.transform(indexed.withColumns(numbers))
 
 
-def standardised(rows: DataFrame, measures: Sequence[Column]) -> Column:
+def standardised(rows: DataFrame, measures: Sequence[Column], least_spread: float = 0.0) -> Column:
     """An array of the measures, each scaled to mean 0 and deviation 1 over ``rows``.
 
-    A constant measure becomes 0.
+    A constant measure becomes 0, and none is divided by less than ``least_spread``.
     """
-    moments = [F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]
-    scaled = [
-        (measure - mean) / deviation if varies else F.lit(0.0)
-        for measure, (mean, deviation, varies) in zip(
-            measures, rows.agg(*moments).first(), strict=True
-        )
-    ]
+    moments = (F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures)
+    scaled = []
+    for measure, (mean, spread, varies) in zip(measures, rows.agg(*moments).first(), strict=True):
+        scaled.append((measure - mean) / max(spread, least_spread) if varies else F.lit(0.0))
     return F.array(*scaled)

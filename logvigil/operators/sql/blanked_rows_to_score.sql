@@ -12,9 +12,9 @@ to_score AS (
         if(variant = 'referrer', NULL, referrer) AS referrer,
         if(variant = 'user_agent', NULL, user_agent) AS user_agent
     FROM (
-        SELECT *, unnest(
-            ['whole', 'status', 'size', 'unix_time', 'ip', 'method', 'path', 'referrer', 'user_agent']
-        ) AS variant
+        SELECT *, unnest([
+            'whole', 'status', 'size', 'unix_time', 'ip', 'method', 'path', 'referrer', 'user_agent'
+        ]) AS variant
         FROM usable_rows
         WHERE anomalous IN (0, 1)
     )

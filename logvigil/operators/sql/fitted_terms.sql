@@ -2,7 +2,8 @@
 labelled_terms AS (
     SELECT
         row_id, anomalous,
-        unnest(['ip', 'method', 'path', 'referrer', 'user_agent', 'anomalous', 'category']) AS field,
+        unnest(['ip', 'method', 'path', 'referrer', 'user_agent', 'anomalous', 'category'])
+            AS field,
         unnest([ip, method, path, referrer, user_agent, anomalous::VARCHAR, category]) AS term
     FROM labelled_requests
 ),

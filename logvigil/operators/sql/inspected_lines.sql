@@ -4,8 +4,9 @@ inspected_lines AS (
         line_id, log_file, line_no, value,
         g.ip <> '' AS is_record,
         nullif(g.ip, '') AS ip,
-        CASE WHEN regexp_matches(g.time, '^\d\d/[A-Za-z]{3}/\d{4}:([01]\d|2[0-3])(:[0-5]\d){2}( |$)')
-            THEN try_strptime(g.time[:20], '%d/%b/%Y:%H:%M:%S') END AS time,
+        CASE WHEN regexp_matches(
+            g.time, '^\d\d/[A-Za-z]{3}/\d{4}:([01]\d|2[0-3])(:[0-5]\d){2}( |$)'
+        ) THEN try_strptime(g.time[:20], '%d/%b/%Y:%H:%M:%S') END AS time,
         g.method, g.path,
         TRY_CAST(g.status AS INTEGER) AS status,
         CASE WHEN g.size <> '-' THEN TRY_CAST(g.size AS BIGINT) END AS size,

@@ -13,7 +13,7 @@ payloads AS (
         object ->> 'referrer' AS referrer,
         object ->> 'user_agent' AS user_agent
     FROM (
-        SELECT *, try(CASE WHEN json_type(decode(value)) = 'OBJECT' THEN decode(value) END) AS object
+        SELECT *, try(if(json_type(decode(value)) = 'OBJECT', decode(value), NULL)) AS object
         FROM topic_messages
     )
 )

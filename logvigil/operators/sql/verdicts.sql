@@ -19,12 +19,15 @@ feature_values AS MATERIALIZED (
     LEFT JOIN (SELECT field, count(*) AS terms FROM saved_vocabulary GROUP BY field) USING (field)
 ),
 left_turns AS MATERIALIZED (
-    SELECT DISTINCT detector, tree_no, node_no, unnest(left_indices)::DOUBLE AS number, true AS listed
+    SELECT DISTINCT
+        detector, tree_no, node_no, unnest(left_indices)::DOUBLE AS number, true AS listed
     FROM saved_forest_nodes
 ),
 walk AS (
     SELECT id, variant, unnest((
-        SELECT list(struct_pack(detector, tree_no, node_no)) FROM saved_forest_nodes WHERE node_no = 1
+        SELECT list(struct_pack(detector, tree_no, node_no))
+        FROM saved_forest_nodes
+        WHERE node_no = 1
     ), recursive := true)
     FROM to_score
     UNION ALL

@@ -73,8 +73,9 @@ def apply_indices(
             F.col("term").alias("_term"), F.col("term_index").cast("double").alias(name)
         )
         term = F.col(field).cast("string").alias("_term")
-        joined = lookup(encoded.select("*", term), indices, ["_term"], "left", size, rows.select(term))
-        encoded = joined.drop("_term")
+        encoded = lookup(
+            encoded.select("*", term), indices, ["_term"], "left", size, keys=rows.select(term)
+        ).drop("_term")
         if field in features:
             encoded = encoded.fillna({name: float(terms)})
     return encoded

@@ -77,7 +77,8 @@ def backfill_log_scores(
 ) -> DataFrame:
     """Score a stored log with both deployed detectors, keep the verdicts by day, and sum them up.
 
-    The days from ``first_day`` to ``last_day`` are replaced; the summary covers all stored days.
+    The log's days from ``first_day`` to ``last_day`` replace their earlier verdicts. Other days
+    keep theirs, and the summary covers all stored days.
     """
     detectors = detectors or source
     saved = SavedDetectors.load(spark, detectors, BINARY, MULTICLASS)

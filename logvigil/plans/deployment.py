@@ -24,12 +24,13 @@ def deploy_trained_forests(
     """Train both forests on all class examples, and publish them as a new ``detectors`` folder.
 
     They share one vocabulary; the binary one learns every class but 0 as anomalous. ``output``
-    appears whole or not at all, with the three tables and both MLlib models. Returns the tree nodes.
+    appears whole or not at all, with the three tables and both MLlib models. Returns the nodes.
     """
     output = output_folder(spark, output)
     with files.published(spark, output) as pending:
         classes = training_classes(spark, source)
-        training = TrainingSet.prepare(class_examples(read_labelled(spark, source), classes), classes)
+        examples = class_examples(read_labelled(spark, source), classes)
+        training = TrainingSet.prepare(examples, classes)
         binary, multiclass = run_concurrently(
             spark,
             [

@@ -69,8 +69,9 @@ def cluster_client_behaviour(
     assigned = k_means.fit(points).transform(points)
 
     point, axes = F.col("point"), range(len(traits))
-    centres = assigned.groupBy("cluster").agg(F.array(*(F.avg(point[a]) for a in axes)).alias("mean"))
-    distance = F.sqrt(sum((point[a] - F.col("mean")[a]) ** 2 for a in axes))
+    mean = F.array(*(F.avg(point[axis]) for axis in axes))
+    centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
+    distance = F.sqrt(sum((point[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
     located = lookup(assigned, centres, ["cluster"])
     return located.select(*clients.columns, "cluster", distance.alias("distance"))
 

@@ -104,7 +104,8 @@ def model_comparison_report(spark: SparkSession, source: str) -> DataFrame:
     """Stack all logged models' metrics, and mark the best model for each task and metric."""
 
     def by_metric(metrics: DataFrame, task: str) -> DataFrame:
-        scores = [F.col(n).alias(title) for n, title in METRIC_TITLES.items() if n in metrics.columns]
+        names = [name for name in METRIC_TITLES if name in metrics.columns]
+        scores = [F.col(name).alias(METRIC_TITLES[name]) for name in names]
         return metrics.unpivot([F.lit(task).alias("task"), "model"], scores, "metric", "score")
 
     binary = binary_quality(read_side_table(spark, source, "past_binary_scores"), _BY_MODEL)

@@ -35,10 +35,11 @@ def capped_vocabulary_coverage(
 
     The kept terms are saved as ``saved_vocabulary.parquet``, the form that scoring reads.
     """
+    is_flagged = F.col("anomalous") == 1
     counts = checkpoint(
         stack_fields(read_labelled(spark, source), TEXT_FIELDS, ["anomalous"])
         .groupBy("field", "term")
-        .agg(F.count("*").alias("occurrences"), F.count_if(F.col("anomalous") == 1).alias("flagged"))
+        .agg(F.count("*").alias("occurrences"), F.count_if(is_flagged).alias("flagged"))
     )
     kept = store(
         commonest_terms(counts.dropna(subset="term")),
@@ -73,8 +74,8 @@ def assemble_training_features(
 ) -> DataFrame:
     """Fit and save text and label indices, and turn usable rows into eight features and two labels.
 
-    With ``as_vector`` the features come as one MLlib vector. The saved ``vocabulary.parquet`` can be
-    given to ``assemble_features`` for other rows, with or without labels.
+    With ``as_vector`` the features come as one MLlib vector. The saved ``vocabulary.parquet`` can
+    be given to ``assemble_features`` for other rows, with or without labels.
     """
     labelled = read_labelled(spark, source)
     vocabulary = index_terms(count_terms(labelled, TEXT_FIELDS + LABEL_FIELDS))
@@ -86,7 +87,7 @@ def assemble_training_features(
 def assemble_inference_features(
     spark: SparkSession, source: str, *, detectors: str | None = None, as_vector: bool = False
 ) -> DataFrame:
-    """Turn every row into the eight features by the deployed vocabulary; a missing number is NaN."""
+    """Turn every row into eight features by the deployed vocabulary; a missing number is NaN."""
     vocabulary = read_side_table(spark, detectors or source, "saved_vocabulary")
     assembled = assemble_features(read_labelled(spark, source).drop(*LABEL_FIELDS), vocabulary)
     return assembled.select("row_id", *_feature_columns(as_vector))

@@ -49,7 +49,9 @@ def load_labelled_csv(
     return table.withColumnRenamed("row_id", "line_id")
 
 
-def export_labelled_csv(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def export_labelled_csv(
+    spark: SparkSession, source: str, *, output: str | None = None
+) -> DataFrame:
     """Write the labelled table as CSV in time order, and return the line written for each row.
 
     ``output`` receives all rows as ``labelled_csv`` and those flagged 0 as ``normal_csv``.

@@ -23,11 +23,10 @@ def _requests(spark: SparkSession, source: str, strip_protocol: bool = False) ->
 
 def late_message_audit(spark: SparkSession, source: str) -> DataFrame:
     """Measure, per partition, how far requests lag behind the latest event time before them."""
-    arrivals = checkpoint(_requests(spark, source).select("partition_no", "message_id", "unix_time"))
-    tracked = running_totals(
-        arrivals, ["partition_no"], ["message_id"], maxima={"latest": F.col("unix_time")}
-    )
-    lag = F.col("latest") - F.col("unix_time")
+    time = F.col("unix_time")
+    arrivals = checkpoint(_requests(spark, source).select("partition_no", "message_id", time))
+    tracked = running_totals(arrivals, ["partition_no"], ["message_id"], maxima={"latest": time})
+    lag = F.col("latest") - time
     return tracked.groupBy("partition_no").agg(
         F.count("*").alias("requests"),
         F.count_if(lag > 0).alias("out_of_order"),

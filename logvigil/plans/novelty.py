@@ -1,7 +1,5 @@
 """Flagging unusual requests in an unlabelled log."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +12,15 @@ from logvigil.operators.joins import lookup
 from logvigil.operators.parsing import timed_records
 from logvigil.operators.reshape import compute_once
 from logvigil.schemas import FIRST_ERROR_STATUS
-from logvigil.session import task_count
 from logvigil.sources.logs import read_numbered_lines
-from logvigil.sources.scratch import checkpoint, store
+from logvigil.sources.scratch import store
 
 _SHOWN_FIELDS = ("line_id", "ip", "time", "path", "status", "size")
 _QUANTILE_ERROR = 0.0005
+_LARGE_RESPONSE_BYTES = 100_000
+
+# Scaled to deviation 1, a rare yes-or-no trait would outweigh all others together.
+_LEAST_SPREAD = 0.3
 
 
 def autoencoder_anomaly_scores(
@@ -37,11 +38,11 @@ def autoencoder_anomaly_scores(
     """
     described = _describe(timed_records(read_numbered_lines(spark, source)))
     names = [name for name in described.columns if name not in _SHOWN_FIELDS]
-    points = described.withColumn("point", standardised(described, [F.col(n) for n in names]))
+    point = standardised(described, [F.col(name) for name in names], _LEAST_SPREAD)
+    points = described.withColumn("point", point)
 
     lot = Dice(seed, "line_id").fraction("order")
-    shuffled = points.repartition(task_count(spark, described.count()), lot).sortWithinPartitions(lot)
-    network = Autoencoder.fit(checkpoint(shuffled.select("point")), len(names), epochs, seed)
+    network = Autoencoder.fit(points, len(names), lot, epochs, seed)
 
     errors = F.col("errors")
     worst = F.array_position(errors, F.array_max(errors)).cast("int")
@@ -56,19 +57,20 @@ def autoencoder_anomaly_scores(
 
 def _describe(records: DataFrame) -> DataFrame:
     """The numbers that the network sees: the request itself, and how busy its minute is."""
-    status, path = F.col("status"), F.col("path")
+    status, path, size = F.col("status"), F.col("path"), F.coalesce("size", F.lit(0))
     traits = {
-        "response_size": F.log1p(F.coalesce("size", F.lit(0))),
+        "response_size": F.log1p(size),
+        "large_response": F.log1p(size / _LARGE_RESPONSE_BYTES),
         "redirected": status.between(300, FIRST_ERROR_STATUS - 1),
         "client_error": status.between(FIRST_ERROR_STATUS, 499),
         "server_error": status >= 500,
         "not_get": F.col("method") != "GET",
-        "path_length": F.log1p(F.length(path)),
+        "path_length": F.log10(F.length(path) + 1),
         "path_depth": F.log1p(F.length(path) - F.length(F.replace(path, F.lit("/")))),
         "has_query": path.contains("?"),
-        "referrer_length": F.log1p(F.length("referrer")),
+        "referrer_length": F.log10(F.length("referrer") + 1),
         "referrer_is_link": is_link(F.col("referrer")),
-        "agent_length": F.log1p(F.length("user_agent")),
+        "agent_length": F.log10(F.length("user_agent") + 1),
         "agent_is_link": is_link(F.col("user_agent")),
     }
     requests = store(

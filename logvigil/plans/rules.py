@@ -123,7 +123,8 @@ def detect_size_anomalies(
 ) -> DataFrame:
     """Find the responses that are larger than any that the training table labels normal."""
     is_normal = (F.col("anomalous") == 0) & (F.col("category") == NORMAL_CATEGORY)
-    largest = read_labelled(spark, training or source).where(is_normal).agg(F.max("size")).first()[0]
+    normal = read_labelled(spark, training or source).where(is_normal)
+    largest = normal.agg(F.max("size")).first()[0]
     normal_max, size = F.lit(largest).cast("long"), F.col("size")
     return (
         parse_records(read_numbered_lines(spark, source))

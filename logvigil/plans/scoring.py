@@ -100,7 +100,8 @@ def detector_feature_ablation(
         f"without_{name}": WhatIf(BINARY, {name: F.lit(0 if name in NUMBER_FEATURES else None)})
         for name in FEATURES
     }
-    verdicts = saved.verdicts(binary_examples(read_labelled(spark, source)), whole=BINARY, **blanked)
+    examples = binary_examples(read_labelled(spark, source))
+    verdicts = saved.verdicts(examples, whole=BINARY, **blanked)
 
     def effect_of_blanking(feature: str):
         before, after = F.col("whole.prediction"), F.col(f"without_{feature}.prediction")

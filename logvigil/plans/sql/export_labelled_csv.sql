@@ -4,7 +4,9 @@ SELECT row_id, array_to_string(list_transform(
         referrer, user_agent, anomalous::VARCHAR, category
     ],
     lambda field: if(
-        regexp_matches(field, '[",\r\n]'), '"' || replace(field, '"', '""') || '"', coalesce(field, '')
+        regexp_matches(field, '[",\r\n]'),
+        '"' || replace(field, '"', '""') || '"',
+        coalesce(field, '')
     )
 ), ',') AS csv_line
 FROM labelled_requests

@@ -10,4 +10,6 @@ WINDOW
     site_minute AS (ORDER BY micros RANGE 59999999 PRECEDING),
     client_minute AS (PARTITION BY ip ORDER BY micros RANGE 59999999 PRECEDING),
     client_hour AS (PARTITION BY ip ORDER BY micros RANGE 3599999999 PRECEDING),
-    client_past AS (PARTITION BY ip ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    client_past AS (
+        PARTITION BY ip ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )

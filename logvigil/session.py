@@ -20,6 +20,7 @@ DEFAULT_SETTINGS = {
 
 _ROWS_PER_TASK = 2_000_000
 _MIN_ROWS_PER_TASK = 15_000
+_MAX_WIDENING = 16
 
 
 def build_session(
@@ -39,22 +40,15 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(rows // _ROWS_PER_TASK, busy_cores, 1)
 
 
-def is_narrow(scan: DataFrame) -> bool:
-    """Whether a file scan has so few splits that it leaves most cores idle."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def widened(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread the rows of a scan that leaves most cores idle, such as one compressed file.
 
-
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal rows into one partition per core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def widened(scan: DataFrame) -> DataFrame:
-    """Spread a narrow scan, such as one compressed file, before its rows are parsed or scored.
-
-    That costs several times as much as the shuffle. A scan of many splits is left as it is.
+    Parsing or scoring them costs several times as much as this shuffle. A scan of many splits is
+    left as it is. ``scan`` is the plain scan behind ``rows``, if they are not one themselves.
     """
-    return over_all_cores(scan) if is_narrow(scan) else scan
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * _MAX_WIDENING)) if 0 < 2 * splits < cores else rows
 
 
 def run_concurrently(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logvigil.functions.log_lines import log_line
-from logvigil.session import is_narrow, over_all_cores, widened
-from logvigil.sources.tables import find_table, read_table, stream_table
+from logvigil.session import widened
+from logvigil.sources.tables import file_stream, find_table, read_table, stream_table
 from logvigil.sources.text_files import number_lines, scan_lines
 
 _TABLE = "access_lines"
@@ -35,16 +35,13 @@ def stream_log_lines(
     """Lines as their files arrive. ``with_line_numbers`` completes each micro-batch."""
     if find_table(spark, source, _TABLE):
         return stream_table(spark, source, _TABLE, files_per_batch)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return scan_lines(reader, source, "log_file")
+    return scan_lines(file_stream(spark, files_per_batch), source, "log_file")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number lines that came from plain files; those from the table already are."""
     numbered = lines if "line_no" in lines.columns else number_lines(lines, "log_file")
-    return over_all_cores(numbered) if is_narrow(lines) else numbered
+    return widened(numbered, scan=lines)
 
 
 def write_log(records: DataFrame, path: str) -> None:

@@ -5,12 +5,14 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logvigil.schemas import TABLE_SCHEMAS
 from logvigil.sources import files
 
 MAX_CLASSES = 1_000
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def find_table(spark: SparkSession, source: str, name: str) -> str | None:
@@ -42,15 +44,24 @@ def read_side_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, path, name)
 
 
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, whole_backlog: bool = False
+) -> DataStreamReader:
+    """A reader that cuts a backlog into batches of so many files, or else to suit the cluster."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if whole_backlog:
+        return spark.readStream
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+
+
 def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream: its present files first, then those that are added."""
-    path = _require_table(spark, source, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
+    return reader.parquet(_require_table(spark, source, name), recursiveFileLookup=True)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

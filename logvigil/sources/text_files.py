@@ -8,7 +8,9 @@ from logvigil.operators.joins import lookup
 from logvigil.sources.scratch import checkpoint
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, file_column: str) -> DataFrame:
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, file_column: str
+) -> DataFrame:
     """One row per line of all files under ``path``, with its file and the split it was read in."""
     return reader.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias(file_column),

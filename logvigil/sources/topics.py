@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from logvigil.functions.lookups import translate
 from logvigil.schemas import TABLE_SCHEMAS
-from logvigil.session import is_narrow, over_all_cores, widened
+from logvigil.session import widened
 from logvigil.sources import files
-from logvigil.sources.tables import collect_bounded, find_table
+from logvigil.sources.tables import collect_bounded, file_stream, find_table
 
 KAFKA_SCHEME = "kafka://"
 MAX_PARTITIONS = 65_536
@@ -28,6 +28,7 @@ class Subscription:
 
     starting: str = "earliest"
     live: bool = False
+    whole_backlog: bool = False
     files_per_batch: int | None = None
     messages_per_batch: int | None = None
     min_partitions: int | None = None
@@ -58,14 +59,12 @@ class FolderTopic:
 
     def subscribe(self, subscription: Subscription, state_folder: str) -> DataFrame:
         """The messages as a stream. ``state_folder`` remembers where 'latest' first was."""
-        reader = self.spark.readStream.schema(_STORED_SCHEMA)
-        if subscription.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", subscription.files_per_batch)
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        reader = file_stream(self.spark, subscription.files_per_batch, subscription.whole_backlog)
+        messages = reader.schema(_STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         if subscription.min_partitions:
             messages = messages.repartition(subscription.min_partitions)
-        elif not subscription.live and is_narrow(self._scan()):
-            messages = over_all_cores(messages)
+        elif not subscription.live:
+            messages = widened(messages, self._scan())
         if subscription.starting == "earliest":
             return messages
         last_skipped = translate(F.col("partition_no"), self._first_ends(state_folder), "bigint")

@@ -33,6 +33,8 @@ class _Piece(NamedTuple):
 class VersionedTable:
     """A table whose rows are laid out by ``partition``, an expression over its own columns.
 
+    Its values become folder names, and must be plain words or dates and never null.
+
     Rows are shuffled into well-sized files before they are written. Turn ``rebalance`` off where
     they come straight from a scan, whose splits are already large and cover few partitions each.
     """

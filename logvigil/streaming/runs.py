@@ -32,10 +32,6 @@ class RunningJob:
     queries: list[StreamingQuery]
     result: Callable[[], DataFrame]
 
-    def shaped(self, transform: Callable[[DataFrame], DataFrame]) -> "RunningJob":
-        """The same job, with its result passed through ``transform``."""
-        return RunningJob(self.queries, lambda: transform(self.result()))
-
     def catch_up(self) -> DataFrame:
         """Wait until a live job has processed all input that is there now."""
         for query in self.queries:
@@ -91,19 +87,20 @@ class StreamRun:
         self.output = output_folder(self.spark, self.output).rstrip("/")
         self.detectors = self.detectors or self.source
 
-    def messages(self) -> DataFrame:
+    def messages(self, whole_backlog: bool = False) -> DataFrame:
         subscription = Subscription(
-            self.starting,
-            self.live,
-            self.files_per_batch,
-            self.messages_per_batch,
-            self.min_partitions,
+            starting=self.starting,
+            live=self.live,
+            whole_backlog=whole_backlog,
+            files_per_batch=self.files_per_batch,
+            messages_per_batch=self.messages_per_batch,
+            min_partitions=self.min_partitions,
         )
         topic = open_topic(self.spark, self.source)
         return topic.subscribe(subscription, f"{self.output}/checkpoints")
 
-    def requests(self) -> DataFrame:
-        return to_requests(self.messages())
+    def requests(self, whole_backlog: bool = False) -> DataFrame:
+        return to_requests(self.messages(whole_backlog))
 
     def scored(self, detector: str) -> DataFrame:
         """All requests with a deployed detector's verdict."""

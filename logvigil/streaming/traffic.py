@@ -1,8 +1,8 @@
-"""Live counts of requests: per minute, per client and rolling minute, and of the heaviest clients."""
+"""Live counts of requests: per minute, per client and rolling minute, and per heavy client."""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,11 +23,11 @@ _LOAD = ("requests", "errors", "bytes_sent")
 _SUMMARY_SCHEMA = "ip string, request_estimate bigint, total_requests bigint, max_shortfall bigint"
 
 
-def _floor_to(seconds: int):
+def _floor_to(seconds: int) -> Column:
     return floor_div(F.col("unix_time"), seconds) * seconds
 
 
-def _load_of_request():
+def _load_of_request() -> list[Column]:
     is_error = F.col("status") >= FIRST_ERROR_STATUS
     values = (F.lit(1), is_error.cast("int"), F.col("size"))
     return [value.alias(name) for name, value in zip(_LOAD, values, strict=True)]
@@ -54,13 +54,17 @@ def stream_minute_traffic(spark: SparkSession, source: str, **settings) -> DataF
 
 
 def start_closed_minute_counts(run: StreamRun) -> RunningJob:
-    """Append each minute to ``closed_minutes`` once the watermark passes it, and forget it."""
-    counts = with_event_watermark(run.requests()).groupBy(F.window("event_time", "1 minute")).count()
+    """Append each minute to ``closed_minutes`` once the watermark passes it, and forget it.
+
+    A backlog is taken as one batch, so that the order of its files cannot make any request late.
+    """
+    requests = with_event_watermark(run.requests(whole_backlog=True))
+    counts = requests.groupBy(F.window("event_time", "1 minute")).count()
     return run.append("closed_minutes", _minute_counts(counts))
 
 
 def _minute_counts(windows: DataFrame) -> DataFrame:
-    return windows.select(F.col("window.start").alias("minute_start"), F.col("count").alias("requests"))
+    return windows.select("window.start", "count").toDF("minute_start", "requests")
 
 
 def stream_closed_minute_counts(spark: SparkSession, source: str, **settings) -> DataFrame:
@@ -168,7 +172,8 @@ def _merge_summary(summary: DataFrame, clients: DataFrame, counters: int) -> Dat
         highest = counts.orderBy(estimate.desc(), "ip").take(counters + 1)
     cut = highest.pop().request_estimate if len(highest) > counters else 0
     requests, shortfall = summary.select("total_requests", "max_shortfall").first() or (0, 0)
-    rows = [(row.ip, row.request_estimate - cut, requests + arrived, shortfall + cut) for row in highest]
+    totals = (requests + arrived, shortfall + cut)
+    rows = [(row.ip, row.request_estimate - cut, *totals) for row in highest]
     return constant_table(clients.sparkSession, rows, _SUMMARY_SCHEMA)
 
 

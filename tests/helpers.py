@@ -113,7 +113,8 @@ def forget_last_commit(output):
 
 def file_lines(folder):
     """The lines of each of Spark's output files, in the order of the files' names."""
-    return [part.read_text("utf-8").split("\n")[:-1] for part in sorted(Path(folder).glob("part-*"))]
+    parts = sorted(Path(folder).glob("part-*"))
+    return [part.read_text("utf-8").split("\n")[:-1] for part in parts]
 
 
 def query(folder, sql):
@@ -131,6 +132,10 @@ def tuples(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def sorted_tuples(frame):
+    return sorted(tuples(frame))
+
+
 def assert_matches_definition(result, job, folder):
     """Check names, types and rows of a job's result against its SQL definition; count the rows."""
     actual, expected = result.toArrow(), query(folder, sql_definition(job))

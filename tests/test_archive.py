@@ -8,7 +8,7 @@ from logvigil.plans.archive import archive_lines, archive_log_by_day, backfill_l
 from logvigil.plans.log_profile import merge_delivery, merge_log_profile
 from logvigil.sources.logs import read_numbered_lines
 from logvigil.sources.versioned import read_versioned_table
-from tests.helpers import assert_matches_definition, log_line, tuples, write_log_table
+from tests.helpers import assert_matches_definition, log_line, sorted_tuples, write_log_table
 
 
 @pytest.fixture
@@ -34,7 +34,7 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, tmp_path, output
     source = write_log_table(tmp_path / "in", [log_line(), "free text", bad_time])
     archive_log_by_day(spark, source, output=output)
     archive = read_versioned_table(spark, f"{output}/archive")
-    assert sorted(tuples(archive.select("line_no", "log_file", "bucket", "text"))) == [
+    assert sorted_tuples(archive.select("line_no", "log_file", "bucket", "text")) == [
         (0, "a.log", "2024-03-05", None),
         (1, "a.log", "no_match", "free text"),
         (2, "a.log", "bad_time", bad_time),
@@ -42,10 +42,10 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, tmp_path, output
 
 
 def test_a_profile_counts_each_file_once_and_survives_failure(spark, awkward_data, lines, output):
-    first = sorted(tuples(merge_delivery(lines.where("log_file = 'server-2.log'"), output)))
+    first = sorted_tuples(merge_delivery(lines.where("log_file = 'server-2.log'"), output))
     with pytest.raises(PySparkException):
         merge_delivery(failing(lines), output)
-    assert sorted(tuples(merge_delivery(lines.limit(0), output))) == first
+    assert sorted_tuples(merge_delivery(lines.limit(0), output)) == first
     merge_delivery(lines.where("log_file != 'server-0.log'"), output)
     profile = merge_log_profile(spark, awkward_data, output=output)
     assert_matches_definition(profile, "merge_log_profile", awkward_data)

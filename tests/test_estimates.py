@@ -12,7 +12,17 @@ from logvigil.plans.estimates import (
     distinct_clients_between,
 )
 from logvigil.plans.evaluation import approx_binned_auc
-from tests.helpers import at, labelled, log_line, query, stamp, tuples, write_log_table, write_table
+from tests.helpers import (
+    at,
+    labelled,
+    log_line,
+    query,
+    sorted_tuples,
+    stamp,
+    tuples,
+    write_log_table,
+    write_table,
+)
 
 
 def about(count):
@@ -24,7 +34,7 @@ def test_cardinalities_are_close_and_ignore_repeats(spark, tmp_path):
         log_line(f"ip{n}", request=f"GET /{n % 1_023} x", referrer="r" * (n % 2), agent=n % 1_024)
         for n in range(60_000)
     ]
-    estimates = sorted(tuples(approx_field_cardinalities(spark, write_log_table(tmp_path, lines))))
+    estimates = sorted_tuples(approx_field_cardinalities(spark, write_log_table(tmp_path, lines)))
     assert estimates == [
         ("ip", 60_000, about(60_000), True),
         ("method", 60_000, 1, False),
@@ -33,7 +43,7 @@ def test_cardinalities_are_close_and_ignore_repeats(spark, tmp_path):
         ("user_agent", 60_000, 1_024, True),
     ]
     repeated = approx_field_cardinalities(spark, write_log_table(tmp_path, lines[::-3]))
-    assert sorted(tuples(repeated)) == [(field, 80_000, *rest) for field, _, *rest in estimates]
+    assert sorted_tuples(repeated) == [(field, 80_000, *rest) for field, _, *rest in estimates]
 
 
 def test_no_records_have_no_values(spark, tmp_path):
@@ -78,7 +88,7 @@ def test_clients_are_counted_per_day_week_and_any_range(spark, tmp_path, output)
         return about(len({n for day in visitors if first <= day <= last for n in visitors[day]}))
 
     days = approx_rolling_distinct_clients(spark, write_log_table(tmp_path, lines), output=output)
-    assert sorted(tuples(days)) == [
+    assert sorted_tuples(days) == [
         (at().date() + timedelta(day), 6_000, clients(day, day), clients(day - 6, day))
         for day in visitors
     ]

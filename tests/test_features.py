@@ -14,7 +14,7 @@ from logvigil.plans.feature_tables import (
     split_train_test,
 )
 from logvigil.sources.labelled import read_labelled
-from tests.helpers import assert_matches_definition, table_rows, tuples, write_table
+from tests.helpers import assert_matches_definition, sorted_tuples, table_rows, tuples, write_table
 
 
 @pytest.mark.parametrize("assemble", [assemble_training_features, assemble_inference_features])
@@ -38,7 +38,7 @@ def test_saved_indices_apply_to_rows_without_labels(spark, awkward_data, output)
     again = assemble_features(unlabelled, spark.read.parquet(f"{output}/vocabulary.parquet"))
     assert "binary_label" not in again.columns
     features = ["row_id", *FEATURE_COLUMNS]
-    assert sorted(tuples(again.select(features).dropna())) == sorted(tuples(fitted.select(features)))
+    assert sorted_tuples(again.select(features).dropna()) == sorted_tuples(fitted.select(features))
 
 
 def test_vocabularies_too_large_to_broadcast_give_the_same_features(spark, awkward_data, setting):
@@ -53,8 +53,9 @@ def test_the_capped_vocabulary_is_saved_in_the_form_that_scoring_reads(spark, da
     columns = ["field", "term", "term_index"]
     kept = spark.read.parquet(f"{output}/saved_vocabulary.parquet").select(columns)
     whole = spark.read.parquet(f"{output}/vocabulary.parquet").select(columns)
-    assert sorted(tuples(kept)) == sorted(tuples(whole.where("term_index < 1023")))
-    assert assemble_inference_features(spark, data, detectors=output).toPandas().path_idx.max() == 1023
+    assert sorted_tuples(kept) == sorted_tuples(whole.where("term_index < 1023"))
+    features = assemble_inference_features(spark, data, detectors=output).toPandas()
+    assert features.path_idx.max() == 1023
 
 
 def test_every_category_is_split_about_four_to_one(spark, data):

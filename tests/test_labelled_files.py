@@ -17,7 +17,9 @@ HEADER = ",".join(TRAINING_FIELDS)
 GOOD = '192.0.2.1,2024-03-05 10:00:00.250,GET,"/1,2",200,512,-,agent/1,0,not anomalous'
 
 
-@pytest.mark.parametrize("folder, rows", [("labelled_csv", "true"), ("normal_csv", "anomalous = 0")])
+@pytest.mark.parametrize(
+    "folder, rows", [("labelled_csv", "true"), ("normal_csv", "anomalous = 0")]
+)
 def test_csv_files_hold_the_returned_lines_in_time_order(spark, awkward_data, output, folder, rows):
     returned = dict(export_labelled_csv(spark, awkward_data, output=output).collect())
     order = f"SELECT row_id FROM labelled_requests WHERE {rows} ORDER BY time NULLS FIRST, row_id"
@@ -56,7 +58,7 @@ def test_the_replay_log_reads_in_line_order(spark, tiny_data, output):
 @pytest.fixture
 def csv_folder(tmp_path):
     # Deliberately corrupted lines, made up for the test.
-    bad = [GOOD.replace('"/', '/'), GOOD + ",", GOOD.replace("512", "5000000000")]
+    bad = [GOOD.replace('"/', "/"), GOOD + ",", GOOD.replace("512", "5000000000")]
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "a.csv").write_text("\n".join([HEADER, GOOD, *bad]))
     (tmp_path / "csv" / "b.csv").write_text("\n".join([HEADER, GOOD]))
@@ -64,10 +66,8 @@ def csv_folder(tmp_path):
 
 
 def test_rejected_lines_are_set_aside_with_their_reason(spark, csv_folder, output):
-    assert [row.path for row in load_labelled_csv(spark, csv_folder, output=output).collect()] == [
-        "/1,2",
-        "/1,2",
-    ]
+    loaded = load_labelled_csv(spark, csv_folder, output=output)
+    assert [row.path for row in loaded.collect()] == ["/1,2", "/1,2"]
     rejected = spark.read.parquet(f"{output}/rejected_lines.parquet").orderBy("line_no").collect()
     assert [(Path(row.csv_file).name, row.line_no, row.reason) for row in rejected] == [
         ("a.csv", 2, "bad_quoting"),

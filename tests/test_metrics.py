@@ -25,10 +25,10 @@ def test_weighted_metrics_equal_mllibs(spark, data):
 
 
 def test_the_binned_area_is_close_on_any_scale(spark):
-    dice = random.Random(2)
+    dice, extremes = random.Random(2), [1e300, float("-inf")]
     models = {
         "smooth": lambda label: dice.gauss(label, 1),
-        "outliers": lambda label: dice.choice([1e300, float("-inf"), *[dice.gauss(label, 1) / 1e9] * 9]),
+        "outliers": lambda label: dice.choice([*extremes, *[dice.gauss(label, 1) / 1e9] * 9]),
         "one big tie": lambda label: dice.choice([0.0, -0.0, 0.0, dice.random() - label / 3]),
         "huddled positives": lambda label: 0.5 + dice.random() / 1e6 if label else dice.random(),
         "constant": lambda label: 3.0,

@@ -18,7 +18,7 @@ from logvigil.operators.rates import trailing_sums
 from logvigil.operators.spans import merge_spans, sessionize
 from logvigil.operators.vocabulary import commonest_terms, count_terms, index_terms
 from logvigil.sources.tables import collect_bounded, constant_table
-from tests.helpers import tuples
+from tests.helpers import sorted_tuples, tuples
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_running_totals_carry_over_between_ranges(spark, dice):
         values = [row[2] for row in group]
         totals = zip(group, accumulate(values), accumulate(values, max), strict=True)
         expected += [(*row, total, highest) for row, total, highest in totals]
-    assert sorted(tuples(result)) == expected
+    assert sorted_tuples(result) == expected
 
 
 @pytest.mark.parametrize("share", [Fraction(1, 1_000), Fraction(4, 5), Fraction(1)])
@@ -64,17 +64,17 @@ def test_commonest_terms_start_the_full_ranking(spark, dice):
     rows = [(str(int(dice.paretovariate(0.3))), skewed_key(dice)) for _ in range(3_000)]
     counts = count_terms(constant_table(spark, rows, "many string, few string"), ["many", "few"])
     start = index_terms(counts).where("term_index < 200")
-    assert sorted(tuples(commonest_terms(counts, 200))) == sorted(tuples(start))
+    assert sorted_tuples(commonest_terms(counts, 200)) == sorted_tuples(start)
 
 
-@pytest.mark.parametrize("limit, strategy", [("100000", "BroadcastHashJoin"), ("99", "SortMergeJoin")])
+@pytest.mark.parametrize("limit, strategy", [("100000", "BroadcastHash"), ("99", "SortMerge")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting, capsys, limit, strategy):
     setting(BROADCAST_LIMIT_SETTING, limit)
     names = spark.range(10).withColumn("name", F.concat(F.lit("n"), "id"))
     joined = lookup(spark.range(8, 11), names, ["id"], "left")
     joined.explain()
     assert strategy in capsys.readouterr().out
-    assert sorted(tuples(joined)) == [(8, "n8"), (9, "n9"), (10, None)]
+    assert sorted_tuples(joined) == [(8, "n8"), (9, "n9"), (10, None)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -116,7 +116,8 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
 
 def test_trailing_sums_reach_across_blocks(spark, dice):
     ticks = Counter((skewed_key(dice), dice.randint(-900, 900)) for _ in range(600))
-    frame = constant_table(spark, [(*k, n) for k, n in ticks.items()], "key string, tick long, n long")
+    rows = [(*place, count) for place, count in ticks.items()]
+    frame = constant_table(spark, rows, "key string, tick bigint, n bigint")
     result = trailing_sums(frame, ["key"], {"near": ("n", 3), "far": ("n", 10)}, with_previous=True)
 
     def brute_force(key, tick):
@@ -124,7 +125,7 @@ def test_trailing_sums_reach_across_blocks(spark, dice):
         sums = (sum(n for t, n in own.items() if tick - span < t <= tick) for span in (3, 10))
         return key, tick, own[tick], *sums, max((t for t in own if t < tick), default=None)
 
-    assert sorted(tuples(result)) == [brute_force(*place) for place in sorted(ticks)]
+    assert sorted_tuples(result) == [brute_force(*place) for place in sorted(ticks)]
 
 
 def chained(spans, gap):
@@ -143,23 +144,23 @@ def test_sessions_run_through_many_blocks(spark, dice):
     events += [(skewed_key(dice), dice.randint(-9_000, 9_000)) for _ in range(15_000)]
     frame = constant_table(spark, events, "key string, tick bigint").withColumn("n", F.lit(1))
     result = sessionize(frame, ["key"], 2, [F.sum("n").alias("n")])
-    assert sorted(tuples(result)) == chained([(key, tick, tick) for key, tick in events], 2)
+    assert sorted_tuples(result) == chained([(key, tick, tick) for key, tick in events], 2)
 
 
 def test_a_long_span_swallows_those_within_it(spark, dice):
     starts = [dice.randint(0, 20_000) for _ in range(400)]
     spans = [(skewed_key(dice), start, start + dice.choice([0, 0, 5, 300])) for start in starts]
-    frame = constant_table(spark, spans, "key string, start long, end long").withColumn("n", F.lit(1))
-    result = merge_spans(frame, ["key"], 10, [F.sum("n").alias("n")])
-    assert sorted(tuples(result)) == chained(spans, 10)
+    frame = constant_table(spark, spans, "key string, start bigint, end bigint")
+    result = merge_spans(frame.withColumn("n", F.lit(1)), ["key"], 10, [F.sum("n").alias("n")])
+    assert sorted_tuples(result) == chained(spans, 10)
 
 
 def test_components_of_long_chains_and_a_hub(spark, dice):
     shuffled, ordered, spokes = dice.sample(range(150), 150), range(200, 300), range(300, 600)
     links = [*pairwise(shuffled), *pairwise(ordered), *((450, n) for n in spokes if n != 450)]
-    edges = constant_table(spark, [(max(link), min(link)) for link in links], "node int, parent int")
+    edges = constant_table(spark, map(sorted, links), "parent int, node int")
     expected = [(n, min(part)) for part in (shuffled, ordered, spokes) for n in sorted(part)[1:]]
-    assert sorted(tuples(connected_components(edges))) == expected
+    assert sorted_tuples(connected_components(edges).select("node", "parent")) == expected
 
 
 def clipped(sizes):
@@ -184,4 +185,4 @@ def test_clipping_is_exact_in_one_pass_or_many(spark, dice, largest):
     }
     rows = [(path, size) for path, sizes in paths.items() for size in sizes] + [("rare", 1)] * 29
     result = clip_sizes(constant_table(spark, rows, "path string, size bigint"), 30, largest)
-    assert sorted(tuples(result)) == [(path, *clipped(sizes)) for path, sizes in paths.items()]
+    assert sorted_tuples(result) == [(path, *clipped(sizes)) for path, sizes in paths.items()]

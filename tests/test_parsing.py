@@ -13,7 +13,7 @@ from logvigil.sources.logs import read_numbered_lines
 from logvigil.sources.tables import constant_table
 from logvigil.sources.topics import open_topic
 from tests.awkward import CLOCKS
-from tests.helpers import NOON, log_line, message, payload, tuples, write_table
+from tests.helpers import NOON, log_line, message, payload, sorted_tuples, tuples, write_table
 
 TAIL = r'" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"'
 RECORD = re.compile(r'(\S+) \S+ \S+ \[([^\]]+)\] "(\S+) ([^"]+?) \S+' + TAIL, re.ASCII)
@@ -24,7 +24,7 @@ WIRE_EVENT = re.compile(r'\s*(\S+) - - \[([^\]]+)\] "(\S+) ([^"]+?)' + TAIL, re.
 def mangled_lines():
     # Deliberately corrupted lines, made up for the test.
     dice = random.Random(1)
-    noise = ['"', '" ', ' "', " ", "]", "[", '] "', "\t", "\v", "\n", "-", "7", "é", "\U0001f6d2", ""]
+    noise = ["", '" ', ' "', '] "', *'"[] \t\v\n-7é\U0001f6d2']
     lines = []
     for _ in range(20_000):
         line = log_line(ip="i", time="t z", request="G /p q H", size=5, referrer="r", agent="a")
@@ -46,12 +46,12 @@ def test_record_fields_are_the_groups_of_the_pattern(spark, mangled_lines):
     lines = constant_table(spark, enumerate(mangled_lines), "line_id bigint, value string")
     expected = [row[:2] + row[3:] for row in matched_groups(RECORD, mangled_lines)]
     assert len(expected) > 1_000
-    assert sorted(tuples(parse_records(lines).drop("time"))) == expected
+    assert sorted_tuples(parse_records(lines).drop("time")) == expected
 
 
 def test_wire_fields_are_the_groups_of_the_pattern(spark, mangled_lines):
     lines = constant_table(spark, enumerate(mangled_lines), "line_id bigint, value string")
-    assert sorted(tuples(wire_events(lines))) == list(matched_groups(WIRE_EVENT, mangled_lines))
+    assert sorted_tuples(wire_events(lines)) == list(matched_groups(WIRE_EVENT, mangled_lines))
 
 
 def test_a_folder_of_plain_files_is_parsed(spark, tmp_path):

@@ -20,7 +20,8 @@ REQUEST_SCHEMA = ", ".join(f"{f} {'string' if f in TEXT_FIELDS else 'bigint'}" f
 def grow(dice, tree_no, node_no=1):
     feature = dice.choice(FEATURES) if node_no < 256 else None
     counts = [dice.randint(0, 2), dice.randint(0, 2), 1]
-    yield Node("deep", tree_no, node_no, feature, dice.randint(2, 7), dice.sample(range(6), 3), counts)
+    threshold, left_indices = dice.randint(2, 7), dice.sample(range(6), 3)
+    yield Node("deep", tree_no, node_no, feature, threshold, left_indices, counts)
     for child in (2 * node_no, 2 * node_no + 1):
         if feature and dice.random() < 0.9:
             yield from grow(dice, tree_no, child)

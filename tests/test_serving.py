@@ -24,8 +24,8 @@ from tests.helpers import (
     message,
     payload,
     query,
+    sorted_tuples,
     table_rows,
-    tuples,
     write_table,
 )
 
@@ -65,7 +65,7 @@ def test_a_resumed_stream_scores_as_the_model_did_unsaved(spark, awkward_data, t
         served = serve_detector(spark, source, model=f"{tmp_path}/random_forest", output=output)
         forget_last_commit(output)
     in_one_batch = judge_messages(open_topic(spark, awkward_data).read(), detector)
-    assert sorted(tuples(served)) == sorted(tuples(in_one_batch.select(served.columns)))
+    assert sorted_tuples(served) == sorted_tuples(in_one_batch.select(served.columns))
 
 
 def test_a_retrained_detector_takes_over_the_running_stream(spark, tmp_path, output):
@@ -79,7 +79,7 @@ def test_a_retrained_detector_takes_over_the_running_stream(spark, tmp_path, out
         write_table(source, "topic_messages", [message(n, payload()) for n in ids])
 
     def verdicts(result):
-        return sorted(tuples(result.select("message_id", "detector_version", "is_alert")))
+        return sorted_tuples(result.select("message_id", "detector_version", "is_alert"))
 
     deliver(0, labels=20, flag=0)
     send(1, 2)

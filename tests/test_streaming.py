@@ -15,6 +15,7 @@ from logvigil.sources.tables import constant_table
 from logvigil.sources.topics import Subscription, from_kafka_records, open_topic, to_kafka_records
 from logvigil.sources.versioned import read_versioned_table
 from logvigil.streaming.alerts import start_scoring_service, stream_binary_alerts
+from logvigil.streaming.clients import stream_alert_episodes
 from logvigil.streaming.feeds import (
     message_quality_audit,
     start_topic_snapshot,
@@ -31,6 +32,7 @@ from tests.helpers import (
     log_line,
     message,
     payload,
+    sorted_tuples,
     stamp,
     table_rows,
     tuples,
@@ -75,7 +77,7 @@ def test_a_late_alert_joins_episodes_across_midnight(spark, awkward_data, tmp_pa
     def deliver(*seconds):
         alerts = [payload(date_time=stamp(at(s), "+0000"), status_code=500) for s in seconds]
         source = write_table(tmp_path / "in", "topic_messages", map(message, seconds, alerts))
-        episodes = JOBS["stream_alert_episodes"](spark, source, output=output, detectors=awkward_data)
+        episodes = stream_alert_episodes(spark, source, output=output, detectors=awkward_data)
         return sorted(row.alerts for row in episodes.collect())
 
     midnight = 12 * 3_600
@@ -118,7 +120,8 @@ def test_the_report_can_be_read_while_the_job_runs(spark, awkward_data, output):
 
 def test_sql_sees_only_new_messages_when_starting_from_the_latest(spark, tmp_path, output):
     def arrive(message_id, partition):
-        return write_table(tmp_path / "in", "topic_messages", [message(message_id, b"x", b"", partition)])
+        rows = [message(message_id, payload(), partition=partition)]
+        return write_table(tmp_path / "in", "topic_messages", rows)
 
     def seen():
         return [row.message_id for row in spark.sql("FROM recent ORDER BY message_id").collect()]
@@ -177,7 +180,7 @@ def test_rejected_messages_keep_their_bytes(spark, tmp_path, output):
     source = write_table(tmp_path / "in", "topic_messages", map(message, range(3), values))
     message_quality_audit(spark, source, output=output)
     rejected = read_versioned_table(spark, f"{output}/rejected_messages")
-    assert sorted(tuples(rejected.select("message_id", "key", "value", "outcome"))) == [
+    assert sorted_tuples(rejected.select("message_id", "key", "value", "outcome")) == [
         (1, b"0", values[1], "not_object"),
         (2, b"0", values[2], "bad_time"),
     ]
@@ -187,7 +190,8 @@ def test_minutes_close_once_and_leave_the_state(spark, tmp_path, output):
     noon = at().replace(tzinfo=timezone.utc).timestamp()
 
     def by_minute(counts):
-        return sorted(tuples(counts.select((F.unix_seconds("minute_start") - noon) / 60, "requests")))
+        minute = (F.unix_seconds("minute_start") - noon) / 60
+        return sorted_tuples(counts.select(minute, "requests"))
 
     def deliver(*seconds):
         values = [payload(date_time=stamp(at(s), "+0000")) for s in seconds]
@@ -206,7 +210,8 @@ def test_heavy_clients_are_found_with_few_counters(spark, tmp_path, output):
         ips = [f"once-{batch}-{n}" for n in range(1_000)] + [f"burst-{batch}"] * (250 * batch)
         ips += [f"regular-{int(dice.paretovariate(0.6))}" for _ in range(1_000)]
         true_counts.update(ips)
-        rows = [message(10_000 * batch + n, payload(ip_address=ip)) for n, ip in enumerate([*ips, None])]
+        numbered = enumerate([*ips, None], start=10_000 * batch)
+        rows = [message(message_id, payload(ip_address=ip)) for message_id, ip in numbered]
         source = write_table(tmp_path / "in", "topic_messages", rows)
         heavy = approx_heavy_clients(spark, source, output=output, min_share=0.05).collect()
         forget_last_commit(output)
@@ -233,7 +238,8 @@ def test_kafka_addresses_become_connector_options(spark):
 
 
 def test_messages_survive_the_kafka_record_format(spark):
-    sent = constant_table(spark, [(b"7", b"{}", "a.log")], "key binary, value binary, origin string")
+    schema = "key binary, value binary, origin string"
+    sent = constant_table(spark, [(b"7", b"{}", "a.log")], schema)
     position = {"topic": "web", "partition": 2, "offset": 3, "timestamp": datetime(2024, 3, 5)}
     records = to_kafka_records(sent).withColumns({name: F.lit(v) for name, v in position.items()})
     assert tuples(from_kafka_records(records).drop("timestamp")) == [

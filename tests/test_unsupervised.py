@@ -1,13 +1,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from logvigil.definitions import sql_definition
 from logvigil.models.autoencoder import Autoencoder
 from logvigil.plans.discovery import cluster_client_behaviour
+from logvigil.plans.labelled_files import export_replay_log
 from logvigil.plans.novelty import autoencoder_anomaly_scores
 from logvigil.sources.tables import constant_table
-from tests.helpers import auc, log_line, query, tuples, write_log_table
+from tests.helpers import auc, log_line, query, tuples, write_log_table, write_table
 
 
 def test_clients_lie_nearest_to_their_own_cluster(spark, data):
@@ -42,13 +44,13 @@ def test_alike_clients_share_one_cluster(spark, tmp_path, clients):
 
 def test_the_autoencoder_learns_a_plane_and_notices_points_off_it(spark):
     random = np.random.default_rng(0)
-    on_plane = random.normal(size=(20_200, 2)) @ random.normal(size=(2, 8)) / 2
+    on_plane = random.normal(size=(30_200, 2)) @ random.normal(size=(2, 8)) / 2
     off_plane = random.normal(size=(200, 8)) * on_plane.std(axis=0)
 
     def points(array):
         return constant_table(spark, [(point,) for point in array], "point array<double>")
 
-    network = Autoencoder.fit(points(on_plane[200:]).repartition(2), width=8, epochs=6, seed=1)
+    network = Autoencoder.fit(points(on_plane[200:]), 8, F.hash("point"), epochs=6, seed=1)
 
     def mean_error(array):
         frame = points(array)
@@ -65,11 +67,22 @@ def test_one_to_two_percent_are_flagged_and_known_anomalies_rank_high(spark, dat
     assert sorted(scores.line_id) == sorted(records.line_id)
     assert 0.01 <= scores.is_anomaly.mean() <= 0.02
     assert errors[scores.is_anomaly].min() >= errors[~scores.is_anomaly].max()
-    for rule, least_auc in (("detect_cross_field_requests", 0.9), ("detect_size_anomalies", 0.75)):
+    for rule in ("detect_cross_field_requests", "detect_size_anomalies"):
         known = query(data, sql_definition(rule))["line_id"].to_pylist()
-        assert auc(scores.line_id.isin(known), errors) >= least_auc
+        assert auc(scores.line_id.isin(known), errors) >= 0.9
+
+
+def test_errors_reveal_labels_that_the_network_never_saw(spark, data, tmp_path):
+    lines = export_replay_log(spark, data).select("row_id", F.lit("a.log"), "line_no", "line")
+    source = write_table(tmp_path, "access_lines", lines.collect())
+    scores = autoencoder_anomaly_scores(spark, source).toPandas()
+    anomalies = query(data, "SELECT row_id FROM labelled_requests WHERE anomalous = 1")
+    is_anomalous = scores.line_id.isin(anomalies["row_id"].to_pylist())
+    assert auc(is_anomalous, scores.reconstruction_error) >= 0.8
+    assert is_anomalous[scores.is_anomaly].mean() >= 5 * is_anomalous.mean()
 
 
 def test_the_flagged_share_holds_when_all_requests_are_alike(spark, tmp_path):
     source = write_log_table(tmp_path, [log_line()] * 10_000)
-    assert 0.01 <= autoencoder_anomaly_scores(spark, source, epochs=1).toPandas().is_anomaly.mean() <= 0.02
+    scores = autoencoder_anomaly_scores(spark, source, epochs=1).toPandas()
+    assert 0.01 <= scores.is_anomaly.mean() <= 0.02
