@@ -71,7 +71,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("logvigil").setLevel(logging.INFO)
     spark = build_session(given.master, dict(given.conf))
     options = {option.name: getattr(given, option.name) for option in _options(given.job)}
-    result = given.job(spark, given.source, **options)
+    try:
+        result = given.job(spark, given.source, **options)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"logvigil: {error}") from error
     if given.save:
         result.write.parquet(given.save)
     else:

@@ -9,14 +9,16 @@ from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import BINARY_CLASSES
 from logvigil.functions.draws import DEFAULT_SEED
 from logvigil.models.algorithms import DECLARED_LABEL, Algorithm
 from logvigil.models.detector import Detector
 from logvigil.operators.features import FEATURE_COLUMNS, INDEX_COLUMNS
 from logvigil.operators.vocabulary import MAX_TERMS, commonest_terms, count_terms
-from logvigil.schemas import BINARY_CLASSES, TEXT_FIELDS
+from logvigil.schemas import TEXT_FIELDS
 from logvigil.session import task_count
-from logvigil.sources.scratch import checkpoint
+from logvigil.sources import files
+from logvigil.sources.scratch import checkpoint, output_folder
 
 # For a feature of fewer categories, such as the method, a multiclass tree tests every subset of
 # them on every row, which makes training over ten times slower. From this many on, it orders them.
@@ -85,6 +87,23 @@ class TrainingSet:
         return Detector(PipelineModel([*self.encoder.stages, *fitted.stages, names]))
 
 
+def fit_and_save(
+    examples: DataFrame,
+    classes: Mapping[int, str],
+    algorithm: Algorithm,
+    output: str | None,
+    extra_features: Sequence[str] = (),
+    seed: int = DEFAULT_SEED,
+) -> Detector:
+    """Fit a detector on all of ``examples`` and save it. A taken path fails before any work."""
+    spark = examples.sparkSession
+    path = f"{output_folder(spark, output)}/{algorithm.name}"
+    files.require_absent(spark, path)
+    detector = TrainingSet.prepare(examples, classes, extra_features).fit(algorithm, seed)
+    detector.save(spark, path)
+    return detector
+
+
 def _fit_vocabularies(examples: DataFrame, max_terms: int) -> dict[str, list[str]]:
     """Each text field's commonest terms, in index order.
 

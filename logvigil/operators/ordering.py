@@ -53,15 +53,15 @@ def running_totals(
     null.
     """
     sums, maxima = sums or {}, maxima or {}
-    ranged = checkpoint(
-        rows.repartitionByRange(*group_by, *order_by).withColumn("_block", F.spark_partition_id())
-    )
-    keys = [*group_by, "_block"]
+    # As a struct, a group is an ordinary join key even where it holds nulls.
+    places = {"_group": F.struct(*group_by or [F.lit(0)]), "_block": F.spark_partition_id()}
+    ranged = checkpoint(rows.repartitionByRange(*group_by, *order_by).withColumns(places))
+    keys = list(places)
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.max, value) for name, value in maxima.items()}
 
     earlier = (
-        Window.partitionBy(*group_by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = F.struct(*(fold(n).over(earlier).alias(n) for n, (fold, _) in aggregates.items()))
     carries = (

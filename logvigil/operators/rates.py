@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import HOUR, MILLISECOND, MINUTE, epoch_micros
 from logvigil.operators.joins import salted_join
-from logvigil.schemas import FIRST_ERROR_STATUS
 
 # What each rate counts, and over how long.
 _SITE_RATES = {"site_requests_60s": ("requests", MINUTE)}

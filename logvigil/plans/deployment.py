@@ -9,13 +9,17 @@ from logvigil.models.algorithms import RANDOM_FOREST
 from logvigil.models.saved_forest import BINARY, MAX_NODES, MULTICLASS
 from logvigil.models.training import TrainingSet
 from logvigil.operators.features import class_examples
-from logvigil.plans.training import training_classes
 from logvigil.schemas import FEATURES, TABLE_SCHEMAS, TEXT_FIELDS
 from logvigil.session import run_concurrently
 from logvigil.sources import files
 from logvigil.sources.labelled import read_labelled
 from logvigil.sources.scratch import output_folder
-from logvigil.sources.tables import collect_bounded, constant_table, read_side_table
+from logvigil.sources.tables import (
+    collect_bounded,
+    constant_table,
+    read_side_table,
+    training_classes,
+)
 
 
 def deploy_trained_forests(

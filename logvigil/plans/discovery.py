@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.draws import DEFAULT_SEED
 from logvigil.functions.times import MINUTE, epoch_units
 from logvigil.operators.clipping import clip_sizes
@@ -12,7 +13,6 @@ from logvigil.operators.components import connected_components
 from logvigil.operators.features import standardised
 from logvigil.operators.joins import lookup, measure
 from logvigil.operators.parsing import parse_records
-from logvigil.schemas import FIRST_ERROR_STATUS
 from logvigil.sources.labelled import read_labelled
 from logvigil.sources.logs import read_log_lines
 from logvigil.sources.scratch import checkpoint

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import NORMAL_CATEGORY
 from logvigil.functions.log_lines import log_line
 from logvigil.operators.csv_validation import (
     DECLARED_TYPES,
@@ -18,7 +19,7 @@ from logvigil.operators.csv_validation import (
 from logvigil.operators.features import REQUIRED_FIELDS
 from logvigil.operators.ordering import number_rows
 from logvigil.operators.reshape import with_share
-from logvigil.schemas import NORMAL_CATEGORY, RECORD_FIELDS, TRAINING_FIELDS
+from logvigil.schemas import RECORD_FIELDS, TRAINING_FIELDS
 from logvigil.session import run_concurrently
 from logvigil.sources.labelled import csv_line, read_csv_lines, read_labelled, write_labelled_csv
 from logvigil.sources.logs import REQUIRED_LINE_FIELDS

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.draws import DEFAULT_SEED, Dice
 from logvigil.functions.log_lines import is_link
 from logvigil.functions.times import MINUTE, epoch_units
@@ -11,7 +12,6 @@ from logvigil.operators.features import standardised
 from logvigil.operators.joins import lookup
 from logvigil.operators.parsing import timed_records
 from logvigil.operators.reshape import compute_once
-from logvigil.schemas import FIRST_ERROR_STATUS
 from logvigil.sources.logs import read_numbered_lines
 from logvigil.sources.scratch import store
 

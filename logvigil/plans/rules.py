@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import (
+    ADMIN_PATH,
+    ADMIN_STATUSES,
+    BURSTS,
+    NORMAL_CATEGORY,
+    SPIKE_MAX_SIZE,
+    SPIKE_STATUSES,
+)
 from logvigil.functions.log_lines import is_link
 from logvigil.functions.numbers import floor_div, wide
 from logvigil.functions.times import MINUTE, SECOND, epoch_units, wall_clock_at
-from logvigil.operators.augment import BURSTS
 from logvigil.operators.joins import lookup
 from logvigil.operators.parsing import parse_records, timed_records
 from logvigil.operators.rates import trailing_sums
 from logvigil.operators.reshape import compute_once, stack_fields
-from logvigil.schemas import (
-    ADMIN_PATH,
-    ADMIN_STATUSES,
-    NORMAL_CATEGORY,
-    SPIKE_MAX_SIZE,
-    SPIKE_STATUSES,
-)
 from logvigil.sources.labelled import read_labelled
 from logvigil.sources.logs import read_log_lines, read_numbered_lines
 from logvigil.sources.scratch import checkpoint, store

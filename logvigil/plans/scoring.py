@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import BURSTS
 from logvigil.functions.lookups import class_name, translate
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import MILLISECOND, epoch_micros, utc_date, wall_clock_at
 from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors, WhatIf
-from logvigil.operators.augment import BURSTS
 from logvigil.operators.features import binary_examples, usable_rows
 from logvigil.operators.messages import to_requests
 from logvigil.operators.spans import sessionize

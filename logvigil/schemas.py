@@ -1,4 +1,4 @@
-"""Field names, label values and table layouts."""
+"""Field names and table layouts."""
 
 TEXT_FIELDS = ("ip", "method", "path", "referrer", "user_agent")
 NUMBER_FEATURES = ("status", "size", "unix_time")
@@ -34,26 +34,6 @@ REQUEST_FIELDS = (
     "unix_time",
 )
 
-# The display names of the classes, by index.
-NORMAL_CATEGORY = "not anomalous"
-BINARY_CLASSES = {0: NORMAL_CATEGORY, 1: "anomalous"}
-STANDARD_CLASSES = {
-    0: NORMAL_CATEGORY,
-    1: "slow_burst",
-    2: "ddos",
-    3: "error_spike",
-    4: "cross_field",
-    5: "false_positive",
-    6: "size_anomaly",
-}
-
-# What the known kinds of anomaly look like.
-ADMIN_PATH = "/internal/admin/access"
-ADMIN_STATUSES = (200, 503)
-SPIKE_STATUSES = (301, 302, 403, 404, 500)
-SPIKE_MAX_SIZE = 200
-FIRST_ERROR_STATUS = 400
-
 TABLE_SCHEMAS = {
     "access_lines": "line_id bigint, log_file string, line_no bigint, value string",
     "topic_messages": (

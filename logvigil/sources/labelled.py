@@ -12,7 +12,7 @@ from logvigil.operators.csv_validation import (
 from logvigil.schemas import TRAINING_FIELDS
 from logvigil.session import widened
 from logvigil.sources.scratch import store
-from logvigil.sources.tables import find_table, read_table
+from logvigil.sources.tables import find_table, read_table, require_plain_files
 from logvigil.sources.text_files import number_lines, scan_lines
 
 # Standard CSV: quotes are doubled, nothing is trimmed, and no line is a comment.
@@ -30,14 +30,16 @@ def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
     """Numbered CSV lines, from the ``labelled_csv_lines`` table or from plain files."""
     if find_table(spark, source, "labelled_csv_lines"):
         return widened(read_table(spark, source, "labelled_csv_lines"))
-    return number_lines(scan_lines(spark.read, source, "csv_file"), "csv_file")
+    folder = require_plain_files(spark, source, "labelled_csv_lines")
+    return number_lines(scan_lines(spark.read, folder, "csv_file"), "csv_file")
 
 
 def read_labelled(spark: SparkSession, source: str) -> DataFrame:
     """The ``labelled_requests`` table, or the good lines of CSV files, parsed once into one."""
     if find_table(spark, source, "labelled_requests"):
         return read_table(spark, source, "labelled_requests")
-    split = split_csv_lines(read_csv_lines(spark, source))
+    folder = require_plain_files(spark, source, "labelled_requests")
+    split = split_csv_lines(read_csv_lines(spark, folder))
     return store(good_rows(apply_types(split, DECLARED_TYPES | {"size": "bigint"})))
 
 

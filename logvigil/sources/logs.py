@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logvigil.functions.log_lines import log_line
 from logvigil.session import widened
-from logvigil.sources.tables import file_stream, find_table, read_table, stream_table
+from logvigil.sources.tables import (
+    file_stream,
+    find_table,
+    read_table,
+    require_plain_files,
+    stream_table,
+)
 from logvigil.sources.text_files import number_lines, scan_lines
 
 _TABLE = "access_lines"
@@ -26,7 +32,7 @@ def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
 def _read(spark: SparkSession, source: str) -> DataFrame:
     if find_table(spark, source, _TABLE):
         return read_table(spark, source, _TABLE)
-    return scan_lines(spark.read, source, "log_file")
+    return scan_lines(spark.read, require_plain_files(spark, source, _TABLE), "log_file")
 
 
 def stream_log_lines(
@@ -35,7 +41,8 @@ def stream_log_lines(
     """Lines as their files arrive. ``with_line_numbers`` completes each micro-batch."""
     if find_table(spark, source, _TABLE):
         return stream_table(spark, source, _TABLE, files_per_batch)
-    return scan_lines(file_stream(spark, files_per_batch), source, "log_file")
+    folder = require_plain_files(spark, source, _TABLE)
+    return scan_lines(file_stream(spark, files_per_batch), folder, "log_file")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

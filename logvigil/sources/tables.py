@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from logvigil.anomalies import STANDARD_CLASSES
 from logvigil.schemas import TABLE_SCHEMAS
 from logvigil.sources import files
 
@@ -24,10 +25,21 @@ def find_table(spark: SparkSession, source: str, name: str) -> str | None:
     return source if source.endswith(".parquet") else None
 
 
+def require_plain_files(spark: SparkSession, source: str, name: str) -> str:
+    """Accept ``source`` as files in place of a table, unless it is a data folder that lacks it."""
+    if any(find_table(spark, source, other) for other in TABLE_SCHEMAS):
+        raise _missing(source, name)
+    return source.rstrip("/")
+
+
+def _missing(source: str, name: str) -> FileNotFoundError:
+    return FileNotFoundError(f"{source} holds no table {name}.parquet")
+
+
 def _require_table(spark: SparkSession, source: str, name: str) -> str:
     path = find_table(spark, source, name)
     if path is None:
-        raise FileNotFoundError(f"{source} holds no table {name}.parquet")
+        raise _missing(source, name)
     return path
 
 
@@ -40,7 +52,7 @@ def read_side_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a job's further input, which has to lie in a data folder under its own name."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"{folder} holds no table {name}.parquet")
+        raise _missing(folder, name)
     return read_table(spark, path, name)
 
 
@@ -83,3 +95,10 @@ def load_class_names(spark: SparkSession, folder: str) -> dict[int, str]:
     """The display name of each class index."""
     rows = collect_bounded(read_side_table(spark, folder, "class_names"), MAX_CLASSES, "classes")
     return dict(sorted((row.class_index, row.category) for row in rows))
+
+
+def training_classes(spark: SparkSession, source: str) -> dict[int, str]:
+    """The data folder's ``class_names`` if it has any, else the seven standard classes."""
+    if files.exists(spark, f"{source}/class_names.parquet"):
+        return load_class_names(spark, source)
+    return STANDARD_CLASSES

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logvigil.operators.joins import lookup
+from logvigil.operators.ordering import running_totals
 from logvigil.sources.scratch import checkpoint
 
 
@@ -20,18 +21,23 @@ def scan_lines(
 
 
 def number_lines(scanned: DataFrame, file_column: str) -> DataFrame:
-    """Give freshly scanned lines a unique ``line_id`` and their ``line_no`` in the file, from 0.
+    """Number freshly scanned lines from 0: ``line_no`` in their file, ``line_id`` over all files.
 
-    A large file is read in many splits. Each split numbers its own lines and is then shifted by the
-    lines in the splits before it, so the lines themselves are neither sorted nor shuffled.
+    Files are read in many splits. Each split numbers its own lines and is then shifted by the lines
+    in the splits before it. So the lines are neither sorted nor shuffled, and their numbers do not
+    depend on how the files were split.
     """
-    lines = checkpoint(scanned.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = checkpoint(scanned.withColumn("place", F.monotonically_increasing_id()))
     split = [file_column, "split_start"]
-    lines_so_far = F.sum("lines").over(Window.partitionBy(file_column).orderBy("split_start"))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id"))
-        .select(*split, (lines_so_far - F.col("lines") - F.col("first_id")).alias("shift"))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    splits = running_totals(splits, [], split, sums={"lines_up_to": F.col("lines")})
+    first_id = F.col("lines_up_to") - F.col("lines")
+    shifts = splits.select(
+        *split,
+        (first_id - F.col("first")).alias("shift"),
+        F.min(first_id).over(Window.partitionBy(file_column)).alias("first_id_of_file"),
     )
-    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, split).select("line_id", file_column, line_no, "value")
+    line_id = F.col("place") + F.col("shift")
+    line_no = line_id - F.col("first_id_of_file")
+    shifted = lookup(lines, shifts, split)
+    return shifted.select(line_id.alias("line_id"), file_column, line_no.alias("line_no"), "value")

@@ -14,7 +14,7 @@ from logvigil.functions.lookups import translate
 from logvigil.schemas import TABLE_SCHEMAS
 from logvigil.session import widened
 from logvigil.sources import files
-from logvigil.sources.tables import collect_bounded, file_stream, find_table
+from logvigil.sources.tables import collect_bounded, file_stream, find_table, require_plain_files
 
 KAFKA_SCHEME = "kafka://"
 MAX_PARTITIONS = 65_536
@@ -174,4 +174,5 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
         if not (servers and name):
             raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, not {address}")
         return KafkaTopic(spark, servers, name)
-    return FolderTopic(spark, find_table(spark, address, "topic_messages") or address.rstrip("/"))
+    table = find_table(spark, address, "topic_messages")
+    return FolderTopic(spark, table or require_plain_files(spark, address, "topic_messages"))

@@ -5,11 +5,11 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import BINARY_CLASSES
 from logvigil.models.algorithms import RANDOM_FOREST
 from logvigil.models.detector import Detector
 from logvigil.models.training import TrainingSet
 from logvigil.operators.features import binary_examples
-from logvigil.schemas import BINARY_CLASSES
 from logvigil.sources import files
 from logvigil.sources.tables import stream_table
 from logvigil.streaming.runs import AT_ONCE, RunningJob, StreamRun

@@ -64,11 +64,18 @@ class RunningJob:
 class StreamRun:
     """Where a streaming job reads and writes, and for how long it runs.
 
-    ``source`` is ``kafka://servers/topic``, a topic folder or a data folder. ``output`` holds the
-    job's tables and checkpoints; starting again with the same one resumes the job. ``detectors`` is
-    the data folder of the deployed detectors, by default the source. A ``live`` job keeps waiting
-    for input; otherwise it ends once it has processed what is there. With ``console``, rows that
-    would be appended to a plain table are printed instead.
+    Attributes:
+        source: ``kafka://servers/topic``, a topic folder or a data folder.
+        output: Holds the job's tables and checkpoints. The same one again resumes the job.
+        detectors: The data folder of the deployed detectors, by default the source.
+        live: Keep waiting for input, instead of ending with what is there.
+        interval: How often a live job looks for input, if not as often as is usual for it.
+        console: Print the rows that would be appended to a plain table instead.
+        strip_protocol: Score and report paths without their protocol, as training sees them.
+        starting: Begin at the 'earliest' message, or after the 'latest'.
+        files_per_batch: The most files of a folder to take in one micro-batch.
+        messages_per_batch: The most Kafka messages to take in one micro-batch.
+        min_partitions: Spread each micro-batch over so many tasks.
     """
 
     spark: SparkSession
@@ -77,7 +84,9 @@ class StreamRun:
     output: str | None = None
     detectors: str | None = None
     live: bool = False
+    interval: str | None = None
     console: bool = False
+    strip_protocol: bool = False
     starting: str = "earliest"
     files_per_batch: int | None = None
     messages_per_batch: int | None = None
@@ -100,7 +109,7 @@ class StreamRun:
         return topic.subscribe(subscription, f"{self.output}/checkpoints")
 
     def requests(self, whole_backlog: bool = False) -> DataFrame:
-        return to_requests(self.messages(whole_backlog))
+        return to_requests(self.messages(whole_backlog), self.strip_protocol)
 
     def scored(self, detector: str) -> DataFrame:
         """All requests with a deployed detector's verdict."""
@@ -166,6 +175,7 @@ class StreamRun:
         query_name = f"{name}_{hashlib.sha256(self.output.encode()).hexdigest()[:8]}"
         if query_name in running_streams(self.spark).values():
             raise RuntimeError(f"{name} is already running for {self.output}")
+        interval = self.interval or interval
         trigger = {"processingTime": interval} if self.live else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint_folder(name))
         return writer.queryName(query_name).trigger(**trigger).start()

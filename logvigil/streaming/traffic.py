@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.numbers import floor_div, total
 from logvigil.functions.times import date_at, utc_date
 from logvigil.models.saved_forest import BINARY
 from logvigil.operators.messages import with_event_watermark
-from logvigil.schemas import FIRST_ERROR_STATUS
 from logvigil.sources import files
 from logvigil.sources.tables import constant_table
 from logvigil.streaming.history import read_nearby

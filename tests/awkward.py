@@ -4,7 +4,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
-from logvigil.schemas import STANDARD_CLASSES
+from logvigil.anomalies import STANDARD_CLASSES
 from tests.helpers import at, labelled, log_line, message, payload, stamp, write_table
 
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2024, 3, 10, 2, 30)

@@ -2,7 +2,9 @@
 
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -128,6 +130,12 @@ def query(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(frame):
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(frame):
     return [tuple(row) for row in frame.collect()]
 

@@ -4,7 +4,7 @@ import pytest
 
 from logvigil.catalog import jobs
 from logvigil.cli import build_parser, main
-from tests.helpers import assert_matches_definition
+from tests.helpers import assert_matches_definition, write_table
 
 
 def test_a_batch_job_prints_its_result(spark, awkward_data, setting, capsys):
@@ -21,6 +21,13 @@ def test_a_streaming_job_takes_stream_options_and_saves(spark, awkward_data, set
     assert_matches_definition(result, "stream_event_feed", awkward_data)
 
 
+@pytest.mark.parametrize("job", ["log_bounds", "stream_event_feed", "split_train_test"])
+def test_a_data_folder_without_the_jobs_table_is_refused(spark, setting, tmp_path, job):
+    setting("spark.sql.session.timeZone", "UTC")
+    with pytest.raises(SystemExit, match="holds no table"):
+        main([job, write_table(tmp_path, "class_names", [])])
+
+
 def test_options_get_the_types_of_the_jobs_parameters():
     given = build_parser().parse_args(["backfill_log_scores", "logs", "--first-day", "2024-03-05"])
     assert (given.first_day, given.last_day, given.output) == (date(2024, 3, 5), date.max, None)

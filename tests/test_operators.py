@@ -18,7 +18,7 @@ from logvigil.operators.rates import trailing_sums
 from logvigil.operators.spans import merge_spans, sessionize
 from logvigil.operators.vocabulary import commonest_terms, count_terms, index_terms
 from logvigil.sources.tables import collect_bounded, constant_table
-from tests.helpers import sorted_tuples, tuples
+from tests.helpers import physical_plan, sorted_tuples, tuples
 
 
 @pytest.fixture
@@ -68,12 +68,11 @@ def test_commonest_terms_start_the_full_ranking(spark, dice):
 
 
 @pytest.mark.parametrize("limit, strategy", [("100000", "BroadcastHash"), ("99", "SortMerge")])
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting, capsys, limit, strategy):
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting, limit, strategy):
     setting(BROADCAST_LIMIT_SETTING, limit)
     names = spark.range(10).withColumn("name", F.concat(F.lit("n"), "id"))
     joined = lookup(spark.range(8, 11), names, ["id"], "left")
-    joined.explain()
-    assert strategy in capsys.readouterr().out
+    assert strategy in physical_plan(joined)
     assert sorted_tuples(joined) == [(8, "n8"), (9, "n9"), (10, None)]
 
 

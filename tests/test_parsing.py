@@ -71,7 +71,7 @@ def test_lines_are_numbered_across_splits_folders_and_compression(spark, tmp_pat
 
     numbered = read_numbered_lines(spark, str(tmp_path)).toPandas()
 
-    assert numbered.line_id.is_unique and numbered.log_file.nunique() == 3
+    assert list(numbered.sort_values(["log_file", "line_no"]).line_id) == list(range(3 * 400))
     for _, file in numbered.groupby("log_file"):
         assert sorted(zip(file.line_no, file.value, strict=True)) == list(enumerate(lines))
 

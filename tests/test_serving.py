@@ -2,11 +2,12 @@
 
 import pytest
 
+from logvigil.anomalies import BINARY_CLASSES
 from logvigil.definitions import sql_definition
 from logvigil.models.algorithms import RANDOM_FOREST
+from logvigil.models.training import fit_and_save
 from logvigil.operators.features import binary_examples
-from logvigil.plans.training import fit_and_save
-from logvigil.schemas import BINARY_CLASSES, REQUEST_FIELDS
+from logvigil.schemas import REQUEST_FIELDS
 from logvigil.sources.labelled import read_labelled
 from logvigil.sources.topics import open_topic
 from logvigil.sources.versioned import read_versioned_table

@@ -14,7 +14,11 @@ from logvigil.catalog import jobs
 from logvigil.sources.tables import constant_table
 from logvigil.sources.topics import Subscription, from_kafka_records, open_topic, to_kafka_records
 from logvigil.sources.versioned import read_versioned_table
-from logvigil.streaming.alerts import start_scoring_service, stream_binary_alerts
+from logvigil.streaming.alerts import (
+    start_multiclass_alerts,
+    start_scoring_service,
+    stream_binary_alerts,
+)
 from logvigil.streaming.clients import stream_alert_episodes
 from logvigil.streaming.feeds import (
     message_quality_audit,
@@ -153,6 +157,15 @@ def test_the_services_streams_are_listed_and_stopped_by_name(spark, awkward_data
     assert_matches_definition(resumed, "stream_events_and_alerts", awkward_data)
 
 
+def test_a_run_can_strip_protocols_and_set_its_own_interval(spark, awkward_data):
+    run = StreamRun(spark, awkward_data, live=True, interval="0 seconds", strip_protocol=True)
+    job = start_multiclass_alerts(run)
+    with job.stopped_on_error():
+        paths = {row.path for row in job.catch_up().collect()}
+    job.stop()
+    assert "/a" in paths and "/a HTTP/1.1" not in paths
+
+
 def test_one_failing_query_stops_the_whole_job(spark, awkward_data, output):
     run = StreamRun(spark, awkward_data, output=output, live=True)
     healthy = run.each_batch("healthy", run.messages(), lambda batch, batch_id: None)
