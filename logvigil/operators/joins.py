@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from logvigil.functions.draws import DEFAULT_SEED
 from logvigil.functions.numbers import total
 from logvigil.operators.reshape import with_share
+from logvigil.session import shuffle_partitions
 from logvigil.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "logvigil.broadcast.maxBytes"
@@ -35,7 +36,7 @@ def table_bytes(table: DataFrame) -> Column:
 
 
 def measure(table: DataFrame) -> int:
-    """The ``table_bytes`` of a stored table."""
+    """The ``table_bytes`` of a table that is stored or cheap to compute."""
     return table.agg(table_bytes(table)).first()[0]
 
 
@@ -80,7 +81,8 @@ def salted_join(
     fills more than one shard, so there are fewer hot keys than shards and they can be broadcast.
     """
     probe = (rows if keys is None else keys).select(*on).sample(_PROBED_SHARE, seed=DEFAULT_SEED)
-    shards = F.ceil(F.col("share") * (_SHARDS_PER_PARTITION * _shuffle_partitions(rows)))
+    all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shards = F.ceil(F.col("share") * all_shards)
     hot = checkpoint(
         with_share(probe.groupBy(*on).count(), "count")
         .where((shards > 1) & (F.col("count") >= _LEAST_SIGHTINGS))
@@ -105,7 +107,7 @@ def many_to_many_join(
     crowded = join_side(crowded, measure(crowded))
     dealt, copied = _shard(left, right, on, crowded, F.xxhash64(spread_by))
     keys = [*on, "_shard"]
-    spread = dealt.repartition(_shuffle_partitions(left), *keys)
+    spread = dealt.repartition(shuffle_partitions(left.sparkSession), *keys)
     return spread.join(copied.hint("merge"), keys).drop("_shard")
 
 
@@ -123,7 +125,3 @@ def _shard(
 
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     return with_shard(left, F.pmod(dealer, shards)), with_shard(right, every_shard)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

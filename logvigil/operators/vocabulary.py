@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from logvigil.operators.joins import lookup, table_bytes
 from logvigil.operators.ordering import running_totals
 from logvigil.operators.reshape import stack_fields
+from logvigil.session import shuffle_partitions
 
 # Trees have this many bins per feature; one is kept for null, unseen and rare values.
 TREE_BINS = 1_024
 MAX_TERMS = TREE_BINS - 1
 
-_RANKING_SHARDS = 512
+_MAX_RANKING_SHARDS = 1_024
 
 
 def _by_falling_frequency() -> list[Column]:
@@ -45,7 +46,8 @@ def commonest_terms(counts: DataFrame, limit: int = MAX_TERMS) -> DataFrame:
         ranked = terms.withColumn("term_index", F.row_number().over(ranking) - 1)
         return ranked.where(F.col("term_index") < limit)
 
-    shard = F.pmod(F.xxhash64("term"), F.lit(_RANKING_SHARDS))
+    shards = min(shuffle_partitions(counts.sparkSession), _MAX_RANKING_SHARDS)
+    shard = F.pmod(F.xxhash64("term"), F.lit(shards))
     return keep_first(keep_first(counts, "field", shard), "field")
 
 

@@ -34,6 +34,10 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Into how many partitions to deal a known number of rows."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)

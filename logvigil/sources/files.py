@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def mean_file_size(spark: SparkSession, folder: str) -> float:
+    file_system, location = _resolve(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists and will not be overwritten")

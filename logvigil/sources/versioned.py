@@ -19,15 +19,17 @@ from pyspark.sql.types import StructType
 
 from logvigil.sources import files
 
-# This many pieces of one partition and level are rewritten as one piece of the next level. Both the
-# pieces to read and the rewrites of a row so grow only with the logarithm of the appends.
+# This many small-filed pieces of one partition and level are rewritten as one of the next level.
+# The pieces to read and the rewrites of a row so grow only with the logarithm of the appends.
 PIECES_PER_LEVEL = 16
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 class _Piece(NamedTuple):
     partition: str
     level: int
     folder: str
+    has_small_files: bool
 
 
 class VersionedTable:
@@ -79,8 +81,9 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows."""
-        alike = Counter((piece.partition, piece.level) for piece in self._pieces)
-        full = sorted(p for p in self._pieces if alike[p.partition, p.level] >= PIECES_PER_LEVEL)
+        small = [piece for piece in self._pieces if piece.has_small_files]
+        alike = Counter((piece.partition, piece.level) for piece in small)
+        full = sorted(p for p in small if alike[p.partition, p.level] >= PIECES_PER_LEVEL)
         if full:
             rows = rows.unionByName(self._read(full).hint("rebalance"))
         self._commit(rows, version, full, {piece.partition: piece.level + 1 for piece in full})
@@ -144,9 +147,11 @@ class VersionedTable:
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(target)
 
-        written = [name.removeprefix("part=") for name in files.list_names(self._spark, target)]
-        added = {_Piece(partition, levels.get(partition, 0), folder) for partition in written}
-        pieces = sorted(added | set(self._pieces).difference(dropped))
+        pieces = sorted(set(self._pieces).difference(dropped))
+        for name in files.list_names(self._spark, target):
+            partition = name.removeprefix("part=")
+            is_small = files.mean_file_size(self._spark, f"{target}/{name}") < SMALL_FILE_BYTES
+            pieces.append(_Piece(partition, levels.get(partition, 0), folder, is_small))
         listing = {"schema": self._schema.jsonValue(), "pieces": pieces}
         files.write_text(self._spark, self._listing_path(version), json.dumps(listing))
         self._pieces, self.version = pieces, version

@@ -27,7 +27,7 @@ def start_topic_snapshot(run: StreamRun, view: str = "topic_snapshot") -> Runnin
     Spark's memory sink would gather them in one process; this view is backed by a stored table.
     """
     messages = decode_key_value(run.messages())
-    table = run.table("snapshot", messages.schema, utc_date("broker_time"), rebalance=False)
+    table = run.table("snapshot", messages.schema, rebalance=False)
     table.read().createOrReplaceTempView(view)
 
     def extend(batch: DataFrame, batch_id: int) -> None:

@@ -61,6 +61,14 @@ def test_many_appends_leave_few_pieces(spark, table, output, monkeypatch):
     assert all(Path(folder).exists() for folder in unused)
 
 
+def test_large_files_are_never_rewritten(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "PIECES_PER_LEVEL", 2)
+    monkeypatch.setattr(versioned, "SMALL_FILE_BYTES", 1)
+    for version in range(3):
+        table.append(spark.range(1), version)
+    assert table.unused_folders() == []
+
+
 def test_reading_a_missing_table_fails(spark, output):
     with pytest.raises(FileNotFoundError):
         read_versioned_table(spark, output)
