@@ -10,16 +10,20 @@ from logvigil.functions.numbers import total
 from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors
 from logvigil.operators.features import with_unix_time
 from logvigil.operators.joins import lookup
-from logvigil.operators.parsing import inspect_lines, timed_records
+from logvigil.operators.parsing import inspect_lines
 from logvigil.schemas import RECORD_FIELDS
-from logvigil.sources.logs import read_numbered_lines
+from logvigil.sources.logs import ARCHIVE, BAD_TIME, NO_MATCH, read_days, read_numbered_lines
 from logvigil.sources.scratch import output_folder
 from logvigil.sources.tables import load_class_names
 from logvigil.sources.versioned import VersionedTable
 
 
 def archive_log_by_day(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Store log lines by day, set bad lines aside, and account for every line in the archive."""
+    """Store log lines by day, set bad lines aside, and account for every line in the archive.
+
+    The result has a row per day and per reason for rejection. ``output`` can afterwards be the
+    ``source`` of the jobs that read records, which then need not parse the log again.
+    """
     archive = archive_lines(read_numbered_lines(spark, source), output_folder(spark, output))
     clients = archive.groupBy("bucket", "log_file", "ip").agg(
         F.count("*").alias("lines"), F.min("time").alias("first"), F.max("time").alias("last")
@@ -42,7 +46,7 @@ def archive_lines(lines: DataFrame, output: str) -> DataFrame:
     """
     rows = _into_buckets(lines)
     archive = VersionedTable(
-        lines.sparkSession, f"{output}/archive", rows.schema, F.col("bucket"), rebalance=False
+        lines.sparkSession, f"{output}/{ARCHIVE}", rows.schema, F.col("bucket"), rebalance=False
     )
     touched = archive.partitions_of(rows)
     if touched:
@@ -56,7 +60,7 @@ def archive_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def _into_buckets(lines: DataFrame) -> DataFrame:
     day = F.col("time").cast("date").cast("string")
-    reason = F.when(F.col("is_record"), "bad_time").otherwise("no_match")
+    reason = F.when(F.col("is_record"), BAD_TIME).otherwise(NO_MATCH)
     return inspect_lines(lines).select(
         F.coalesce(day, reason).alias("bucket"),
         "log_file",
@@ -83,11 +87,9 @@ def backfill_log_scores(
     detectors = detectors or source
     saved = SavedDetectors.load(spark, detectors, BINARY, MULTICLASS)
     class_names = load_class_names(spark, detectors)
-    first, last = first_day.isoformat(), last_day.isoformat()
     requests = (
-        with_unix_time(timed_records(read_numbered_lines(spark, source)))
+        with_unix_time(read_days(spark, source, first_day, last_day))
         .withColumn("log_date", F.col("time").cast("date"))
-        .where(F.col("log_date").between(first, last))
         .fillna({"size": 0})
     )
     verdicts = saved.verdicts(requests, binary=BINARY, multiclass=MULTICLASS).select(

@@ -12,15 +12,18 @@ from logvigil.operators.clipping import clip_sizes
 from logvigil.operators.components import connected_components
 from logvigil.operators.features import standardised
 from logvigil.operators.joins import lookup, measure
-from logvigil.operators.parsing import parse_records
 from logvigil.sources.labelled import read_labelled
-from logvigil.sources.logs import read_log_lines
+from logvigil.sources.logs import read_records
 from logvigil.sources.scratch import checkpoint
 
 
 def clip_size_baselines(spark: SparkSession, source: str, *, min_requests: int = 30) -> DataFrame:
-    """Learn each path's normal response size by removing oversized responses until none is left."""
-    records = parse_records(read_log_lines(spark, source))
+    """Learn each path's normal response size by removing oversized responses until none is left.
+
+    Only responses with status 200 count, and only paths with ``min_requests`` of them. Oversized
+    means more than three standard deviations above the mean of the sizes still kept.
+    """
+    records = read_records(spark, source)
     return clip_sizes(records.where(F.col("status") == 200).dropna(subset="size"), min_requests)
 
 
@@ -57,8 +60,12 @@ def link_attack_clients(spark: SparkSession, source: str) -> DataFrame:
 def cluster_client_behaviour(
     spark: SparkSession, source: str, *, clusters: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Group clients by volume, errors, methods and variety, so that scanners stand apart."""
-    clients = checkpoint(_client_behaviour(parse_records(read_log_lines(spark, source))))
+    """Group clients by volume, errors, methods and variety, so that scanners stand apart.
+
+    The four traits are standardised and clustered by k-means. ``distance`` is how far a client lies
+    from its cluster's mean, and so how untypical it is even there.
+    """
+    clients = checkpoint(_client_behaviour(read_records(spark, source)))
     if clients.isEmpty():
         return clients.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     traits = [F.log("requests"), *map(F.col, ("error_share", "non_get_share", "path_variety"))]

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvigil.operators.features import usable_rows
-from logvigil.operators.parsing import parse_records, timed_records
 from logvigil.operators.sketches import even_ranks, sketch_by
 from logvigil.operators.vocabulary import TREE_BINS
 from logvigil.schemas import NUMBER_FEATURES, TEXT_FIELDS
 from logvigil.sources.labelled import read_labelled
-from logvigil.sources.logs import read_log_lines
+from logvigil.sources.logs import read_records, read_timed_records
 from logvigil.sources.scratch import output_folder, store
 
 # Distinct counts from 2**14 slots are off by about 0.8%; quantiles by about 0.01% of the rows.
@@ -27,7 +26,7 @@ def approx_field_cardinalities(spark: SparkSession, source: str) -> DataFrame:
     A theta sketch keeps the smallest hashes, so its estimate depends on the set of values alone.
     """
     sketches = sketch_by(
-        parse_records(read_log_lines(spark, source)),
+        read_records(spark, source),
         [],
         {name: F.theta_sketch_agg(F.xxhash64(name), DISTINCT_SKETCH_BITS) for name in TEXT_FIELDS},
         lambda sketch: F.theta_union_agg(sketch, DISTINCT_SKETCH_BITS),
@@ -65,7 +64,7 @@ def approx_rolling_distinct_clients(
 
     One small sketch per day is stored in ``output``; ``distinct_clients_between`` reads them too.
     """
-    records = timed_records(read_log_lines(spark, source))
+    records = read_timed_records(spark, source)
     days = sketch_by(
         records.withColumn("log_date", F.col("time").cast("date")),
         ["log_date"],

@@ -98,7 +98,11 @@ def _feature_columns(as_vector: bool) -> tuple[str, ...]:
 
 
 def label_index_mapping(spark: SparkSession, source: str) -> DataFrame:
-    """List the index that each binary and class label gets when numbered by frequency."""
+    """List the index that each binary and class label gets when numbered by frequency.
+
+    This shows where such numbering would mislead: if anomalies are the majority, they get index 0.
+    Detectors therefore train on fixed class indices.
+    """
     return index_terms(count_terms(read_labelled(spark, source), LABEL_FIELDS)).select(
         F.col("field").alias("target"),
         F.col("term").alias("label"),
@@ -127,6 +131,10 @@ def split_train_test(
 
 
 def request_rate_features(spark: SparkSession, source: str) -> DataFrame:
-    """Give each request the recent site and client rates that define floods and bursts."""
+    """Give each request the recent site and client rates that define floods and bursts.
+
+    The counts cover the 60 seconds or the hour up to and including the request's own time, so no
+    later row affects them. ``client_gap_ms`` is the time since the client's previous request.
+    """
     traffic = read_labelled(spark, source)
     return with_request_rates(traffic.select("row_id", "ip", "time"), traffic).drop("ip", "time")

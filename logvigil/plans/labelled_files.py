@@ -68,7 +68,11 @@ def export_labelled_csv(
 
 
 def export_replay_log(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Write the labelled table as a label-free log in time order, and return its numbered lines."""
+    """Write the labelled table as a label-free log in time order, and return its numbered lines.
+
+    ``output`` receives ``replay_log``, which can be published to try a detector on known traffic.
+    Rows that lack an address, time, method, path or status have no line.
+    """
     rows = read_labelled(spark, source).dropna(subset=REQUIRED_LINE_FIELDS)
     numbered = number_rows(rows.select("row_id", *RECORD_FIELDS), ["time", "row_id"], "line_no")
     lines = numbered.select("row_id", "line_no", log_line().alias("line"))

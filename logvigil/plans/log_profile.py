@@ -10,7 +10,7 @@ from logvigil.operators.parsing import inspect_lines, parse_records, wire_events
 from logvigil.operators.profile import TrafficProfile
 from logvigil.operators.reshape import stack_fields, with_share
 from logvigil.schemas import PROFILE_FIELDS, RECORD_FIELDS, WIRE_FIELDS
-from logvigil.sources.logs import read_log_lines, read_numbered_lines
+from logvigil.sources.logs import read_log_lines, read_numbered_lines, read_records
 from logvigil.sources.scratch import output_folder
 from logvigil.sources.versioned import VersionedTable
 
@@ -20,7 +20,11 @@ _PROFILE_SCHEMA = (
 
 
 def parse_log_records(spark: SparkSession, source: str) -> DataFrame:
-    """Parse log lines into the eight typed fields used for training; other lines are dropped."""
+    """Parse log lines into the eight typed fields used for training; other lines are dropped.
+
+    The time is the wall clock as written, without its offset. An unreadable time or size is null
+    and keeps its row. Texts are neither decoded nor trimmed.
+    """
     return parse_records(read_numbered_lines(spark, source)).select("line_id", *RECORD_FIELDS)
 
 
@@ -30,7 +34,11 @@ def parse_wire_events(spark: SparkSession, source: str) -> DataFrame:
 
 
 def parser_acceptance_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count, per log file, the lines that the training and the publishing parser each drop."""
+    """Count, per log file, the lines that the training and the publishing parser each drop.
+
+    Both drop lines silently, and not the same ones: publishing loses authenticated requests, and
+    training loses indented lines and requests without a protocol.
+    """
     lines = inspect_lines(read_log_lines(spark, source))
     record, wire = F.col("is_record"), F.col("is_wire_event")
     return (
@@ -50,18 +58,18 @@ def parser_acceptance_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def log_value_pools(spark: SparkSession, source: str) -> DataFrame:
     """Number the distinct values of six log fields: the pools that training rows are drawn from."""
-    return TrafficProfile.of(parse_records(read_log_lines(spark, source))).value_pools()
+    return TrafficProfile.of(read_records(spark, source)).value_pools()
 
 
 def log_method_shares(spark: SparkSession, source: str) -> DataFrame:
     """Measure the relative frequency of each request method."""
-    records = parse_records(read_log_lines(spark, source))
+    records = read_records(spark, source)
     return with_share(records.groupBy("method").agg(F.count("*").alias("requests")), "requests")
 
 
 def log_bounds(spark: SparkSession, source: str) -> DataFrame:
     """Find the number of records, the range of response sizes and the latest time."""
-    return parse_records(read_log_lines(spark, source)).agg(
+    return read_records(spark, source).agg(
         F.count("*").alias("records"),
         F.min("size").alias("min_size"),
         F.max("size").alias("max_size"),
@@ -70,7 +78,11 @@ def log_bounds(spark: SparkSession, source: str) -> DataFrame:
 
 
 def merge_log_profile(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Merge a delivery of log files into the stored profile of field values, and return it."""
+    """Merge a delivery of log files into the stored profile of field values, and return it.
+
+    The profile has each value's number of requests and when it was first and last seen. Earlier
+    deliveries are not read again, and a file that comes twice counts once.
+    """
     return merge_delivery(read_log_lines(spark, source), output_folder(spark, output))
 
 

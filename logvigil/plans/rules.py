@@ -15,11 +15,11 @@ from logvigil.functions.log_lines import is_link
 from logvigil.functions.numbers import floor_div, wide
 from logvigil.functions.times import MINUTE, SECOND, epoch_units, wall_clock_at
 from logvigil.operators.joins import lookup
-from logvigil.operators.parsing import parse_records, timed_records
+from logvigil.operators.parsing import parse_records
 from logvigil.operators.rates import trailing_sums
 from logvigil.operators.reshape import compute_once, stack_fields
 from logvigil.sources.labelled import read_labelled
-from logvigil.sources.logs import read_log_lines, read_numbered_lines
+from logvigil.sources.logs import read_numbered_lines, read_timed_records
 from logvigil.sources.scratch import checkpoint, store
 
 
@@ -30,7 +30,7 @@ def detect_traffic_floods(
 
     Addresses and paths are only counted for the minutes that turn out to be floods.
     """
-    records = timed_records(read_log_lines(spark, source))
+    records = read_timed_records(spark, source)
     records = store(records.select(epoch_units(F.col("time"), MINUTE).alias("tick"), "ip", "path"))
     requests, previous_hour = F.col("requests"), F.col("previous_hour")
     minutes = records.groupBy("tick").agg(F.count("*").alias("requests"))
@@ -57,11 +57,15 @@ def detect_traffic_floods(
 def detect_error_spikes(
     spark: SparkSession, source: str, *, min_errors: int = 5, factor: int = 5
 ) -> DataFrame:
-    """Find the ten-minute windows with over ``factor`` times the log's share of small errors."""
+    """Find the ten-minute windows with over ``factor`` times the log's share of small errors.
+
+    A small error is a redirect or error status with a response of at most 200 bytes. A window needs
+    ``min_errors`` of them, so that quiet hours raise no false alarm.
+    """
     width = 10 * MINUTE
     is_small_error = F.col("status").isin(*SPIKE_STATUSES) & (F.col("size") <= SPIKE_MAX_SIZE)
     windows = checkpoint(
-        timed_records(read_log_lines(spark, source))
+        read_timed_records(spark, source)
         .groupBy(
             wall_clock_at(epoch_units(F.col("time"), width), width).alias("window_start"),
             F.when(is_small_error, F.col("ip")).alias("erring_ip"),
@@ -89,7 +93,7 @@ def detect_slow_bursts(spark: SparkSession, source: str) -> DataFrame:
     """
     burst = BURSTS["slow_burst"]
     shortest_gap, longest_gap = burst.gap
-    records = timed_records(read_log_lines(spark, source))
+    records = read_timed_records(spark, source)
     records = store(records.select("ip", epoch_units(F.col("time"), SECOND).alias("tick"), "path"))
 
     tick, in_order = F.col("tick"), Window.partitionBy("ip").orderBy("tick")

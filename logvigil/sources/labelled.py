@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logvigil.operators.csv_validation import (
     DECLARED_TYPES,
@@ -9,7 +10,7 @@ from logvigil.operators.csv_validation import (
     good_rows,
     split_csv_lines,
 )
-from logvigil.schemas import TRAINING_FIELDS
+from logvigil.schemas import TABLE_SCHEMAS, TRAINING_FIELDS
 from logvigil.session import widened
 from logvigil.sources.scratch import store
 from logvigil.sources.tables import find_table, read_table, require_plain_files
@@ -43,6 +44,16 @@ def read_labelled(spark: SparkSession, source: str) -> DataFrame:
     return store(good_rows(apply_types(split, DECLARED_TYPES | {"size": "bigint"})))
 
 
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read back exactly what ``write_labelled_csv`` wrote, line breaks within fields included.
+
+    Unlike ``read_labelled``, this fails on a malformed row and reads each file in one task.
+    """
+    schema = StructType.fromDDL(TABLE_SCHEMAS["labelled_requests"])[1:]
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
+    return reader.csv(path, header=True, multiLine=True, mode="FAILFAST")
+
+
 def csv_line() -> Column:
     """The line that ``write_labelled_csv`` writes for a row."""
     return F.to_csv(F.struct(*TRAINING_FIELDS), _CSV_DIALECT)

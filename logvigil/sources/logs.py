@@ -1,8 +1,13 @@
-"""Access logs, read from the ``access_lines`` table or from plain files, and written as text."""
+"""Access logs: read from the ``access_lines`` table, plain files or an archive, written as text."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logvigil.functions.log_lines import log_line
+from logvigil.operators.parsing import parse_records, timed_records
+from logvigil.schemas import RECORD_FIELDS
 from logvigil.session import widened
 from logvigil.sources.tables import (
     file_stream,
@@ -12,26 +17,69 @@ from logvigil.sources.tables import (
     stream_table,
 )
 from logvigil.sources.text_files import number_lines, scan_lines
+from logvigil.sources.versioned import VersionedTable
 
 _TABLE = "access_lines"
 
+# An archive keeps each line in a bucket: its day, or the reason why it has none.
+ARCHIVE = "archive"
+BAD_TIME = "bad_time"
+NO_MATCH = "no_match"
+
 # A log line cannot be written without these.
 REQUIRED_LINE_FIELDS = ("ip", "time", "method", "path", "status")
 
 
+def read_records(spark: SparkSession, source: str) -> DataFrame:
+    """The fields of all records. An archive spares parsing them, and reading unused ones."""
+    archive = _find_archive(spark, source)
+    if archive:
+        return archive.read(set(archive.partitions) - {NO_MATCH}).select(*RECORD_FIELDS)
+    return parse_records(read_log_lines(spark, source)).select(*RECORD_FIELDS)
+
+
+def read_timed_records(spark: SparkSession, source: str) -> DataFrame:
+    """The fields of the records that have a valid time."""
+    if _find_archive(spark, source):
+        return read_days(spark, source, date.min, date.max).select(*RECORD_FIELDS)
+    return timed_records(read_log_lines(spark, source)).select(*RECORD_FIELDS)
+
+
+def read_days(spark: SparkSession, source: str, first_day: date, last_day: date) -> DataFrame:
+    """The records of a range of days, with their file and line. An archive reads no other day."""
+    first, last = first_day.isoformat(), last_day.isoformat()
+    archive = _find_archive(spark, source)
+    if archive:
+        days = set(archive.partitions) - {BAD_TIME, NO_MATCH}
+        records = archive.read({day for day in days if first <= day <= last})
+    else:
+        records = timed_records(read_numbered_lines(spark, source))
+        records = records.where(F.col("time").cast("date").between(first, last))
+    return records.select("log_file", "line_no", *RECORD_FIELDS)
+
+
+def _find_archive(spark: SparkSession, source: str) -> VersionedTable | None:
+    try:
+        return VersionedTable(spark, f"{source}/{ARCHIVE}")
+    except FileNotFoundError:
+        return None
+
+
 def read_log_lines(spark: SparkSession, source: str) -> DataFrame:
     """The ``log_file`` and ``value`` of every line."""
-    return widened(_read(spark, source).select("log_file", "value"))
+    return widened(_scan(spark, source).select("log_file", "value"))
 
 
 def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every line with its ``line_id`` and ``line_no``, which cost plain files one more pass."""
-    return with_line_numbers(_read(spark, source))
+    return with_line_numbers(_scan(spark, source))
 
 
-def _read(spark: SparkSession, source: str) -> DataFrame:
+def _scan(spark: SparkSession, source: str) -> DataFrame:
     if find_table(spark, source, _TABLE):
         return read_table(spark, source, _TABLE)
+    if _find_archive(spark, source):
+        raise FileNotFoundError(f"{source} holds an archive, but this job needs the raw lines")
     return scan_lines(spark.read, require_plain_files(spark, source, _TABLE), "log_file")
 
 

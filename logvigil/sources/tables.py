@@ -60,12 +60,14 @@ def file_stream(
     spark: SparkSession, files_per_batch: int | None = None, whole_backlog: bool = False
 ) -> DataStreamReader:
     """A reader that cuts a backlog into batches of so many files, or else to suit the cluster."""
+    # By default, Spark would skip a late delivery whose files are dated over a week back.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     if whole_backlog:
-        return spark.readStream
+        return reader
     cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def stream_table(

@@ -97,7 +97,11 @@ def start_alert_episodes(run: StreamRun) -> RunningJob:
 
 
 def stream_alert_episodes(spark: SparkSession, source: str, **settings) -> DataFrame:
-    """Fold each client's alerts into episodes, so that a burst is reported once."""
+    """Fold each client's alerts into episodes, so that a burst is reported once.
+
+    An episode lasts while alerts follow within ten minutes. A late alert may extend one or join
+    two.
+    """
     return start_alert_episodes(StreamRun(spark, source, **settings)).finish()
 
 

@@ -51,7 +51,10 @@ def start_event_feed(run: StreamRun) -> RunningJob:
 
 
 def stream_event_feed(spark: SparkSession, source: str, **settings) -> DataFrame:
-    """Decode JSON messages against the declared schema into a feed of flat events."""
+    """Decode JSON messages against the declared schema into a feed of flat events.
+
+    Every message gives an event; a malformed one has null fields. All stay text but the size.
+    """
     return start_event_feed(StreamRun(spark, source, **settings)).finish().drop("partition_no")
 
 
@@ -62,7 +65,11 @@ def start_normalised_requests(run: StreamRun) -> RunningJob:
 
 
 def stream_normalised_requests(spark: SparkSession, source: str, **settings) -> DataFrame:
-    """Turn messages into typed, time-stamped rows under the training table's column names."""
+    """Turn messages into typed, time-stamped rows under the training table's column names.
+
+    A message without a valid time is dropped, and an invalid status or size becomes 0. Late and
+    replayed messages are kept.
+    """
     return start_normalised_requests(StreamRun(spark, source, **settings)).finish()
 
 
@@ -94,7 +101,10 @@ def _with_digest(messages: DataFrame) -> DataFrame:
 
 
 def stream_drop_replays(spark: SparkSession, source: str, **settings) -> DataFrame:
-    """Pass each request on once, although the publisher retries messages and replays files."""
+    """Pass each request on once, although the publisher retries messages and replays files.
+
+    Messages are copies if both their key bytes and their value bytes are equal.
+    """
     return start_dropping_replays(StreamRun(spark, source, **settings)).finish()
 
 
@@ -142,5 +152,9 @@ def _fold_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def message_quality_audit(spark: SparkSession, source: str, **settings) -> DataFrame:
-    """Count by day the messages that scoring would drop or silently repair, and keep the former."""
+    """Count by day the messages that scoring would drop or silently repair, and keep the former.
+
+    A message has the first outcome that applies of 'not_object', 'bad_time', 'status_defaulted',
+    'size_defaulted', 'missing_text' and 'clean'.
+    """
     return start_quality_audit(StreamRun(spark, source, **settings)).finish()

@@ -136,7 +136,11 @@ def _latest_counts(windows: DataFrame) -> DataFrame:
 def stream_rolling_client_rates(
     spark: SparkSession, source: str, *, min_requests: int = 20, **settings
 ) -> DataFrame:
-    """Flag clients that send ``min_requests`` or more within a rolling minute."""
+    """Flag clients that send ``min_requests`` or more within a rolling minute.
+
+    Windows start every ten seconds of event time. One is reported by the batch that takes it to the
+    limit, and its counts are corrected by later ones.
+    """
     return start_rolling_client_rates(StreamRun(spark, source, **settings), min_requests).finish()
 
 

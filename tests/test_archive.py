@@ -1,12 +1,14 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logvigil.plans.archive import archive_lines, archive_log_by_day, backfill_log_scores
-from logvigil.plans.log_profile import merge_delivery, merge_log_profile
-from logvigil.sources.logs import read_numbered_lines
+from logvigil.plans.log_profile import log_bounds, merge_delivery, merge_log_profile
+from logvigil.plans.rules import detect_error_spikes
+from logvigil.sources.logs import read_days, read_numbered_lines
 from logvigil.sources.versioned import read_versioned_table
 from tests.helpers import assert_matches_definition, log_line, sorted_tuples, write_log_table
 
@@ -41,6 +43,31 @@ def test_rejected_lines_keep_their_place_text_and_reason(spark, tmp_path, output
     ]
 
 
+@pytest.fixture(scope="module")
+def archive(spark, awkward_data, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("archived"))
+    archive_lines(read_numbered_lines(spark, awkward_data), folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", [log_bounds, detect_error_spikes])
+def test_an_archive_stands_in_for_the_raw_log(spark, awkward_data, archive, job):
+    assert_matches_definition(job(spark, archive), job.__name__, awkward_data)
+
+
+def test_scoring_an_archive_reads_only_the_days_asked_for(spark, awkward_data, archive):
+    day = date(2024, 3, 6)
+    read = read_days(spark, archive, day, day).inputFiles()
+    assert {Path(file).parent.name for file in read} == {"part=2024-03-06"}
+    summary = backfill_log_scores(spark, archive, detectors=awkward_data)
+    assert_matches_definition(summary, "backfill_log_scores", awkward_data)
+
+
+def test_an_archive_is_not_mistaken_for_log_files(spark, archive):
+    with pytest.raises(FileNotFoundError, match="needs the raw lines"):
+        read_numbered_lines(spark, archive)
+
+
 def test_a_profile_counts_each_file_once_and_survives_failure(spark, awkward_data, lines, output):
     first = sorted_tuples(merge_delivery(lines.where("log_file = 'server-2.log'"), output))
     with pytest.raises(PySparkException):

@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from logvigil.plans.labelled_files import (
     load_labelled_csv,
 )
 from logvigil.schemas import TRAINING_FIELDS
-from logvigil.sources.labelled import read_labelled
+from logvigil.sources.labelled import read_labelled, read_labelled_csv
 from tests.helpers import file_lines, labelled, query, tuples, write_table
 
 HEADER = ",".join(TRAINING_FIELDS)
@@ -41,11 +42,21 @@ def test_other_csv_readers_get_the_texts_back(spark, tmp_path, output):
     assert read == [("#1", path) for path in paths]
 
 
+def test_csv_files_give_back_the_ten_columns(spark, awkward_data, output):
+    export_labelled_csv(spark, awkward_data, output=output)
+    original = read_labelled(spark, awkward_data).drop("row_id").replace("", None)
+    expected = [
+        (ip, time and time.replace(microsecond=time.microsecond // 1_000 * 1_000), *others)
+        for ip, time, *others in tuples(original)
+    ]
+    assert Counter(tuples(read_labelled_csv(spark, f"{output}/labelled_csv"))) == Counter(expected)
+
+
 def test_training_reads_back_what_was_exported(spark, tiny_data, output):
     export_labelled_csv(spark, tiny_data, output=output)
     original = read_labelled(spark, tiny_data).drop("row_id").replace("", None)
     read_back = read_labelled(spark, f"{output}/labelled_csv").drop("row_id")
-    assert sorted(tuples(read_back), key=repr) == sorted(tuples(original), key=repr)
+    assert Counter(tuples(read_back)) == Counter(tuples(original))
 
 
 def test_the_replay_log_reads_in_line_order(spark, tiny_data, output):

@@ -1,6 +1,7 @@
 """Streams cut into several micro-batches, stopped, and restarted after a crash."""
 
 import json
+import os
 import random
 from collections import Counter
 from datetime import datetime, timezone
@@ -102,6 +103,7 @@ def test_publishing_follows_a_folder_and_refuses_a_second_start(spark, tmp_path,
         assert publisher.catch_up().count() == 1
     publisher.stop()
     (logs / "b.log").write_text(log_line(request="GET /é\\"), "utf-8")
+    os.utime(logs / "b.log", (at().timestamp(),) * 2)
     published = start_publishing(StreamRun(spark, str(logs), output=output)).finish()
 
     rows = published.orderBy("message_id").collect()
