@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -39,3 +41,9 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*arguments, "--help"])
         assert "usage: logvigil" in capsys.readouterr().out
+
+
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    listed = re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)
+    assert set(listed) == set(jobs()) - {"read_versioned_table"}
