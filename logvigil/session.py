@@ -1,7 +1,8 @@
 """The Spark session that the command line runs in, and ways to keep its cores busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -21,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_TASK = 2_000_000
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_WIDENING = 16
@@ -38,7 +40,18 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Lower the setting for a while. A stream keeps the value that it was started with."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(before, at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:

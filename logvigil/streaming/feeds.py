@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logvigil.functions.numbers import integer_text
 from logvigil.functions.payloads import utf8_text
 from logvigil.functions.times import parse_event_time, utc_date
+from logvigil.operators.joins import lookup
 from logvigil.operators.messages import (
     decode_json,
     decode_key_value,
@@ -85,13 +86,19 @@ def start_dropping_replays(run: StreamRun) -> RunningJob:
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         with cached(_with_digest(batch.distinct())) as requests:
-            seen = table.read(table.partitions_of(requests)).select("digest")
-            table.append(requests.join(seen, "digest", "anti"), batch_id)
+            days = table.partitions_of(requests)
+            table.append(_unseen(requests, table.read(days)) if days else requests, batch_id)
 
     query = run.each_batch("unique_requests", messages, append_unseen, AT_ONCE)
     return RunningJob([query], lambda: table.read().drop("digest"))
 
 
+def _unseen(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch picks its matches out of the far larger history, which is then only scanned."""
+    replayed = lookup(stored.select("digest"), requests.select("digest"), ["digest"], "semi")
+    return lookup(requests, replayed, ["digest"], "anti")
+
+
 def _with_digest(messages: DataFrame) -> DataFrame:
     key = F.coalesce(F.hex("key"), F.lit("none"))
     digest = F.unhex(F.sha2(F.concat(F.concat(key, F.lit(":")).cast("binary"), "value"), 256))

@@ -11,6 +11,7 @@ from logvigil.functions.numbers import floor_div, total
 from logvigil.functions.times import date_at, utc_date
 from logvigil.models.saved_forest import BINARY
 from logvigil.operators.messages import with_event_watermark
+from logvigil.session import fewer_shuffle_partitions
 from logvigil.sources import files
 from logvigil.sources.tables import constant_table
 from logvigil.streaming.history import read_nearby
@@ -19,6 +20,7 @@ from logvigil.streaming.runs import AT_ONCE, RunningJob, StreamRun, cached
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 10
 
+_MAX_STATE_STORES = 256
 _LOAD = ("requests", "errors", "bytes_sent")
 _SUMMARY_SCHEMA = "ip string, request_estimate bigint, total_requests bigint, max_shortfall bigint"
 
@@ -60,7 +62,10 @@ def start_closed_minute_counts(run: StreamRun) -> RunningJob:
     """
     requests = with_event_watermark(run.requests(whole_backlog=True))
     counts = requests.groupBy(F.window("event_time", "1 minute")).count()
-    return run.append("closed_minutes", _minute_counts(counts))
+    # Each shuffle partition becomes a state store, and the state is only a row per open minute.
+    stores = min(run.spark.sparkContext.defaultParallelism, _MAX_STATE_STORES)
+    with fewer_shuffle_partitions(run.spark, stores):
+        return run.append("closed_minutes", _minute_counts(counts))
 
 
 def _minute_counts(windows: DataFrame) -> DataFrame:

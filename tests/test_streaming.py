@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logvigil.catalog import jobs
+from logvigil.sources import files
 from logvigil.sources.tables import constant_table
 from logvigil.sources.topics import Subscription, from_kafka_records, open_topic, to_kafka_records
 from logvigil.sources.versioned import read_versioned_table
@@ -78,6 +79,30 @@ def test_order_batches_and_a_crash_change_nothing(spark, awkward_data, tmp_path,
     assert_matches_definition(JOBS[name](spark, source, **settings), name, awkward_data)
 
 
+@pytest.mark.parametrize(
+    "name, second_table",
+    [
+        ("message_quality_audit", "outcome_counts"),
+        ("stream_alert_context", "request_history"),
+        ("stream_rolling_client_rates", "client_slices"),
+    ],
+)
+def test_a_crash_between_two_tables_changes_nothing(
+    spark, awkward_data, output, monkeypatch, name, second_table
+):
+    write_text = files.write_text
+
+    def fail_in_the_second_batch(session, path, text):
+        if f"/{second_table}/" in path and int(Path(path).stem) == 1:
+            raise OSError("storage is unreachable")
+        write_text(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "write_text", fail_in_the_second_batch)
+        JOBS[name](spark, awkward_data, output=output, files_per_batch=1)
+    assert_matches_definition(JOBS[name](spark, awkward_data, output=output), name, awkward_data)
+
+
 def test_a_late_alert_joins_episodes_across_midnight(spark, awkward_data, tmp_path, output):
     def deliver(*seconds):
         alerts = [payload(date_time=stamp(at(s), "+0000"), status_code=500) for s in seconds]
