@@ -22,32 +22,40 @@ def cut_fields(line: Column) -> dict[str, Column]:
     The time is still text, and the path is the whole request target. Cutting at the delimiters
     costs a fraction of matching the line again for each field, and nothing for an unused field.
     """
-
-    def find(delimiter: str, start: Column) -> Column:
-        return F.position(F.lit(delimiter), line, start)
-
-    def up_to(delimiter: str, start: Column, occurrence: int = 1) -> Column:
-        return F.substring_index(F.substr(line, start), delimiter, occurrence)
-
-    time_at = F.length(F.substring_index(line, " ", 3)) + 3
-    method_at = find("]", time_at) + 3
-    target_at = find(" ", method_at) + 1
-    status_at = find('" ', target_at) + 2
+    from_time = _after(line, " ", occurrence=3, followed_by="[")
+    from_method = _after(from_time, "]", followed_by=' "')
+    from_target = _after(from_method, " ")
+    from_status = _after(from_target, '" ')
     return {
         "ip": F.substring_index(line, " ", 1),
-        "time": up_to("]", time_at),
-        "method": up_to(" ", method_at),
-        "path": up_to('"', target_at),
-        "status": up_to(" ", status_at).try_cast("int"),
-        "size": F.substring_index(up_to(" ", status_at, 2), " ", -1).try_cast("bigint"),
-        "referrer": F.substring_index(up_to('"', status_at, 2), '"', -1),
-        "user_agent": F.substring_index(up_to('"', status_at, 4), '"', -1),
+        "time": F.substring_index(from_time, "]", 1),
+        "method": F.substring_index(from_method, " ", 1),
+        "path": F.substring_index(from_target, '"', 1),
+        "status": F.substring_index(from_status, " ", 1).try_cast("int"),
+        "size": _part(from_status, " ", 2).try_cast("bigint"),
+        "referrer": _part(from_status, '"', 2),
+        "user_agent": _part(from_status, '"', 4),
     }
 
 
 def without_last_word(text: Column) -> Column:
     """A text up to its last space."""
-    return F.left(text, F.length(text) - F.length(F.substring_index(text, " ", -1)) - 1)
+    length = F.octet_length(text) - F.octet_length(F.substring_index(text, " ", -1)) - 1
+    return _byte_range(text, F.lit(1), length)
+
+
+def _part(text: Column, delimiter: str, number: int) -> Column:
+    return F.substring_index(F.substring_index(text, delimiter, number), delimiter, -1)
+
+
+def _after(text: Column, delimiter: str, occurrence: int = 1, followed_by: str = "") -> Column:
+    before = F.octet_length(F.substring_index(text, delimiter, occurrence))
+    return _byte_range(text, before + (len(delimiter + followed_by) + 1))
+
+
+def _byte_range(text: Column, start: Column, length: Column | None = None) -> Column:
+    """Cut by bytes: counting characters goes astray in a line that is not valid UTF-8."""
+    return F.substr(text.cast("binary"), start, length).cast("string")
 
 
 def bare_path(target: Column) -> Column:

@@ -4,6 +4,8 @@ Spark's own conversions between wall-clock times, instants and text pass through
 zone, which shifts or skips hours around daylight-saving changes. These never do.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,7 +54,9 @@ def utc_date(instant: Column | str) -> Column:
 
 
 def _leading_log_time(text: Column) -> Column:
-    month = F.find_in_set(F.lower(text.substr(4, 3)), F.lit(_MONTHS)).cast("string")
+    # The first ``lower`` in an executor spends seconds loading Unicode's case tables.
+    name = F.translate(text.substr(4, 3), ascii_uppercase, ascii_lowercase)
+    month = F.find_in_set(name, F.lit(_MONTHS)).cast("string")
     day = F.concat_ws("-", text.substr(8, 4), month, text.substr(1, 2))
     return F.concat_ws(" ", day, text.substr(13, 8)).try_cast("timestamp_ntz")
 
@@ -82,4 +86,5 @@ def parse_csv_time(text: Column) -> Column:
 
 def format_log_time(wall_clock: Column) -> Column:
     """Write a wall-clock time as ``dd/MMM/yyyy:HH:mm:ss``, cutting its fraction."""
-    return F.to_csv(F.struct(wall_clock), {"timestampNTZFormat": "dd/MMM/yyyy:HH:mm:ss"})
+    text = F.to_csv(F.struct(wall_clock), {"timestampNTZFormat": "dd/MMM/yyyy:HH:mm:ss"})
+    return F.when(wall_clock.isNotNull(), text)

@@ -84,6 +84,21 @@ def test_wall_clock_times_ignore_the_session_zone(spark):
     ]
 
 
+def test_a_missing_time_is_written_as_null(spark):
+    times = spark.range(2).select(wall_clock_at(F.nullif("id", F.lit(1))).alias("time"))
+    written = times.select(format_log_time(F.col("time")))
+    assert tuples(written) == [("01/Jan/1970:00:00:00",), (None,)]
+
+
+def test_a_log_in_another_encoding_keeps_its_fields_apart(spark, tmp_path):
+    line = log_line(request="GET /caf\xe9 HTTP/1.1", referrer="\xf1", user="zo\xeb")
+    (tmp_path / "access.log").write_bytes(line.encode("latin-1"))
+    records = parse_log_records(spark, str(tmp_path))
+    assert tuples(records.select("time", "status", "size", "user_agent")) == [
+        (NOON, 200, 512, "agent/1")
+    ]
+
+
 def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path):
     # Deliberately corrupted bytes, made up for the test.
     rows = [message(0, b"\xff\xfe", key=b"\xc3"), message(1, payload().replace(b"/a", b"/\xff"))]
