@@ -39,6 +39,7 @@ class VersionedTable:
 
     Rows are shuffled into well-sized files before they are written. Turn ``rebalance`` off where
     they come straight from a scan, whose splits are already large and cover few partitions each.
+    Each file is sorted by the columns ``sort_by``, so that a filter on them can skip most of it.
     """
 
     def __init__(
@@ -48,12 +49,14 @@ class VersionedTable:
         schema: StructType | None = None,
         partition: Column | None = None,
         rebalance: bool = True,
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._partition = F.lit("all") if partition is None else partition.cast("string")
         self._rebalance = rebalance
+        self._sort_by = sort_by
         self._pieces: list[_Piece] = []
         self.version = self._latest_version()
         if self.version >= 0:
@@ -145,6 +148,8 @@ class VersionedTable:
         rows = rows.withColumn("part", self._partition)
         if self._rebalance:
             rows = rows.hint("rebalance", "part")
+        if self._sort_by:
+            rows = rows.sortWithinPartitions("part", *self._sort_by)
         rows.write.partitionBy("part").parquet(target)
 
         pieces = sorted(set(self._pieces).difference(dropped))

@@ -10,7 +10,7 @@ from logvigil.functions.times import date_at
 from logvigil.models.saved_forest import BINARY, MULTICLASS
 from logvigil.operators.joins import many_to_many_join
 from logvigil.operators.spans import merge_spans
-from logvigil.streaming.history import read_nearby
+from logvigil.streaming.history import History
 from logvigil.streaming.runs import RunningJob, StreamRun, cached
 
 # The longest pause within a slow burst.
@@ -115,18 +115,17 @@ def start_alert_context(run: StreamRun) -> RunningJob:
     is_alert = (F.col("prediction") != 0).alias("is_alert")
     requests = run.scored(BINARY).dropna(subset="ip")
     requests = requests.select("ip", "unix_time", "message_id", "path", "status", is_alert)
-    day = date_at(F.col("unix_time"))
-    history = run.table("request_history", requests.schema, day, rebalance=False)
+    history = History(run, "request_history", requests.schema, "unix_time", rebalance=False)
     context = run.table("alert_context", StructType.fromDDL(_CONTEXT_SCHEMA), rebalance=False)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            old = read_nearby(history, batch, "unix_time", CONTEXT_SECONDS)
+            old = history.of_same_clients(batch, CONTEXT_SECONDS)
             pairs = _lead_ups(batch.where("is_alert"), batch.unionByName(old))
-            if history.partitions:
+            if history.table.partitions:
                 pairs = pairs.unionByName(_lead_ups(old.where("is_alert"), batch))
             context.append(pairs, batch_id)
-            history.append(batch, batch_id)
+            history.table.append(batch, batch_id)
 
     query = run.each_batch("alert_context", requests, update)
     return RunningJob([query], context.read)

@@ -15,6 +15,7 @@ from logvigil.operators.messages import (
     with_event_watermark,
 )
 from logvigil.schemas import REQUEST_FIELDS
+from logvigil.streaming.history import History
 from logvigil.streaming.runs import AT_ONCE, EVENT_INTERVAL, RunningJob, StreamRun, cached
 
 REJECTED_OUTCOMES = ("not_object", "bad_time")
@@ -79,18 +80,18 @@ def start_dropping_replays(run: StreamRun) -> RunningJob:
 
     Copies may be any time apart, so a state store could never forget one, and it would send all
     copies of a message through one task. Instead a batch is reduced on its own and then checked
-    against the stored digests. Copies share their event time, so only those days are read.
+    against the stored digests. Copies share their event time, so only those minutes are read.
     """
     messages = run.messages().select("key", "value")
-    table = run.table("unique_requests", _with_digest(messages).schema, utc_date("event_time"))
+    seen = History(run, "unique_requests", _with_digest(messages).schema, "unix_time")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         with cached(_with_digest(batch.distinct())) as requests:
-            days = table.partitions_of(requests)
-            table.append(_unseen(requests, table.read(days)) if days else requests, batch_id)
+            stored = seen.during(requests)
+            seen.table.append(requests if stored is None else _unseen(requests, stored), batch_id)
 
     query = run.each_batch("unique_requests", messages, append_unseen, AT_ONCE)
-    return RunningJob([query], lambda: table.read().drop("digest"))
+    return RunningJob([query], lambda: seen.table.read().drop("digest"))
 
 
 def _unseen(requests: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,24 +1,79 @@
-"""Looking up what a client did around the time of its newly arrived requests."""
+"""What a stream has seen so far, kept so that the minutes around new rows are cheap to read."""
+
+from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logvigil.functions.numbers import floor_div
+from logvigil.functions.times import date_at
 from logvigil.operators.joins import lookup
-from logvigil.sources.versioned import VersionedTable
+from logvigil.streaming.runs import StreamRun
+
+# A scan's filter names this many stretches of time at most; it then reads the shortest gaps too.
+MAX_STRETCHES = 32
+
+_CELL_SECONDS = 600
 
 
-def read_nearby(history: VersionedTable, new: DataFrame, seconds: str, reach: int) -> DataFrame:
-    """The stored rows within ``reach`` seconds of a new row of the same ``ip``, and a few more.
+class History:
+    """A stream's rows, stored by the day of their epoch ``seconds`` and sorted by them.
 
-    ``seconds`` names the column of epoch seconds that the history is partitioned by. Only the
-    partitions next to new rows are read.
+    Rows may come however late, so a state store could never forget any. Here a batch opens only the
+    days it touches, and Parquet's statistics skip all of those but the minutes around its rows. Its
+    cost therefore follows its own span of time, and not how much of the day has passed.
     """
-    cell = floor_div(F.col(seconds), reach) * reach
-    around = new.select("ip", F.explode(F.array(cell - reach, cell, cell + reach)).alias(seconds))
-    partitions = history.partitions_of(around)
-    stored = history.read(partitions)
-    if not partitions:
-        return stored
-    wanted = around.withColumnRenamed(seconds, "_cell").distinct()
-    return lookup(stored.withColumn("_cell", cell), wanted, ["ip", "_cell"], "semi").drop("_cell")
+
+    def __init__(
+        self, run: StreamRun, name: str, schema: StructType, seconds: str, rebalance: bool = True
+    ):
+        self._seconds = seconds
+        day = date_at(F.col(seconds))
+        self.table = run.table(name, schema, day, rebalance=rebalance, sort_by=[seconds])
+
+    def during(self, new: DataFrame, reach: int = 0) -> DataFrame | None:
+        """The stored rows within ``reach`` seconds of any new row, and a few more.
+
+        None if nothing is stored for those days. ``reach`` must be well under a day.
+        """
+        stored_days = self.table.partitions
+        if not stored_days:
+            return None
+        time = F.col(self._seconds)
+        first, last = F.min(time) - reach, F.max(time) + reach
+        days = F.array(date_at(first), date_at(last)).cast("array<string>")
+        # However large the batch, this fetches one row per cell of the stored days at most.
+        touched = (
+            new.groupBy(floor_div(time, _CELL_SECONDS))
+            .agg(first.alias("first"), last.alias("last"), days.alias("days"))
+            .where(F.arrays_overlap("days", F.lit(stored_days)))
+            .collect()
+        )
+        if not touched:
+            return None
+        stretches = cover([(cell.first, cell.last) for cell in touched], MAX_STRETCHES)
+        stored = self.table.read({day for cell in touched for day in cell.days})
+        return stored.where(reduce(or_, (time.between(*stretch) for stretch in stretches)))
+
+    def of_same_clients(self, new: DataFrame, reach: int) -> DataFrame:
+        """The stored rows within ``reach`` seconds of a new row of their ``ip``, and a few more."""
+        stored = self.during(new, reach)
+        if stored is None:
+            return self.table.read([])
+        cell = floor_div(F.col(self._seconds), reach)
+        wanted = new.select("ip", F.explode(F.array(cell - 1, cell, cell + 1)).alias("_cell"))
+        nearby = lookup(stored.withColumn("_cell", cell), wanted.distinct(), wanted.columns, "semi")
+        return nearby.drop("_cell")
+
+
+def cover(spans: Sequence[tuple[int, int]], at_most: int) -> list[tuple[int, int]]:
+    """Join spans, of which none lies inside another, across all but their widest gaps."""
+    firsts, lasts = zip(*sorted(spans), strict=True)
+    gaps = [(last, first) for last, first in zip(lasts, firsts[1:], strict=False) if first > last]
+    widest = sorted(nlargest(at_most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [firsts[0], *(edge for gap in widest for edge in gap), lasts[-1]]
+    return list(zip(edges[::2], edges[1::2], strict=True))

@@ -124,9 +124,10 @@ class StreamRun:
         return load_class_names(self.spark, self.detectors)
 
     def table(
-        self, name: str, schema: StructType, partition: Column | None = None, rebalance: bool = True
+        self, name: str, schema: StructType, partition: Column | None = None, **layout
     ) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/{name}", schema, partition, rebalance)
+        """A table in the output, with the further ``layout`` options of ``VersionedTable``."""
+        return VersionedTable(self.spark, f"{self.output}/{name}", schema, partition, **layout)
 
     def checkpoint_folder(self, name: str) -> str:
         return f"{self.output}/checkpoints/{name}"

@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.numbers import floor_div, total
-from logvigil.functions.times import date_at, utc_date
+from logvigil.functions.times import utc_date
 from logvigil.models.saved_forest import BINARY
 from logvigil.operators.messages import with_event_watermark
 from logvigil.session import fewer_shuffle_partitions
 from logvigil.sources import files
 from logvigil.sources.tables import constant_table
-from logvigil.streaming.history import read_nearby
+from logvigil.streaming.history import History
 from logvigil.streaming.runs import AT_ONCE, RunningJob, StreamRun, cached
 
 WINDOW_SECONDS = 60
@@ -97,17 +97,17 @@ def start_rolling_client_rates(run: StreamRun, min_requests: int = 20) -> Runnin
     requests = run.requests().dropna(subset="ip")
     requests = requests.select("ip", _floor_to(SLIDE_SECONDS).alias("slice"), *_load_of_request())
     sums = _sum_by(requests, "ip", "slice")
-    slices = run.table("client_slices", sums.schema, date_at(F.col("slice")))
+    slices = History(run, "client_slices", sums.schema, "slice")
     windows_schema = _recount(sums.withColumn("is_new", F.lit(True))).schema
     windows = run.table("busy_windows", windows_schema, utc_date("window_start"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(_sum_by(batch, "ip", "slice")) as new:
-            old = read_nearby(slices, new, "slice", WINDOW_SECONDS)
+            old = slices.of_same_clients(new, WINDOW_SECONDS)
             both = new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
             with cached(_recount(both).where(F.col("requests") >= min_requests)) as busy:
                 windows.merge(busy, _latest_counts, batch_id)
-            slices.append(new, batch_id)
+            slices.table.append(new, batch_id)
 
     return RunningJob([run.each_batch("busy_windows", requests, update, AT_ONCE)], windows.read)
 
