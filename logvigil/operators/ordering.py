@@ -1,6 +1,7 @@
 """Row numbers, running totals and quantiles over more rows than one task can sort."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -15,26 +16,33 @@ _QUANTILE_BUCKETS = 16_384
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 0
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Sort a table and number its rows without gaps. The result stays in that order.
 
     Each range of the sort numbers its own rows, and is then shifted by the size of the ranges
-    before it: one number per partition.
+    before it: one number per partition. The numbers begin again in each group of ``within``. Those
+    groups may be of any size, but must be few and free of nulls.
     """
     ranged = checkpoint(
-        rows.orderBy(*order_by).withColumns(
+        rows.orderBy(*within, *order_by).withColumns(
             {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    blocks = ranged.groupBy("_block").agg(F.min("_position"), F.count("*")).collect()
-    shifts = []
-    for block, first_position, size in sorted(blocks):
-        shifts.append((block, start - first_position))
-        start += size
-    shifts = constant_table(rows.sparkSession, shifts, "_block int, _shift bigint")
+    keys = ["_block", *within]
+    blocks = ranged.groupBy(*keys).agg(F.min("_position"), F.count("*")).collect()
+    shifts, numbered = [], Counter()
+    for block, *group, first_position, size in sorted(blocks):
+        shifts.append((block, *group, start + numbered[tuple(group)] - first_position))
+        numbered[tuple(group)] += size
+    schema = f"{ranged.select(keys).schema.toDDL()}, _shift bigint"
+    shifts = constant_table(rows.sparkSession, shifts, schema)
     number = (F.col("_position") + F.col("_shift")).alias(name)
-    return ranged.join(F.broadcast(shifts), "_block").select(number, *rows.columns)
+    return ranged.join(F.broadcast(shifts), keys).select(number, *rows.columns)
 
 
 def running_totals(
@@ -72,7 +80,9 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns(
+    # Hashed, several ranges would land in one task and leave others idle.
+    one_task_each = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_block")
+    local = one_task_each.withColumns(
         {name: fold(value).over(so_far) for name, (fold, value) in aggregates.items()}
     )
     carry = F.col("_carry")

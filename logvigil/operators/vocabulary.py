@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvigil.operators.joins import lookup, table_bytes
-from logvigil.operators.ordering import running_totals
+from logvigil.operators.ordering import number_rows
 from logvigil.operators.reshape import stack_fields
 from logvigil.session import shuffle_partitions
 
@@ -29,9 +29,8 @@ def count_terms(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def index_terms(counts: DataFrame) -> DataFrame:
     """Number all terms of each field from 0 by falling frequency, ties by text."""
-    one = F.lit(1).cast("long")
-    ranked = running_totals(counts, ["field"], _by_falling_frequency(), sums={"term_index": one})
-    return ranked.withColumn("term_index", F.col("term_index") - 1)
+    ranked = number_rows(counts, _by_falling_frequency(), "term_index", within=["field"])
+    return ranked.select(*counts.columns, "term_index")
 
 
 def commonest_terms(counts: DataFrame, limit: int = MAX_TERMS) -> DataFrame:

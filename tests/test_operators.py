@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pandas.testing import assert_frame_equal
@@ -17,6 +17,7 @@ from logvigil.operators.ordering import exact_quantile, number_rows, running_tot
 from logvigil.operators.rates import trailing_sums
 from logvigil.operators.spans import merge_spans, sessionize
 from logvigil.operators.vocabulary import commonest_terms, count_terms, index_terms
+from logvigil.session import shuffle_partitions
 from logvigil.sources.tables import collect_bounded, constant_table
 from tests.helpers import physical_plan, sorted_tuples, tuples
 
@@ -38,6 +39,24 @@ def test_rows_are_numbered_and_stay_in_order(spark, dice):
     assert tuples(numbered) == list(enumerate(sorted(values), 1))
 
 
+def test_numbers_begin_again_in_each_group(spark, dice):
+    rows = sorted((skewed_key(dice), n) for n in range(2_000))
+    frame = constant_table(spark, dice.sample(rows, len(rows)), "key string, n int")
+    expected = [
+        (place, *row)
+        for _, group in groupby(rows, key=lambda row: row[0])
+        for place, row in enumerate(group)
+    ]
+    assert tuples(number_rows(frame, ["n"], "place", within=["key"])) == expected
+
+
+def test_a_running_total_over_one_group_keeps_all_tasks_equally_busy(spark):
+    totals = running_totals(spark.range(8_000), [], ["id"], sums={"sum": F.col("id")})
+    tasks = Counter(task for task, _ in tuples(totals.select(F.spark_partition_id(), "sum")))
+    assert len(tasks) == shuffle_partitions(spark)
+    assert max(tasks.values()) < 1.5 * min(tasks.values())
+
+
 def test_running_totals_carry_over_between_ranges(spark, dice):
     rows = sorted((skewed_key(dice), n, dice.randint(-50, 5_000 - n)) for n in range(2_000))
     frame = constant_table(spark, dice.sample(rows, len(rows)), "key string, n int, value bigint")
