@@ -8,7 +8,9 @@ from datetime import date
 from typing import get_args
 
 from logvigil.catalog import Job, jobs
-from logvigil.session import build_session
+from logvigil.session import build_session, size_shuffles
+from logvigil.sources import files
+from logvigil.sources.topics import KAFKA_SCHEME
 from logvigil.streaming.runs import StreamRun
 
 
@@ -71,6 +73,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("logvigil").setLevel(logging.INFO)
     spark = build_session(given.master, dict(given.conf))
     options = {option.name: getattr(given, option.name) for option in _options(given.job)}
+    # A stream cuts its input into batches, and a broker does not tell a topic's size.
+    if "live" not in options and not given.source.startswith(KAFKA_SCHEME):
+        size_shuffles(spark, files.total_size(spark, given.source))
     try:
         result = given.job(spark, given.source, **options)
     except (FileExistsError, FileNotFoundError) as error:

@@ -27,6 +27,10 @@ _ROWS_PER_TASK = 2_000_000
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_WIDENING = 16
 
+# Stored logs are compressed about eightfold, so this makes half a gigabyte of rows per task.
+_STORED_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 131_072
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +47,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit an input, unless it was set by hand.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregation.
+    """
+    needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None and needed > shuffle_partitions(spark):
+        spark.conf.set(_SHUFFLE_PARTITIONS, needed)
+
+
 @contextmanager
 def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
     """Lower the setting for a while. A stream keeps the value that it was started with."""

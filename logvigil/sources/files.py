@@ -27,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path or pattern; 0 if there are none."""
+    file_system, location = _resolve(spark, path)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def mean_file_size(spark: SparkSession, folder: str) -> float:
     file_system, location = _resolve(spark, folder)
     summary = file_system.getContentSummary(location)

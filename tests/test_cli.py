@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from logvigil import session
 from logvigil.catalog import jobs
 from logvigil.cli import build_parser, main
-from tests.helpers import assert_matches_definition, write_table
+from logvigil.sources import files
+from tests.helpers import assert_matches_definition, log_line, write_table
 
 
 def test_a_batch_job_prints_its_result(spark, awkward_data, setting, capsys):
@@ -30,6 +32,18 @@ def test_a_data_folder_without_the_jobs_table_is_refused(spark, setting, tmp_pat
         main([job, write_table(tmp_path, "class_names", [])])
 
 
+def test_shuffles_grow_with_the_input_unless_set_by_hand(spark, setting, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 10)
+    (tmp_path / "a.log").write_text(log_line().ljust(2_500))
+    setting("spark.sql.session.timeZone", "UTC")
+    setting("spark.sql.shuffle.partitions", "4")
+    main(["log_bounds", f"{tmp_path}/*.log"])
+    assert session.shuffle_partitions(spark) == 4
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    session.size_shuffles(spark, files.total_size(spark, f"{tmp_path}/*.log"))
+    assert session.shuffle_partitions(spark) == 250
+
+
 def test_options_get_the_types_of_the_jobs_parameters():
     given = build_parser().parse_args(["backfill_log_scores", "logs", "--first-day", "2024-03-05"])
     assert (given.first_day, given.last_day, given.output) == (date(2024, 3, 5), date.max, None)
