@@ -44,3 +44,6 @@ ADMIN_PATH = "/internal/admin/access"
 ADMIN_STATUSES = (200, 503)
 
 FIRST_ERROR_STATUS = 400
+
+# How far back a client's requests count as the context of its alert.
+CONTEXT_SECONDS = 60

@@ -87,6 +87,29 @@ def multiclass_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def verdict_changes(
+    verdicts: DataFrame, detectors: Sequence[str], before: str, after: str
+) -> DataFrame:
+    """Count each detector's requests by their prediction ``before`` and ``after`` some change.
+
+    The verdicts are read from the columns ``<before>_<detector>`` and ``<after>_<detector>``.
+    """
+    outcomes = [
+        F.struct(
+            F.lit(name).alias("detector"),
+            *(F.col(f"{side}_{name}.prediction").alias(side) for side in (before, after)),
+        )
+        for name in detectors
+    ]
+    counts = (
+        verdicts.select(F.inline(F.array(*outcomes)))
+        .groupBy("detector", before, after)
+        .agg(F.count("*").alias("requests"))
+    )
+    all_requests = F.sum("requests").over(Window.partitionBy("detector"))
+    return counts.withColumn("share", F.col("requests") / all_requests)
+
+
 def _is_ranked() -> Column:
     return F.col("label").isin(0, 1) & is_number("raw_score")
 

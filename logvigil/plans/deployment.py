@@ -1,4 +1,4 @@
-"""Turning freshly trained forests into the tables that the deployed detectors are read from."""
+"""Turning freshly trained forests into deployable tables, and trying them before the switch."""
 
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from logvigil.models.algorithms import RANDOM_FOREST
-from logvigil.models.saved_forest import BINARY, MAX_NODES, MULTICLASS
+from logvigil.models.saved_forest import BINARY, MAX_NODES, MULTICLASS, SavedDetectors
 from logvigil.models.training import TrainingSet
 from logvigil.operators.features import class_examples
+from logvigil.operators.messages import to_requests
+from logvigil.operators.metrics import verdict_changes
 from logvigil.schemas import FEATURES, TABLE_SCHEMAS, TEXT_FIELDS
 from logvigil.session import run_concurrently
 from logvigil.sources import files
@@ -20,6 +22,7 @@ from logvigil.sources.tables import (
     read_side_table,
     training_classes,
 )
+from logvigil.sources.topics import open_topic
 
 
 def deploy_trained_forests(
@@ -57,6 +60,32 @@ def deploy_trained_forests(
     return read_side_table(spark, output, "saved_forest_nodes")
 
 
+def shadow_candidate_detectors(
+    spark: SparkSession,
+    source: str,
+    *,
+    detectors: str | None = None,
+    candidate: str | None = None,
+    strip_protocol: bool = False,
+) -> DataFrame:
+    """Score stored messages with the deployed and new detectors, and count how verdicts would move.
+
+    Held-out scores cannot tell how many alerts a switch would add or silence on real traffic.
+    ``candidate`` is an output of ``deploy_trained_forests``, which is run on the data folder's
+    labelled table if none is given.
+    """
+    names = (BINARY, MULTICLASS)
+    deployed = SavedDetectors.load(spark, detectors or source, *names)
+    requests = to_requests(open_topic(spark, source).read(), strip_protocol)
+    if candidate is None:
+        candidate = output_folder(spark)
+        deploy_trained_forests(spark, source, output=candidate)
+    sides = {"deployed": deployed, "candidate": SavedDetectors.load(spark, candidate, *names)}
+    for side, saved in sides.items():
+        requests = saved.verdicts(requests, **{f"{side}_{name}": name for name in names})
+    return verdict_changes(requests, names, *sides)
+
+
 def _grow(training: TrainingSet, detector: str, folder: str) -> list[tuple]:
     """Fit and save a forest, and list its nodes, which MLlib exposes only in its saved form."""
     spark = training.rows.sparkSession

@@ -1,6 +1,6 @@
 """Audits of live traffic: lateness, drift from the training data, and serving skew."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvigil.functions.log_lines import bare_path
@@ -8,6 +8,7 @@ from logvigil.functions.times import utc_date
 from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors, WhatIf
 from logvigil.operators.joins import join_side, lookup, measure
 from logvigil.operators.messages import ALLOWED_DELAY_SECONDS, to_requests
+from logvigil.operators.metrics import verdict_changes
 from logvigil.operators.ordering import running_totals
 from logvigil.operators.reshape import for_every_field, stack_fields
 from logvigil.schemas import PROFILE_FIELDS, TEXT_FIELDS
@@ -83,21 +84,7 @@ def serving_skew_impact(
         **{f"served_{name}": name for name in names},
         **{f"aligned_{name}": WhatIf(name, as_trained) for name in names},
     )
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("detector"),
-            F.col(f"served_{name}.prediction").alias("served"),
-            F.col(f"aligned_{name}.prediction").alias("aligned"),
-        )
-        for name in names
-    ]
-    counts = (
-        verdicts.select(F.inline(F.array(*outcomes)))
-        .groupBy("detector", "served", "aligned")
-        .agg(F.count("*").alias("requests"))
-    )
-    all_requests = F.sum("requests").over(Window.partitionBy("detector"))
-    return counts.withColumn("share", F.col("requests") / all_requests)
+    return verdict_changes(verdicts, names, "served", "aligned")
 
 
 def feature_drift(spark: SparkSession, source: str, *, training: str | None = None) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logvigil.anomalies import BURSTS
+from logvigil.anomalies import BURSTS, CONTEXT_SECONDS, FIRST_ERROR_STATUS
 from logvigil.functions.lookups import class_name, translate
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import MILLISECOND, epoch_micros, utc_date, wall_clock_at
 from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors, WhatIf
 from logvigil.operators.features import binary_examples, usable_rows
 from logvigil.operators.messages import to_requests
+from logvigil.operators.rates import trailing_sums
 from logvigil.operators.spans import sessionize
 from logvigil.schemas import FEATURES, NUMBER_FEATURES
 from logvigil.sources.labelled import read_labelled
@@ -139,3 +140,33 @@ def top_alerting_clients(
     place = F.row_number().over(Window.partitionBy("event_date").orderBy(F.desc("alerts"), "ip"))
     ranked = clients.select("event_date", place.alias("place"), *clients.columns[1:])
     return ranked.where(F.col("place") <= places)
+
+
+def summarise_alert_context(
+    spark: SparkSession, source: str, *, detectors: str | None = None
+) -> DataFrame:
+    """Sum up what a client did in the minute leading to each second in which it raised alerts.
+
+    The ``recent_`` counts cover that second and the 60 before it. ``stream_alert_context`` lists
+    those requests for every alert, which buries a flooding client's story in rows; here it takes
+    one row per second at most.
+    """
+    saved = SavedDetectors.load(spark, detectors or source, BINARY)
+    requests = to_requests(open_topic(spark, source).read()).dropna(subset="ip")
+    load = {
+        "requests": F.count("*"),
+        "errors": F.count_if(F.col("status") >= FIRST_ERROR_STATUS),
+        "bytes": F.sum("size"),
+        "alerts": F.count_if(F.col("prediction") != 0),
+    }
+    seconds = (
+        saved.score(requests, BINARY)
+        .groupBy("ip", F.col("unix_time").alias("tick"))
+        .agg(*(measure.alias(name) for name, measure in load.items()))
+    )
+    recent = {f"recent_{name}": (name, CONTEXT_SECONDS + 1) for name in load}
+    return (
+        trailing_sums(seconds, ["ip"], recent)
+        .where(F.col("alerts") > 0)
+        .select("ip", F.timestamp_seconds("tick").alias("event_time"), "alerts", *recent)
+    )

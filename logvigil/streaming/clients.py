@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logvigil.anomalies import CONTEXT_SECONDS
 from logvigil.functions.lookups import class_name
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import date_at
@@ -15,7 +16,6 @@ from logvigil.streaming.runs import RunningJob, StreamRun, cached
 
 # The longest pause within a slow burst.
 EPISODE_GAP_SECONDS = 600
-CONTEXT_SECONDS = 60
 
 _EPISODE_SCHEMA = "ip string, start bigint, end bigint, alerts bigint, max_probability double"
 _CONTEXT_SCHEMA = (
@@ -152,5 +152,8 @@ def _lead_ups(alerts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def stream_alert_context(spark: SparkSession, source: str, **settings) -> DataFrame:
-    """Attach to each binary alert what the same client requested in the minute before it."""
+    """Attach to each binary alert what the same client requested in the minute before it.
+
+    Every alert lists all those requests. For floods, ``summarise_alert_context`` is far shorter.
+    """
     return start_alert_context(StreamRun(spark, source, **settings)).finish()

@@ -91,6 +91,7 @@ def test_a_missing_time_is_written_as_null(spark):
 
 
 def test_a_log_in_another_encoding_keeps_its_fields_apart(spark, tmp_path):
+    # A Latin-1 line, made up for the test.
     line = log_line(request="GET /caf\xe9 HTTP/1.1", referrer="\xf1", user="zo\xeb")
     (tmp_path / "access.log").write_bytes(line.encode("latin-1"))
     records = parse_log_records(spark, str(tmp_path))
