@@ -10,7 +10,7 @@ from typing import get_args
 from logvigil.catalog import Job, jobs
 from logvigil.session import build_session, size_shuffles
 from logvigil.sources import files
-from logvigil.sources.topics import KAFKA_SCHEME
+from logvigil.sources.tables import KAFKA_SCHEME
 from logvigil.streaming.runs import StreamRun
 
 

@@ -12,7 +12,7 @@ from logvigil.operators.reshape import with_share
 from logvigil.session import shuffle_partitions
 from logvigil.sources.scratch import checkpoint
 
-BROADCAST_LIMIT_SETTING = "logvigil.broadcast.maxBytes"
+BROADCAST_LIMIT_SETTING = "spark.logvigil.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32

@@ -12,6 +12,7 @@ from logvigil.anomalies import STANDARD_CLASSES
 from logvigil.schemas import TABLE_SCHEMAS
 from logvigil.sources import files
 
+KAFKA_SCHEME = "kafka://"
 MAX_CLASSES = 1_000
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
@@ -19,10 +20,14 @@ BATCH_BYTES_PER_CORE = 512 * 2**20
 def find_table(spark: SparkSession, source: str, name: str) -> str | None:
     """Locate a table: ``source`` is either a data folder holding it, or its own Parquet path."""
     source = source.rstrip("/")
-    inside = f"{source}/{name}.parquet"
-    if files.exists(spark, inside):
-        return inside
-    return source if source.endswith(".parquet") else None
+    return _table_inside(spark, source, name) or (source if source.endswith(".parquet") else None)
+
+
+def _table_inside(spark: SparkSession, folder: str, name: str) -> str | None:
+    if folder.startswith(KAFKA_SCHEME):
+        raise FileNotFoundError(f"{folder} is a topic; name a folder that holds {name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return path if files.exists(spark, path) else None
 
 
 def require_plain_files(spark: SparkSession, source: str, name: str) -> str:
@@ -50,8 +55,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def read_side_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a job's further input, which has to lie in a data folder under its own name."""
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    if not files.exists(spark, path):
+    path = _table_inside(spark, folder, name)
+    if path is None:
         raise _missing(folder, name)
     return read_table(spark, path, name)
 

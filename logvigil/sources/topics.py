@@ -14,10 +14,17 @@ from logvigil.functions.lookups import translate
 from logvigil.schemas import TABLE_SCHEMAS
 from logvigil.session import widened
 from logvigil.sources import files
-from logvigil.sources.tables import collect_bounded, file_stream, find_table, require_plain_files
-
-KAFKA_SCHEME = "kafka://"
+from logvigil.sources.tables import (
+    KAFKA_SCHEME,
+    collect_bounded,
+    file_stream,
+    find_table,
+    require_plain_files,
+)
+
+CONNECTOR_SETTINGS = "spark.logvigil.topic."
 MAX_PARTITIONS = 65_536
+MESSAGES_PER_TASK = 1_000_000
 
 _STORED_SCHEMA = f"{TABLE_SCHEMAS['topic_messages']}, origin string"
 
@@ -108,7 +115,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector, which publishes at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector, which publishes at least once.
+
+    Session settings under ``CONNECTOR_SETTINGS``, such as those for TLS, become its options.
+    """
 
     spark: SparkSession
     servers: str
@@ -118,19 +128,33 @@ class KafkaTopic:
         """Topics are the broker's to create."""
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "includeHeaders": "true",
-            "startingOffsets": subscription.starting,
-            "maxOffsetsPerTrigger": subscription.messages_per_batch,
-            "minPartitions": subscription.min_partitions,
+        """A backlog comes in batches that suit the cluster, and a hot partition in many tasks."""
+        usual_batch = self.spark.sparkContext.defaultParallelism * MESSAGES_PER_TASK
+        default_batch = None if subscription.whole_backlog else usual_batch
+        return self._options(
+            subscribe=self.name,
+            includeHeaders="true",
+            startingOffsets=subscription.starting,
+            maxOffsetsPerTrigger=subscription.messages_per_batch or default_batch,
+            maxRecordsPerPartition=MESSAGES_PER_TASK,
+            minPartitions=subscription.min_partitions,
+        )
+
+    def writer_options(self) -> dict[str, str]:
+        return self._options(topic=self.name)
+
+    def _options(self, **own: str | int | None) -> dict[str, str]:
+        configured = {
+            name.removeprefix(CONNECTOR_SETTINGS): value
+            for name, value in self.spark.conf.getAll.items()
+            if name.startswith(CONNECTOR_SETTINGS)
         }
+        options = {"kafka.bootstrap.servers": self.servers, **own, **configured}
         return {name: str(value) for name, value in options.items() if value is not None}
 
     def read(self) -> DataFrame:
         """All messages that the broker still holds."""
-        options = self.reader_options(Subscription())
+        options = self.reader_options(Subscription(whole_backlog=True))
         return from_kafka_records(self.spark.read.load(format="kafka", **options))
 
     def subscribe(self, subscription: Subscription, state_folder: str) -> DataFrame:
@@ -140,8 +164,7 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send a batch of ``key``, ``value`` and ``origin``."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_kafka_records(messages).write.save(format="kafka", **options)
+        to_kafka_records(messages).write.save(format="kafka", **self.writer_options())
 
 
 Topic = FolderTopic | KafkaTopic

@@ -272,11 +272,30 @@ def test_kafka_addresses_become_connector_options(spark):
         "includeHeaders": "true",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
+        "maxRecordsPerPartition": "1000000",
     }
     with pytest.raises(ValueError, match="servers/topic"):
         open_topic(spark, "kafka://one:9092")
 
 
+def test_a_kafka_backlog_is_cut_into_batches_unless_wanted_whole(spark):
+    topic = open_topic(spark, "kafka://one:9092/web")
+    assert "maxOffsetsPerTrigger" in topic.reader_options(Subscription())
+    assert "maxOffsetsPerTrigger" not in topic.reader_options(Subscription(whole_backlog=True))
+
+
+def test_session_settings_reach_the_kafka_connector(spark, setting):
+    setting("spark.logvigil.topic.kafka.security.protocol", "SSL")
+    topic = open_topic(spark, "kafka://one:9092/web")
+    for options in (topic.reader_options(Subscription()), topic.writer_options()):
+        assert options["kafka.security.protocol"] == "SSL"
+
+
+def test_scoring_a_kafka_topic_asks_for_the_detectors_folder(spark):
+    with pytest.raises(FileNotFoundError, match="name a folder that holds saved_vocabulary"):
+        stream_binary_alerts(spark, "kafka://one:9092/web")
+
+
 def test_messages_survive_the_kafka_record_format(spark):
     schema = "key binary, value binary, origin string"
     sent = constant_table(spark, [(b"7", b"{}", "a.log")], schema)
