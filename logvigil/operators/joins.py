@@ -78,15 +78,17 @@ def salted_join(
     """The shuffling form of ``lookup``, for a table that is known to grow with ``rows``.
 
     A sample only decides how rows are dealt to tasks; all of them are joined. A key is hot if it
-    fills more than one shard, so there are fewer hot keys than shards and they can be broadcast.
+    fills more than one shard, so there are fewer hot keys than shards. They are broadcast as
+    hashes, which bounds their bytes too; a key that shares a hot one's hash is merely salted too.
     """
-    probe = (rows if keys is None else keys).select(*on).sample(_PROBED_SHARE, seed=DEFAULT_SEED)
+    key = _key_hash(rows, on).alias("_hot_key")
+    probe = (rows if keys is None else keys).select(key).sample(_PROBED_SHARE, seed=DEFAULT_SEED)
     all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shards = F.ceil(F.col("share") * all_shards)
     hot = checkpoint(
-        with_share(probe.groupBy(*on).count(), "count")
+        with_share(probe.groupBy("_hot_key").count(), "count")
         .where((shards > 1) & (F.col("count") >= _LEAST_SIGHTINGS))
-        .select(*on, shards.alias("_shards"))
+        .select("_hot_key", shards.alias("_shards"))
     )
     if hot.isEmpty():
         return rows.join(table.hint("merge"), list(on), how)
@@ -103,7 +105,8 @@ def many_to_many_join(
     rows are dealt by the unique ``spread_by`` into shards of about ``shard_rows``.
     """
     shards = F.ceil(F.count("*") / shard_rows).alias("_shards")
-    crowded = checkpoint(left.groupBy(*on).agg(shards).where(F.col("_shards") > 1))
+    key = _key_hash(left, on).alias("_hot_key")
+    crowded = checkpoint(left.groupBy(key).agg(shards).where(F.col("_shards") > 1))
     crowded = join_side(crowded, measure(crowded))
     dealt, copied = _shard(left, right, on, crowded, F.xxhash64(spread_by))
     keys = [*on, "_shard"]
@@ -111,12 +114,16 @@ def many_to_many_join(
     return spread.join(copied.hint("merge"), keys).drop("_shard")
 
 
+def _key_hash(left: DataFrame, on: Sequence[str]) -> Column:
+    """Hashes depend on the type, so both sides of a join hash their key in the left one's types."""
+    return F.xxhash64(*(F.col(name).try_cast(left.schema[name].dataType) for name in on))
+
+
 def _shard(
     left: DataFrame, right: DataFrame, on: Sequence[str], hot: DataFrame, dealer: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Deal a hot key's left rows over its ``_shards``, and copy its right rows to each of them."""
-    key = F.struct(*on)
-    hot = hot.select(key.alias("_hot_key"), "_shards")
+    key = _key_hash(left, on)
     shards = F.coalesce("_shards", F.lit(1))
 
     def with_shard(rows: DataFrame, shard: Column) -> DataFrame:

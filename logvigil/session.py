@@ -29,7 +29,8 @@ _MAX_WIDENING = 16
 
 # Stored logs are compressed about eightfold, so this makes half a gigabyte of rows per task.
 _STORED_BYTES_PER_PARTITION = 64 * 2**20
-_MAX_SHUFFLE_PARTITIONS = 131_072
+# Spark numbers output files with five digits. With more, names would not sort in row order.
+_MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def build_session(

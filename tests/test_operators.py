@@ -110,6 +110,13 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, setting, how):
         assert len(same_key) < 20_000 or same_key.task.nunique() > 1
 
 
+def test_a_hot_key_finds_its_match_of_a_wider_type(spark, setting):
+    setting(BROADCAST_LIMIT_SETTING, "0")
+    rows = spark.range(50_000, numPartitions=8).select((F.col("id") % 2).cast("int").alias("key"))
+    table = constant_table(spark, [(1,), (2**32,)], "key bigint")
+    assert lookup(rows, table, ["key"]).count() == 25_000
+
+
 def test_a_crowded_key_is_joined_whole_but_in_several_tasks(spark, dice):
     left = [(skewed_key(dice), n) for n in range(500)]
     right = [(skewed_key(dice), n) for n in range(40)]
