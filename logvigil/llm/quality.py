@@ -44,6 +44,8 @@ STATISTICS = (
     "repeated_trigrams",
 )
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 12
+# Repetition is measured as if a text had so many more words, since a short one proves little.
+_FRESH_WORDS = 100
 _BATCH_BYTES = 2**20
 _LEAST_VARIANCE = 1e-4
 
@@ -81,7 +83,7 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.2, shrinkage: float = 0.1
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.01
 ) -> QualityModel:
     """Fit on all documents that ``labels`` (``doc_id``, ``quality``) marks as 0 or 1.
 
@@ -140,7 +142,7 @@ def _statistics(texts: Texts) -> np.ndarray:
 
     def repeated(size: int) -> np.ndarray:
         gram_owners, _, frequencies = count_grams(words, size)
-        return per_word(gram_owners, frequencies - 1)
+        return np.bincount(gram_owners, frequencies - 1, rows) / (words.counts + _FRESH_WORDS)
 
     magnitudes = [words.counts, per_word(owners, words.lengths)]
     shares = [

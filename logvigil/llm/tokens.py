@@ -8,28 +8,30 @@ is reduced to its distinct words, and the tokenizer sees only those that it has
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from logvigil.llm.arrays import Texts, as_binary, as_bytes, offsets_of
+from logvigil.llm.arrays import Texts, as_binary, as_bytes, offsets_of, text_batches
 from logvigil.llm.corpus import ids_and_texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 4 * 2**20
-_SEGMENTS_PER_CALL = 8_192
-_CACHE_BYTES = 64 * 2**20
-_CACHE_ENTRY_BYTES = 120
+_CALL_BYTES = 2**16
+_SEGMENTS_PER_STRING = 128
+_MEMO_BYTES = 32 * 2**20
 
 # Marks each pair of bytes with which the UTF-8 form of a white-space character can end.
 _ENDS_WHITE_SPACE = np.zeros((256, 256), bool)
@@ -41,43 +43,42 @@ class Encoder:
     """A ``tokenizers`` (.json) or ``sentencepiece`` (.model) file, ready to travel to executors.
 
     Texts are encoded as that library would, without added special tokens, truncation or padding.
-    Safe boundaries are known for byte-level tokenizers; any other kind is given whole texts.
+    Bytes that are not UTF-8 count as replacement characters. Safe boundaries are known for
+    byte-level tokenizers; any other kind is given whole texts.
     """
 
-    def __init__(self, path: str, batch_bytes: int = _BATCH_BYTES):
+    def __init__(self, path: str, batch_bytes: int = _BATCH_BYTES, memo_bytes: int = _MEMO_BYTES):
         self._model = Path(path).read_bytes()
         self._is_json = Path(path).suffix == ".json"
-        self._splits_at_spaces = self._is_json and _splits_at_spaces(json.loads(self._model))
-        self._batch_bytes = batch_bytes
-        self._encode_batch = None
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._token_bytes = _token_bytes(json.loads(self._model)) if self._is_json else None
+        self._batch_bytes, self._memo_bytes = batch_bytes, memo_bytes
+        self._library = None
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0)
 
     def lengths(self, values: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        texts = as_bytes(values)
         counts = np.zeros(len(values), np.int64)
-        for share, _ in self._encoded_batches(texts):
+        for share, _ in self._encoded_batches(values):
             counts += share
         return counts
 
     def ids(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the number of them that each text has."""
         counts, parts = np.zeros(len(values), np.int64), [np.empty(0, np.uint8)]
-        for share, segments in self._encoded_batches(as_bytes(values)):
+        for share, segments in self._encoded_batches(values):
             counts += share
-            parts.append(as_bytes(segments.dictionary_decode()).data)
+            parts.append(as_bytes(self._known_ids.take(segments)).data)
         return np.concatenate(parts).view(ID_TYPE), counts
 
-    def _encoded_batches(self, texts: Texts) -> Iterator[tuple[np.ndarray, pa.DictionaryArray]]:
-        """For each batch, the tokens that it adds to each text, and the ids of its segments."""
+    def _encoded_batches(self, values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch, the tokens that it adds to each text, and its segments in the memo."""
+        texts = as_bytes(_valid_utf8(values))
         for edges in self._batches(texts):
-            segments = as_binary(texts.data, edges).dictionary_encode()
-            encoded = self._encode(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-            lengths = np.diff(as_bytes(encoded).offsets) // ID_TYPE.itemsize
-            before = offsets_of(lengths[segments.indices.to_numpy()])
-            share = np.diff(before[np.searchsorted(edges, texts.offsets.clip(max=edges[-1]))])
-            yield share, pa.DictionaryArray.from_arrays(segments.indices, encoded)
+            segments = self._memorise(as_binary(texts.data, edges))
+            lengths = np.diff(as_bytes(self._known_ids).offsets) // ID_TYPE.itemsize
+            before = offsets_of(lengths[segments])
+            yield np.diff(before[edges.searchsorted(texts.offsets.clip(max=edges[-1]))]), segments
 
     def _batches(self, texts: Texts) -> Iterator[np.ndarray]:
         """The edges of the segments of each batch."""
@@ -85,49 +86,88 @@ class Encoder:
         bounds = np.linspace(0, len(data), -(-len(data) // self._batch_bytes) + 1).astype(np.int64)
         done = 0
         for low, high in zip(bounds[:-1] + 1, bounds[1:] + 1):
-            is_edge = np.zeros(high - low, bool)
+            is_edge = self._safe_boundaries(data, low, high)
             is_edge[offsets[(low <= offsets) & (offsets < high)] - low] = True
-            if self._splits_at_spaces:
-                is_edge[_safe_boundaries(data, low, high) - low] = True
             edges = np.concatenate([[done], low + np.flatnonzero(is_edge)])
             if len(edges) > 1:
                 done = edges[-1]
                 yield edges
 
-    def _encode(self, segments: list[bytes]) -> pa.Array:
-        """The ids of each of some distinct segments, as bytes."""
-        self._encode_batch = self._encode_batch or self._load()
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        encoded = list(map(self._cache.get, segments))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            places = unknown[start : start + _SEGMENTS_PER_CALL]
-            strings = [segments[place].decode(errors="replace") for place in places]
-            for place, ids in zip(places, self._encode_batch(strings)):
-                encoded[place] = self._cache[segments[place]] = array("I", ids).tobytes()
-                self._cached_bytes += _CACHE_ENTRY_BYTES + len(segments[place]) + 4 * len(ids)
-        return pa.array(encoded, pa.large_binary())
-
-    def _load(self) -> Callable[[list[str]], list[list[int]]]:
-        """The library's batch encoder, held to the one core that a task owns."""
+    def _safe_boundaries(self, data: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Marks the spaces and line feeds in a range that do not follow other white space."""
+        marks = np.zeros(high - low, bool)
+        if self._token_bytes is not None:
+            at = low + np.flatnonzero((data[low:high] == ord(" ")) | (data[low:high] == ord("\n")))
+            marks[at - low] = ~_ENDS_WHITE_SPACE[data[np.maximum(at - 2, 0)], data[at - 1]]
+        return marks
+
+    def _memorise(self, segments: pa.Array) -> np.ndarray:
+        """The place of each segment in the memo, after encoding those that it lacked."""
+        if self._known.nbytes + self._known_ids.nbytes > self._memo_bytes:
+            kept = np.flatnonzero(self._uses > np.median(self._uses))
+            self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+            self._uses = self._uses[kept] / 2
+        known = len(self._known)
+        merged = pa.concat_arrays([self._known, segments]).dictionary_encode()
+        self._known, places = merged.dictionary, merged.indices.to_numpy()[known:]
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(self._known[known:])])
+        self._uses = np.pad(self._uses, (0, len(self._known) - known))
+        self._uses[places] += 1
+        return places
+
+    def _encode(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, as bytes.
+
+        The library has a cost per string. So segments that meet at a safe boundary go in as one
+        string, and are told apart again by the bytes that their tokens stand for.
+        """
+        data, offsets = as_bytes(segments)
+        joins = self._safe_boundaries(data, 0, len(data) + 1)[offsets]
+        joins[::_SEGMENTS_PER_STRING] = False
+        strings = as_binary(data, offsets[~joins]).cast(pa.large_string())
+        parts, counts = [np.empty(0, ID_TYPE)], []
+        for rows in text_batches(_CALL_BYTES, strings):
+            encoded = self._call_library(strings[rows].to_pylist())
+            parts.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
+            counts += map(len, encoded)
+        ids = np.concatenate(parts)
+        if joins.any():
+            edges = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        else:
+            edges = offsets_of(counts)
+        return as_binary(ids.view(np.uint8), edges * ID_TYPE.itemsize)
+
+    def _call_library(self, strings: list[str]) -> list[list[int]]:
+        """Encode a batch on the one core that a task owns."""
         if not self._is_json:
-            pieces = SentencePieceProcessor(model_proto=self._model)
-            return lambda strings: pieces.encode(strings, num_threads=1)
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self._model)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda strings: [
-            encoding.ids
-            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ]
+            self._library = self._library or SentencePieceProcessor(model_proto=self._model)
+            return self._library.encode(strings, num_threads=1)
+        if self._library is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._library = Tokenizer.from_buffer(self._model)
+            self._library.no_truncation()
+            self._library.no_padding()
+        encodings = self._library.encode_batch_fast(strings, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+class _WithCode:
+    """Unpickles as its value, class and all. A broadcast would only send the class's name."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
 def share_encoder(spark: SparkSession, tokenizer: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors; by default the one in ``$TOKENIZER_DIR``."""
+    """Send a tokenizer file to the executors; by default the one in ``$TOKENIZER_DIR``.
+
+    As a broadcast, an encoder and its memo last from one task of a worker to the next.
+    """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(Encoder(path))
+    return spark.sparkContext.broadcast(_WithCode(Encoder(path)))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -148,24 +188,30 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     )
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer is sure to start afresh where white space follows something else."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", ())
-        )
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text behind each id, if the tokenizer is sure to respect safe boundaries."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens") or []
+    changes_text = (
+        definition.get("normalizer")
+        or splitter.get("add_prefix_space")
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(token["lstrip"] or token["rstrip"] for token in added)
+        or any(letter.isspace() for token in added for letter in token["content"])
     )
-
-
-def _safe_boundaries(data: np.ndarray, low: int, high: int) -> np.ndarray:
-    """The spaces and line feeds between two offsets that do not follow other white space."""
-    window = data[low:high]
-    spaces = low + np.flatnonzero((window == ord(" ")) | (window == ord("\n")))
-    return spaces[~_ENDS_WHITE_SPACE[data[spaces - 2], data[spaces - 1]]]
+    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    vocabulary = model["vocab"] if isinstance(model["vocab"], dict) else {}
+    if changes_text or not splits_words or set(ByteLevel.alphabet()) - vocabulary.keys():
+        return None
+    sizes = {number: len(token) for token, number in vocabulary.items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
+def _valid_utf8(values: pa.Array) -> pa.Array:
+    try:
+        values.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = values.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw], pa.large_string())
+    return values
