@@ -251,9 +251,11 @@ def _parse_stretches(
     for batch in batches:
         texts = as_bytes(batch["text"])
         starts, ends = (np.asarray(batch[n].flatten(), np.int64) for n in ("starts", "ends"))
-        stretch, cut = expand((ends - starts - depth) // _BATCH_BYTES + 1)
-        rows = expand(batch["starts"].value_lengths().to_numpy())[0][stretch]
-        starts = starts[stretch] + cut * _BATCH_BYTES
+        rows = expand(batch["starts"].value_lengths().to_numpy())[0]
+        # Texts that share an id also share their stretches, which may reach beyond the shorter one.
+        ends = np.minimum(ends, np.diff(texts.offsets)[rows])
+        stretch, cut = expand(np.maximum((ends - starts - depth) // _BATCH_BYTES + 1, 0))
+        rows, starts = rows[stretch], starts[stretch] + cut * _BATCH_BYTES
         sizes = np.minimum(ends[stretch] - starts, _BATCH_BYTES + depth - 1)
         for some in slices_by_size(sizes, _BATCH_BYTES):
             ranges = zip((texts.offsets[rows[some]] + starts[some]).tolist(), sizes[some].tolist())
