@@ -142,7 +142,7 @@ def _index_items(benchmark: DataFrame, threshold: float, shingle_words: int) ->
 
 
 def _signatures(keyed: DataFrame, shingle_words: int, lengths: list[int]) -> DataFrame:
-    """A row for each ``hash`` of a document's signature, with the largest of them as ``ceiling``."""
+    """A row for each ``hash`` of a document's signature, with the largest one as ``ceiling``."""
 
     def smallest(hashes: Column) -> Column:
         size = F.greatest(F.size(hashes), F.lit(1))

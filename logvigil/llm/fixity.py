@@ -180,5 +180,6 @@ def _explain(leaves: DataFrame) -> DataFrame:
         .when(is_foreign, "altered")
         .otherwise("missing")
     )
-    findings = counted.select(F.coalesce("expected", "found").alias("leaf"), problem.alias("problem"))
-    return findings.select("leaf.*", "problem").where(F.col("problem").isNotNull()).drop("digest")
+    leaf = F.coalesce("expected", "found").alias("leaf")
+    findings = counted.select(leaf, problem.alias("problem")).dropna(subset="problem")
+    return findings.select("leaf.*", "problem").drop("digest")

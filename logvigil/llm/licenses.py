@@ -115,7 +115,7 @@ LICENSE_NOTICES = (
 def find_notices(
     docs: DataFrame, templates: Sequence[Template] = BASE_PHRASES + LICENSE_NOTICES
 ) -> DataFrame:
-    """For every row, its ``doc_id``, ``n_words`` and the ``notices`` in it, in order.
+    """For every row, its ``doc_id``, ``n_words`` and the ``notices``, by template and place.
 
     A notice has the number of its ``template``, that one's ``label``, the words from ``start`` up
     to ``end``, and a ``similarity``: one less the edits per template word. A template without
@@ -144,10 +144,11 @@ def _vote(keyed: DataFrame, templates: Sequence[Template]) -> DataFrame:
     )
     seeds = _template_grams(keyed.sparkSession, templates)
     diagonal = (F.col("position") - F.col("place")).alias("diagonal")
+    ends = [F.min("place").alias("head"), F.max("place").alias("tail")]
     return (
         lookup(doc_grams, seeds, ["gram"], size=measure(seeds))
         .groupBy("row_key", "template", diagonal)
-        .agg(F.count("*").alias("votes"), F.min("place").alias("head"), F.max("place").alias("tail"))
+        .agg(F.count("*").alias("votes"), *ends)
     )
 
 
@@ -178,7 +179,7 @@ def _merge_diagonals(votes: DataFrame, templates: Sequence[Template]) -> DataFra
     last = F.array_max(F.transform(pool, lambda other: F.struct(other.tail, other.diagonal)))
     length = of_template([len(template.words) for template in templates])
     span = F.struct(
-        first.diagonal.alias("start"), (last.diagonal + length).alias("end"), "template"
+        "template", first.diagonal.alias("start"), (last.diagonal + length).alias("end")
     )
     least_votes = of_template([template.least_votes for template in templates])
     return pooled.where(total >= least_votes).select("row_key", span.alias("span"))
@@ -202,9 +203,25 @@ def _verify(words: Column, templates: Sequence[Template]) -> Column:
             span.template, template.label, span.start, span.end, similarity.alias("similarity")
         )
 
+    def without_echoes(found: Column) -> Column:
+        """Overlapping pools see one notice several times, slightly shifted. The closest stays."""
+        reach = 2 * max(template.edits for template in templates) + 1
+
+        def beats(other: Column, own: Column) -> Column:
+            rival, span = found[other], found[own]
+            is_near = F.abs(rival.start - span.start) <= catalogue[span.template].edits
+            is_better = (rival.edits < span.edits) | ((rival.edits == span.edits) & (other < own))
+            return (rival.template == span.template) & is_near & is_better
+
+        def is_closest(_: Column, own: Column) -> Column:
+            low, high = F.greatest(own - reach, F.lit(0)), F.least(own + reach, F.size(found))
+            return ~F.exists(index_range(low, high), lambda other: beats(other, own))
+
+        return F.filter(found, is_closest)
+
     spans = F.transform(F.coalesce(F.array_distinct("spans"), F.array()), measured)
     verified = F.filter(spans, lambda span: span.edits <= catalogue[span.template].edits)
-    notices = F.transform(verified, described)
+    notices = F.transform(let(verified, without_echoes), described)
     return F.struct(F.size(words).cast("long").alias("n_words"), notices.alias("notices"))
 
 

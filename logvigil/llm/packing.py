@@ -101,19 +101,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """Each sequence with its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias(
-                "token_ids"
-            ),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.length").alias("lengths"),
-        )
+        .select("sequence_id", token_ids, "pieces.doc_id", "pieces.length")
+        .toDF("sequence_id", "token_ids", "doc_ids", "lengths")
     )
 
 

@@ -87,7 +87,7 @@ def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: i
 def order_suffixes(
     contexts: np.ndarray, leads: np.ndarray, windows: np.ndarray, depth: int
 ) -> SuffixOrder:
-    """Sort the windows of some phrase occurrences; a row of ``contexts`` holds the bytes of each."""
+    """Sort the windows of some phrase occurrences; each row of ``contexts`` has one's bytes."""
     count, width = contexts.shape
     row_starts, trigger = np.arange(count) * width, trigger_length(depth)
 

@@ -71,13 +71,14 @@ class QualityModel(NamedTuple):
     examples: tuple[int, int]
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is good. Null and empty texts get one and the same score."""
+        """The probability that a text is good. One without words, or null, scores 0."""
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
             points = text_statistics(texts)
             log_odds = self.good.log_density(points) - self.bad.log_density(points)
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+            has_words = points[:, STATISTICS.index("words")] > 0
+            return pa.array(np.exp(-np.logaddexp(0, -log_odds)) * has_words)
 
         return quality_score(text)
 

@@ -10,8 +10,7 @@ WITH texts AS (
     FROM texts
 ), shingles AS (
     SELECT DISTINCT is_item, id,
-        unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' ')))
-            AS shingle
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
     FROM split
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles

@@ -1,11 +1,11 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)::BIGINT) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT asking.vec_id AS query_id, other.vec_id,
         coalesce(
-            list_sum(list_transform(list_zip(asking.weights, other.weights), p -> p[1] * p[2])), 0
+            list_sum([p[1] * p[2] FOR p IN list_zip(asking.weights, other.weights)]), 0
         )::BIGINT AS score
     FROM vectors AS asking JOIN vectors AS other ON asking.vec_id <> other.vec_id
     WHERE asking.vec_id % 20 = 0

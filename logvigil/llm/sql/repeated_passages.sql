@@ -18,13 +18,13 @@ WITH texts AS (
 ), covered AS (
     SELECT *,
         bool_or(repeats) OVER (in_order ROWS 49 PRECEDING) AS removed,
-        bool_or(repeats) OVER (in_order ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS follows_removed
+        bool_or(repeats) OVER (in_order ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS continues
     FROM judged
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY position)
 )
 SELECT doc_id, n_bytes,
     count(*) FILTER (removed) AS n_removed,
-    count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_spans,
+    count(*) FILTER (removed AND continues IS NOT TRUE) AS n_spans,
     sha256(unhex(coalesce(string_agg(byte, '' ORDER BY position) FILTER (NOT removed), '')))
         AS kept_sha256
 FROM (SELECT doc_id, n_bytes FROM texts) LEFT JOIN covered USING (doc_id)
