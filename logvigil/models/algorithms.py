@@ -25,6 +25,7 @@ class Algorithm:
     name: str
     title: str
     stages: Callable[[int, int, int], list[Estimator]]
+    grows_trees: bool = False
 
 
 def random_forest(trees: int = 20, depth: int = 5) -> Algorithm:
@@ -41,7 +42,7 @@ def random_forest(trees: int = 20, depth: int = 5) -> Algorithm:
         )
         return [forest]
 
-    return Algorithm("random_forest", "Random Forest", stages)
+    return Algorithm("random_forest", "Random Forest", stages, grows_trees=True)
 
 
 def _logistic_regression(features: int, classes: int, seed: int) -> list[Estimator]:
@@ -71,7 +72,9 @@ def _perceptron(features: int, classes: int, seed: int) -> list[Estimator]:
 
 RANDOM_FOREST = random_forest()
 LOGISTIC_REGRESSION = Algorithm("logistic_regression", "Logistic Regression", _logistic_regression)
-BOOSTED_TREES = Algorithm("boosted_trees", "Gradient Boosted Tree", _boosted_trees)
+BOOSTED_TREES = Algorithm(
+    "boosted_trees", "Gradient Boosted Tree", _boosted_trees, grows_trees=True
+)
 PERCEPTRON = Algorithm("perceptron", "MLP Classifier", _perceptron)
 
 BINARY_ALGORITHMS = (RANDOM_FOREST, LOGISTIC_REGRESSION, BOOSTED_TREES, PERCEPTRON)

@@ -12,8 +12,6 @@ from logvigil.session import task_count
 from logvigil.sources.scratch import checkpoint
 
 HIDDEN_LAYERS = (12, 4, 12)
-STEPS_PER_EPOCH = 128
-LEAST_BATCH_ROWS = 128
 LEARNING_RATE = 0.01
 
 _ADAM_DECAYS = (0.9, 0.99)
@@ -28,16 +26,16 @@ class Autoencoder:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, width: int, lot: Column, epochs: int, seed: int
+        cls, points: DataFrame, width: int, lot: Column, epochs: int, batch_rows: int, seed: int
     ) -> "Autoencoder":
         """Train on ``point``, an array of ``width`` standardised numbers.
 
         Rows are dealt and ordered by the random ``lot``, so that all partitions see the same
-        distribution. In an epoch each runs Adam over its own rows from the shared parameters, and
-        Spark averages the results by row count. Only the parameters ever leave the executors.
+        distribution. In an epoch each runs Adam over its own rows, ``batch_rows`` to a step, from
+        the shared parameters, and Spark averages the results by row count. Only the parameters ever
+        leave the executors.
         """
-        count = points.count()
-        tasks = task_count(points.sparkSession, count)
+        tasks = task_count(points.count())
         dealt = points.select(F.col("point").cast("array<float>"), lot.alias("lot"))
         dealt = checkpoint(dealt.repartition(tasks, "lot").sortWithinPartitions("lot").drop("lot"))
 
@@ -46,7 +44,6 @@ class Autoencoder:
         parameters = np.concatenate(
             [random.normal(0, rows**-0.5, rows * size) for rows, size in _shapes(layers)]
         ).astype(np.float32)
-        batch_rows = max(count // tasks // STEPS_PER_EPOCH, LEAST_BATCH_ROWS)
         for epoch in range(epochs):
             rate = LEARNING_RATE * (1 - epoch / epochs)
             train = _epoch(layers, parameters, rate, batch_rows)

@@ -20,10 +20,6 @@ from logvigil.session import task_count
 from logvigil.sources import files
 from logvigil.sources.scratch import checkpoint, output_folder
 
-# For a feature of fewer categories, such as the method, a multiclass tree tests every subset of
-# them on every row, which makes training over ten times slower. From this many on, it orders them.
-_LEAST_ORDERED_CATEGORIES = 12
-
 # Trees search for splits in one task per partition, which takes as long for few rows as for many.
 _LEAST_TASKS = 4
 
@@ -39,7 +35,11 @@ class TrainingSet:
 
     @classmethod
     def prepare(
-        cls, examples: DataFrame, classes: Mapping[int, str], extra_features: Sequence[str] = ()
+        cls,
+        examples: DataFrame,
+        classes: Mapping[int, str],
+        extra_features: Sequence[str] = (),
+        for_trees: bool = True,
     ) -> "TrainingSet":
         """Fit the vocabularies on ``examples`` and encode them.
 
@@ -47,21 +47,22 @@ class TrainingSet:
         many times, and so neither wait for one large partition nor, after losing an executor,
         resample rows that came back in another order.
         """
-        count = examples.count()
+        count, vocabularies = _count_and_fit_vocabularies(examples)
         if not count:
             raise ValueError("there are no examples to train on")
         class_names = [classes.get(index, f"class {index}") for index in range(max(classes) + 1)]
-        # Trees accept no more categories than they have bins, nor than there are rows.
-        vocabularies = _fit_vocabularies(examples, min(MAX_TERMS, count - 1))
+        if for_trees:
+            # MLlib's trees refuse more categories than rows, and the unseen index is one of them.
+            vocabularies = {field: terms[: count - 1] for field, terms in vocabularies.items()}
         columns = [*FEATURE_COLUMNS, *extra_features]
         assembler = VectorAssembler(inputCols=columns, outputCol="features")
         indexer = _indexer(examples.sparkSession, vocabularies)
-        tasks = max(task_count(examples.sparkSession, count), _LEAST_TASKS)
+        tasks = max(task_count(count), _LEAST_TASKS)
         dealt = indexer.transform(examples).repartition(tasks, "row_id")
         encoded = (
             assembler.transform(dealt.sortWithinPartitions("row_id"))
             .select("label", "features")
-            .withMetadata("features", _feature_kinds(columns, vocabularies, count))
+            .withMetadata("features", _feature_kinds(columns, vocabularies))
         )
         encoder = PipelineModel([indexer, assembler])
         return cls(checkpoint(encoded), vocabularies, encoder, class_names)
@@ -99,20 +100,23 @@ def fit_and_save(
     spark = examples.sparkSession
     path = f"{output_folder(spark, output)}/{algorithm.name}"
     files.require_absent(spark, path)
-    detector = TrainingSet.prepare(examples, classes, extra_features).fit(algorithm, seed)
+    training = TrainingSet.prepare(examples, classes, extra_features, algorithm.grows_trees)
+    detector = training.fit(algorithm, seed)
     detector.save(spark, path)
     return detector
 
 
-def _fit_vocabularies(examples: DataFrame, max_terms: int) -> dict[str, list[str]]:
-    """Each text field's commonest terms, in index order.
+def _count_and_fit_vocabularies(examples: DataFrame) -> tuple[int, dict[str, list[str]]]:
+    """The number of examples, and each text field's commonest terms in index order.
 
     ``StringIndexer.fit`` would gather every distinct value in one place. Here values are counted
-    and ranked in the cluster, and only the kept ones are fetched.
+    and ranked in the cluster, and only the kept ones are fetched. Counting the labels in the same
+    pass gives the number of examples.
     """
-    kept = commonest_terms(count_terms(examples, TEXT_FIELDS), max_terms).collect()
+    kept = commonest_terms(count_terms(examples, [*TEXT_FIELDS, "label"]), MAX_TERMS).collect()
     kept.sort(key=lambda row: row.term_index)
-    return {field: [row.term for row in kept if row.field == field] for field in TEXT_FIELDS}
+    count = sum(row.occurrences for row in kept if row.field == "label")
+    return count, {field: [row.term for row in kept if row.field == field] for field in TEXT_FIELDS}
 
 
 def _indexer(spark: SparkSession, vocabularies: Mapping[str, list[str]]) -> StringIndexerModel:
@@ -129,11 +133,10 @@ def _indexer(spark: SparkSession, vocabularies: Mapping[str, list[str]]) -> Stri
     return indexer.setInputCols(list(vocabularies)).setOutputCols(columns).setHandleInvalid("keep")
 
 
-def _feature_kinds(columns: list[str], vocabularies: Mapping[str, list[str]], rows: int) -> dict:
+def _feature_kinds(columns: list[str], vocabularies: Mapping[str, list[str]]) -> dict:
     """MLlib's description of the feature vector: which places are categories, and of how many."""
-    least = min(_LEAST_ORDERED_CATEGORIES, rows)
     nominal = [
-        {"idx": columns.index(INDEX_COLUMNS[field]), "num_vals": max(len(terms) + 1, least)}
+        {"idx": columns.index(INDEX_COLUMNS[field]), "num_vals": len(terms) + 1}
         for field, terms in vocabularies.items()
     ]
     return {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(columns)}}

@@ -29,12 +29,14 @@ def autoencoder_anomaly_scores(
     *,
     flagged_share: float = 0.015,
     epochs: int = 8,
+    batch_rows: int = 128,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn normal traffic with an autoencoder, and flag the requests it reconstructs worst.
 
     Every record that has a time gets its mean squared ``reconstruction_error``, the
-    ``worst_feature`` that contributes most to it, and ``is_anomaly``.
+    ``worst_feature`` that contributes most to it, and ``is_anomaly``. Training passes ``epochs``
+    times over all records, and takes a step for every ``batch_rows`` of them.
     """
     described = _describe(timed_records(read_numbered_lines(spark, source)))
     names = [name for name in described.columns if name not in _SHOWN_FIELDS]
@@ -42,7 +44,7 @@ def autoencoder_anomaly_scores(
     points = described.withColumn("point", point)
 
     lot = Dice(seed, "line_id").fraction("order")
-    network = Autoencoder.fit(points, len(names), lot, epochs, seed)
+    network = Autoencoder.fit(points, len(names), lot, epochs, batch_rows, seed)
 
     errors = F.col("errors")
     worst = F.array_position(errors, F.array_max(errors)).cast("int")

@@ -25,6 +25,7 @@ DEFAULT_SETTINGS = {
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_TASK = 2_000_000
 _MIN_ROWS_PER_TASK = 15_000
+_MAX_SMALL_TASKS = 16
 _MAX_WIDENING = 16
 
 # Stored logs are compressed about eightfold, so this makes half a gigabyte of rows per task.
@@ -69,10 +70,13 @@ def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None
         spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """Into how many partitions to deal a known number of rows."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
-    return max(rows // _ROWS_PER_TASK, busy_cores, 1)
+def task_count(rows: int) -> int:
+    """Into how many partitions to deal a known number of rows.
+
+    Training samples by partition, so this must not depend on the cluster, or models would too.
+    """
+    full_tasks = min(rows // _ROWS_PER_TASK, _MAX_SHUFFLE_PARTITIONS)
+    return max(full_tasks, min(rows // _MIN_ROWS_PER_TASK, _MAX_SMALL_TASKS), 1)
 
 
 def widened(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:

@@ -32,6 +32,11 @@ def data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
