@@ -27,15 +27,19 @@ def encode_payload() -> Column:
 def read_json(value: Column) -> Column:
     """Parse a message value, for ``payload_of`` to judge.
 
-    ``from_json`` stops after the first JSON value and would accept trailing rubbish. Enclosing the
-    value in a document that goes on after it makes the parser read, and so check, every byte.
+    ``from_json`` stops after the first JSON value and would accept trailing rubbish. So the value
+    is put in a list between two seals, which makes the parser read, and so check, every byte. The
+    seals hold the value's digest, so that it cannot close the list and forge them.
     """
-    enclosed = F.concat(F.lit('{"values":['), value.cast("string"), F.lit('],"complete":true}'))
-    schema = f"values array<struct<{PAYLOAD_SCHEMA}>>, complete boolean, unreadable string"
-    return F.from_json(enclosed, schema, _STRICT_JSON)
+    seal = F.concat(F.lit('{"seal":"'), F.md5(value), F.lit('"}'))
+    sealed = F.concat_ws(",", seal, value.cast("string"), seal)
+    schema = f"values array<struct<{PAYLOAD_SCHEMA}, seal string>>, unreadable string"
+    parsed = F.from_json(F.concat(F.lit('{"values":['), sealed, F.lit("]}")), schema, _STRICT_JSON)
+    return F.struct(parsed.alias("document"), F.md5(value).alias("seal"))
 
 
 def payload_of(parsed: Column) -> Column:
     """The eight wire fields as text, or null unless the value was exactly one JSON object."""
-    whole = parsed["unreadable"].isNull() & parsed["complete"] & (F.size(parsed["values"]) == 1)
-    return F.when(whole, F.get(parsed["values"], 0))
+    values, seal = parsed["document"]["values"], parsed["seal"]
+    is_sealed = (F.get(values, 0)["seal"] == seal) & (F.get(values, 2)["seal"] == seal)
+    return F.when(parsed["document"]["unreadable"].isNull() & is_sealed, F.get(values, 1))
