@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvigil.functions.lookups import class_name
@@ -47,7 +47,8 @@ class Detector:
         """Replace the ``features`` vector by the verdict.
 
         That is the most probable class as ``prediction`` and ``predicted_category``, its
-        ``probability``, and the ``probabilities`` of all classes. A tie goes to the lowest index.
+        ``probability``, and the ``probabilities`` and ``raw_scores`` of all classes. A tie goes to
+        the lowest index. Raw scores are on the classifier's own scale, such as votes or margins.
         """
         classifier = PipelineModel(self.model.stages[self._first_classifier_stage : -1])
         scored = compute_once(
@@ -64,8 +65,13 @@ class Detector:
             class_name(prediction, class_names).alias("predicted_category"),
             F.get(probabilities, prediction).alias("probability"),
             probabilities,
+            vector_to_array("rawPrediction").alias("raw_scores"),
         )
 
+    def add_verdict(self, requests: DataFrame, name: str, verdict: Column) -> DataFrame:
+        """Add one column made of those of ``score``, so that detectors can share a pass."""
+        return self.score(requests).select(*requests.columns, verdict.alias(name))
+
     @property
     def _first_classifier_stage(self) -> int:
         return [type(stage) for stage in self.model.stages].index(VectorAssembler) + 1

@@ -7,9 +7,10 @@ expression outgrows the method size that the JVM compiles, and runs several time
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache, reduce
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -45,11 +46,14 @@ class WhatIf:
 class _Leaf(NamedTuple):
     class_counts: list[int]
     reached_by: Mapping[str, np.ndarray]
+    credits: np.ndarray
 
 
 class _Forest(NamedTuple):
     masks: Mapping[str, np.ndarray]
     votes: np.ndarray
+    credits: np.ndarray
+    baseline: float
 
 
 class SavedDetectors:
@@ -106,28 +110,60 @@ class SavedDetectors:
                 inputs.append((feature, column))
             questions[name] = (question.detector, list(places.values()))
         udf = _scoring_udf([name for name, _ in inputs], questions, self._listed, self._forests)
-        typed = (col.cast("string" if name in TEXT_FIELDS else "double") for name, col in inputs)
-        return requests.select("*", F.inline(F.array(udf(*typed))))
+        return requests.select("*", F.inline(F.array(udf(*_typed(inputs)))))
+
+    def explain(self, requests: DataFrame, detector: str) -> DataFrame:
+        """Divide the probability of an anomaly into a ``baseline`` and eight ``contributions``.
+
+        Each move down a tree changes the share of anomalies among the node's training rows. The
+        change is credited to the feature that decided the move, and averaged over the trees.
+        """
+        masks, _, credits, baseline = self._forests[detector]
+        cells_of, sum_at_leaves = _lookups(self._listed)
+
+        @F.arrow_udf("array<double>")
+        def contributions(*columns: pa.Array) -> pa.Array:
+            reached = (masks[name][cells_of(name, c)] for name, c in zip(FEATURES, columns))
+            sums = sum_at_leaves(reduce(np.bitwise_and, reached), credits)
+            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(FEATURES), sums.ravel())
+
+        features = _typed((name, F.col(name)) for name in FEATURES)
+        added = {"baseline": F.lit(baseline), "contributions": contributions(*features)}
+        return requests.withColumns(added)
+
+
+def _typed(inputs: Iterable[tuple[str, Column]]) -> list[Column]:
+    return [column.cast("string" if name in TEXT_FIELDS else "double") for name, column in inputs]
+
+
+def _anomalous_share(node: Row) -> float:
+    return sum(node.class_counts[1:]) / sum(node.class_counts)
 
 
 def _leaves(
-    tree: Mapping[int, Row], samples: Mapping[str, np.ndarray], node_no: int, reached_by: Mapping
+    tree: Mapping[int, Row],
+    samples: Mapping[str, np.ndarray],
+    node_no: int,
+    reached_by: Mapping,
+    credits: np.ndarray,
 ) -> Iterator[_Leaf]:
-    """Every place below a node where a walk can stop, with the cells that lead there.
+    """Every place below a node where a walk can stop, with the cells and credits on its way.
 
     A missing child stops the walk at its parent.
     """
     node = tree[node_no]
     if node.feature not in FEATURES:
-        yield _Leaf(node.class_counts, reached_by)
+        yield _Leaf(node.class_counts, reached_by, credits)
         return
     left = _goes_left(node, samples[node.feature])
     for child_no, cells in ((2 * node_no, left), (2 * node_no + 1, ~left)):
         narrowed = {**reached_by, node.feature: reached_by[node.feature] & cells}
         if child_no in tree:
-            yield from _leaves(tree, samples, child_no, narrowed)
+            change = _anomalous_share(tree[child_no]) - _anomalous_share(node)
+            credited = credits + change * (np.array(FEATURES) == node.feature)
+            yield from _leaves(tree, samples, child_no, narrowed, credited)
         else:
-            yield _Leaf(node.class_counts, narrowed)
+            yield _Leaf(node.class_counts, narrowed, credits)
 
 
 def _goes_left(node: Row, samples: np.ndarray) -> np.ndarray:
@@ -148,36 +184,49 @@ def _tabulate(nodes: Sequence[Row], samples: Mapping[str, np.ndarray]) -> _Fores
     every_cell = {name: np.ones(len(cells), bool) for name, cells in samples.items()}
     groups = []
     for _, tree in sorted(trees.items()):
-        leaves = list(_leaves(tree, samples, 1, every_cell))
+        leaves = list(_leaves(tree, samples, 1, every_cell, np.zeros(len(FEATURES))))
         starts = range(0, len(leaves), _LEAVES_PER_MASK)
         groups += [leaves[start : start + _LEAVES_PER_MASK] for start in starts]
 
     masks = {name: np.zeros((len(samples[name]), len(groups)), np.uint32) for name in FEATURES}
     votes = np.zeros((len(groups), _LEAVES_PER_MASK + 1, len(nodes[0].class_counts)))
+    credits = np.zeros((len(groups), _LEAVES_PER_MASK + 1, len(FEATURES)))
     for group_no, group in enumerate(groups):
         for leaf_no, leaf in enumerate(group):
             votes[group_no, leaf_no] = np.divide(leaf.class_counts, sum(leaf.class_counts))
+            credits[group_no, leaf_no] = leaf.credits / len(trees)
             for name, cells in leaf.reached_by.items():
                 masks[name][:, group_no] |= cells.astype(np.uint32) << leaf_no
-    return _Forest(masks, votes)
+    baseline = fmean(_anomalous_share(tree[1]) for tree in trees.values())
+    return _Forest(masks, votes, credits, baseline)
 
 
-def _scoring_udf(features: Sequence[str], questions: Mapping, listed: Mapping, forests: Mapping):
-    """The UDF closes over plain arrays only, so executors need not have this package installed."""
-    masks_of = {name: forest.masks for name, forest in forests.items()}
-    votes_of = {name: forest.votes for name, forest in forests.items()}
+# What runs in tasks closes over plain arrays only, so executors need not have this package.
+
 
+def _lookups(listed: Mapping):
     def cells_of(feature: str, values: pa.Array) -> np.ndarray:
         if feature in TEXT_FIELDS:
             return pc.index_in(values, listed[feature]).fill_null(len(listed[feature])).to_numpy()
         return np.searchsorted(listed[feature], values.to_numpy(zero_copy_only=False))
 
-    def verdict(reached: np.ndarray, votes: np.ndarray) -> pa.StructArray:
+    def sum_at_leaves(reached: np.ndarray, values: np.ndarray) -> np.ndarray:
         leaves = np.ascontiguousarray(np.bitwise_count(reached - np.uint32(1)).T)
-        scores = np.zeros((len(reached), votes.shape[2]))
-        for group_votes, group_leaves in zip(votes, leaves, strict=True):
-            scores += group_votes.take(group_leaves, axis=0)
-        by_class = np.ascontiguousarray(scores.T)
+        sums = np.zeros((len(reached), values.shape[2]))
+        for group_values, group_leaves in zip(values, leaves, strict=True):
+            sums += group_values.take(group_leaves, axis=0)
+        return sums
+
+    return cells_of, sum_at_leaves
+
+
+def _scoring_udf(features: Sequence[str], questions: Mapping, listed: Mapping, forests: Mapping):
+    masks_of = {name: forest.masks for name, forest in forests.items()}
+    votes_of = {name: forest.votes for name, forest in forests.items()}
+    cells_of, sum_at_leaves = _lookups(listed)
+
+    def verdict(reached: np.ndarray, votes: np.ndarray) -> pa.StructArray:
+        by_class = np.ascontiguousarray(sum_at_leaves(reached, votes).T)
         trees = by_class.sum(axis=0).round()
         prediction = np.argmax(by_class >= by_class.max(axis=0) - _TIE_TOLERANCE, axis=0)
         raw_score = by_class[prediction, np.arange(len(reached))]

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from logvigil.functions.lookups import class_name
 from logvigil.functions.numbers import total
-from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors
+from logvigil.models.deployed import load_detectors
+from logvigil.models.saved_forest import BINARY, MULTICLASS
 from logvigil.operators.features import with_unix_time
 from logvigil.operators.joins import lookup
 from logvigil.operators.parsing import inspect_lines
 from logvigil.schemas import RECORD_FIELDS
-from logvigil.sources.logs import ARCHIVE, BAD_TIME, NO_MATCH, read_days, read_numbered_lines
-from logvigil.sources.scratch import output_folder
+from logvigil.sources.logs import ARCHIVE, BAD_TIME, NO_MATCH, read_days, read_delivered_lines
+from logvigil.sources.scratch import output_folder, store
 from logvigil.sources.tables import load_class_names
 from logvigil.sources.versioned import VersionedTable
 
@@ -22,9 +23,10 @@ def archive_log_by_day(spark: SparkSession, source: str, *, output: str | None =
     """Store log lines by day, set bad lines aside, and account for every line in the archive.
 
     The result has a row per day and per reason for rejection. ``output`` can afterwards be the
-    ``source`` of the jobs that read records, which then need not parse the log again.
+    ``source`` of the jobs that read records, which then need not parse the log again. A plain
+    file is known by its path and first line, so log rotation may reuse its name.
     """
-    archive = archive_lines(read_numbered_lines(spark, source), output_folder(spark, output))
+    archive = archive_lines(read_delivered_lines(spark, source), output_folder(spark, output))
     clients = archive.groupBy("bucket", "log_file", "ip").agg(
         F.count("*").alias("lines"), F.min("time").alias("first"), F.max("time").alias("last")
     )
@@ -48,12 +50,11 @@ def archive_lines(lines: DataFrame, output: str) -> DataFrame:
     archive = VersionedTable(
         lines.sparkSession, f"{output}/{ARCHIVE}", rows.schema, F.col("bucket"), rebalance=False
     )
-    touched = archive.partitions_of(rows)
-    if touched:
-        key = ["log_file", "line_no"]
-        delivered_files = lines.select("log_file").distinct()
-        known = lookup(archive.read(touched).select(key), delivered_files, ["log_file"], "semi")
-        rows = _into_buckets(lookup(lines, known, key, "anti"))
+    if archive.partitions:
+        rows, key = store(rows), ["log_file", "line_no"]
+        nearby = archive.read(archive.partitions_of(rows)).select(key)
+        known = lookup(nearby, rows.select("log_file").distinct(), ["log_file"], "semi")
+        rows = lookup(rows, known, key, "anti")
     archive.append(rows, archive.version + 1)
     return archive.read()
 
@@ -81,11 +82,12 @@ def backfill_log_scores(
 ) -> DataFrame:
     """Score a stored log with both deployed detectors, keep the verdicts by day, and sum them up.
 
-    The log's days from ``first_day`` to ``last_day`` replace their earlier verdicts. Other days
-    keep theirs, and the summary covers all stored days.
+    Given ``first_day`` or ``last_day``, every day of that range gets the log's verdicts, or none if
+    the log has no record of it. Without a range, the days that the log has are replaced. Other days
+    keep their verdicts, and the summary covers all stored days.
     """
     detectors = detectors or source
-    saved = SavedDetectors.load(spark, detectors, BINARY, MULTICLASS)
+    saved = load_detectors(spark, detectors, BINARY, MULTICLASS)
     class_names = load_class_names(spark, detectors)
     requests = (
         with_unix_time(read_days(spark, source, first_day, last_day))
@@ -103,7 +105,11 @@ def backfill_log_scores(
     )
     path = f"{output_folder(spark, output)}/verdicts"
     table = VersionedTable(spark, path, verdicts.schema, F.col("log_date"), rebalance=False)
-    table.replace(verdicts, table.version + 1, table.partitions_of(requests))
+    if (first_day, last_day) == (date.min, date.max):
+        table.overwrite(verdicts, table.version + 1)
+    else:
+        days = [day for day in table.partitions if first_day <= date.fromisoformat(day) <= last_day]
+        table.replace(verdicts, table.version + 1, days)
 
     summary = (
         table.read()

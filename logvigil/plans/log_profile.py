@@ -5,18 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logvigil.functions.log_lines import WIRE_PATTERN
+from logvigil.functions.lookups import translate
 from logvigil.operators.joins import lookup
+from logvigil.operators.ordering import number_rows
 from logvigil.operators.parsing import inspect_lines, parse_records, wire_events
-from logvigil.operators.profile import TrafficProfile
 from logvigil.operators.reshape import stack_fields, with_share
 from logvigil.schemas import PROFILE_FIELDS, RECORD_FIELDS, WIRE_FIELDS
-from logvigil.sources.logs import read_log_lines, read_numbered_lines, read_records
+from logvigil.sources.logs import (
+    read_delivered_lines,
+    read_log_lines,
+    read_numbered_lines,
+    read_records,
+)
 from logvigil.sources.scratch import output_folder
-from logvigil.sources.versioned import VersionedTable
+from logvigil.sources.versioned import Fold, VersionedTable
 
 _PROFILE_SCHEMA = (
     "field string, term string, requests bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
 )
+_PER_TERM = Fold(
+    ["field", "term"],
+    {"requests": "sum(requests)", "first_seen": "min(first_seen)", "last_seen": "max(last_seen)"},
+)
 
 
 def parse_log_records(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +68,10 @@ def parser_acceptance_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def log_value_pools(spark: SparkSession, source: str) -> DataFrame:
     """Number the distinct values of six log fields: the pools that training rows are drawn from."""
-    return TrafficProfile.of(read_records(spark, source)).value_pools()
+    terms = stack_fields(read_records(spark, source), PROFILE_FIELDS).distinct()
+    pools = number_rows(terms, ["term"], "pool_index", within=["field"])
+    size = translate(F.col("field"), dict(pools.groupBy("field").count().collect()), "bigint")
+    return pools.select("field", "term", "pool_index", size.alias("pool_size"))
 
 
 def log_method_shares(spark: SparkSession, source: str) -> DataFrame:
@@ -81,9 +94,10 @@ def merge_log_profile(spark: SparkSession, source: str, *, output: str | None =
     """Merge a delivery of log files into the stored profile of field values, and return it.
 
     The profile has each value's number of requests and when it was first and last seen. Earlier
-    deliveries are not read again, and a file that comes twice counts once.
+    deliveries are neither read nor rewritten, and a file that comes twice counts once. A plain file
+    is known by its path and first line, so log rotation may reuse its name.
     """
-    return merge_delivery(read_log_lines(spark, source), output_folder(spark, output))
+    return merge_delivery(read_delivered_lines(spark, source), output_folder(spark, output))
 
 
 def merge_delivery(lines: DataFrame, output: str) -> DataFrame:
@@ -94,12 +108,11 @@ def merge_delivery(lines: DataFrame, output: str) -> DataFrame:
     """
     kind = F.when(F.col("field") == "log_file", "files").otherwise("values")
     path, schema = f"{output}/profile", StructType.fromDDL(_PROFILE_SCHEMA)
-    table = VersionedTable(lines.sparkSession, path, schema, kind, rebalance=False)
+    table = VersionedTable(lines.sparkSession, path, schema, kind, rebalance=False, fold=_PER_TERM)
     if table.partitions:
         merged_files = table.read(["files"]).select(F.col("term").alias("log_file"))
         lines = lookup(lines, merged_files, ["log_file"], "anti")
-    profile = _fold_sightings(_sightings(lines).unionByName(table.read()))
-    table.replace(profile, table.version + 1, table.partitions)
+    table.append(_sightings(lines), table.version + 1)
     return table.read(["values"])
 
 
@@ -111,11 +124,3 @@ def _sightings(lines: DataFrame) -> DataFrame:
         F.col("time").alias("first_seen"),
         F.col("time").alias("last_seen"),
     )
-
-
-def _fold_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("field", "term").agg(
-        F.sum("requests").alias("requests"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )

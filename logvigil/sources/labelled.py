@@ -1,5 +1,7 @@
 """The labelled training table, as Parquet or as CSV files with a header."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,14 +10,17 @@ from logvigil.operators.csv_validation import (
     DECLARED_TYPES,
     apply_types,
     good_rows,
+    rejected_lines,
     split_csv_lines,
 )
 from logvigil.schemas import TABLE_SCHEMAS, TRAINING_FIELDS
 from logvigil.session import widened
-from logvigil.sources.scratch import store
+from logvigil.sources.scratch import output_folder, store
 from logvigil.sources.tables import find_table, read_table, require_plain_files
 from logvigil.sources.text_files import number_lines, scan_lines
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: quotes are doubled, nothing is trimmed, and no line is a comment.
 _CSV_DIALECT = {
     "escape": '"',
@@ -36,12 +41,21 @@ def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_labelled(spark: SparkSession, source: str) -> DataFrame:
-    """The ``labelled_requests`` table, or the good lines of CSV files, parsed once into one."""
+    """The ``labelled_requests`` table, or the good lines of CSV files, parsed once into one.
+
+    Rejected lines are stored in scratch space, and a warning gives their number and place.
+    """
     if find_table(spark, source, "labelled_requests"):
         return read_table(spark, source, "labelled_requests")
     folder = require_plain_files(spark, source, "labelled_requests")
     split = split_csv_lines(read_csv_lines(spark, folder))
-    return store(good_rows(apply_types(split, DECLARED_TYPES | {"size": "bigint"})))
+    checked = apply_types(split, DECLARED_TYPES | {"size": "bigint"})
+    checked = store(checked.withColumn("value", F.when(F.isnotnull("reason"), F.col("value"))))
+    if count := rejected_lines(checked).count():
+        path = f"{output_folder(spark)}/rejected_lines.parquet"
+        store(rejected_lines(checked), path)
+        log.warning("%d lines of %s were rejected and are left out; see %s", count, folder, path)
+    return good_rows(checked)
 
 
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +68,13 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST")
 
 
+def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_labelled_csv``, with a ``row_id`` that counts them from 1 as written."""
+    place = [F.col("_metadata.file_path").alias("csv_file"), F.lit(0).alias("split_start")]
+    numbered = number_lines(read_labelled_csv(spark, path).select(*place, "*"), "csv_file")
+    return numbered.select((F.col("line_id") + 1).alias("row_id"), *TRAINING_FIELDS)
+
+
 def csv_line() -> Column:
     """The line that ``write_labelled_csv`` writes for a row."""
     return F.to_csv(F.struct(*TRAINING_FIELDS), _CSV_DIALECT)

@@ -75,6 +75,11 @@ def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     return with_line_numbers(_scan(spark, source))
 
 
+def read_delivered_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Numbered lines for jobs that remember files: a plain file's name also tells its content."""
+    return with_line_numbers(_scan(spark, source), by_content=True)
+
+
 def _scan(spark: SparkSession, source: str) -> DataFrame:
     if find_table(spark, source, _TABLE):
         return read_table(spark, source, _TABLE)
@@ -93,9 +98,9 @@ def stream_log_lines(
     return scan_lines(file_stream(spark, files_per_batch), folder, "log_file")
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
+def with_line_numbers(lines: DataFrame, by_content: bool = False) -> DataFrame:
     """Number lines that came from plain files; those from the table already are."""
-    numbered = lines if "line_no" in lines.columns else number_lines(lines, "log_file")
+    numbered = lines if "line_no" in lines.columns else number_lines(lines, "log_file", by_content)
     return widened(numbered, scan=lines)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from logvigil.operators.joins import lookup
 from logvigil.operators.ordering import running_totals
-from logvigil.sources.scratch import checkpoint
 
 
 def scan_lines(
@@ -20,24 +19,49 @@ def scan_lines(
     )
 
 
-def number_lines(scanned: DataFrame, file_column: str) -> DataFrame:
+def number_lines(scanned: DataFrame, file_column: str, by_content: bool = False) -> DataFrame:
     """Number freshly scanned lines from 0: ``line_no`` in their file, ``line_id`` over all files.
 
-    Files are read in many splits. Each split numbers its own lines and is then shifted by the lines
-    in the splits before it. So the lines are neither sorted nor shuffled, and their numbers do not
-    depend on how the files were split.
+    Files are read in many splits. A first pass counts each split's lines. In the second, a split
+    numbers its own lines and is shifted by those before it. So lines are neither copied, sorted nor
+    shuffled, and their numbers do not depend on how the files were split.
+
+    ``by_content`` extends each file's name by a fingerprint of its first line. That tells apart
+    files that bore one name in turn, as under log rotation, but not a file and its grown self.
     """
-    lines = checkpoint(scanned.withColumn("place", F.monotonically_increasing_id()))
     split = [file_column, "split_start"]
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    content = scanned.drop(*split).columns
+    lines = _with_fixed_splits(scanned.withColumn("place", F.monotonically_increasing_id()))
+    splits = lines.groupBy(*split).agg(
+        F.count("*").alias("lines"),
+        F.min("place").alias("first"),
+        F.min_by(F.xxhash64(*content) if by_content else F.lit(0), "place").alias("opening"),
+    )
     splits = running_totals(splits, [], split, sums={"lines_up_to": F.col("lines")})
     first_id = F.col("lines_up_to") - F.col("lines")
+    in_file = Window.partitionBy(file_column).orderBy("split_start")
     shifts = splits.select(
         *split,
         (first_id - F.col("first")).alias("shift"),
-        F.min(first_id).over(Window.partitionBy(file_column)).alias("first_id_of_file"),
+        F.first(first_id).over(in_file).alias("first_id_of_file"),
+        F.hex(F.first("opening").over(in_file)).alias("fingerprint"),
     )
+    name = F.concat_ws("#", file_column, "fingerprint") if by_content else F.col(file_column)
     line_id = F.col("place") + F.col("shift")
     line_no = line_id - F.col("first_id_of_file")
-    shifted = lookup(lines, shifts, split)
-    return shifted.select(line_id.alias("line_id"), file_column, line_no.alias("line_no"), "value")
+    return lookup(lines, shifts, split).select(
+        line_id.alias("line_id"), name.alias(file_column), line_no.alias("line_no"), *content
+    )
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, cut the same way each time they are read.
+
+    Spark cuts files anew for every query, by the cores it has just then. A scan's RDD keeps its
+    cuts. It stays inside the JVM, and texts pass as bytes so that invalid UTF-8 is left alone.
+    """
+    spark = scan.sparkSession
+    texts = [name for name, kind in scan.dtypes if kind == "string"]
+    raw = scan.withColumns({name: F.col(name).cast("binary") for name in texts})._jdf
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(raw.javaRDD(), raw.schema()), spark)
+    return fixed.withColumns({name: F.col(name).cast("string") for name in texts})

@@ -32,6 +32,18 @@ class _Piece(NamedTuple):
     has_small_files: bool
 
 
+class Fold(NamedTuple):
+    """An aggregation that accepts its own results, as SQL so that a table can record it."""
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+    having: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folded = (F.expr(sql).alias(name) for name, sql in self.aggregates.items())
+        return rows.groupBy(*self.keys).agg(*folded).where(self.having)
+
+
 class VersionedTable:
     """A table whose rows are laid out by ``partition``, an expression over its own columns.
 
@@ -40,6 +52,9 @@ class VersionedTable:
     Rows are shuffled into well-sized files before they are written. Turn ``rebalance`` off where
     they come straight from a scan, whose splits are already large and cover few partitions each.
     Each file is sorted by the columns ``sort_by``, so that a filter on them can skip most of it.
+
+    With a ``fold``, the table's content is that fold of all that was appended. An update then
+    writes only itself, and meets the older rows of its keys when they are read or compacted.
     """
 
     def __init__(
@@ -50,6 +65,7 @@ class VersionedTable:
         partition: Column | None = None,
         rebalance: bool = True,
         sort_by: Sequence[str] = (),
+        fold: Fold | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -57,12 +73,14 @@ class VersionedTable:
         self._partition = F.lit("all") if partition is None else partition.cast("string")
         self._rebalance = rebalance
         self._sort_by = sort_by
+        self._fold = fold
         self._pieces: list[_Piece] = []
         self.version = self._latest_version()
         if self.version >= 0:
             listing = json.loads(files.read_text(spark, self._listing_path(self.version)))
             self._schema = StructType.fromJson(listing["schema"])
             self._pieces = [_Piece(*piece) for piece in listing["pieces"]]
+            self._fold = Fold(*listing["fold"]) if listing.get("fold") else fold
         elif schema is None:
             raise FileNotFoundError(f"{path} holds no versioned table")
 
@@ -80,21 +98,28 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some partitions or of all. Later versions do not affect them."""
-        return self._read(self._pieces if partitions is None else self._pieces_of(partitions))
+        rows = self._read(self._pieces if partitions is None else self._pieces_of(partitions))
+        return self._fold(rows) if self._fold else rows
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows."""
-        small = [piece for piece in self._pieces if piece.has_small_files]
+        small = [piece for piece in self._pieces if piece.has_small_files or self._fold]
         alike = Counter((piece.partition, piece.level) for piece in small)
         full = sorted(p for p in small if alike[p.partition, p.level] >= PIECES_PER_LEVEL)
         if full:
             rows = rows.unionByName(self._read(full).hint("rebalance"))
+        if self._fold:
+            rows = self._fold(rows)
         self._commit(rows, version, full, {piece.partition: piece.level + 1 for piece in full})
 
     def replace(self, rows: DataFrame, version: int, partitions: Collection[str]) -> None:
         """Drop what ``partitions`` hold and add ``rows``, as one step."""
         self._commit(rows, version, self._pieces_of(partitions), {})
 
+    def overwrite(self, rows: DataFrame, version: int) -> None:
+        """Replace just the partitions that ``rows`` turn out to fall into."""
+        self._commit(rows, version, [], {}, displaces=True)
+
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
     ) -> None:
@@ -136,7 +161,12 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _commit(
-        self, rows: DataFrame, version: int, dropped: Sequence[_Piece], levels: Mapping[str, int]
+        self,
+        rows: DataFrame,
+        version: int,
+        dropped: Sequence[_Piece],
+        levels: Mapping[str, int],
+        displaces: bool = False,
     ) -> None:
         if version <= self.version:
             return
@@ -155,9 +185,11 @@ class VersionedTable:
         pieces = sorted(set(self._pieces).difference(dropped))
         for name in files.list_names(self._spark, target):
             partition = name.removeprefix("part=")
+            if displaces:
+                pieces = [piece for piece in pieces if piece.partition != partition]
             is_small = files.mean_file_size(self._spark, f"{target}/{name}") < SMALL_FILE_BYTES
             pieces.append(_Piece(partition, levels.get(partition, 0), folder, is_small))
-        listing = {"schema": self._schema.jsonValue(), "pieces": pieces}
+        listing = {"schema": self._schema.jsonValue(), "fold": self._fold, "pieces": pieces}
         files.write_text(self._spark, self._listing_path(version), json.dumps(listing))
         self._pieces, self.version = pieces, version
 

@@ -113,6 +113,11 @@ def forget_last_commit(output):
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def stored_rows(folder):
+    """The rows of all Parquet files under a folder, superseded ones too."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def file_lines(folder):
     """The lines of each of Spark's output files, in the order of the files' names."""
     parts = sorted(Path(folder).glob("part-*"))

@@ -95,3 +95,14 @@ def test_scoring_a_day_replaces_that_day_only(spark, awkward_data, tmp_path, out
     corrected = write_log_table(tmp_path / "in", [log_line()])
     after = by_day(backfill_log_scores(spark, corrected, output=output, detectors=awkward_data))
     assert after == before | {date(2024, 3, 5): 1}
+
+
+def test_a_day_that_the_corrected_log_lacks_is_emptied(spark, awkward_data, tmp_path, output):
+    def days(summary):
+        return {row.log_date for row in summary.collect()}
+
+    before = days(backfill_log_scores(spark, awkward_data, output=output))
+    span = {"first_day": date(2024, 3, 5), "last_day": date(2024, 3, 6)}
+    corrected = write_log_table(tmp_path / "in", [log_line()])
+    after = backfill_log_scores(spark, corrected, output=output, detectors=awkward_data, **span)
+    assert before - days(after) == {date(2024, 3, 6)}
