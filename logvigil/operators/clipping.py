@@ -25,13 +25,15 @@ def clip_sizes(responses: DataFrame, min_requests: int, largest: int = LARGEST_S
     """
     histogram = store(responses.groupBy("path", "size").agg(F.count("*").alias("repeats")))
     paths = _summarise(histogram, largest).where(F.col("kept") >= min_requests)
-    paths = paths.withColumns({"requests": F.col("kept"), "rounds": F.lit(0)})
-    settled = None
+    paths = store(paths.withColumns({"requests": F.col("kept"), "rounds": F.lit(0)}))
+    mean = F.col("total").cast("double") / F.col("kept")
+    sizes = [mean.alias("mean_size"), F.array_max("sizes").alias("max_size")]
+    settled = paths.where(_is_clear(mean)).select("path", "requests", "kept", "rounds", *sizes)
+    paths = paths.where(~_is_clear(mean))
     while True:
         outcome = _play_rounds()(F.struct(*paths.drop("path", "requests").columns))
         outcomes = store(paths.select("path", "requests", F.inline(F.array(outcome))))
-        done = outcomes.where("is_settled")
-        settled = done if settled is None else settled.unionByName(done)
+        settled = settled.union(outcomes.where("is_settled").select(settled.columns))
         unsettled = outcomes.where("NOT is_settled").drop("is_settled", "kept", "mean_size")
         if unsettled.isEmpty():
             removed = (F.col("requests") - F.col("kept")).alias("removed")
@@ -41,6 +43,15 @@ def clip_sizes(responses: DataFrame, min_requests: int, largest: int = LARGEST_S
         paths = _summarise(histogram, largest).join(unsettled, "path")
 
 
+def _is_clear(mean: Column) -> Column:
+    """Whether a path's largest size is within the limit by more than doubles could be wrong."""
+    weights = {"high_high": 2.0**64, "high_low": 2.0**33, "low_low": 1.0}
+    mean_square = sum(F.col(name).cast("double") * w for name, w in weights.items()) / F.col("kept")
+    least_variance = mean_square * (1 - 1e-9) - mean**2
+    is_within = (F.array_max("sizes") - mean) ** 2 < DEVIATIONS**2 * least_variance
+    return is_within | (F.col("repeats")[0] == F.col("kept"))
+
+
 def _summarise(histogram: DataFrame, largest: int) -> DataFrame:
     def weighted_sum(*factors: Column) -> Column:
         return F.sum(math.prod(factors, start=wide(F.col("repeats"))))

@@ -40,14 +40,14 @@ def measure(table: DataFrame) -> int:
     return table.agg(table_bytes(table)).first()[0]
 
 
-def _fits_broadcast(table: DataFrame, size: int) -> bool:
+def fits_broadcast(table: DataFrame, size: int) -> bool:
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return size <= int(limit)
 
 
 def join_side(table: DataFrame, size: int) -> DataFrame:
     """For a join without hot keys: broadcast a table if its ``size`` allows, else shuffle it."""
-    return table.hint("broadcast" if _fits_broadcast(table, size) else "merge")
+    return table.hint("broadcast" if fits_broadcast(table, size) else "merge")
 
 
 def lookup(
@@ -67,7 +67,7 @@ def lookup(
     if size is None:
         table = checkpoint(table)
         size = measure(table)
-    if _fits_broadcast(table, size):
+    if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, keys)
 
@@ -77,16 +77,26 @@ def salted_join(
 ) -> DataFrame:
     """The shuffling form of ``lookup``, for a table that is known to grow with ``rows``.
 
-    A sample only decides how rows are dealt to tasks; all of them are joined. A key is hot if it
-    fills more than one shard, so there are fewer hot keys than shards. They are broadcast as
-    hashes, which bounds their bytes too; a key that shares a hot one's hash is merely salted too.
+    A sample only decides how rows are dealt to tasks; all of them are joined.
+    """
+    probe = (rows if keys is None else keys).select(*on).sample(_PROBED_SHARE, seed=DEFAULT_SEED)
+    return counted_join(rows, table, on, how, probe.withColumn("count", F.lit(1)))
+
+
+def counted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, counts: DataFrame
+) -> DataFrame:
+    """A salted join that learns the hot keys from ``counts``: key columns with a ``count``.
+
+    A key is hot if it fills more than one shard, so there are fewer hot keys than shards. They are
+    broadcast as hashes, which bounds their bytes too; a key that shares a hot one's hash is merely
+    salted too.
     """
     key = _key_hash(rows, on).alias("_hot_key")
-    probe = (rows if keys is None else keys).select(key).sample(_PROBED_SHARE, seed=DEFAULT_SEED)
     all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shards = F.ceil(F.col("share") * all_shards)
     hot = checkpoint(
-        with_share(probe.groupBy("_hot_key").count(), "count")
+        with_share(counts.groupBy(key).agg(F.sum("count").alias("count")), "count")
         .where((shards > 1) & (F.col("count") >= _LEAST_SIGHTINGS))
         .select("_hot_key", shards.alias("_shards"))
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import HOUR, MILLISECOND, MINUTE, epoch_micros
-from logvigil.operators.joins import salted_join
+from logvigil.operators.joins import counted_join
+from logvigil.operators.ordering import running_totals
+from logvigil.sources.scratch import store
 
 # What each rate counts, and over how long.
 _SITE_RATES = {"site_requests_60s": ("requests", MINUTE)}
@@ -22,15 +24,12 @@ _BLOCK_IN_SPANS = 2
 
 
 def trailing_sums(
-    ticks: DataFrame,
-    keys: Sequence[str],
-    sums: Mapping[str, tuple[str, int]],
-    with_previous: bool = False,
+    ticks: DataFrame, keys: Sequence[str], sums: Mapping[str, tuple[str, int]]
 ) -> DataFrame:
     """Add sums over trailing spans to rows that are unique in ``keys`` and the integer ``tick``.
 
     ``sums`` maps a new column to the column to add up and the span, which reaches from just after
-    ``tick - span`` up to ``tick``. ``with_previous`` also adds the key's ``previous_tick``.
+    ``tick - span`` up to ``tick``.
 
     Time is cut into blocks, and the end of each block is copied into the next. A window therefore
     holds no more ticks than the clock can tell apart in three spans, however busy its key is.
@@ -49,13 +48,27 @@ def trailing_sums(
 
     added = {name: up_to(column, 0) - up_to(column, -span) for name, (column, span) in sums.items()}
     padded = ticks.withColumn("_block", F.explode(blocks))
-    if with_previous:
-        ends = ticks.groupBy(*keys, own_block.alias("_block")).agg(F.max(tick).alias("last"))
-        last_before = F.lag("last").over(Window.partitionBy(*keys).orderBy("_block"))
-        earlier = ends.select(*keys, "_block", last_before.alias("_before"))
-        padded = padded.join(earlier, [*keys, "_block"])
-        added["previous_tick"] = F.coalesce(F.lag(tick).over(in_block), "_before")
-    return padded.withColumns(added).where(F.col("_block") == own_block).drop("_block", "_before")
+    return padded.withColumns(added).where(F.col("_block") == own_block).drop("_block")
+
+
+def long_trailing_sums(
+    ticks: DataFrame, keys: Sequence[str], sums: Mapping[str, tuple[str, int]]
+) -> DataFrame:
+    """As ``trailing_sums``, for spans of very many ticks; also adds the key's ``previous_tick``.
+
+    A value enters a running total at its tick and leaves it again a span later. Running totals are
+    taken over even ranges, so a busy key is spread over as many tasks as it needs.
+    """
+    tick, delay = F.col("tick"), F.col("_delay")
+    delays = sorted({0, 1, *(span for _, span in sums.values())})
+    events = ticks.withColumn("_delay", F.explode(F.lit(delays))).withColumn("_at", tick + delay)
+    changes = {
+        name: F.when(delay == 0, F.col(column)).when(delay == span, -F.col(column)).otherwise(0)
+        for name, (column, span) in sums.items()
+    }
+    past = {"previous_tick": F.when(delay == 1, tick)}
+    totals = running_totals(events, keys, ["_at", delay.desc()], changes, past)
+    return totals.where(delay == 0).drop("_delay", "_at")
 
 
 def with_request_rates(rows: DataFrame, traffic: DataFrame, with_gap: bool = True) -> DataFrame:
@@ -65,25 +78,17 @@ def with_request_rates(rows: DataFrame, traffic: DataFrame, with_gap: bool = Tru
     it lasts. Rows without a time are dropped; those without an address get null client counts.
     """
 
-    def keyed(requests: DataFrame) -> DataFrame:
-        # Requests without an address form one more client, so that a single join serves all rows.
-        client = F.coalesce(F.concat(F.lit("@"), "ip"), F.lit(""))
-        timed = requests.where(F.isnotnull("time"))
-        return timed.withColumns({"client": client, "tick": epoch_micros(F.col("time"))})
+    def ticked(requests: DataFrame) -> DataFrame:
+        return requests.where(F.isnotnull("time")).withColumn("tick", epoch_micros(F.col("time")))
 
-    requests = F.count("*").alias("requests")
     errors = F.count_if(F.col("status") >= FIRST_ERROR_STATUS).alias("errors")
-    site = trailing_sums(keyed(traffic).groupBy("tick").agg(requests), [], _SITE_RATES)
-    clients = keyed(traffic).groupBy("client", "tick").agg(requests, errors)
-    clients = trailing_sums(clients, ["client"], _CLIENT_RATES, with_previous=with_gap)
-
-    own = {name: F.col(name) for name in _CLIENT_RATES}
-    if with_gap:
-        own["client_gap_ms"] = floor_div(F.col("tick") - F.col("previous_tick"), MILLISECOND)
-    rates = salted_join(clients, site.drop("requests"), ["tick"], "inner", keyed(traffic)).select(
-        "client",
-        "tick",
-        *_SITE_RATES,
-        *(F.when(F.col("client") != "", rate).alias(name) for name, rate in own.items()),
-    )
-    return salted_join(keyed(rows), rates, ["client", "tick"], "left").drop("client", "tick")
+    ticks = store(ticked(traffic).groupBy("ip", "tick").agg(F.count("*").alias("requests"), errors))
+    site = ticks.groupBy("tick").agg(F.sum("requests").alias("requests"))
+    site = trailing_sums(site, [], _SITE_RATES).drop("requests")
+    gap = floor_div(F.col("tick") - F.col("previous_tick"), MILLISECOND).alias("client_gap_ms")
+    clients = long_trailing_sums(ticks.where(F.isnotnull("ip")), ["ip"], _CLIENT_RATES)
+    clients = clients.select("ip", "tick", *_CLIENT_RATES, *([gap] if with_gap else []))
+
+    counts = ticks.withColumnRenamed("requests", "count")
+    with_site = counted_join(ticked(rows), site, ["tick"], "left", counts)
+    return counted_join(with_site, clients, ["ip", "tick"], "left", counts).drop("tick")

@@ -14,7 +14,7 @@ from logvigil.operators.clipping import clip_sizes
 from logvigil.operators.components import connected_components
 from logvigil.operators.joins import BROADCAST_LIMIT_SETTING, lookup, many_to_many_join
 from logvigil.operators.ordering import exact_quantile, number_rows, running_totals
-from logvigil.operators.rates import trailing_sums
+from logvigil.operators.rates import long_trailing_sums, trailing_sums
 from logvigil.operators.spans import merge_spans, sessionize
 from logvigil.operators.vocabulary import commonest_terms, count_terms, index_terms
 from logvigil.session import shuffle_partitions
@@ -143,14 +143,16 @@ def test_trailing_sums_reach_across_blocks(spark, dice):
     ticks = Counter((skewed_key(dice), dice.randint(-900, 900)) for _ in range(600))
     rows = [(*place, count) for place, count in ticks.items()]
     frame = constant_table(spark, rows, "key string, tick bigint, n bigint")
-    result = trailing_sums(frame, ["key"], {"near": ("n", 3), "far": ("n", 10)}, with_previous=True)
+    spans = {"near": ("n", 3), "far": ("n", 10)}
 
     def brute_force(key, tick):
         own = {other: n for (other_key, other), n in ticks.items() if other_key == key}
         sums = (sum(n for t, n in own.items() if tick - span < t <= tick) for span in (3, 10))
         return key, tick, own[tick], *sums, max((t for t in own if t < tick), default=None)
 
-    assert sorted_tuples(result) == [brute_force(*place) for place in sorted(ticks)]
+    expected = [brute_force(*place) for place in sorted(ticks)]
+    assert sorted_tuples(long_trailing_sums(frame, ["key"], spans)) == expected
+    assert sorted_tuples(trailing_sums(frame, ["key"], spans)) == [row[:-1] for row in expected]
 
 
 def chained(spans, gap):

@@ -24,7 +24,6 @@ def read_columns(plan):
         ("log_bounds", {"value"}),
         ("top_alerting_clients", {"value"}),
         ("split_train_test", {"row_id", "category"}),
-        ("request_rate_features", {"row_id", "ip", "time", "status"}),
         ("binary_model_metrics", {"model", "label", "prediction"}),
     ],
 )
@@ -32,6 +31,41 @@ def test_only_the_needed_columns_are_read(spark, tiny_data, name, columns):
     assert read_columns(physical_plan(JOBS[name](spark, tiny_data))) == columns
 
 
+@pytest.fixture
+def all_plans(spark, tiny_data, monkeypatch):
+    """Runs a job, and gives the plans of its result and of everything it kept on the way."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    def run(name):
+        noted(JOBS[name](spark, tiny_data))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+    return run
+
+
+def test_rates_scan_the_table_twice_and_only_for_the_needed_columns(all_plans):
+    nodes = all_plans("request_rate_features").split("\n\n")
+    scans = [read_columns(node) for node in nodes if "labelled_requests" in node]
+    assert scans == [{"ip", "time", "status"}, {"row_id", "ip", "time"}]
+
+
+def test_value_pools_parse_no_times_and_shuffle_twice(all_plans):
+    plans = all_plans("log_value_pools")
+    assert "timestamp_ntz" not in plans
+    assert re.findall(r"Arguments: (hash|range)partitioning", plans) == ["hash", "range"]
+
+
+def test_the_training_table_is_never_sorted_as_a_whole(all_plans):
+    assert "rangepartitioning(time" not in all_plans("build_training_table")
+
+
 @pytest.mark.parametrize("name", ["parse_log_records", "detect_cross_field_requests"])
 def test_a_line_is_matched_once(spark, tiny_data, name):
     assert physical_plan(JOBS[name](spark, tiny_data)).count("RLIKE(value") == 1
