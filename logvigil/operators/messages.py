@@ -61,10 +61,20 @@ def to_requests(messages: DataFrame, strip_protocol: bool = False) -> DataFrame:
     A missing or invalid status or size becomes 0. The path stays as it was sent unless
     ``strip_protocol`` asks for it as training sees it. ``utc_offset`` is the sender's, in seconds.
     """
-    timed = compute_once(decode_json(messages), event_time=parse_event_time(F.col("date_time")))
+    return _type_requests(decode_json(messages), messages.columns, strip_protocol)
+
+
+def requests_of_events(events: DataFrame, strip_protocol: bool = False) -> DataFrame:
+    """As ``to_requests``, for the rows of ``flatten_events``, which need no decoding."""
+    as_sent = events.withColumn("response_size", F.col("response_size").cast("string"))
+    return _type_requests(as_sent, events.drop(*WIRE_FIELDS).columns, strip_protocol)
+
+
+def _type_requests(decoded: DataFrame, kept: list[str], strip_protocol: bool) -> DataFrame:
+    timed = compute_once(decoded, event_time=parse_event_time(F.col("date_time")))
     path = F.col("request_arg")
     return timed.dropna(subset="event_time").select(
-        *messages.columns,
+        *kept,
         F.col("ip_address").alias("ip"),
         F.col("request_type").alias("method"),
         (bare_path(path) if strip_protocol else path).alias("path"),

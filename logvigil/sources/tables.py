@@ -76,10 +76,14 @@ def file_stream(
 
 
 def stream_table(
-    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    name: str,
+    files_per_batch: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """Read a table as a stream: its present files first, then those that are added."""
-    reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
+    reader = file_stream(spark, files_per_batch, whole_backlog).schema(TABLE_SCHEMAS[name])
     return reader.parquet(_require_table(spark, source, name), recursiveFileLookup=True)
 
 

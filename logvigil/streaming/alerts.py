@@ -1,21 +1,32 @@
 """Scoring the message stream with the deployed detectors."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvigil.functions.lookups import class_name
 from logvigil.functions.times import utc_date
-from logvigil.models.saved_forest import BINARY, MULTICLASS
-from logvigil.schemas import REQUEST_FIELDS
+from logvigil.models.deployed import load_detectors
+from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors
+from logvigil.operators.messages import requests_of_events
+from logvigil.schemas import FEATURES, REQUEST_FIELDS
+from logvigil.sources.tables import file_stream
 from logvigil.streaming.feeds import start_event_feed
-from logvigil.streaming.runs import CLASS_ALERT_INTERVAL, RunningJob, StreamRun
+from logvigil.streaming.runs import CLASS_ALERT_INTERVAL, EVENT_INTERVAL, RunningJob, StreamRun
+
+_TIE_TOLERANCE = 1e-9
 
 
 def start_binary_alerts(run: StreamRun) -> RunningJob:
     """Append the binary detector's alerts to ``binary_alerts`` as soon as they are found."""
-    alerts = run.alerts(BINARY).withColumnRenamed("timestamp", "event_timestamp")
-    envelope = ["message_id", "partition_no", "event_timestamp"]
-    return run.append("binary_alerts", alerts.select(*envelope, *REQUEST_FIELDS, "probability"))
+    scored = run.scored(BINARY).withColumnRenamed("timestamp", "event_timestamp")
+    return _append_binary_alerts(run, scored)
+
+
+def _append_binary_alerts(run: StreamRun, scored: DataFrame) -> RunningJob:
+    columns = ["message_id", "partition_no", "event_timestamp", *REQUEST_FIELDS, "probability"]
+    return run.append("binary_alerts", scored.where("prediction != 0").select(columns))
 
 
 def stream_binary_alerts(spark: SparkSession, source: str, **settings) -> DataFrame:
@@ -41,18 +52,25 @@ def stream_multiclass_alerts(spark: SparkSession, source: str, **settings) -> Da
 def start_scoring_service(run: StreamRun) -> RunningJob:
     """Start the event feed and the binary alerts; the result counts both by partition and day.
 
-    They are two queries with a checkpoint each, so that either can be stopped alone and alerts
-    never wait for the far larger event table.
+    The alerts are a second query that follows the committed event table. So a message is decoded
+    once, and whenever either query stops, every alert has its event.
     """
-    alerts = start_binary_alerts(run)
-    with alerts.stopped_on_error():
-        events = start_event_feed(run)
-    return RunningJob(
-        events.queries + alerts.queries, lambda: _reconcile(events.result(), alerts.result())
-    )
-
-
-def _reconcile(events: DataFrame, alerts: DataFrame) -> DataFrame:
+    detectors = load_detectors(run.spark, run.detectors, BINARY)
+    events = start_event_feed(replace(run, console=False, strip_protocol=False))
+    queries = list(events.queries)
+    with RunningJob(queries, events.result).stopped_on_error():
+        schema = (events.result() if run.live else events.finish()).schema
+        reader = file_stream(run.spark, run.files_per_batch if run.console else None)
+        committed = reader.schema(schema).parquet(f"{run.output}/events")
+        requests = requests_of_events(committed, run.strip_protocol)
+        alerts = _append_binary_alerts(run, detectors.score(requests, BINARY))
+        queries += alerts.queries
+        if run.console:
+            queries += run.append("events", committed, EVENT_INTERVAL).queries
+    return RunningJob(queries, lambda: _reconcile(alerts.result(), events.result()))
+
+
+def _reconcile(alerts: DataFrame, events: DataFrame) -> DataFrame:
     place = ["partition_no", utc_date("event_timestamp").alias("broker_date")]
     rows = events.select(*place, F.col("message_id").alias("event_id")).unionByName(
         alerts.select(*place, F.col("message_id").alias("alert_id")), allowMissingColumns=True
@@ -67,3 +85,32 @@ def _reconcile(events: DataFrame, alerts: DataFrame) -> DataFrame:
 def stream_events_and_alerts(spark: SparkSession, source: str, **settings) -> DataFrame:
     """Feed an event table and an alert table from one source, and count what reached each."""
     return start_scoring_service(StreamRun(spark, source, **settings)).finish()
+
+
+def start_alert_explanations(run: StreamRun) -> RunningJob:
+    """Append to ``alert_explanations`` one row for each feature of each binary alert."""
+    forests = SavedDetectors.load(run.spark, run.detectors, BINARY)
+    alerts = forests.explain(forests.score(run.requests(), BINARY).where("prediction != 0"), BINARY)
+    credits = F.col("contributions")
+    features = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(name).cast("string").alias("feature_value"),
+            credits[place].alias("contribution"),
+            "baseline",
+            "probability",
+            (credits[place] >= F.array_max(credits) - _TIE_TOLERANCE).alias("is_main"),
+        )
+        for place, name in enumerate(FEATURES)
+    )
+    explanations = alerts.select("message_id", F.inline(F.array(*features)))
+    return run.append("alert_explanations", explanations)
+
+
+def explain_alerts(spark: SparkSession, source: str, **settings) -> DataFrame:
+    """Tell why each binary alert was raised, by dividing its probability among the features.
+
+    The probability is the forest's ``baseline`` plus the eight contributions, and the greatest of
+    them ``is_main``. The detector must be a forest that is deployed as tables.
+    """
+    return start_alert_explanations(StreamRun(spark, source, **settings)).finish()

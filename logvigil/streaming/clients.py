@@ -9,15 +9,32 @@ from logvigil.functions.lookups import class_name
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import date_at
 from logvigil.models.saved_forest import BINARY, MULTICLASS
-from logvigil.operators.joins import many_to_many_join
+from logvigil.operators.joins import lookup, many_to_many_join
 from logvigil.operators.spans import merge_spans
+from logvigil.sources.versioned import Fold
 from logvigil.streaming.history import History
 from logvigil.streaming.runs import RunningJob, StreamRun, cached
 
 # The longest pause within a slow burst.
 EPISODE_GAP_SECONDS = 600
 
-_EPISODE_SCHEMA = "ip string, start bigint, end bigint, alerts bigint, max_probability double"
+_LATEST_FIELDS = ("last_alert", "last_message_id", "last_category", "last_path")
+_PER_CLIENT = Fold(
+    ["ip"],
+    {
+        "alerts": "sum(alerts)",
+        "first_alert": "min(first_alert)",
+        **{name: f"max(struct({', '.join(_LATEST_FIELDS)})).{name}" for name in _LATEST_FIELDS},
+    },
+)
+
+# An episode is stored with weight 1, and withdrawn by a copy with weight -1.
+_EPISODE_SCHEMA = (
+    "ip string, start bigint, end bigint, alerts bigint, max_probability double, weight bigint"
+)
+_STANDING_EPISODES = Fold(
+    ["ip", "start", "end", "alerts", "max_probability"], {"weight": "sum(weight)"}, "weight != 0"
+)
 _CONTEXT_SCHEMA = (
     "alert_id bigint, message_id bigint, ip string, seconds_before int, path string, status int"
 )
@@ -38,16 +55,7 @@ def start_watch_list(run: StreamRun) -> RunningJob:
             F.col("message_id").alias("last_message_id"),
         )
     )
-    return run.upsert("watch_list", alerts, _fold_clients)
-
-
-def _fold_clients(clients: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_alert", "last_message_id", "last_category", "last_path"))
-    return clients.groupBy("ip").agg(
-        F.sum("alerts").alias("alerts"),
-        F.min("first_alert").alias("first_alert"),
-        *(latest[name].alias(name) for name in clients.columns if name.startswith("last_")),
-    )
+    return run.upsert("watch_list", alerts, _PER_CLIENT)
 
 
 def stream_client_alert_upsert(spark: SparkSession, source: str, **settings) -> DataFrame:
@@ -58,8 +66,8 @@ def stream_client_alert_upsert(spark: SparkSession, source: str, **settings) ->
 def start_alert_episodes(run: StreamRun) -> RunningJob:
     """Keep each client's binary alerts in ``episodes``, laid out by the day they end.
 
-    An alert can only extend or join episodes that end after, or shortly before, it. So a batch
-    rewrites the days from its earliest alert on, which in live traffic are the last one or two.
+    An alert can only extend or join its own client's episodes that end after, or shortly before,
+    it. A batch reads those, and writes just the episodes that it changes.
     """
     alerts = (
         run.alerts(BINARY)
@@ -72,7 +80,8 @@ def start_alert_episodes(run: StreamRun) -> RunningJob:
             F.col("probability").alias("max_probability"),
         )
     )
-    episodes = run.table("episodes", StructType.fromDDL(_EPISODE_SCHEMA), date_at(F.col("end")))
+    schema = StructType.fromDDL(_EPISODE_SCHEMA)
+    episodes = run.table("episodes", schema, date_at(F.col("end")), fold=_STANDING_EPISODES)
     measures = [F.sum("alerts").alias("alerts"), F.max("max_probability").alias("max_probability")]
 
     def reachable_days(batch: DataFrame) -> list[str]:
@@ -85,9 +94,12 @@ def start_alert_episodes(run: StreamRun) -> RunningJob:
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             days = reachable_days(batch)
-            pieces = batch.unionByName(episodes.read(days))
-            joined = merge_spans(pieces, ["ip"], EPISODE_GAP_SECONDS, measures)
-            episodes.replace(joined, batch_id, days)
+            known = episodes.read(days).drop("weight")
+            if days:
+                known = lookup(known, batch.select("ip").distinct(), ["ip"], "semi")
+            joined = merge_spans(batch.unionByName(known), ["ip"], EPISODE_GAP_SECONDS, measures)
+            withdrawn = known.withColumn("weight", F.lit(-1))
+            episodes.append(joined.withColumn("weight", F.lit(1)).unionByName(withdrawn), batch_id)
 
     def result() -> DataFrame:
         bounds = (F.timestamp_seconds(edge).alias(f"{edge}_time") for edge in ("start", "end"))

@@ -28,6 +28,7 @@ def start_topic_snapshot(run: StreamRun, view: str = "topic_snapshot") -> Runnin
 
     Spark's memory sink would gather them in one process; this view is backed by a stored table.
     """
+    run.refuse("strip_protocol")
     messages = decode_key_value(run.messages())
     table = run.table("snapshot", messages.schema, rebalance=False)
     table.read().createOrReplaceTempView(view)
@@ -49,6 +50,7 @@ def stream_topic_snapshot(
 
 def start_event_feed(run: StreamRun) -> RunningJob:
     """Append one flat event per message to ``events``."""
+    run.refuse("strip_protocol")
     return run.append("events", flatten_events(run.messages()), EVENT_INTERVAL)
 
 
@@ -86,7 +88,7 @@ def start_dropping_replays(run: StreamRun) -> RunningJob:
     seen = History(run, "unique_requests", _with_digest(messages).schema, "unix_time")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        with cached(_with_digest(batch.distinct())) as requests:
+        with cached(_with_digest(batch.distinct(), run.strip_protocol)) as requests:
             stored = seen.during(requests)
             seen.table.append(requests if stored is None else _unseen(requests, stored), batch_id)
 
@@ -100,10 +102,10 @@ def _unseen(requests: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup(requests, replayed, ["digest"], "anti")
 
 
-def _with_digest(messages: DataFrame) -> DataFrame:
+def _with_digest(messages: DataFrame, strip_protocol: bool = False) -> DataFrame:
     key = F.coalesce(F.hex("key"), F.lit("none"))
     digest = F.unhex(F.sha2(F.concat(F.concat(key, F.lit(":")).cast("binary"), "value"), 256))
-    return to_requests(messages).select(
+    return to_requests(messages, strip_protocol).select(
         digest.alias("digest"), utf8_text(F.col("key")).alias("event_key"), *REQUEST_FIELDS
     )
 
@@ -118,6 +120,7 @@ def stream_drop_replays(spark: SparkSession, source: str, **settings) -> DataFra
 
 def start_quality_audit(run: StreamRun) -> RunningJob:
     """Keep daily ``outcome_counts``, and the unusable messages as ``rejected_messages``."""
+    run.refuse("strip_protocol")
     is_rejected = F.col("outcome").isin(*REJECTED_OUTCOMES)
     judged = (
         decode_json(run.messages())

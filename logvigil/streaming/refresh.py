@@ -1,5 +1,6 @@
 """Retraining the binary detector as labels arrive, without interrupting the alerts."""
 
+from dataclasses import replace
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,35 +20,44 @@ from logvigil.streaming.serving import judge_messages
 def start_detector_refresh(run: StreamRun, training: str | None = None) -> RunningJob:
     """Start a trainer on the labelled table in ``training``, and a scorer on the messages.
 
-    Whenever labelled files arrive, the trainer fits a forest on all examples so far and saves it as
-    the next version in ``detectors``. The scorer takes the newest version before each micro-batch.
-    It is never restarted for that, so every request has exactly one row in ``verdicts``, which says
-    by which ``detector_version`` it was judged.
+    Whenever the trainer has caught up with new labelled files, it fits a forest on all examples so
+    far and saves it as the next version in ``detectors``. The scorer takes the newest version
+    before each micro-batch. It is never restarted for that, so every request has exactly one row in
+    ``verdicts``, which says by which ``detector_version`` it was judged.
     """
     registry = f"{run.output}/detectors"
     trainer = _start_trainer(run, training or run.source, registry)
     with trainer.stopped_on_error():
-        if not run.live:
-            trainer.finish()
-        elif not files.list_names(run.spark, registry):
-            trainer.catch_up()
         scorer = _start_scorer(run, registry)
     return RunningJob(trainer.queries + scorer.queries, scorer.result)
 
 
 def _start_trainer(run: StreamRun, training: str, registry: str) -> RunningJob:
-    labelled = stream_table(run.spark, training, "labelled_requests", run.files_per_batch)
-    arriving = binary_examples(labelled)
-    examples = run.table("examples", arriving.schema, rebalance=False)
+    """Store the backlog batch by batch and fit once. Live, a batch is all that came meanwhile."""
 
-    def retrain(batch: DataFrame, batch_id: int) -> None:
-        examples.append(batch, batch_id)
-        path = f"{registry}/{batch_id:06d}"
+    def arriving(**batching) -> DataFrame:
+        return binary_examples(stream_table(run.spark, training, "labelled_requests", **batching))
+
+    backlog = arriving(files_per_batch=run.files_per_batch)
+    examples = run.table("examples", backlog.schema, rebalance=False)
+
+    def fit() -> None:
+        path = f"{registry}/{examples.version:06d}"
         if examples.partitions and not files.exists(run.spark, path):
             detector = TrainingSet.prepare(examples.read(), BINARY_CLASSES).fit(RANDOM_FOREST)
             detector.save(run.spark, path)
 
-    return RunningJob([run.each_batch("trainer", arriving, retrain, AT_ONCE)], examples.read)
+    def retrain(batch: DataFrame, batch_id: int) -> None:
+        examples.append(batch, batch_id)
+        fit()
+
+    catching_up = replace(run, live=False).each_batch("trainer", backlog, examples.append)
+    RunningJob([catching_up], examples.read).finish()
+    fit()
+    if not run.live:
+        return RunningJob([], examples.read)
+    query = run.each_batch("trainer", arriving(whole_backlog=True), retrain, AT_ONCE)
+    return RunningJob([query], examples.read)
 
 
 def _start_scorer(run: StreamRun, registry: str) -> RunningJob:
@@ -57,7 +67,7 @@ def _start_scorer(run: StreamRun, registry: str) -> RunningJob:
         versions = files.list_names(run.spark, registry)
         if not versions:
             raise ValueError("there are no labelled examples yet to train a first detector on")
-        judged = judge_messages(messages, load(f"{registry}/{versions[-1]}"))
+        judged = judge_messages(messages, load(f"{registry}/{versions[-1]}"), run.strip_protocol)
         return judged.withColumn("detector_version", F.lit(int(versions[-1])))
 
     messages = run.messages()

@@ -6,15 +6,16 @@ from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from logvigil.models.saved_forest import SavedDetectors
+from logvigil.models.deployed import load_detectors
 from logvigil.operators.messages import to_requests
 from logvigil.sources.scratch import output_folder
 from logvigil.sources.tables import constant_table, load_class_names
 from logvigil.sources.topics import Subscription, open_topic
-from logvigil.sources.versioned import VersionedTable
+from logvigil.sources.versioned import Fold, VersionedTable
 
 # How often a live job looks for new input. Binary alerts go out as soon as they are found.
 EVENT_INTERVAL = "5 seconds"
@@ -22,7 +23,7 @@ CLASS_ALERT_INTERVAL = "30 seconds"
 TABLE_INTERVAL = "30 seconds"
 AT_ONCE = "0 seconds"
 
-_ALL_ROWS = 2**31 - 1
+_CONSOLE_MESSAGES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,14 @@ class StreamRun:
         detectors: The data folder of the deployed detectors, by default the source.
         live: Keep waiting for input, instead of ending with what is there.
         interval: How often a live job looks for input, if not as often as is usual for it.
-        console: Print the rows that would be appended to a plain table instead.
+        console: Print events or alerts, in small batches, instead of appending them to a table.
         strip_protocol: Score and report paths without their protocol, as training sees them.
         starting: Begin at the 'earliest' message, or after the 'latest'.
         files_per_batch: The most files of a folder to take in one micro-batch.
         messages_per_batch: The most Kafka messages to take in one micro-batch.
         min_partitions: Spread each micro-batch over so many tasks.
+
+    A job to which ``console`` or ``strip_protocol`` does not apply refuses it.
     """
 
     spark: SparkSession
@@ -95,12 +98,19 @@ class StreamRun:
     def __post_init__(self):
         self.output = output_folder(self.spark, self.output).rstrip("/")
         self.detectors = self.detectors or self.source
+        if self.console:
+            self.files_per_batch = self.files_per_batch or 1
+            self.messages_per_batch = self.messages_per_batch or _CONSOLE_MESSAGES_PER_BATCH
+
+    def refuse(self, setting: str) -> None:
+        """Fail if a setting is on that the job would otherwise ignore."""
+        if getattr(self, setting):
+            raise ValueError(f"{setting} does not apply to this job")
 
-    def messages(self, whole_backlog: bool = False) -> DataFrame:
+    def messages(self) -> DataFrame:
         subscription = Subscription(
             starting=self.starting,
             live=self.live,
-            whole_backlog=whole_backlog,
             files_per_batch=self.files_per_batch,
             messages_per_batch=self.messages_per_batch,
             min_partitions=self.min_partitions,
@@ -108,12 +118,12 @@ class StreamRun:
         topic = open_topic(self.spark, self.source)
         return topic.subscribe(subscription, f"{self.output}/checkpoints")
 
-    def requests(self, whole_backlog: bool = False) -> DataFrame:
-        return to_requests(self.messages(whole_backlog), self.strip_protocol)
+    def requests(self) -> DataFrame:
+        return to_requests(self.messages(), self.strip_protocol)
 
     def scored(self, detector: str) -> DataFrame:
         """All requests with a deployed detector's verdict."""
-        saved = SavedDetectors.load(self.spark, self.detectors, detector)
+        saved = load_detectors(self.spark, self.detectors, detector)
         return saved.score(self.requests(), detector)
 
     def alerts(self, detector: str) -> DataFrame:
@@ -135,7 +145,7 @@ class StreamRun:
     def append(self, name: str, rows: DataFrame, interval: str = AT_ONCE) -> RunningJob:
         """Append a stream to the plain Parquet table ``name``, exactly once, or to the console."""
         if self.console:
-            writer = rows.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
+            writer = rows.writeStream.foreachBatch(lambda batch, _: print_rows(name, batch))
             query = self._start(f"{name}_console", writer, interval)
             return RunningJob([query], lambda: constant_table(self.spark, [], rows.schema.toDDL()))
         path = f"{self.output}/{name}"
@@ -150,27 +160,18 @@ class StreamRun:
         interval: str = TABLE_INTERVAL,
     ) -> StreamingQuery:
         """Pass each micro-batch and its number to ``action``, which may get the last one again."""
+        self.refuse("console")
         return self._start(name, rows.writeStream.foreachBatch(action), interval)
 
     def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        fold: Callable[[DataFrame], DataFrame],
-        partition: Column | None = None,
+        self, name: str, rows: DataFrame, fold: Fold, partition: Column | None = None
     ) -> RunningJob:
         """Keep ``fold`` of all rows so far in a versioned table, however late a row comes.
 
-        ``fold`` is an aggregation that accepts its own results. The table is the only state, and a
-        batch reads and rewrites just the partitions that it touches.
+        The table is the only state, and a batch writes just one row for each key that it touches.
         """
-        table = self.table(name, fold(rows).schema, partition)
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            with cached(fold(batch)) as updates:
-                table.merge(updates, fold, batch_id)
-
-        return RunningJob([self.each_batch(name, rows, merge)], table.read)
+        table = self.table(name, fold(rows).schema, partition, fold=fold)
+        return RunningJob([self.each_batch(name, rows, table.append)], table.read)
 
     def _start(self, name: str, writer: DataStreamWriter, interval: str) -> StreamingQuery:
         query_name = f"{name}_{hashlib.sha256(self.output.encode()).hexdigest()[:8]}"
@@ -191,6 +192,16 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def print_rows(title: str, rows: DataFrame) -> None:
+    """Print every row in full, fetching one partition at a time.
+
+    A row is a line of JSON, which also keeps control characters in a request from the terminal.
+    """
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}))
+    for (line,) in lines.toLocalIterator():
+        print(f"{title} {line}\n", end="", flush=True)
+
+
 def running_streams(spark: SparkSession) -> dict[str, str]:
     """The name of each running stream, by its id."""
     return {query.id: query.name for query in spark.streams.active}

@@ -1,6 +1,7 @@
 """Live counts of requests: per minute, per client and rolling minute, and per heavy client."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,25 @@ from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.numbers import floor_div, total
 from logvigil.functions.times import utc_date
 from logvigil.models.saved_forest import BINARY
-from logvigil.operators.messages import with_event_watermark
+from logvigil.operators.messages import ALLOWED_DELAY_SECONDS, with_event_watermark
 from logvigil.session import fewer_shuffle_partitions
 from logvigil.sources import files
-from logvigil.sources.tables import constant_table
+from logvigil.sources.tables import constant_table, file_stream
+from logvigil.sources.versioned import Fold
 from logvigil.streaming.history import History
 from logvigil.streaming.runs import AT_ONCE, RunningJob, StreamRun, cached
 
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 10
 
-_MAX_STATE_STORES = 256
+# Each shuffle partition becomes a state store, and the state is only a row per open minute.
+_MAX_STATE_STORES = 4
+# A watermark begins at 1970. Shifted by 2,000 years, no event time lies before it.
+_WATERMARK_SHIFT_SECONDS = 2_000 * 365 * 86_400
+_PARTIAL_COUNT_SCHEMA = "unix_time bigint, requests bigint"
 _LOAD = ("requests", "errors", "bytes_sent")
+_PER_MINUTE = Fold(["minute_start"], {name: f"sum({name})" for name in (*_LOAD, "alerts")})
+_LATEST_COUNTS = Fold(["ip", "window_start"], {name: f"max_by({name}, requests)" for name in _LOAD})
 _SUMMARY_SCHEMA = "ip string, request_estimate bigint, total_requests bigint, max_shortfall bigint"
 
 
@@ -47,7 +55,7 @@ def start_minute_traffic(run: StreamRun) -> RunningJob:
         F.col("prediction").alias("alerts"),
     )
     month = F.trunc(utc_date("minute_start"), "month")
-    return run.upsert("minute_traffic", requests, lambda rows: _sum_by(rows, "minute_start"), month)
+    return run.upsert("minute_traffic", requests, _PER_MINUTE, month)
 
 
 def stream_minute_traffic(spark: SparkSession, source: str, **settings) -> DataFrame:
@@ -55,35 +63,86 @@ def stream_minute_traffic(spark: SparkSession, source: str, **settings) -> DataF
     return start_minute_traffic(StreamRun(spark, source, **settings)).finish()
 
 
-def start_closed_minute_counts(run: StreamRun) -> RunningJob:
+def start_closed_minute_counts(run: StreamRun, final: bool = False) -> RunningJob:
     """Append each minute to ``closed_minutes`` once the watermark passes it, and forget it.
 
-    A backlog is taken as one batch, so that the order of its files cannot make any request late.
+    A first query reduces each bounded batch to a count per minute, in ``partial_counts``. A second
+    sums those under the watermark. It waits until the first has worked off the backlog, so that the
+    order of files and partitions cannot make any request late. ``final`` then closes all minutes.
     """
-    requests = with_event_watermark(run.requests(whole_backlog=True))
-    counts = requests.groupBy(F.window("event_time", "1 minute")).count()
-    # Each shuffle partition becomes a state store, and the state is only a row per open minute.
-    stores = min(run.spark.sparkContext.defaultParallelism, _MAX_STATE_STORES)
-    with fewer_shuffle_partitions(run.spark, stores):
-        return run.append("closed_minutes", _minute_counts(counts))
+    if final:
+        run.refuse("live")
+    folder = f"{run.output}/partial_counts"
+    if not files.exists(run.spark, folder):
+        files.write_text(run.spark, f"{folder}/_created", "")
+    counting = replace(run, console=False)
+    _start_partial_counts(replace(counting, live=False), folder).finish()
+    if final:
+        _mark_end(run.spark, folder)
+
+    reader = file_stream(run.spark, whole_backlog=True).schema(_PARTIAL_COUNT_SCHEMA)
+    shifted = F.timestamp_seconds(F.col("unix_time") + _WATERMARK_SHIFT_SECONDS)
+    parts = reader.parquet(folder, recursiveFileLookup=True).withColumn("event_time", shifted)
+    sums = with_event_watermark(parts).groupBy(F.window("event_time", "1 minute"))
+    with fewer_shuffle_partitions(run.spark, _MAX_STATE_STORES):
+        closing = run.append("closed_minutes", _minute_counts(sums.agg(F.sum("requests"))))
+    if not run.live:
+        return closing
+    with closing.stopped_on_error():
+        counter = _start_partial_counts(counting, folder)
+    return RunningJob(counter.queries + closing.queries, closing.result)
+
+
+def _start_partial_counts(run: StreamRun, folder: str) -> RunningJob:
+    def count(batch: DataFrame, batch_id: int) -> None:
+        minutes = batch.groupBy(_floor_to(60).alias("minute"))
+        counts = minutes.agg(F.max("unix_time").alias("unix_time"), F.count("*").alias("requests"))
+        _add_part(counts.drop("minute"), f"{folder}/batch-{batch_id:012d}")
+
+    query = run.each_batch("partial_counts", run.requests().select("unix_time"), count, AT_ONCE)
+    return RunningJob([query], lambda: _read_parts(run.spark, folder))
+
+
+def _mark_end(spark: SparkSession, folder: str) -> None:
+    """Add a count of nothing that takes the watermark just past the last minute."""
+    last_minute = _read_parts(spark, folder).where("requests > 0").agg(F.max(_floor_to(60))).first()
+    if last_minute[0] is not None:
+        end = last_minute[0] + 60 + ALLOWED_DELAY_SECONDS
+        _add_part(constant_table(spark, [(end, 0)], _PARTIAL_COUNT_SCHEMA), f"{folder}/end-{end}")
+
+
+def _add_part(counts: DataFrame, path: str) -> None:
+    if not files.exists(counts.sparkSession, path):
+        with files.published(counts.sparkSession, path) as pending:
+            counts.write.parquet(pending)
+
+
+def _read_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_PARTIAL_COUNT_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
 
 def _minute_counts(windows: DataFrame) -> DataFrame:
-    return windows.select("window.start", "count").toDF("minute_start", "requests")
+    start = F.timestamp_seconds(F.unix_seconds("window.start") - _WATERMARK_SHIFT_SECONDS)
+    counts = windows.toDF("window", "requests").where("requests > 0")
+    return counts.select(start.alias("minute_start"), "requests")
 
 
-def stream_closed_minute_counts(spark: SparkSession, source: str, **settings) -> DataFrame:
+def stream_closed_minute_counts(
+    spark: SparkSession, source: str, *, final: bool = False, **settings
+) -> DataFrame:
     """Emit each minute's request count once, waiting ten seconds of event time for stragglers.
 
-    No watermark passes the last minutes of a finite input. They are read from the stream's state
-    to complete the result, and stay open there in case the job is resumed.
+    ``final`` declares the input complete, so that its last minutes are closed and appended too. A
+    run without an ``output`` cannot be resumed and is always final. Otherwise those minutes stay
+    open for the next run, and are read from the stream's state to complete the result.
     """
     run = StreamRun(spark, source, **settings)
-    closed = start_closed_minute_counts(run).finish()
+    final = final or not (run.live or settings.get("output"))
+    closed = start_closed_minute_counts(run, final).finish()
     checkpoint = run.checkpoint_folder("closed_minutes")
-    if not files.list_names(spark, f"{checkpoint}/commits"):
+    if final or not files.list_names(spark, f"{checkpoint}/commits"):
         return closed
-    still_open = spark.read.load(checkpoint, "statestore").select("key.window", "value.count")
+    still_open = spark.read.load(checkpoint, "statestore").select("key.window", "value.sum")
     return closed.unionByName(_minute_counts(still_open))
 
 
@@ -99,14 +158,14 @@ def start_rolling_client_rates(run: StreamRun, min_requests: int = 20) -> Runnin
     sums = _sum_by(requests, "ip", "slice")
     slices = History(run, "client_slices", sums.schema, "slice")
     windows_schema = _recount(sums.withColumn("is_new", F.lit(True))).schema
-    windows = run.table("busy_windows", windows_schema, utc_date("window_start"))
+    day = utc_date("window_start")
+    windows = run.table("busy_windows", windows_schema, day, fold=_LATEST_COUNTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(_sum_by(batch, "ip", "slice")) as new:
             old = slices.of_same_clients(new, WINDOW_SECONDS)
             both = new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
-            with cached(_recount(both).where(F.col("requests") >= min_requests)) as busy:
-                windows.merge(busy, _latest_counts, batch_id)
+            windows.append(_recount(both).where(F.col("requests") >= min_requests), batch_id)
             slices.table.append(new, batch_id)
 
     return RunningJob([run.each_batch("busy_windows", requests, update, AT_ONCE)], windows.read)
@@ -133,11 +192,6 @@ def _recount(slices: DataFrame) -> DataFrame:
     )
 
 
-def _latest_counts(windows: DataFrame) -> DataFrame:
-    latest = (F.max_by(name, "requests").alias(name) for name in _LOAD)
-    return windows.groupBy("ip", "window_start").agg(*latest)
-
-
 def stream_rolling_client_rates(
     spark: SparkSession, source: str, *, min_requests: int = 20, **settings
 ) -> DataFrame:

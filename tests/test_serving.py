@@ -5,9 +5,11 @@ import pytest
 from logvigil.anomalies import BINARY_CLASSES
 from logvigil.definitions import sql_definition
 from logvigil.models.algorithms import RANDOM_FOREST
+from logvigil.models.detector import Detector
 from logvigil.models.training import fit_and_save
 from logvigil.operators.features import binary_examples
 from logvigil.schemas import REQUEST_FIELDS
+from logvigil.sources import files
 from logvigil.sources.labelled import read_labelled
 from logvigil.sources.topics import open_topic
 from logvigil.sources.versioned import read_versioned_table
@@ -105,3 +107,13 @@ def test_nothing_is_served_before_there_are_examples(spark, tmp_path):
     with pytest.raises(ValueError, match="no labelled examples"):
         start_detector_refresh(StreamRun(spark, source, live=True))
     assert running_streams(spark) == {}
+
+
+def test_a_backlog_of_labels_is_trained_on_once(spark, tmp_path, output):
+    for batch in range(3):
+        write_table(tmp_path, "labelled_requests", [labelled(batch, ip=f"ip{batch}")] * 5)
+    source = write_table(tmp_path, "topic_messages", [message(0, payload())])
+    stream_detector_refresh(spark, source, output=output, files_per_batch=1)
+    assert files.list_names(spark, f"{output}/detectors") == ["000002"]
+    indexer = Detector.load(spark, f"{output}/detectors/000002").model.stages[0]
+    assert list(indexer.labelsArray[0]) == ["ip0", "ip1", "ip2"]
