@@ -1,4 +1,4 @@
-"""Turning freshly trained forests into deployable tables, and trying them before the switch."""
+"""Putting trained detectors into service, and trying them before the switch."""
 
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from logvigil.models.algorithms import RANDOM_FOREST
-from logvigil.models.saved_forest import BINARY, MAX_NODES, MULTICLASS, SavedDetectors
+from logvigil.models.deployed import load_detectors
+from logvigil.models.detector import Detector
+from logvigil.models.saved_forest import BINARY, MAX_NODES, MULTICLASS
 from logvigil.models.training import TrainingSet
 from logvigil.operators.features import class_examples
 from logvigil.operators.messages import to_requests
@@ -60,6 +62,23 @@ def deploy_trained_forests(
     return read_side_table(spark, output, "saved_forest_nodes")
 
 
+def deploy_saved_detector(spark: SparkSession, source: str, *, output: str) -> DataFrame:
+    """Put the detector saved at ``source`` into a ``detectors`` folder, without retraining.
+
+    It may be of any kind and size, and scores there exactly as it did. By its classes, which are
+    returned, it becomes the folder's binary or multiclass detector; the other can be added later.
+    """
+    detector = Detector.load(spark, source)
+    name = BINARY if len(detector.class_names) == 2 else MULTICLASS
+    files.require_absent(spark, f"{output}/saved_vocabulary.parquet")
+    files.require_absent(spark, f"{output}/{name}")
+    classes = constant_table(spark, detector.class_names.items(), TABLE_SCHEMAS["class_names"])
+    if name == MULTICLASS:
+        classes.hint("rebalance").write.parquet(f"{output}/class_names.parquet")
+    detector.save(spark, f"{output}/{name}")
+    return classes
+
+
 def shadow_candidate_detectors(
     spark: SparkSession,
     source: str,
@@ -71,16 +90,16 @@ def shadow_candidate_detectors(
     """Score stored messages with the deployed and new detectors, and count how verdicts would move.
 
     Held-out scores cannot tell how many alerts a switch would add or silence on real traffic.
-    ``candidate`` is an output of ``deploy_trained_forests``, which is run on the data folder's
-    labelled table if none is given.
+    ``candidate`` is a ``detectors`` folder. If none is given, ``deploy_trained_forests`` makes one
+    from the data folder's labelled table.
     """
     names = (BINARY, MULTICLASS)
-    deployed = SavedDetectors.load(spark, detectors or source, *names)
+    deployed = load_detectors(spark, detectors or source, *names)
     requests = to_requests(open_topic(spark, source).read(), strip_protocol)
     if candidate is None:
         candidate = output_folder(spark)
         deploy_trained_forests(spark, source, output=candidate)
-    sides = {"deployed": deployed, "candidate": SavedDetectors.load(spark, candidate, *names)}
+    sides = {"deployed": deployed, "candidate": load_detectors(spark, candidate, *names)}
     for side, saved in sides.items():
         requests = saved.verdicts(requests, **{f"{side}_{name}": name for name in names})
     return verdict_changes(requests, names, *sides)

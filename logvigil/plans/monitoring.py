@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from logvigil.functions.log_lines import bare_path
 from logvigil.functions.times import utc_date
-from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors, WhatIf
+from logvigil.models.deployed import load_detectors
+from logvigil.models.saved_forest import BINARY, MULTICLASS, WhatIf
 from logvigil.operators.joins import join_side, lookup, measure
 from logvigil.operators.messages import ALLOWED_DELAY_SECONDS, to_requests
 from logvigil.operators.metrics import verdict_changes
@@ -74,7 +75,7 @@ def serving_skew_impact(
     Training drops the protocol and the UTC offset; the stream keeps the one and applies the other.
     """
     names = (BINARY, MULTICLASS)
-    saved = SavedDetectors.load(spark, detectors or source, *names)
+    saved = load_detectors(spark, detectors or source, *names)
     as_trained = {
         "path": bare_path(F.col("path")),
         "unix_time": F.col("unix_time") + F.col("utc_offset"),

@@ -7,7 +7,8 @@ from logvigil.anomalies import BURSTS, CONTEXT_SECONDS, FIRST_ERROR_STATUS
 from logvigil.functions.lookups import class_name, translate
 from logvigil.functions.numbers import floor_div
 from logvigil.functions.times import MILLISECOND, epoch_micros, utc_date, wall_clock_at
-from logvigil.models.saved_forest import BINARY, MULTICLASS, SavedDetectors, WhatIf
+from logvigil.models.deployed import load_detectors
+from logvigil.models.saved_forest import BINARY, MULTICLASS, WhatIf
 from logvigil.operators.features import binary_examples, usable_rows
 from logvigil.operators.messages import to_requests
 from logvigil.operators.rates import trailing_sums
@@ -22,7 +23,7 @@ def score_requests_batch(
     spark: SparkSession, source: str, *, detectors: str | None = None
 ) -> DataFrame:
     """Give every usable request both detectors' class, raw score and probability."""
-    saved = SavedDetectors.load(spark, detectors or source, BINARY, MULTICLASS)
+    saved = load_detectors(spark, detectors or source, BINARY, MULTICLASS)
     requests = usable_rows(read_labelled(spark, source))
     return (
         saved.verdicts(requests, binary=BINARY, multiclass=MULTICLASS)
@@ -36,7 +37,7 @@ def detector_recall_by_category(
 ) -> DataFrame:
     """Show which kinds of anomaly the deployed detectors catch and miss in labelled traffic."""
     detectors = detectors or source
-    saved = SavedDetectors.load(spark, detectors, BINARY, MULTICLASS)
+    saved = load_detectors(spark, detectors, BINARY, MULTICLASS)
     predicted_name = class_name(F.col("multiclass.prediction"), load_class_names(spark, detectors))
     binary, multiclass = F.col("binary.prediction") != 0, F.col("multiclass.prediction") != 0
     requests = usable_rows(read_labelled(spark, source)).where(F.isnotnull("category"))
@@ -61,7 +62,7 @@ def incident_detection_delay(
 
     A row continues its category's incident if it follows within that kind of burst's longest gap.
     """
-    saved = SavedDetectors.load(spark, detectors or source, BINARY)
+    saved = load_detectors(spark, detectors or source, BINARY)
     rows = usable_rows(read_labelled(spark, source)).where(F.col("category").isin(*BURSTS))
     tick, is_alert = epoch_micros(F.col("time")), F.col("prediction") != 0
     events = saved.score(rows, BINARY).select(
@@ -96,7 +97,7 @@ def detector_feature_ablation(
     spark: SparkSession, source: str, *, detectors: str | None = None
 ) -> DataFrame:
     """Blank each feature in turn, and count how many of the binary detector's verdicts change."""
-    saved = SavedDetectors.load(spark, detectors or source, BINARY)
+    saved = load_detectors(spark, detectors or source, BINARY)
     blanked = {
         f"without_{name}": WhatIf(BINARY, {name: F.lit(0 if name in NUMBER_FEATURES else None)})
         for name in FEATURES
@@ -123,7 +124,7 @@ def top_alerting_clients(
     spark: SparkSession, source: str, *, detectors: str | None = None, places: int = 10
 ) -> DataFrame:
     """List each day's clients with the most binary alerts, for an operator to look into."""
-    saved = SavedDetectors.load(spark, detectors or source, BINARY)
+    saved = load_detectors(spark, detectors or source, BINARY)
     requests = to_requests(open_topic(spark, source).read()).dropna(subset="ip")
     alert_time = F.when(F.col("prediction") != 0, F.col("event_time"))
     clients = (
@@ -151,7 +152,7 @@ def summarise_alert_context(
     those requests for every alert, which buries a flooding client's story in rows; here it takes
     one row per second at most.
     """
-    saved = SavedDetectors.load(spark, detectors or source, BINARY)
+    saved = load_detectors(spark, detectors or source, BINARY)
     requests = to_requests(open_topic(spark, source).read()).dropna(subset="ip")
     load = {
         "requests": F.count("*"),
