@@ -86,6 +86,12 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(marks))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of 32-bit keys, by one plain sort."""
+    tagged = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+    return (np.sort(tagged) & 0xFFFFFFFF).view(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

@@ -9,16 +9,14 @@ The order comes from prefix-free parsing (see ``prefix_free``), in two passes ov
    neighbours, and all but those of the earliest document are repeats. Bytes decide, not hashes.
 
 There is a phrase for about every twelve bytes, too many to be rows of their own. They travel as
-compressed blocks of fixed-width records. Equal records are folded before the shuffle and while a
-shard is read, so that a passage in a third of all documents weighs on no task.
+records in ``blocks``. Equal records are folded before the shuffle and while a shard is read, so
+that a passage in a third of all documents weighs on no task.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +30,9 @@ from logvigil.llm.arrays import (
     offsets_of,
     runs,
     slices_by_size,
+    stable_order,
 )
+from logvigil.llm.blocks import BLOCK_SCHEMA, Batches, Records, map_shards, pack
 from logvigil.llm.corpus import boxed, ids_and_texts, whole_text
 from logvigil.llm.prefix_free import (
     Parse,
@@ -57,13 +57,11 @@ _SIGHTING = [*_SPAN, ("weight", "f4"), ("key", "u4")]
 _BATCH_BYTES = 2**21
 _PHRASES_PER_FOLD = 2**18
 _PHRASES_PER_SORT = 2**13
-_HELD_BYTES = 2**25
 _SCREENED_BYTES_PER_SHARD = 2**24
 _SORTED_BYTES_PER_SHARD = 2**22
 # Crowded triggers are marked in a table of this fixed size. A false mark changes no result.
 _CROWD_SLOTS = 2**20
 
-Records = Iterator[np.ndarray]
 Fold = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -141,26 +139,24 @@ def _screen(texts: DataFrame, depth: int, crowd: int) -> tuple[DataFrame, np.nda
         goes_on[starts] = True
         return records[settled], records[goes_on]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Batches) -> Batches:
         for data, origins, phrases in _parse_stretches(batches, depth):
             hashes = hash_ranges(data, phrases.start + phrases.lead, trigger_length(depth))
             settled, rest = fold(_sightings(_SIGHTING, origins, phrases, hashes, shards, depth))
-            yield _pack(np.concatenate([rest, _merge_spans(settled, shards, _SIGHTING)]))
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for settled, rest in _fold_shard(batches, _SIGHTING, fold):
-            blocks = _pack(_merge_spans(settled, shards))
-            yield blocks.append_column("slot", pa.nulls(len(blocks), pa.int32()))
-        slots = np.unique(rest["key"][rest["weight"] > crowd] % _CROWD_SLOTS).astype(np.int32)
-        nulls = {field.name: pa.nulls(len(slots), field.type) for field in blocks.schema}
-        yield pa.record_batch({**nulls, "slot": slots})
-
-    sent = texts.withColumns(whole).mapInArrow(send, "shard int, block binary")
-    dealt = sent.repartitionById(shards, "shard")
-    found = store(dealt.mapInArrow(receive, "shard int, block binary, slot int"))
+            yield pack(np.concatenate([rest, _merge_spans(settled, shards, _SIGHTING)]), shards)
+
+    def receive(shard: Records) -> Batches:
+        for settled, rest in _fold_shard(shard, _SIGHTING, fold):
+            spans = pack(_merge_spans(settled, shards), shards)
+            slots = rest["key"][rest["weight"] > crowd] % _CROWD_SLOTS
+            findings = [pa.table(spans), pa.table({"slot": slots.astype(np.int32)})]
+            yield from pa.concat_tables(findings, promote_options="default").to_batches()
+
+    sent = texts.withColumns(whole).mapInArrow(send, BLOCK_SCHEMA)
+    found = store(map_shards(sent, shards, _SIGHTING, receive, f"{BLOCK_SCHEMA}, slot int"))
     crowded = np.zeros(_CROWD_SLOTS, bool)
     crowded[found.select("slot").dropna().distinct().toArrow()["slot"].to_numpy()] = True
-    spans = _spans_by_document(found.select("shard", "block").dropna(), shards)
+    spans = _spans_by_document(found.drop("slot").dropna(), shards)
     return store(spans.drop("variant")), crowded
 
 
@@ -182,7 +178,7 @@ def _sort_suspects(
         is_later = _is_later(records["doc_id"], starts, counts)
         return records[is_later], records[~is_later]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Batches) -> Batches:
         for data, origins, parsed in _parse_stretches(batches, depth):
             for phrases, hashes in _route(data, parsed, crowded.value, depth):
                 records = _sightings(layout, origins, phrases, hashes, shards, depth)
@@ -190,20 +186,20 @@ def _sort_suspects(
                 records["content"][:, 0], records["content"][:, 1] = phrases.lead, phrases.windows
                 records["content"][:, 2:] = contexts
                 settled, rest = fold(records)
-                yield _pack(np.concatenate([rest, _merge_spans(settled, shards, layout)]))
+                yield pack(np.concatenate([rest, _merge_spans(settled, shards, layout)]), shards)
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for settled, rest in _fold_shard(batches, layout, fold):
-            yield _pack(_merge_spans(settled, shards))
+    def receive(shard: Records) -> Batches:
+        for settled, rest in _fold_shard(shard, layout, fold):
+            yield pack(_merge_spans(settled, shards), shards)
         counts = runs(changes(rest["key"]))[1]
         edges, found = offsets_of(counts), [np.zeros(0, _SPAN)]
         for keys in slices_by_size(counts, _PHRASES_PER_SORT):
             found.append(_repeated_windows(rest[edges[keys.start] : edges[keys.stop]], depth))
-        yield _pack(_merge_spans(np.concatenate(found), shards))
+        yield pack(_merge_spans(np.concatenate(found), shards), shards)
 
     stretches = lookup(texts, suspects, ["doc_id"], size=measure(suspects))
-    dealt = stretches.mapInArrow(send, "shard int, block binary").repartitionById(shards, "shard")
-    return _spans_by_document(dealt.mapInArrow(receive, "shard int, block binary"), shards)
+    sent = stretches.mapInArrow(send, BLOCK_SCHEMA)
+    return _spans_by_document(map_shards(sent, shards, layout, receive, BLOCK_SCHEMA), shards)
 
 
 def _route(
@@ -241,7 +237,7 @@ def _is_later(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nda
 
 
 def _parse_stretches(
-    batches: Iterator[pa.RecordBatch], depth: int
+    batches: Batches, depth: int
 ) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray], Parse]]:
     """Parse each ``text`` from its ``starts`` to its ``ends``, a bounded amount at a time.
 
@@ -286,7 +282,7 @@ def _group_equal(records: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     A text with a short period has a trigger at almost every byte. Equal sightings that follow each
     other within a window's length are therefore joined into one long one.
     """
-    records = records.take(_stable_order(records["key"]))
+    records = records.take(stable_order(records["key"]))
     is_new = changes(records["key"], records["shard"])
     if "content" in records.dtype.names:
         is_new[1:] |= (records["content"][1:] != records["content"][:-1]).any(axis=1)
@@ -299,18 +295,10 @@ def _group_equal(records: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return records, *runs(is_new[firsts])
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of 32-bit keys, by one plain sort."""
-    tagged = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
-    return (np.sort(tagged) & 0xFFFFFFFF).view(np.int64)
-
-
-def _fold_shard(
-    batches: Iterator[pa.RecordBatch], layout: list, fold: Fold
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _fold_shard(shard: Records, layout: list, fold: Fold) -> Iterator[tuple[np.ndarray, ...]]:
     """Read a shard, folding whenever enough has come. Yields the newly settled and all the rest."""
     rest = np.zeros(0, layout)
-    for records in _unpack(batches, layout):
+    for records in shard:
         is_settled = records["weight"] == 0
         settled, rest = fold(np.concatenate([rest, records[~is_settled]]))
         yield np.concatenate([settled, records[is_settled]]), rest
@@ -334,9 +322,9 @@ def _merge_spans(records: np.ndarray, shards: int, layout: list = _SPAN) -> np.n
 def _spans_by_document(blocks: DataFrame, shards: int) -> DataFrame:
     """Blocks of spans as one row per text, with the ``starts`` and ``ends`` of maximal spans."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(shard: Records) -> Batches:
         spans = np.zeros(0, _SPAN)
-        for records in _unpack(batches, _SPAN):
+        for records in shard:
             spans = _merge_spans(np.concatenate([spans, records]), shards)
         firsts, counts = runs(changes(spans["doc_id"], spans["variant"]))
         edges = {"starts": spans["start"].copy(), "ends": spans["start"] + spans["size"]}
@@ -344,31 +332,9 @@ def _spans_by_document(blocks: DataFrame, shards: int) -> DataFrame:
         yield pa.record_batch({n: spans[n][firsts] for n in ("doc_id", "variant")} | lists)
 
     schema = "doc_id long, variant int, starts array<int>, ends array<int>"
-    return blocks.repartitionById(shards, "shard").mapInArrow(gather, schema)
+    return map_shards(blocks, shards, _SPAN, gather, schema)
 
 
 def _shard_count(rows: DataFrame, size: Column, bytes_per_shard: int) -> int:
     total = rows.agg(F.sum(size)).first()[0] or 0
     return max(shuffle_partitions(rows.sparkSession), total // bytes_per_shard)
-
-
-def _pack(records: np.ndarray) -> pa.RecordBatch:
-    """One compressed ``block`` for each ``shard`` that some records are bound for."""
-    records = records.take(_stable_order(records["shard"]))
-    firsts, counts = runs(changes(records["shard"]))
-    raw, compress = records.view(np.uint8), zstandard.ZstdCompressor(level=1).compress
-    edges = (offsets_of(counts) * records.itemsize).tolist()
-    blocks = pa.array([compress(raw[start:end]) for start, end in pairwise(edges)], pa.binary())
-    return pa.record_batch({"shard": records["shard"][firsts], "block": blocks})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], layout: list) -> Records:
-    """The records in some blocks, in at least one array, and in arrays of bounded size."""
-    held, decompress = bytearray(), zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        for block in batch["block"]:
-            held += decompress(block.as_py())
-            if len(held) > _HELD_BYTES:
-                yield np.frombuffer(held, layout)
-                held = bytearray()
-    yield np.frombuffer(held, layout)

@@ -4,7 +4,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from logvigil.llm import repeats
+from logvigil.llm import blocks, repeats
 from logvigil.llm.arrays import as_bytes
 from logvigil.llm.prefix_free import context_length, excerpts, order_suffixes, parse
 from logvigil.llm.queries import repeated_passages
@@ -78,9 +78,12 @@ def test_spans_equal_brute_force(spark, depth, crowd):
 
 def test_cutting_the_work_finer_changes_nothing(spark, setting, monkeypatch):
     setting(BROADCAST_LIMIT_SETTING, "0")
-    limits = dict(_BATCH_BYTES=130, _PHRASES_PER_FOLD=40, _PHRASES_PER_SORT=9, _HELD_BYTES=900)
+    limits = dict(_BATCH_BYTES=130, _PHRASES_PER_FOLD=40, _PHRASES_PER_SORT=9)
+    limits |= dict(_SCREENED_BYTES_PER_SHARD=2_000, _SORTED_BYTES_PER_SHARD=1_500)
     for name, value in limits.items():
         monkeypatch.setattr(repeats, name, value)
+    monkeypatch.setattr(blocks, "_HELD_BYTES", 900)
+    monkeypatch.setattr(blocks, "_FAN_OUT", 2)
     rows = list(enumerate(patchwork(4, 120)))[::-1]
     assert marked(documents(spark, rows), 50, 30) == unordered(brute_force(rows, 50))
 
