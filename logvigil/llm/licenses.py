@@ -127,7 +127,7 @@ def find_notices(
     keyed = ids_and_texts(docs).select("*", row_key())
     spans = _merge_diagonals(_vote(keyed, templates), templates)
     # A document has at most one span per word and template, so these lists are bounded by its size.
-    by_row = spans.groupBy("row_key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    by_row = spans.groupBy("row_key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     scanned = lookup(keyed, by_row, ["row_key"], "left").select(
         "doc_id",
         let(words_of(F.col("text")), lambda words: _verify(words, templates)).alias("scan"),
@@ -219,7 +219,7 @@ def _verify(words: Column, templates: Sequence[Template]) -> Column:
 
         return F.filter(found, is_closest)
 
-    spans = F.transform(F.coalesce(F.array_distinct("spans"), F.array()), measured)
+    spans = F.transform(F.coalesce("spans", F.array()), measured)
     verified = F.filter(spans, lambda span: span.edits <= catalogue[span.template].edits)
     notices = F.transform(let(verified, without_echoes), described)
     return F.struct(F.size(words).cast("long").alias("n_words"), notices.alias("notices"))
