@@ -13,6 +13,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 
 # What a written line says about the parts that a record does not keep.
 LOG_OFFSET = "+0330"
+LOG_OFFSET_SECONDS = 12_600
 LOG_PROTOCOL = "HTTP/1.1"
 
 

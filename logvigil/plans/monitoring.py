@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvigil.functions.log_lines import bare_path
-from logvigil.functions.times import utc_date
+from logvigil.functions.log_lines import LOG_OFFSET_SECONDS, bare_path
+from logvigil.functions.times import DAY, SECOND, epoch_units, utc_date
 from logvigil.models.deployed import load_detectors
 from logvigil.models.saved_forest import BINARY, MULTICLASS, WhatIf
 from logvigil.operators.joins import join_side, lookup, measure
@@ -13,7 +13,7 @@ from logvigil.operators.metrics import verdict_changes
 from logvigil.operators.ordering import running_totals
 from logvigil.operators.reshape import for_every_field, stack_fields
 from logvigil.schemas import PROFILE_FIELDS, TEXT_FIELDS
-from logvigil.sources.labelled import read_labelled
+from logvigil.sources.labelled import read_labelled, with_known_time
 from logvigil.sources.scratch import checkpoint
 from logvigil.sources.tables import read_side_table
 from logvigil.sources.topics import open_topic
@@ -118,3 +118,24 @@ def feature_drift(spark: SparkSession, source: str, *, training: str | None = No
         )
     )
     return for_every_field(drift, PROFILE_FIELDS, ["training_terms", "live_terms", "shared_terms"])
+
+
+def label_delivery_audit(
+    spark: SparkSession, source: str, *, utc_offset: int = LOG_OFFSET_SECONDS
+) -> DataFrame:
+    """Measure, for each day's requests, how many got their labels and how late.
+
+    That bounds how fresh a retrained detector can be. Request times are wall-clock times,
+    ``utc_offset`` seconds ahead of the deliveries' clock. Rows without a time are left out.
+    """
+    rows = with_known_time(read_labelled(spark, source).where(F.isnotnull("time")), source)
+    delay = F.unix_seconds("known_at") - epoch_units(F.col("time"), SECOND) + utc_offset
+    return rows.groupBy(F.col("time").cast("date").alias("request_date")).agg(
+        F.count("*").alias("requests"),
+        F.count(delay).alias("known"),
+        F.count_if(delay <= DAY // SECOND).alias("known_within_a_day"),
+        F.count_if(delay.isNull() & (F.col("anomalous") == 1)).alias("unknown_anomalies"),
+        F.count_if(F.col("deliveries") > 1).alias("redelivered"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

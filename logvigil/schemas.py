@@ -44,6 +44,7 @@ TABLE_SCHEMAS = {
         "row_id bigint, ip string, time timestamp_ntz, method string, path string, status int, "
         "size bigint, referrer string, user_agent string, anomalous int, category string"
     ),
+    "label_arrivals": "row_id bigint, labelled_at timestamp_ltz",
     "labelled_csv_lines": "line_id bigint, csv_file string, line_no bigint, value string",
     "past_binary_scores": (
         "request_id bigint, model string, label double, prediction double, raw_score double"

@@ -16,7 +16,7 @@ from logvigil.operators.csv_validation import (
 from logvigil.schemas import TABLE_SCHEMAS, TRAINING_FIELDS
 from logvigil.session import widened
 from logvigil.sources.scratch import output_folder, store
-from logvigil.sources.tables import find_table, read_table, require_plain_files
+from logvigil.sources.tables import find_table, read_side_table, read_table, require_plain_files
 from logvigil.sources.text_files import number_lines, scan_lines
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,13 @@ def read_labelled(spark: SparkSession, source: str) -> DataFrame:
     return good_rows(checked)
 
 
+def with_known_time(labelled: DataFrame, folder: str) -> DataFrame:
+    """Add a row's label ``deliveries`` and ``known_at``, the earliest; null if there were none."""
+    arrivals = read_side_table(labelled.sparkSession, folder, "label_arrivals").groupBy("row_id")
+    known = arrivals.agg(F.min("labelled_at").alias("known_at"), F.count("*").alias("deliveries"))
+    return labelled.join(known, "row_id", "left")
+
+
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back exactly what ``write_labelled_csv`` wrote, line breaks within fields included.
 

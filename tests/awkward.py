@@ -156,6 +156,10 @@ def write_awkward_tables(folder):
         "class_names": list(STANDARD_CLASSES.items())[:6],
         "saved_vocabulary": [("ip", "busy", 0), ("path", "/a", 0), ("path", "/A", 1)],
         "saved_forest_nodes": _forest_nodes(),
+        "label_arrivals": [
+            (dice.randint(-5, 300), dice.choice([None, at(dice.uniform(0, 200_000))]))
+            for _ in range(400)
+        ],
     }
     for name, rows in tables.items():
         write_table(folder, name, rows[1::2])
