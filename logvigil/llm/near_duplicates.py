@@ -1,14 +1,17 @@
 """Groups near-duplicate documents: ProbMinHash, banding, exact verification, components.
 
 Copies are folded into one node first. Nodes that agree on a whole band of their signatures share a
-bucket, and no bucket is ever expanded into all of its pairs. First each member is tried against
-the bucket's least node, which settles a crowd of near copies at linear cost. Then the members that
-are still outside their bucket's largest class are tried against all members of other classes. That
-happens in tiles of bounded size, where signatures are compared and only likely pairs come out.
+bucket, and buckets with the same least node, their leader, form a group. First each member is tried
+against its leader, which settles a crowd of near copies at linear cost. Then the members that are
+still outside their group's largest class are tried against all members of other classes.
+
+Pairs never become rows. A group is cut into tiles of bounded size, in which signatures tell whose
+texts are needed. With those texts the tile verifies its likely pairs, and puts out only the links
+that join classes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +21,14 @@ from pyspark.sql import functions as F
 
 from logvigil.llm.arrays import as_bytes, changes, expand, offsets_of, runs, slices_by_size
 from logvigil.llm.corpus import boxed, ids_and_texts, whole_text
-from logvigil.llm.probminhash import similarity, sketch
+from logvigil.llm.probminhash import similarities, sketch, weighted_shingles
 from logvigil.operators.components import connected_components
-from logvigil.operators.joins import lookup, salted_join
+from logvigil.operators.joins import lookup
 from logvigil.sources.scratch import store
 
+_TILE = ("leader", "row", "column")
+_TILE_SIDE_BYTES = 2**20
 _PAIRS_PER_STEP = 2**15
-_ALLOWANCE_GROWTH = 16
 # A pair is verified unless its estimate lies so many standard deviations below the threshold.
 _MARGIN = 5
 
@@ -64,11 +68,13 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     """
     texts = ids_and_texts(docs)
     signed = sketch(F.col("text"), rule.shingle_words, rule.registers).alias("sketch")
-    sketches = store(texts.select("doc_id", signed).select("doc_id", "sketch.*"))
+    size = F.octet_length("text").alias("bytes")
+    sketches = store(texts.select("doc_id", size, signed).select("doc_id", "bytes", "sketch.*"))
     nodes = store(
         sketches.where(F.col("doc_id").isNotNull())
         .groupBy("digest", "signature")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id"), F.max("bytes"), F.count("*"))
+        .toDF("digest", "signature", "node", "bytes", "copies")
     )
     grouped = (
         nodes.join(_link(nodes, texts, rule), "node", "left")
@@ -104,35 +110,24 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def _link(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Each ``node`` that is not the least of its class, with that one as ``parent``."""
-    members = store(_bucket_members(nodes, rule))
+    members = store(_group_members(nodes, rule))
     node_texts = texts.withColumnRenamed("doc_id", "node")
-    node_texts = store(lookup(node_texts, members.select("node").distinct(), ["node"]))
-
-    leading = members.withColumns({"class": F.col("node"), "probers": F.lit(1)})
-    leading = leading.withColumn("probes", F.col("node") == F.col("leader"))
-    tried = store(_pairs(_propose(leading, rule, math.inf)))
-    parents = connected_components(_verify(tried, node_texts, rule))
-
-    # An outsider that belongs to a crowd resembles all of it, but one link is enough. So it first
-    # names only its best partners, and more of them if it is still outside afterwards.
-    allowance = 2
-    while True:
-        proposals = store(_propose(_outsiders(members, parents), rule, allowance))
-        fresh = store(_pairs(proposals).join(tried, ["node", "parent"], "left_anti"))
-        if not fresh.isEmpty():
-            tried = tried.union(fresh)
-            parents = connected_components(parents.union(_verify(fresh, node_texts, rule)))
-        unfinished = proposals.where("has_more").select("bucket")
-        if unfinished.isEmpty():
-            return parents
-        members = lookup(members, unfinished.distinct(), ["bucket"])
-        allowance *= _ALLOWANCE_GROWTH
-
-
-def _bucket_members(nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes of each ``bucket`` of several, with its ``size`` and its least node as ``leader``.
-
-    Near copies meet in many bands, so of buckets with the same members only one is kept.
+    node_texts = store(lookup(node_texts, members.select("node").distinct(), ["node"]).distinct())
+
+    def links(seated: DataFrame) -> DataFrame:
+        likely = _map_tiles(seated, _likely_members, rule, seated.schema)
+        with_texts = likely.join(node_texts.hint("merge"), "node")
+        return _map_tiles(with_texts, _verified_links, rule, "node long, parent long")
+
+    parents = connected_components(links(_seat(_with_leaders_probing(members), rule)))
+    further = links(_seat(_with_outsiders_probing(members, parents), rule))
+    return connected_components(parents.union(further))
+
+
+def _group_members(nodes: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each node that shares a bucket, once for each ``leader`` that it has.
+
+    Near copies meet in many bands, but mostly under the same few leaders.
     """
     width = rule.band_registers
     keys = (
@@ -140,118 +135,115 @@ def _bucket_members(nodes: DataFrame, rule: Resemblance) -> DataFrame:
         for band in range(rule.bands)
     )
     banded = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    shared = (
-        banded.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("node").alias("leader"),
-            F.bit_xor(F.xxhash64("node")).alias("membership"),
-        )
-        .where(F.col("size") > 1)
-        .groupBy("size", "leader", "membership")
-        .agg(F.min("bucket").alias("bucket"))
-        .drop("membership")
-    )
-    return lookup(banded, shared, ["bucket"]).join(nodes.select("node", "signature"), "node")
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    shared = lookup(banded, buckets.where(F.col("n") > 1).drop("n"), ["bucket"])
+    members = shared.select("leader", "node").distinct()
+    return members.join(nodes.select("node", "signature", "bytes"), "node")
 
 
-def _outsiders(members: DataFrame, parents: DataFrame) -> DataFrame:
-    """The members of buckets of several classes; each ``probes`` if it is not of the largest."""
-    classed = members.join(parents, "node", "left").withColumn("class", F.coalesce("parent", "node"))
+def _with_leaders_probing(members: DataFrame) -> DataFrame:
+    extent = [F.count("*").alias("size"), F.max("bytes").alias("longest")]
+    groups = members.groupBy("leader").agg(*extent)
+    is_leader = F.col("node") == F.col("leader")
+    roles = {"class": F.col("node"), "probes": is_leader, "probers": F.lit(1)}
+    return lookup(members, groups, ["leader"]).withColumns(roles)
+
+
+def _with_outsiders_probing(members: DataFrame, parents: DataFrame) -> DataFrame:
+    """The members of groups of several classes; each ``probes`` if it is not of the largest."""
+    classed = members.join(parents, "node", "left")
+    classed = classed.withColumn("class", F.coalesce("parent", "node"))
     mixed = (
-        classed.groupBy("bucket", "class")
-        .count()
-        .groupBy("bucket")
+        classed.groupBy("leader", "class")
+        .agg(F.count("*").alias("count"), F.max("bytes").alias("longest"))
+        .groupBy("leader")
         .agg(
+            F.sum("count").alias("size"),
+            F.max("longest").alias("longest"),
             F.max(F.struct("count", "class"))["class"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("probers"),
         )
         .where(F.col("probers") > 0)
     )
-    marked = lookup(classed, mixed, ["bucket"], keys=members)
+    marked = lookup(classed, mixed, ["leader"], keys=members)
     return marked.withColumn("probes", F.col("class") != F.col("largest"))
 
 
-def _propose(members: DataFrame, rule: Resemblance, allowance: float) -> DataFrame:
-    """Likely partners of the probing members: at most ``allowance`` of them from each tile."""
-
-    def block_count(size: str) -> Column:
-        return F.ceil(F.col(size) / rule.tile_nodes)
+def _seat(members: DataFrame, rule: Resemblance) -> DataFrame:
+    """Deal members to tiles, so that each that probes meets each other one of its group once."""
+    side = F.least(F.ceil(_TILE_SIDE_BYTES / (F.col("longest") + 1)), F.lit(rule.tile_nodes))
+    rows, columns = F.ceil(F.col("size") / side), F.ceil(F.col("probers") / side)
+    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
 
-    def own_block(size: str) -> Column:
-        return F.pmod(F.xxhash64("node"), block_count(size))
+    def seat(row: Column, column: Column, asks: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
 
-    def seats(size: str, seat) -> Column:
-        return F.transform(F.sequence(F.lit(0), block_count(size) - 1), seat)
+    answering = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: seat(own_row, at, False))
+    asking = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: seat(at, own_column, True))
+    seats = F.when(F.col("probes"), F.concat(answering, asking)).otherwise(answering)
+    return members.select("leader", F.inline(seats), "node", "class", "probes", "signature")
 
-    def seat(row: Column, column: Column, is_prober: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(is_prober).alias("prober"))
 
-    as_target = seats("probers", lambda column: seat(own_block("size"), column, False))
-    as_prober = seats("size", lambda row: seat(row, own_block("probers"), True))
-    all_seats = F.when(F.col("probes"), F.concat(as_target, as_prober)).otherwise(as_target)
-    member = F.struct("node", "class", "signature", "probes").alias("member")
-    tiles = (
-        members.select("bucket", member, F.inline(all_seats))
-        .groupBy("bucket", "row", "column")
-        .agg(
-            F.collect_list(F.when(F.col("prober"), F.col("member"))).alias("probers"),
-            F.collect_list(F.when(~F.col("prober"), F.col("member"))).alias("targets"),
-        )
-    )
+def _map_tiles(seated: DataFrame, work: Callable, rule: Resemblance, schema) -> DataFrame:
+    """Apply ``work`` to batches of whole tiles, each a list of its members."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _compare_tiles(batch, rule, allowance)
-
-    return tiles.mapInArrow(compare, "bucket long, prober long, target long, has_more boolean")
-
-
-def _compare_tiles(
-    tiles: pa.RecordBatch, rule: Resemblance, allowance: float
-) -> Iterator[pa.RecordBatch]:
-    def unpack(side: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        flat = side.flatten()
-        fields = {name: np.asarray(flat.field(name)) for name in ("node", "class", "probes")}
-        fields["signature"] = as_bytes(flat.field("signature")).data.reshape(-1, rule.registers)
-        return side.value_lengths().to_numpy(), fields
-
-    prober_counts, probers = unpack(tiles["probers"])
-    target_counts, targets = unpack(tiles["targets"])
-    tile_of, first_target = expand(prober_counts)[0], offsets_of(target_counts)
-    for step in slices_by_size(target_counts[tile_of], _PAIRS_PER_STEP):
-        left, right = expand(target_counts[tile_of[step]])
-        left += step.start
-        right += first_target[tile_of[left]]
-        mirrored = targets["probes"][right] & (targets["node"][right] > probers["node"][left])
-        is_open = (probers["class"][left] != targets["class"][right]) & ~mirrored
-        left, right = left[is_open], right[is_open]
-        agreement = (probers["signature"][left] == targets["signature"][right]).sum(axis=1)
-        likely = np.flatnonzero(agreement >= rule.least_agreement)
-        best_first = likely[np.lexsort((-agreement[likely], left[likely]))]
-        left, right = left[best_first], right[best_first]
-        partner_counts = runs(changes(left))[1]
-        owners, ranks = expand(partner_counts)
-        named = ranks < allowance
-        yield pa.record_batch(
-            {
-                "bucket": tiles["bucket"].to_numpy()[tile_of[left[named]]],
-                "prober": probers["node"][left[named]],
-                "target": targets["node"][right[named]],
-                "has_more": partner_counts[owners[named]] > allowance,
-            }
-        )
-
+            yield from work(batch["members"], rule)
 
-def _pairs(proposals: DataFrame) -> DataFrame:
-    ends = ("prober", "target")
-    ordered = proposals.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    return ordered.distinct()
+    tiles = seated.groupBy(*_TILE).agg(F.collect_list(F.struct(*seated.columns)).alias("members"))
+    return tiles.select("members").mapInArrow(apply, schema)
 
 
-def _verify(pairs: DataFrame, node_texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs whose exact similarity reaches the threshold."""
-    parent_texts = node_texts.select(F.col("node").alias("parent"), F.col("text").alias("other"))
-    both = salted_join(pairs.join(node_texts, "node"), parent_texts, ["parent"], "inner", pairs)
-    exact = similarity(F.col("text"), F.col("other"), rule.shingle_words)
-    return both.where(exact >= rule.threshold).select("node", "parent")
+def _likely_pairs(tiles: pa.ListArray, rule: Resemblance) -> Iterator[tuple[np.ndarray, ...]]:
+    """Asking and answering members of different classes whose signatures agree well, best first."""
+    members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
+    node, classes, probes, asks = (
+        np.asarray(members.field(name)) for name in ("node", "class", "probes", "asks")
+    )
+    signatures = as_bytes(members.field("signature")).data.reshape(-1, rule.registers)
+    askers, firsts = np.flatnonzero(asks), offsets_of(sizes)
+    tile_of = expand(sizes)[0]
+    for step in slices_by_size(sizes[tile_of[askers]], _PAIRS_PER_STEP):
+        asker, place = expand(sizes[tile_of[askers[step]]])
+        left = askers[step][asker]
+        right = firsts[tile_of[left]] + place
+        is_mirrored = probes[right] & (node[right] > node[left])
+        is_open = ~asks[right] & ~is_mirrored & (classes[left] != classes[right])
+        left, right = left[is_open], right[is_open]
+        agreement = (signatures[left] == signatures[right]).sum(axis=1)
+        likely = np.flatnonzero(agreement >= rule.least_agreement)
+        best_first = likely[np.lexsort((-agreement[likely], left[likely]))]
+        yield left[best_first], right[best_first]
+
+
+def _likely_members(tiles: pa.ListArray, rule: Resemblance) -> Iterator[pa.RecordBatch]:
+    members = pa.RecordBatch.from_struct_array(tiles.flatten())
+    is_needed = np.zeros(len(members), bool)
+    for left, right in _likely_pairs(tiles, rule):
+        is_needed[left] = is_needed[right] = True
+    yield members.filter(is_needed)
+
+
+def _verified_links(tiles: pa.ListArray, rule: Resemblance) -> Iterator[pa.RecordBatch]:
+    edges = offsets_of(tiles.value_lengths().to_numpy())
+    sizes = np.diff(as_bytes(tiles.flatten().field("text")).offsets[edges] + 64 * edges)
+    for some in slices_by_size(sizes, _TILE_SIDE_BYTES):
+        links = np.array(list(_join_classes(tiles[some], rule)), np.int64).reshape(-1, 2)
+        yield pa.record_batch({"node": links.max(axis=1), "parent": links.min(axis=1)})
+
+
+def _join_classes(tiles: pa.ListArray, rule: Resemblance) -> Iterator[tuple[int, int]]:
+    """Pairs of classes that an exact link joins. Members already joined are not compared again."""
+    members = tiles.flatten()
+    classes = np.array(members.field("class"))
+    shingles = weighted_shingles(members.field("text"), rule.shingle_words)
+    for left, right in _likely_pairs(tiles, rule):
+        for start, count in zip(*runs(changes(left))):
+            asker, waiting, step = left[start], right[start : start + count], 4
+            while len(waiting := waiting[classes[waiting] != classes[asker]]):
+                tried, waiting, step = waiting[:step], waiting[step:], 8 * step
+                linked = tried[similarities(shingles, asker, tried) >= rule.threshold]
+                least, *others = np.unique(classes[[asker, *linked]])
+                yield from ((least, other) for other in others)
+                classes[np.isin(classes, others)] = least

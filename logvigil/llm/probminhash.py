@@ -20,6 +20,7 @@ from logvigil.llm.arrays import (
     as_binary,
     as_bytes,
     count_grams,
+    expand,
     mix,
     split_words,
     text_batches,
@@ -34,7 +35,7 @@ class Shingles(NamedTuple):
     owners: np.ndarray
     hashes: np.ndarray
     weights: np.ndarray
-    by_text: list[slice]
+    offsets: np.ndarray
 
 
 def sketch(text: Column, shingle_words: int, registers: int) -> Column:
@@ -48,8 +49,8 @@ def sketch(text: Column, shingle_words: int, registers: int) -> Column:
             signatures[rows] = signatures_of(shingles, registers)
             content = np.column_stack([shingles.hashes, shingles.weights.view(np.uint64)])
             digests += (
-                hashlib.blake2b(content[own].tobytes(), digest_size=16).digest()
-                for own in shingles.by_text
+                hashlib.blake2b(content[start:end].tobytes(), digest_size=16).digest()
+                for start, end in pairwise(shingles.offsets)
             )
         packed = as_binary(signatures.ravel(), np.arange(len(texts) + 1) * registers)
         fields = [pa.array(digests, pa.binary()), packed.cast(pa.binary())]
@@ -58,27 +59,10 @@ def sketch(text: Column, shingle_words: int, registers: int) -> Column:
     return probminhash(text)
 
 
-def similarity(left: Column, right: Column, shingle_words: int) -> Column:
-    """The exact probability Jaccard similarity of two texts."""
-
-    @F.arrow_udf("double")
-    def probability_jaccard(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        values = []
-        for rows in text_batches(_BATCH_BYTES, lefts, rights):
-            x, y = (weighted_shingles(side[rows], shingle_words) for side in (lefts, rights))
-            values += (
-                _probability_jaccard(x.hashes[a], x.weights[a], y.hashes[b], y.weights[b])
-                for a, b in zip(x.by_text, y.by_text)
-            )
-        return pa.array(values, pa.float64())
-
-    return probability_jaccard(left, right)
-
-
 def weighted_shingles(texts: pa.Array, shingle_words: int) -> Shingles:
     owners, hashes, frequencies = count_grams(split_words(as_bytes(texts)), shingle_words)
-    edges = owners.searchsorted(np.arange(len(texts) + 1)).tolist()
-    return Shingles(owners, hashes, 1 + np.log(frequencies), [slice(*e) for e in pairwise(edges)])
+    offsets = owners.searchsorted(np.arange(len(texts) + 1))
+    return Shingles(owners, hashes, 1 + np.log(frequencies), offsets)
 
 
 def signatures_of(shingles: Shingles, registers: int) -> np.ndarray:
@@ -88,7 +72,7 @@ def signatures_of(shingles: Shingles, registers: int) -> np.ndarray:
     random register. A shingle stops as soon as its clock has passed the latest of its text's
     registers, as it can win no more. In a long text most stop at their first arrival.
     """
-    rows = len(shingles.by_text)
+    rows = len(shingles.offsets) - 1
     earliest = np.full(rows * registers, np.inf)
     winners = np.zeros(rows * registers, np.uint8)
     owners, states, weights = shingles.owners, mix(shingles.hashes), shingles.weights
@@ -110,17 +94,26 @@ def signatures_of(shingles: Shingles, registers: int) -> np.ndarray:
     return winners.reshape(rows, registers)
 
 
-def _probability_jaccard(
-    left: np.ndarray, left_weights: np.ndarray, right: np.ndarray, right_weights: np.ndarray
-) -> float:
-    """The sum, over shared ``i``, of ``1 / sum(max(x[j] / x[i], y[j] / y[i]) for all j)``.
+def similarities(shingles: Shingles, text: int, others: np.ndarray) -> np.ndarray:
+    """The exact similarity of one text, with weights ``x``, to several others, with weights ``y``.
 
-    In the order of ``x / y``, the second term is the larger before ``i`` and the first from there
-    on, so running totals give all inner sums.
+    It is the sum, over shared ``i``, of ``1 / sum(max(x[j] / x[i], y[j] / y[i]) for all j)``. In
+    the order of ``y / x``, the first term is the larger up to ``i`` and the second after it, so
+    running totals give all inner sums.
     """
-    _, in_left, in_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-    order = np.argsort(left_weights[in_left] / right_weights[in_right])
-    x, y = left_weights[in_left[order]], right_weights[in_right[order]]
-    x_onwards = left_weights.sum() - (np.cumsum(x) - x)
-    y_before = right_weights.sum() - y.sum() + (np.cumsum(y) - y)
-    return round(float((1 / (x_onwards / x + y_before / y)).sum()), 12)
+    own = slice(*shingles.offsets[text : text + 2])
+    hashes, x = shingles.hashes[own], shingles.weights[own]
+    if not len(hashes):
+        return np.zeros(len(others))
+    row, place = expand(shingles.offsets[others + 1] - shingles.offsets[others])
+    theirs = shingles.offsets[others][row] + place
+    column = hashes.searchsorted(shingles.hashes[theirs]) % len(hashes)
+    shared = hashes[column] == shingles.hashes[theirs]
+    y = np.zeros((len(others), len(hashes)))
+    y[row[shared], column[shared]] = shingles.weights[theirs[shared]]
+
+    order = np.argsort(y / x, axis=1)
+    x, y = x[order], np.take_along_axis(y, order, axis=1)
+    y_after = np.bincount(row, shingles.weights[theirs], len(others))[:, None] - y.cumsum(axis=1)
+    terms = np.divide(x * y, x.cumsum(axis=1) * y + y_after * x, np.zeros_like(y), where=y > 0)
+    return terms.sum(axis=1).round(12)

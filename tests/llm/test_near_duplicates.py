@@ -5,11 +5,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from logvigil.llm import near_duplicates
 from logvigil.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
-from logvigil.llm.probminhash import signatures_of, similarity, weighted_shingles
+from logvigil.llm.probminhash import signatures_of, similarities, weighted_shingles
 from logvigil.llm.queries import duplicate_classes
 from logvigil.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import documents, edited, prose, unordered, with_clashing_columns
@@ -22,8 +21,8 @@ def weights(text):
 
 
 def probability_jaccard(left, right):
-    if left.keys().isdisjoint(right):
-        return 0
+    if left.keys().isdisjoint(right) or {*left.values(), *right.values()} == {1}:
+        return len(left.keys() & right.keys()) / len(left | right)
     x, y = np.array([(left.get(key, 0), right.get(key, 0)) for key in left | right]).T
     shared = Counter((a, b) for a, b in zip(x, y) if a and b)
     return sum(count / np.maximum(x / a, y / b).sum() for (a, b), count in shared.items())
@@ -39,7 +38,7 @@ def brute_force(rows):
     return classes
 
 
-def test_signatures_estimate_the_exact_similarity(spark):
+def test_signatures_estimate_the_exact_similarity():
     line, body = prose(1, 12), prose(2, 60)
     pairs = [
         (body, edited(body, 1, 2)),
@@ -49,8 +48,8 @@ def test_signatures_estimate_the_exact_similarity(spark):
         (body, line),
     ]
     expected = [probability_jaccard(weights(a), weights(b)) for a, b in pairs]
-    exact = spark.createDataFrame(pairs).select(similarity(F.col("_1"), F.col("_2"), 5)).collect()
-    assert [value for (value,) in exact] == pytest.approx(expected)
+    exact = [similarities(weighted_shingles(pa.array(p), 5), 0, np.arange(2)) for p in pairs]
+    assert np.array(exact) == pytest.approx(np.array([(1, value) for value in expected]))
     left, right = (signatures_of(weighted_shingles(pa.array(t), 5), 8_192) for t in zip(*pairs))
     assert (left == right).mean(axis=1) == pytest.approx(expected, abs=0.025)
 
@@ -77,17 +76,19 @@ def test_links_are_found_behind_unrelated_bucket_leaders(spark, setting):
     assert dict(found.collect()) == expected
 
 
-def test_a_crowd_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    verified, verify = [], near_duplicates._verify
+@pytest.mark.parametrize("edits, least_classes", [(1, 1), (4, 100)])
+def test_a_crowd_never_turns_into_pairs(spark, monkeypatch, edits, least_classes):
+    seats, map_tiles = [], near_duplicates._map_tiles
 
-    def counted(pairs, *rest):
-        verified.append(pairs.count())
-        return verify(pairs, *rest)
+    def counted(seated, *rest):
+        seats.append(seated.count())
+        return map_tiles(seated, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_verify", counted)
-    rows = [(n, edited(prose(0, 200), n, 1)) for n in range(1_500)]
-    assert {row.class_id for row in near_duplicate_classes(documents(spark, rows)).collect()} == {0}
-    assert sum(verified) < 15 * len(rows)
+    monkeypatch.setattr(near_duplicates, "_map_tiles", counted)
+    rows = [(n, edited(prose(0, 200), n, edits)) for n in range(400)]
+    found = dict(near_duplicate_classes(documents(spark, rows)).collect())
+    assert found == brute_force(rows) and len(set(found.values())) >= least_classes
+    assert max(seats) < 40 * len(rows)
 
 
 def test_odd_rows(spark):
