@@ -4,6 +4,7 @@ import pytest
 
 from logvigil.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.helpers import lose_executors
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +63,24 @@ def setting(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Loses the executors whenever a job has kept an intermediate result, and lists those steps."""
+    steps = []
+
+    def lose_after(owner, name):
+        step = getattr(owner, name)
+
+        def step_then_loss(*arguments, **options):
+            result = step(*arguments, **options)
+            lose_executors(spark)
+            steps.append(name)
+            return result
+
+        monkeypatch.setattr(owner, name, step_then_loss)
+
+    lose_after(type(spark.range(0)), "checkpoint")
+    lose_after(type(spark.range(0).write), "parquet")
+    return steps

@@ -4,40 +4,11 @@ import pytest
 
 from logvigil.catalog import jobs
 from logvigil.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.helpers import assert_matches_definition
+from tests.helpers import assert_matches_definition, lose_executors
 
 JOBS = jobs()
 
 
-def lose_executors(spark):
-    """Forget every shuffle file and cached block, as when all executors are replaced."""
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Loses the executors whenever a job has kept an intermediate result, and lists those steps."""
-    steps = []
-
-    def lose_after(owner, name):
-        step = getattr(owner, name)
-
-        def step_then_loss(*arguments, **options):
-            result = step(*arguments, **options)
-            lose_executors(spark)
-            steps.append(name)
-            return result
-
-        monkeypatch.setattr(owner, name, step_then_loss)
-
-    lose_after(type(spark.range(0)), "checkpoint")
-    lose_after(type(spark.range(0).write), "parquet")
-    return steps
-
-
 @pytest.mark.parametrize(
     "name",
     ["alert_threshold_curve", "detect_slow_bursts", "export_replay_log", "link_attack_clients"],
