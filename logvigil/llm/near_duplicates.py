@@ -185,13 +185,18 @@ def _seat(members: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _map_tiles(seated: DataFrame, work: Callable, rule: Resemblance, schema) -> DataFrame:
-    """Apply ``work`` to batches of whole tiles, each a list of its members."""
+    """Apply ``work`` to batches of whole tiles, each a list of its members.
+
+    Which links suffice depends on their order. That is fixed here, so that a task that is run again
+    puts out the same ones as the run of which other tasks have already read a part.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from work(batch["members"], rule)
 
-    tiles = seated.groupBy(*_TILE).agg(F.collect_list(F.struct(*seated.columns)).alias("members"))
+    members = F.sort_array(F.collect_list(F.struct(*seated.columns))).alias("members")
+    tiles = seated.groupBy(*_TILE).agg(members).sortWithinPartitions(*_TILE)
     return tiles.select("members").mapInArrow(apply, schema)
 
 

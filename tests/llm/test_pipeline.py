@@ -7,7 +7,7 @@ from tests.llm.corpora import with_clashing_columns
 from tests.llm.test_packing import assert_gapless
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data, tmp_path, output):
+def test_each_stage_takes_effect_despite_lost_executors(spark, data, tmp_path, output, losses):
     docs, labels, benchmark = (
         read_corpus_table(spark, data, name) for name in ("documents", "labels", "benchmark")
     )
@@ -33,9 +33,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data, tmp_path, outp
         table.coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
 
     layout = corpus_pipeline.run(spark, str(tmp_path), output).toPandas()
+    assert len(losses) > 20
     present = {row.doc_id for row in docs.select("doc_id").collect()}
-    losses = [{"junk", "null"}, {"copy", "near_copy"}, set(), {"leaking"}]
-    for (name, _), expected in zip(corpus_pipeline.STAGES, losses):
+    removals = [{"junk", "null"}, {"copy", "near_copy"}, set(), {"leaking"}]
+    for (name, _), expected in zip(corpus_pipeline.STAGES, removals):
         kept = spark.read.parquet(f"{output}/{name}")
         assert kept.dtypes == docs.dtypes
         left = dict(kept.select("doc_id", "text").collect())
