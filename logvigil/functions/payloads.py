@@ -24,22 +24,21 @@ def encode_payload() -> Column:
     return F.to_json(F.struct(*WIRE_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def read_json(value: Column) -> Column:
+def read_json(value: Column, digest: Column) -> Column:
     """Parse a message value, for ``payload_of`` to judge.
 
     ``from_json`` stops after the first JSON value and would accept trailing rubbish. So the value
     is put in a list between two seals, which makes the parser read, and so check, every byte. The
-    seals hold the value's digest, so that it cannot close the list and forge them.
+    seals hold the value's hexadecimal ``digest``, so that it cannot close the list and forge them.
     """
-    seal = F.concat(F.lit('{"seal":"'), F.md5(value), F.lit('"}'))
+    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
     sealed = F.concat_ws(",", seal, value.cast("string"), seal)
     schema = f"values array<struct<{PAYLOAD_SCHEMA}, seal string>>, unreadable string"
-    parsed = F.from_json(F.concat(F.lit('{"values":['), sealed, F.lit("]}")), schema, _STRICT_JSON)
-    return F.struct(parsed.alias("document"), F.md5(value).alias("seal"))
+    return F.from_json(F.concat(F.lit('{"values":['), sealed, F.lit("]}")), schema, _STRICT_JSON)
 
 
-def payload_of(parsed: Column) -> Column:
+def payload_of(parsed: Column, digest: Column) -> Column:
     """The eight wire fields as text, or null unless the value was exactly one JSON object."""
-    values, seal = parsed["document"]["values"], parsed["seal"]
-    is_sealed = (F.get(values, 0)["seal"] == seal) & (F.get(values, 2)["seal"] == seal)
-    return F.when(parsed["document"]["unreadable"].isNull() & is_sealed, F.get(values, 1))
+    before, payload, after = (F.get(parsed["values"], place) for place in range(3))
+    is_sealed = (before["seal"] == digest) & (after["seal"] == digest)
+    return F.when(parsed["unreadable"].isNull() & is_sealed, payload)

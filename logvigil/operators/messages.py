@@ -33,10 +33,12 @@ def decode_key_value(messages: DataFrame) -> DataFrame:
 
 def decode_json(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the wire fields as text, which are null for a malformed value."""
-    payload = payload_of(F.col("_parsed"))
+    digest = F.col("_digest")
+    payload = payload_of(F.col("_parsed"), digest)
     fields = {"is_object": payload.isNotNull(), **{name: payload[name] for name in WIRE_FIELDS}}
-    parsed = compute_once(messages, _parsed=read_json(F.col("value")))
-    return parsed.withColumns(fields).drop("_parsed")
+    digested = messages.withColumn("_digest", F.md5("value"))
+    parsed = compute_once(digested, _parsed=read_json(F.col("value"), digest))
+    return parsed.withColumns(fields).drop("_digest", "_parsed")
 
 
 def flatten_events(messages: DataFrame) -> DataFrame:

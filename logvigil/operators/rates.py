@@ -60,6 +60,7 @@ def long_trailing_sums(
     taken over even ranges, so a busy key is spread over as many tasks as it needs.
     """
     tick, delay = F.col("tick"), F.col("_delay")
+    # One tick after a row, it becomes the previous one of those that follow.
     delays = sorted({0, 1, *(span for _, span in sums.values())})
     events = ticks.withColumn("_delay", F.explode(F.lit(delays))).withColumn("_at", tick + delay)
     changes = {

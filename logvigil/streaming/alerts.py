@@ -67,10 +67,10 @@ def start_scoring_service(run: StreamRun) -> RunningJob:
         queries += alerts.queries
         if run.console:
             queries += run.append("events", committed, EVENT_INTERVAL).queries
-    return RunningJob(queries, lambda: _reconcile(alerts.result(), events.result()))
+    return RunningJob(queries, lambda: _reconcile(events.result(), alerts.result()))
 
 
-def _reconcile(alerts: DataFrame, events: DataFrame) -> DataFrame:
+def _reconcile(events: DataFrame, alerts: DataFrame) -> DataFrame:
     place = ["partition_no", utc_date("event_timestamp").alias("broker_date")]
     rows = events.select(*place, F.col("message_id").alias("event_id")).unionByName(
         alerts.select(*place, F.col("message_id").alias("alert_id")), allowMissingColumns=True
