@@ -12,6 +12,7 @@ from logvigil.session import task_count
 from logvigil.sources.scratch import checkpoint
 
 HIDDEN_LAYERS = (12, 4, 12)
+BATCH_ROWS = 128
 LEARNING_RATE = 0.01
 
 _ADAM_DECAYS = (0.9, 0.99)
@@ -26,7 +27,13 @@ class Autoencoder:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, width: int, lot: Column, epochs: int, batch_rows: int, seed: int
+        cls,
+        points: DataFrame,
+        width: int,
+        lot: Column,
+        epochs: int,
+        seed: int,
+        batch_rows: int = BATCH_ROWS,
     ) -> "Autoencoder":
         """Train on ``point``, an array of ``width`` standardised numbers.
 

@@ -88,10 +88,12 @@ def assemble_features(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def standardised(rows: DataFrame, measures: Sequence[Column], least_spread: float = 0.0) -> Column:
     """An array of the measures, each scaled to mean 0 and deviation 1 over ``rows``.
 
-    A constant measure becomes 0, and none is divided by less than ``least_spread``.
+    A constant measure becomes 0, and none is divided by less than ``least_spread``. Both moments
+    are cut to ten digits, since their last ones depend on the order of summing.
     """
     moments = (F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures)
     scaled = []
     for measure, (mean, spread, varies) in zip(measures, rows.agg(*moments).first(), strict=True):
+        mean, spread = (float(f"{moment or 0:.10g}") for moment in (mean, spread))
         scaled.append((measure - mean) / max(spread, least_spread) if varies else F.lit(0.0))
     return F.array(*scaled)

@@ -1,5 +1,7 @@
 """Flagging unusual requests in an unlabelled log."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,18 @@ from logvigil.anomalies import FIRST_ERROR_STATUS
 from logvigil.functions.draws import DEFAULT_SEED, Dice
 from logvigil.functions.log_lines import is_link
 from logvigil.functions.times import MINUTE, epoch_units
-from logvigil.models.autoencoder import Autoencoder
+from logvigil.models.autoencoder import BATCH_ROWS, Autoencoder
 from logvigil.operators.features import standardised
 from logvigil.operators.joins import lookup
+from logvigil.operators.ordering import exact_quantile
 from logvigil.operators.parsing import timed_records
 from logvigil.operators.reshape import compute_once
 from logvigil.sources.logs import read_numbered_lines
 from logvigil.sources.scratch import store
 
 _SHOWN_FIELDS = ("line_id", "ip", "time", "path", "status", "size")
-_QUANTILE_ERROR = 0.0005
+# Errors that agree to nine decimals count as tied.
+_ERROR_SCALE = 1e9
 _LARGE_RESPONSE_BYTES = 100_000
 
 # Scaled to deviation 1, a rare yes-or-no trait would outweigh all others together.
@@ -29,7 +33,7 @@ def autoencoder_anomaly_scores(
     *,
     flagged_share: float = 0.015,
     epochs: int = 8,
-    batch_rows: int = 128,
+    batch_rows: int = BATCH_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn normal traffic with an autoencoder, and flag the requests it reconstructs worst.
@@ -44,7 +48,7 @@ def autoencoder_anomaly_scores(
     points = described.withColumn("point", point)
 
     lot = Dice(seed, "line_id").fraction("order")
-    network = Autoencoder.fit(points, len(names), lot, epochs, batch_rows, seed)
+    network = Autoencoder.fit(points, len(names), lot, epochs, seed, batch_rows)
 
     errors = F.col("errors")
     worst = F.array_position(errors, F.array_max(errors)).cast("int")
@@ -88,10 +92,10 @@ def _describe(records: DataFrame) -> DataFrame:
 
 def _is_among_worst(scored: DataFrame, share: float, lot: Column) -> Column:
     """True for about ``share`` of the rows. Those tied at the threshold are decided by ``lot``."""
-    error = F.col("reconstruction_error")
-    thresholds = scored.approxQuantile("reconstruction_error", [1 - share], _QUANTILE_ERROR)
-    if not thresholds:
+    error = F.floor(F.col("reconstruction_error") * _ERROR_SCALE)
+    threshold = exact_quantile(scored, error, 1 - Fraction(share))
+    if threshold is None:
         return F.lit(False)
-    is_above, is_tied = error > thresholds[0], error == thresholds[0]
+    is_above, is_tied = error > threshold, error == threshold
     rows, above, tied = scored.agg(F.count("*"), F.count_if(is_above), F.count_if(is_tied)).first()
     return is_above | (is_tied & (lot < (share * rows - above) / tied))
