@@ -7,32 +7,29 @@ roots then settle the audit; otherwise only the children of differing nodes are
 level, down to the records.
 """
 
-import hashlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import groupby
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from logvigil.llm.warc import digest_range, list_warc_files, open_warc, scan_warc
+from logvigil.llm.warc import digest_range, open_warc, scan_warc, split_warc_files
 from logvigil.operators.joins import join_side, measure
 from logvigil.sources import files
 from logvigil.sources.scratch import output_folder, store
 
 RECORD, FILE, GROUP, ROOT = 0, 3, 4, 5
-# The offset ranges of levels 1 and 2 span 2 ** 16 and 2 ** 23 bytes.
-_RANGE_BITS = {1: 16, 2: 23}
+# A node below a file spans 2 ** bits offsets.
+_RANGE_BITS = (0, 16, 23)
 _FILE_GROUPS = 4_096
+_SPLIT_BYTES = 2**27
+_LEAVES_PER_BATCH = 4_096
 
-# A node is addressed by its level and name. The last five fields are set for records only.
-_NODE = pa.schema(
+_LEAF = pa.schema(
     [
-        ("level", pa.int32()),
-        ("name", pa.string()),
-        ("parent", pa.string()),
         ("digest", pa.binary()),
         ("file", pa.string()),
         ("offset", pa.int64()),
@@ -41,29 +38,32 @@ _NODE = pa.schema(
         ("url", pa.string()),
     ]
 )
+# A node is addressed by its level and name. Above the leaves, only its digest tells anything.
+_NODE = pa.schema([("level", pa.int32()), ("name", pa.string()), ("parent", pa.string()), *_LEAF])
 
 
 def build_tree(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Hash the WARC files under a folder into a tree, and store it for later audits.
 
     Every byte is covered: a stretch that is no sound record is a leaf without a record id. An empty
-    file counts as absent, and a collection without files has no nodes.
+    file counts as absent, and a collection without files has no nodes. A large file is hashed by
+    many tasks.
     """
 
-    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for listed in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_file_nodes(**listed)), _NODE)
+    def hash_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splits = (split for batch in batches for split in batch.to_pylist())
+        leaves = (leaf for split in splits for leaf in _leaves(**split))
+        while some := list(islice(leaves, _LEAVES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _LEAF)
 
     output = output_folder(spark, output)
     with files.published(spark, output) as pending:
-        nodes = list_warc_files(spark, folder).mapInArrow(hash_files, from_arrow_schema(_NODE))
-        group = F.pmod(F.crc32("name"), F.lit(_FILE_GROUPS)).cast("string")
-        nodes = nodes.withColumn("parent", F.coalesce("parent", group))
-        nodes.write.partitionBy("level").parquet(pending)
-        groups = _parents(read_tree(spark, pending).where(F.col("level") == FILE), GROUP)
-        top = groups.union(_parents(groups, ROOT))
-        top.write.partitionBy("level").parquet(pending, mode="append")
+        splits = split_warc_files(spark, folder, _SPLIT_BYTES)
+        hashed = splits.mapInArrow(hash_splits, from_arrow_schema(_LEAF))
+        _placed(hashed, RECORD).write.partitionBy("level").parquet(pending)
+        leaves = read_tree(spark, pending).where(F.col("level") == RECORD)
+        _, *above = accumulate(range(RECORD + 1, ROOT + 1), _parents, initial=leaves)
+        reduce(DataFrame.union, above).write.partitionBy("level").parquet(pending, mode="append")
     return read_tree(spark, output)
 
 
@@ -96,6 +96,8 @@ def locate_damage(trusted: DataFrame, replica: DataFrame) -> DataFrame:
 
 def audit_replicas(spark: SparkSession, trusted: str, replicas: Mapping[str, str]) -> DataFrame:
     """The findings of ``locate_damage`` for each named ``replica`` of a trusted folder."""
+    if not replicas:
+        raise ValueError("at least one replica is needed")
     expected = build_tree(spark, trusted)
     findings = (
         locate_damage(expected, build_tree(spark, folder)).select(F.lit(name).alias("replica"), "*")
@@ -104,47 +106,35 @@ def audit_replicas(spark: SparkSession, trusted: str, replicas: Mapping[str, str
     return reduce(DataFrame.union, findings)
 
 
-def _file_nodes(path: str, file: str) -> Iterator[dict]:
-    """All nodes of one file. A node hashes the starts and digests of its children, in order."""
-
-    def name(level: int, offset: int) -> str | None:
-        if level >= FILE:
-            return file if level == FILE else None
-        return f"{file}@{offset >> _RANGE_BITS.get(level, 0)}"
-
-    def node(level: int, offset: int, digest: bytes) -> dict:
-        place = {"level": level, "name": name(level, offset), "parent": name(level + 1, offset)}
-        return {**place, "digest": digest}
-
-    children = []
+def _leaves(path: str, file: str, start: int, stop: int) -> Iterator[dict]:
     with open_warc(path) as stream:
-        for offset, length, headers, _ in scan_warc(stream):
-            children.append((offset, digest_range(stream, offset, length)))
-            yield node(RECORD, *children[-1]) | {
+        for offset, length, headers, _ in scan_warc(stream, start, stop):
+            yield {
+                "digest": digest_range(stream, offset, length),
                 "file": file,
                 "offset": offset,
                 "length": length,
                 "record_id": headers.get("warc-record-id"),
                 "url": headers.get("warc-target-uri"),
             }
-    for level in range(RECORD + 1, FILE + 1):
-        families = [list(own) for _, own in groupby(children, lambda child: name(level, child[0]))]
-        children = []
-        for family in families:
-            content = b"".join(offset.to_bytes(8, "big") + digest for offset, digest in family)
-            children.append((family[0][0], hashlib.sha256(bytes([level]) + content).digest()))
-            yield node(level, *children[-1])
+
+
+def _placed(nodes: DataFrame, level: int) -> DataFrame:
+    """Name the nodes of a level, and their parents, by a ``file`` and ``offset`` that they span."""
+    file = F.col("file")
+    ranges = (F.concat_ws("@", file, F.shiftright("offset", bits)) for bits in _RANGE_BITS)
+    group = (F.crc32(file) % _FILE_GROUPS).cast("string")
+    name, parent = [*ranges, file, group, F.lit(""), F.lit("")][level : level + 2]
+    return nodes.withColumns({"level": F.lit(level), "name": name, "parent": parent})
 
 
 def _parents(children: DataFrame, level: int) -> DataFrame:
-    """The nodes above files or groups. Each hashes the names and digests of its children."""
-    entries = F.sort_array(F.collect_list(F.concat(F.sha2("name", 256), F.hex("digest"))))
-    digest = F.unhex(F.sha2(F.concat_ws("", F.lit(level), entries), 256))
-    return (
-        children.groupBy(F.col("parent").alias("name"))
-        .agg(digest.alias("digest"))
-        .withColumns({"level": F.lit(level), "parent": F.lit("")})
-    )
+    """The nodes of a level. Each hashes the digests and names of its children."""
+    entry = F.sha2(F.concat("digest", F.col("name").cast("binary")), 256)
+    entries = F.sort_array(F.collect_set(entry))
+    digest = F.unhex(F.sha2(F.concat_ws("", F.lit(level), entries), 256)).alias("digest")
+    place = (F.min(name).alias(name) for name in ("file", "offset"))
+    return _placed(children.groupBy("parent").agg(digest, *place), level)
 
 
 def _differing(nodes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Writes web pages as WARC files (ISO 28500), and scans such files, damaged or not.
 
-Each task streams one file, a record at a time. Spark's own sources would hold a whole file in
-memory, so tasks open the files through Arrow's file systems: ``file``, ``hdfs``, ``s3`` or ``gs``.
+Each task streams one split of a file, a record at a time. Spark's own sources would hold a whole
+file in memory, so tasks open the files through Arrow's file systems: ``file``, ``hdfs``, ``s3`` or
+``gs``.
 """
 
 import hashlib
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvigil.session import shuffle_partitions
 from logvigil.sources import files
 from logvigil.sources.scratch import store
 
@@ -71,12 +73,21 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
 
 
 def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The full ``path`` of each WARC file under a folder, and its ``file`` name within it."""
+    """Each WARC file under a folder: its full ``path``, ``file`` name within it and ``length``."""
     root = files.qualified(spark, folder)
     listing = spark.read.format("binaryFile").load(
         root, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    return listing.select("path", F.substr("path", F.lit(len(root) + 2)).alias("file"))
+    return listing.select("path", F.substr("path", F.lit(len(root) + 2)).alias("file"), "length")
+
+
+def split_warc_files(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
+    """The ``path``, ``file``, ``start`` and ``stop`` of each split, dealt evenly to tasks."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
+    splits = list_warc_files(spark, folder).select("path", "file", F.explode(starts).alias("start"))
+    tasks = max(shuffle_partitions(spark), files.total_size(spark, folder) // split_bytes)
+    dealt = splits.repartitionByRange(tasks, "file", "start")
+    return dealt.withColumn("stop", F.col("start") + split_bytes)
 
 
 def open_location(path: str) -> tuple[FileSystem, str]:
@@ -89,18 +100,26 @@ def open_warc(path: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES)
 
 
-def scan_warc(stream: BinaryIO) -> Iterator[Stretch]:
-    """Cut a file into stretches that cover each byte once. Damage ends at the next sound record."""
-    size, offset, done = stream.seek(0, io.SEEK_END), 0, 0
-    while offset < size:
-        record = _read_record(stream, offset, size)
-        if record is None:
-            offset = _next_start(stream, offset + 1, size)
-            continue
-        if done < offset:
-            yield Stretch(done, offset - done, {}, None)
+def scan_warc(stream: BinaryIO, start: int = 0, stop: int | None = None) -> Iterator[Stretch]:
+    """Cut a file into stretches that cover each byte once. Damage ends at the next sound record.
+
+    A split from ``start`` up to ``stop`` gets the records that begin in it, and the damage that
+    follows them. Together, the splits give the stretches of the whole file. Only where one begins
+    in a record that quotes another verbatim, the rest of that record is covered a second time.
+    """
+    size = stream.seek(0, io.SEEK_END)
+    stop = size if stop is None else min(stop, size)
+    record, done = _next_record(stream, start, stop if start else size, size), 0
+    if start:
+        done = record.offset if record else size
+    while record:
+        if done < record.offset:
+            yield Stretch(done, record.offset - done, {}, None)
+        if record.offset >= stop:
+            return
         yield record
-        done = offset = offset + record.length
+        done = record.offset + record.length
+        record = _next_record(stream, done, size, size)
     if done < size:
         yield Stretch(done, size - done, {}, None)
 
@@ -130,6 +149,15 @@ def _format_record(page_id: int | None, url: bytes | None, html: bytes | None, d
     return "\r\n".join(header).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
+def _next_record(stream: BinaryIO, offset: int, stop: int, size: int) -> Stretch | None:
+    """The first sound record that begins from an offset up to ``stop``."""
+    while offset < stop:
+        if record := _read_record(stream, offset, size):
+            return record
+        offset = _next_start(stream, offset + 1, stop)
+    return None
+
+
 def _read_record(stream: BinaryIO, offset: int, size: int) -> Stretch | None:
     """The record that starts at an offset, plain or as a gzip member; none if it is not sound."""
     stream.seek(offset)
@@ -172,11 +200,11 @@ def _parse(stream: BinaryIO, size: int) -> tuple[dict[str, str], bytes] | None:
     return (headers, block) if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
-def _next_start(stream: BinaryIO, offset: int, size: int) -> int:
-    """The next offset at which a record might start, or else the size."""
-    for start in range(offset, size, _STEP_BYTES):
+def _next_start(stream: BinaryIO, offset: int, stop: int) -> int:
+    """The next offset at which a record might start; at least ``stop`` if there is none before."""
+    for start in range(offset, stop, _STEP_BYTES):
         stream.seek(start)
         chunk = stream.read(_STEP_BYTES + len(_PLAIN_START))
         if found := [at for at in map(chunk.find, (_GZIP_START, _PLAIN_START)) if at >= 0]:
             return start + min(found)
-    return size
+    return stop

@@ -7,7 +7,7 @@ import pytest
 from logvigil.llm import fixity
 from logvigil.llm.fixity import RECORD, ROOT, audit_replicas, build_tree, locate_damage
 from logvigil.llm.warc import scan_warc, write_warc
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import prose, unordered, with_clashing_columns
 
 PAGE = "page_id long, url string, html string"
 # Made-up pages, one of which quotes a WARC record and one of which tries to add a header.
@@ -38,6 +38,11 @@ def stretches(content):
     return list(scan_warc(io.BytesIO(content)))
 
 
+def stretches_by_split(content, step):
+    stream, starts = io.BytesIO(content), range(0, len(content), step)
+    return [found for start in starts for found in scan_warc(stream, start, start + step)]
+
+
 def findings(spark, trusted, replica):
     found = locate_damage(trusted, build_tree(spark, str(replica))).collect()
     return sorted((row.file, row.offset, row.problem) for row in found)
@@ -63,6 +68,34 @@ def test_scanning_covers_every_byte_of_a_damaged_file(primary, unpack):
         assert sum(stretch.block is not None for stretch in found) >= 2
 
 
+@pytest.mark.parametrize("unpack", [bytes, gzip.decompress])
+@pytest.mark.parametrize("step", [1, 700, 5_000])
+def test_splits_give_the_stretches_of_the_whole_file(primary, unpack, step):
+    stored = (primary / FIRST).read_bytes()
+    sound = unpack(stored[: stretches(stored)[4].offset])
+    # Deliberately corrupted at both ends and in the middle.
+    for content in (sound, b"junk" + sound[:-900] + bytes(9_000) + sound + b"junk", bytes(900)):
+        assert stretches_by_split(content, step) == stretches(content)
+
+
+def test_a_split_that_begins_at_a_quoted_record_loses_nothing():
+    def record(block):
+        return b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+
+    content = record(b"before " + record(b"quoted") + b" after") + record(b"next")
+    outer, following = stretches(content)
+    for step in range(1, len(content)):
+        first, *again, last = stretches_by_split(content, step)
+        assert (first, last) == (outer, following)
+        assert all(stretch.offset + stretch.length <= outer.length for stretch in again)
+
+
+def test_a_file_hashed_by_many_tasks_has_the_same_tree(spark, primary, trusted, monkeypatch):
+    monkeypatch.setattr(fixity, "_SPLIT_BYTES", 150_000)
+    monkeypatch.setattr(fixity, "_LEAVES_PER_BATCH", 7)
+    assert unordered(build_tree(spark, str(primary)).collect()) == unordered(trusted.collect())
+
+
 def test_a_faithful_copy_has_the_same_root(spark, trusted, replica):
     copy = build_tree(spark, str(replica))
     assert copy.where(f"level = {ROOT}").collect() == trusted.where(f"level = {ROOT}").collect()
