@@ -43,7 +43,8 @@ def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
 def read_labelled(spark: SparkSession, source: str) -> DataFrame:
     """The ``labelled_requests`` table, or the good lines of CSV files, parsed once into one.
 
-    Rejected lines are stored in scratch space, and a warning gives their number and place.
+    Rejected lines are stored in scratch space, and a warning gives their number and place. If all
+    lines are rejected, as when a raw log is passed by mistake, that is an error.
     """
     if find_table(spark, source, "labelled_requests"):
         return read_table(spark, source, "labelled_requests")
@@ -54,6 +55,8 @@ def read_labelled(spark: SparkSession, source: str) -> DataFrame:
     if count := rejected_lines(checked).count():
         path = f"{output_folder(spark)}/rejected_lines.parquet"
         store(rejected_lines(checked), path)
+        if good_rows(checked).isEmpty():
+            raise ValueError(f"no line of {folder} is a labelled request; see {path}")
         log.warning("%d lines of %s were rejected and are left out; see %s", count, folder, path)
     return good_rows(checked)
 

@@ -3,6 +3,8 @@
 import random
 from pathlib import Path
 
+import pytest
+
 from logvigil.plans.archive import archive_log_by_day
 from logvigil.plans.log_profile import merge_log_profile, parse_log_records
 from logvigil.schemas import TRAINING_FIELDS
@@ -60,6 +62,12 @@ def test_training_keeps_and_counts_the_lines_it_rejects(spark, tmp_path, caplog)
     assert sorted_tuples(rejected) == expected
 
 
+def test_files_without_any_labelled_request_are_refused(spark, tmp_path):
+    (tmp_path / "access.log").write_text("first line\nsecond line\nthird line")
+    with pytest.raises(ValueError, match="is a labelled request"):
+        read_labelled(spark, str(tmp_path))
+
+
 def test_written_csv_reads_back_numbered_despite_line_breaks(spark, tmp_path, output):
     rows = [labelled(n, path=f"/a\n{n}", size=2**40) for n in range(1, 41)]
     table = read_labelled(spark, write_table(tmp_path, "labelled_requests", rows))
