@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from logvigil.llm.arrays import changes, offsets_of, runs, stable_order
+from logvigil.llm.memory import releasing
 from logvigil.session import shuffle_partitions
 
 BLOCK_SCHEMA = "shard int, block binary"
@@ -43,6 +44,7 @@ def map_shards(
         for records in _unpack(_rows(batches), layout):
             yield _pack(records, stride)
 
+    @releasing
     def apply(batches: Batches) -> Batches:
         for _, own in groupby(_rows(batches), itemgetter(0)):
             yield from work(_unpack(own, layout))

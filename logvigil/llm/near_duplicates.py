@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from logvigil.llm.arrays import as_bytes, changes, expand, offsets_of, runs, slices_by_size
 from logvigil.llm.corpus import boxed, ids_and_texts, whole_text
+from logvigil.llm.memory import releasing
 from logvigil.llm.probminhash import similarities, sketch, weighted_shingles
 from logvigil.operators.components import connected_components
 from logvigil.operators.joins import lookup
@@ -191,6 +192,7 @@ def _map_tiles(seated: DataFrame, work: Callable, rule: Resemblance, schema) ->
     puts out the same ones as the run of which other tasks have already read a part.
     """
 
+    @releasing
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from work(batch["members"], rule)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logvigil.functions.numbers import floor_div
 from logvigil.llm.arrays import as_binary, expand, offsets_of, text_batches
 from logvigil.llm.corpus import boxed, ids_and_texts
+from logvigil.llm.memory import releasing
 from logvigil.llm.packing_plan import Configuration, plan_sequences
 from logvigil.llm.tokens import ID_TYPE, share_encoder
 from logvigil.operators.joins import lookup, measure
@@ -44,6 +45,7 @@ def cut_pieces(
     """
     encoder = share_encoder(docs.sparkSession, tokenizer)
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_batches(_BATCH_BYTES, batch["text"]):

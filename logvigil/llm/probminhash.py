@@ -25,6 +25,7 @@ from logvigil.llm.arrays import (
     split_words,
     text_batches,
 )
+from logvigil.llm.memory import release_memory
 
 _BATCH_BYTES = 2**19
 
@@ -54,6 +55,7 @@ def sketch(text: Column, shingle_words: int, registers: int) -> Column:
             )
         packed = as_binary(signatures.ravel(), np.arange(len(texts) + 1) * registers)
         fields = [pa.array(digests, pa.binary()), packed.cast(pa.binary())]
+        release_memory()
         return pa.StructArray.from_arrays(fields, ["digest", "signature"])
 
     return probminhash(text)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logvigil.llm.arrays import Texts, as_bytes, count_grams, split_words, text_batches
 from logvigil.llm.corpus import whole_text
+from logvigil.llm.memory import release_memory
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -125,6 +126,7 @@ def keep_good_documents(
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of ``STATISTICS`` for each text, transformed so as to be closer to normal."""
     parts = [_statistics(as_bytes(texts[rows])) for rows in text_batches(_BATCH_BYTES, texts)]
+    release_memory()
     return np.concatenate([np.empty((0, len(STATISTICS))), *parts])
 
 

@@ -34,6 +34,7 @@ from logvigil.llm.arrays import (
 )
 from logvigil.llm.blocks import BLOCK_SCHEMA, Batches, Records, map_shards, pack
 from logvigil.llm.corpus import boxed, ids_and_texts, whole_text
+from logvigil.llm.memory import releasing
 from logvigil.llm.prefix_free import (
     Parse,
     context_length,
@@ -139,6 +140,7 @@ def _screen(texts: DataFrame, depth: int, crowd: int) -> tuple[DataFrame, np.nda
         goes_on[starts] = True
         return records[settled], records[goes_on]
 
+    @releasing
     def send(batches: Batches) -> Batches:
         for data, origins, phrases in _parse_stretches(batches, depth):
             hashes = hash_ranges(data, phrases.start + phrases.lead, trigger_length(depth))
@@ -178,6 +180,7 @@ def _sort_suspects(
         is_later = _is_later(records["doc_id"], starts, counts)
         return records[is_later], records[~is_later]
 
+    @releasing
     def send(batches: Batches) -> Batches:
         for data, origins, parsed in _parse_stretches(batches, depth):
             for phrases, hashes in _route(data, parsed, crowded.value, depth):
