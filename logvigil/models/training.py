@@ -22,6 +22,8 @@ from logvigil.sources.scratch import checkpoint, output_folder
 
 # Trees search for splits in one task per partition, which takes as long for few rows as for many.
 _LEAST_TASKS = 4
+# A forest keeps a weight and a node per row and tree: with 20 trees, a task reads 0.5 kB a row.
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class TrainingSet:
         columns = [*FEATURE_COLUMNS, *extra_features]
         assembler = VectorAssembler(inputCols=columns, outputCol="features")
         indexer = _indexer(examples.sparkSession, vocabularies)
-        tasks = max(task_count(count), _LEAST_TASKS)
+        tasks = max(task_count(count, _ROWS_PER_TASK), _LEAST_TASKS)
         dealt = indexer.transform(examples).repartition(tasks, "row_id")
         encoded = (
             assembler.transform(dealt.sortWithinPartitions("row_id"))

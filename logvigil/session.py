@@ -70,12 +70,12 @@ def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None
         spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
-def task_count(rows: int) -> int:
+def task_count(rows: int, rows_per_task: int = _ROWS_PER_TASK) -> int:
     """Into how many partitions to deal a known number of rows.
 
     Training samples by partition, so this must not depend on the cluster, or models would too.
     """
-    full_tasks = min(rows // _ROWS_PER_TASK, _MAX_SHUFFLE_PARTITIONS)
+    full_tasks = min(rows // rows_per_task, _MAX_SHUFFLE_PARTITIONS)
     return max(full_tasks, min(rows // _MIN_ROWS_PER_TASK, _MAX_SMALL_TASKS), 1)
 
 
