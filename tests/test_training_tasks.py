@@ -10,6 +10,7 @@ from tests.helpers import at, labelled, message, payload, write_table
 ROWS_PER_TASK = 100
 FOREST_JOBS = [
     "deploy_trained_forests",
+    "shadow_candidate_detectors",
 ]
 
 
