@@ -11,6 +11,7 @@ ROWS_PER_TASK = 100
 FOREST_JOBS = [
     "deploy_trained_forests",
     "shadow_candidate_detectors",
+    "stream_detector_refresh",
 ]
 
 
