@@ -12,6 +12,7 @@ FOREST_JOBS = [
     "deploy_trained_forests",
     "shadow_candidate_detectors",
     "stream_detector_refresh",
+    "train_rate_aware_forest",
 ]
 
 
