@@ -13,6 +13,7 @@ FOREST_JOBS = [
     "shadow_candidate_detectors",
     "stream_detector_refresh",
     "train_rate_aware_forest",
+    "compare_binary_models",
 ]
 
 
