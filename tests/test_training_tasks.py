@@ -14,6 +14,7 @@ FOREST_JOBS = [
     "stream_detector_refresh",
     "train_rate_aware_forest",
     "compare_binary_models",
+    "compare_multiclass_models",
 ]
 
 
