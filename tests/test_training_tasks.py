@@ -15,6 +15,7 @@ FOREST_JOBS = [
     "train_rate_aware_forest",
     "compare_binary_models",
     "compare_multiclass_models",
+    "train_and_serve_binary",
 ]
 
 
