@@ -16,6 +16,7 @@ FOREST_JOBS = [
     "compare_binary_models",
     "compare_multiclass_models",
     "train_and_serve_binary",
+    "train_and_serve_multiclass",
 ]
 
 
