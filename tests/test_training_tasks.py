@@ -17,6 +17,7 @@ FOREST_JOBS = [
     "compare_multiclass_models",
     "train_and_serve_binary",
     "train_and_serve_multiclass",
+    "train_binary_forest",
 ]
 
 
