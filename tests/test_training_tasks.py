@@ -18,6 +18,7 @@ FOREST_JOBS = [
     "train_and_serve_binary",
     "train_and_serve_multiclass",
     "train_binary_forest",
+    "train_multiclass_forest",
 ]
 
 
