@@ -19,6 +19,7 @@ FOREST_JOBS = [
     "train_and_serve_multiclass",
     "train_binary_forest",
     "train_multiclass_forest",
+    "backtest_forest_by_time",
 ]
 
 
