@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvigil.models.algorithms import BINARY_ALGORITHMS
-from logvigil.models.detector import Detector
+from logvigil.models.detector import Detector, add_verdicts
 from logvigil.operators.features import with_unix_time
 from logvigil.operators.parsing import timed_records
 from logvigil.plans.deployment import deploy_saved_detector
@@ -37,7 +37,7 @@ def score_log_with_saved_models(
     output = output_folder(spark, output)
     comparison = compare_binary_models(spark, training or source, output=output)
     is_best = dict(comparison.select("model", "is_best").collect())
-    scored = _requests(spark, source)
+    verdicts = {}
     for algorithm in BINARY_ALGORITHMS:
         path = f"{output}/{algorithm.name}"
         verdict = F.struct(
@@ -49,9 +49,10 @@ def score_log_with_saved_models(
             "prediction",
             F.lit(is_best[algorithm.title]).alias("is_best"),
         )
-        scored = Detector.load(spark, path).add_verdict(scored, algorithm.name, verdict)
+        verdicts[algorithm.name] = Detector.load(spark, path), verdict
         if is_best[algorithm.title]:
             deploy_saved_detector(spark, path, output=f"{output}/deployed")
+    scored = add_verdicts(_requests(spark, source), verdicts)
     return scored.select("line_id", F.inline(F.array(*(each.name for each in BINARY_ALGORITHMS))))
 
 
