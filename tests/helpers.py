@@ -135,7 +135,7 @@ def file_lines(folder):
 def query(folder, sql):
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in (*TABLE_SCHEMAS, "documents", "benchmark", "embeddings"):
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
@@ -159,7 +159,11 @@ def sorted_tuples(frame):
 
 def assert_matches_definition(result, job, folder):
     """Check names, types and rows of a job's result against its SQL definition; count the rows."""
-    actual, expected = result.toArrow(), query(folder, sql_definition(job))
+    return assert_matches_sql(result, sql_definition(job), folder)
+
+
+def assert_matches_sql(result, sql, folder):
+    actual, expected = result.toArrow(), query(folder, sql)
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
