@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logvigil.llm.arrays import as_bytes, changes, expand, offsets_of, runs, slices_by_size
 from logvigil.llm.corpus import boxed, ids_and_texts, whole_text
-from logvigil.llm.memory import releasing
+from logvigil.llm.memory import bound_arrow_batches, releasing
 from logvigil.llm.probminhash import similarities, sketch, weighted_shingles
 from logvigil.operators.components import connected_components
 from logvigil.operators.joins import lookup
@@ -67,6 +67,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     part and has a null class. An id that names several texts has the links of all those that no
     smaller id also has.
     """
+    bound_arrow_batches(docs.sparkSession)
     texts = ids_and_texts(docs)
     signed = sketch(F.col("text"), rule.shingle_words, rule.registers).alias("sketch")
     size = F.octet_length("text").alias("bytes")

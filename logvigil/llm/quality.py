@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logvigil.llm.arrays import Texts, as_bytes, count_grams, split_words, text_batches
 from logvigil.llm.corpus import whole_text
-from logvigil.llm.memory import release_memory
+from logvigil.llm.memory import bound_arrow_batches, release_memory
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -96,6 +96,7 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1]")
+    bound_arrow_batches(docs.sparkSession)
     moments = _class_moments(docs, labels)
     counts = moments[:, 0, 0]
     priors = (counts + 1) / (counts.sum() + 2)
@@ -120,6 +121,7 @@ def keep_good_documents(
 
     Each row is judged by its text alone, so null and repeated ids make no difference.
     """
+    bound_arrow_batches(docs.sparkSession)
     return docs.where(model.score(whole_text()) >= threshold) if all(model.examples) else docs
 
 
@@ -181,7 +183,9 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     # Texts are measured before the join, so that only their statistics are shuffled.
     measured = docs.select("doc_id", statistics(whole_text()).alias("statistics"))
-    examples = measured.join(known.distinct(), "doc_id").select("quality", "statistics")
+    # A broadcast would put both Python steps in one task, and leave two workers alive on each core.
+    joined = measured.join(known.distinct().hint("merge"), "doc_id")
+    examples = joined.select("quality", "statistics")
     cells = examples.mapInArrow(partial_sums, "cell long, value double")
     moments = np.zeros(shape)
     for cell, value in cells.groupBy("cell").sum("value").collect():

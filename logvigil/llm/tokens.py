@@ -12,9 +12,11 @@ import pickle
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +26,16 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from logvigil.llm.arrays import Texts, as_binary, as_bytes, offsets_of, text_batches
 from logvigil.llm.corpus import ids_and_texts
+from logvigil.llm.memory import bound_arrow_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2**20
 _CALL_BYTES = 2**16
 _SEGMENTS_PER_STRING = 128
 _MEMO_BYTES = 32 * 2**20
+_MEMO_PAGES = 32
 
 # Marks each pair of bytes with which the UTF-8 form of a white-space character can end.
 _ENDS_WHITE_SPACE = np.zeros((256, 256), bool)
@@ -39,6 +43,18 @@ for _space in (chr(code).encode() for code in range(0x3001) if chr(code).isspace
     _ENDS_WHITE_SPACE[_space[-2] if len(_space) > 1 else slice(None), _space[-1]] = True
 
 
+class _Page(NamedTuple):
+    """A part of the memo: some segments, their ids as bytes, and how often each was of use."""
+
+    segments: pa.Array
+    ids: pa.Array
+    uses: np.ndarray
+
+    @property
+    def nbytes(self) -> int:
+        return self.segments.nbytes + self.ids.nbytes
+
+
 class Encoder:
     """A ``tokenizers`` (.json) or ``sentencepiece`` (.model) file, ready to travel to executors.
 
@@ -53,32 +69,35 @@ class Encoder:
         self._token_bytes = _token_bytes(json.loads(self._model)) if self._is_json else None
         self._batch_bytes, self._memo_bytes = batch_bytes, memo_bytes
         self._library = None
-        self._known = self._known_ids = pa.array([], pa.large_binary())
-        self._uses = np.zeros(0)
+        self._memo: list[_Page] = []
 
     def lengths(self, values: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         counts = np.zeros(len(values), np.int64)
-        for share, _ in self._encoded_batches(values):
+        for share, _, _ in self._encoded_batches(values):
             counts += share
         return counts
 
     def ids(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the number of them that each text has."""
         counts, parts = np.zeros(len(values), np.int64), [np.empty(0, np.uint8)]
-        for share, segments in self._encoded_batches(values):
+        for share, ids, places in self._encoded_batches(values):
             counts += share
-            parts.append(as_bytes(self._known_ids.take(segments)).data)
+            parts.append(as_bytes(ids.take(places)).data)
         return np.concatenate(parts).view(ID_TYPE), counts
 
-    def _encoded_batches(self, values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each batch, the tokens that it adds to each text, and its segments in the memo."""
+    def _encoded_batches(self, values: pa.Array) -> Iterator[tuple]:
+        """For each batch: the tokens that it adds to each text, the ids of its distinct segments,
+        and the place of each segment among those.
+        """
         texts = as_bytes(_valid_utf8(values))
         for edges in self._batches(texts):
-            segments = self._memorise(as_binary(texts.data, edges))
-            lengths = np.diff(as_bytes(self._known_ids).offsets) // ID_TYPE.itemsize
-            before = offsets_of(lengths[segments])
-            yield np.diff(before[edges.searchsorted(texts.offsets.clip(max=edges[-1]))]), segments
+            segments = as_binary(texts.data, edges).dictionary_encode()
+            ids, places = self._recall(segments.dictionary), segments.indices.to_numpy()
+            lengths = np.diff(as_bytes(ids).offsets) // ID_TYPE.itemsize
+            before = offsets_of(lengths[places])
+            share = np.diff(before[edges.searchsorted(texts.offsets.clip(max=edges[-1]))])
+            yield share, ids, places
 
     def _batches(self, texts: Texts) -> Iterator[np.ndarray]:
         """The edges of the segments of each batch."""
@@ -101,19 +120,42 @@ class Encoder:
             marks[at - low] = ~_ENDS_WHITE_SPACE[data[np.maximum(at - 2, 0)], data[at - 1]]
         return marks
 
-    def _memorise(self, segments: pa.Array) -> np.ndarray:
-        """The place of each segment in the memo, after encoding those that it lacked."""
-        if self._known.nbytes + self._known_ids.nbytes > self._memo_bytes:
-            kept = np.flatnonzero(self._uses > np.median(self._uses))
-            self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
-            self._uses = self._uses[kept] / 2
-        known = len(self._known)
-        merged = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        self._known, places = merged.dictionary, merged.indices.to_numpy()[known:]
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(self._known[known:])])
-        self._uses = np.pad(self._uses, (0, len(self._known) - known))
-        self._uses[places] += 1
-        return places
+    def _recall(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments, as bytes. Those that the memo lacks are encoded and added.
+
+        Only the batch is put in a hash table. The memo passes it page by page and is never copied.
+        """
+        if sum(page.nbytes for page in self._memo) > self._memo_bytes:
+            self._forget_rare()
+        known = pa.chunked_array([page.segments for page in self._memo], segments.type)
+        matches = pc.index_in(known, value_set=segments)
+        is_new, places, ids = np.ones(len(segments), bool), [], []
+        for page in self._memo:
+            own, matches = matches[: len(page.uses)].combine_chunks(), matches[len(page.uses) :]
+            hits = pc.indices_nonzero(own.is_valid())
+            page.uses[hits.to_numpy()] += 1
+            places.append(own.take(hits).to_numpy())
+            ids.append(page.ids.take(hits))
+            is_new[places[-1]] = False
+        new = segments.filter(is_new)
+        places.append(np.flatnonzero(is_new))
+        ids.append(self._encode(new))
+        self._memorise(_Page(new, ids[-1], np.ones(len(new), np.float32)))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
+
+    def _memorise(self, page: _Page) -> None:
+        if self._memo and self._memo[-1].nbytes < self._memo_bytes // _MEMO_PAGES:
+            segments, ids, uses = zip(self._memo.pop(), page)
+            page = _Page(pa.concat_arrays(segments), pa.concat_arrays(ids), np.concatenate(uses))
+        self._memo.append(page)
+
+    def _forget_rare(self) -> None:
+        pages, self._memo = self._memo, []
+        median = np.median(np.concatenate([page.uses for page in pages]))
+        while pages:
+            segments, ids, uses = pages.pop()
+            kept = np.flatnonzero(uses > median)
+            self._memorise(_Page(segments.take(kept), ids.take(kept), uses[kept] / 2))
 
     def _encode(self, segments: pa.Array) -> pa.Array:
         """The ids of each segment, as bytes.
@@ -166,6 +208,7 @@ def share_encoder(spark: SparkSession, tokenizer: str | None = None) -> Broadcas
 
     As a broadcast, an encoder and its memo last from one task of a worker to the next.
     """
+    bound_arrow_batches(spark)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     return spark.sparkContext.broadcast(_WithCode(Encoder(path)))
 
