@@ -29,7 +29,11 @@ class Algorithm:
 
 
 def random_forest(trees: int = 20, depth: int = 5) -> Algorithm:
-    """A bootstrapped forest that splits by Gini impurity."""
+    """A bootstrapped forest that splits by Gini impurity.
+
+    Rows walk down the trees anew for each level. At these depths, caching their nodes saves little
+    time, and more than doubles what executors store and tasks read.
+    """
 
     def stages(features: int, classes: int, seed: int) -> list[Estimator]:
         forest = RandomForestClassifier(
@@ -37,7 +41,6 @@ def random_forest(trees: int = 20, depth: int = 5) -> Algorithm:
             numTrees=trees,
             maxDepth=depth,
             maxBins=TREE_BINS,
-            cacheNodeIds=True,
             seed=seed,
         )
         return [forest]

@@ -22,7 +22,7 @@ from logvigil.sources.scratch import checkpoint, output_folder
 
 # Trees search for splits in one task per partition, which takes as long for few rows as for many.
 _LEAST_TASKS = 4
-# A forest keeps a weight and a node per row and tree: with 20 trees, a task reads 0.5 kB a row.
+# A forest keeps a weight per row and tree: with 20 trees, a task reads 0.2 kB a row.
 _ROWS_PER_TASK = 250_000
 
 

@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from logvigil.anomalies import BINARY_CLASSES
 from logvigil.catalog import jobs
 from logvigil.models import training
+from logvigil.models.algorithms import RANDOM_FOREST
+from logvigil.operators.features import binary_examples
+from logvigil.sources.labelled import read_labelled
 from tests.helpers import at, labelled, message, payload, write_table
 
 ROWS_PER_TASK = 100
@@ -50,3 +54,23 @@ def test_a_task_learns_from_a_bounded_number_of_rows(spark, source, monkeypatch,
     (rows,) = stopped.value.args
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) > 1_500 and max(sizes) <= 1.5 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", FOREST_JOBS)
+def test_no_node_is_stored_for_each_row_and_tree(spark, source, monkeypatch, name):
+    def stop(pipeline, rows):
+        raise ReadyToFit(rows, pipeline.getStages()[0])
+
+    monkeypatch.setattr(training.Pipeline, "fit", stop)
+    with pytest.raises(ReadyToFit) as stopped:
+        jobs()[name](spark, source)
+    _, forest = stopped.value.args
+    assert forest.getNumTrees() == 20 and not forest.getCacheNodeIds()
+
+
+def test_stored_nodes_would_give_the_same_trees(spark, tiny_data):
+    examples = binary_examples(read_labelled(spark, tiny_data))
+    rows = training.TrainingSet.prepare(examples, BINARY_CLASSES).rows
+    forest = RANDOM_FOREST.stages(8, 2, 1)[0].setLabelCol("label")
+    plain, cached = (forest.fit(rows, {forest.cacheNodeIds: cache}) for cache in (False, True))
+    assert plain.totalNumNodes > 100 and plain.toDebugString == cached.toDebugString
